@@ -70,9 +70,15 @@ def _add_job(commands: argparse._SubParsersAction, job: Callable) -> None:
             command.add_argument(f"--{name.replace('_', '-')}", **option, **default)
 
 
+class _Parser(argparse.ArgumentParser):
+    def error(self, message: str) -> typing.NoReturn:
+        """The usual exit code for a wrong command line, 2, would read as a critical finding."""
+        self.exit(COULD_NOT_RUN, f"{self.format_usage()}{self.prog}: error: {message}\n")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="tapledger", description=__doc__)
+    parser = _Parser(prog="tapledger", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for job in JOBS.values():
         _add_job(commands, job)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger import defaults
-from tapledger.folders import job_folder
+from tapledger.folders import job_folder, touch
 from tapledger.functions.payments import ADDED, REMOVED, card, is_owing
 from tapledger.functions.times import instant
 from tapledger.notify import OK, WARNING, Notify, log_figures
@@ -119,5 +119,9 @@ def debt_denylist_reconciliation(
     with new_version(spark, job_folder(spark, out, "debt_denylist_reconciliation"), "lists") as folder:
         lists = actions.select("action", *CARD).hint("rebalance", "action", "oper_id")
         lists.write.partitionBy("action", "oper_id").text(folder.path)
-    notify(add_lists=f"{folder.path}/action=add", remove_lists=f"{folder.path}/action=remove")
+        folders = {f"{action}_lists": f"{folder.path}/action={action}" for action in ("add", "remove")}
+        # Both folders must exist even if there is nothing to do.
+        for path in folders.values():
+            touch(spark, f"{path}/_SUCCESS")
+    notify(**folders)
     return actions

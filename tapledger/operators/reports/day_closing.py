@@ -68,9 +68,9 @@ def day_closing_report(
     Writes one CSV report per business date. A rerun replaces the dates it covers.
     """
     runs, items, windows = read_tables(spark, source, "clearing_day", "clearing_item", "pay_window")
-    report = materialize(day_closings(runs.where(on_dates("business_date", first_day, last_day)), items, windows))
+    days = on_dates("business_date", first_day, last_day)
+    report = materialize(day_closings(runs.where(days), items, windows))
     folder = job_folder(spark, out, "day_closing_report")
-    some_days = (first_day, last_day) != (date.min, date.max)
-    write_csv_reports(report, folder, split_by=["business_date"], order=["oper_id", "currency"], keep_others=some_days)
+    write_csv_reports(report, folder, split_by=["business_date"], order=["oper_id", "currency"], covers=days)
     notify(folder=folder)
     return report

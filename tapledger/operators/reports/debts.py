@@ -159,7 +159,7 @@ def daily_debt_report(
     report = with_total_debt(debts, oper_ids)
     folder = f"{job_folder(spark, out, 'daily_debt_report')}/report_date={report_date}"
     order = [F.desc("open_dttm"), "pwid", "card_id"]
-    write_csv_reports(report, folder, split_by=["oper_id"], order=order, keep_others=oper_ids is not None)
+    write_csv_reports(report, folder, split_by=["oper_id"], order=order, covers=of_operators(oper_ids))
     notify(folder=folder)
     return report
 
@@ -182,6 +182,6 @@ def debt_auth_report(
     report = materialize(debt_authorisations(windows, *read_tables(spark, source, "auth_tx", "card_token"), since))
     folder = f"{job_folder(spark, out, 'debt_auth_report')}/report_date={report_date}"
     order = ["open_dttm", "auth_dttm", "pwid", "uuid"]
-    write_csv_reports(report, folder, split_by=["oper_id"], order=order, keep_others=oper_ids is not None)
+    write_csv_reports(report, folder, split_by=["oper_id"], order=order, covers=of_operators(oper_ids))
     notify(folder=folder)
     return report

@@ -11,7 +11,7 @@ from tapledger import defaults
 from tapledger.folders import job_folder, matching, touch
 from tapledger.functions.payments import card, is_approved, is_charge, of_operators
 from tapledger.functions.text import is_any_of
-from tapledger.functions.times import Period
+from tapledger.functions.times import Period, on_dates
 from tapledger.notify import Notify, log_figures
 from tapledger.plans.joins import fan_out
 from tapledger.plans.lineage import materialize
@@ -149,7 +149,8 @@ def daily_transaction_report(
     for stretch in finished.gaps(first_day, last_day, days_per_step):
         written[stretch] = materialize(report_of(*stretch))
         order = [F.desc("auth_dttm"), "uuid", "card_id", "pwid"]
-        write_csv_reports(written[stretch], folder, split_by=["report_date", "oper_id"], order=order, keep_others=True)
+        covers = on_dates("report_date", *stretch) & of_operators(oper_ids)
+        write_csv_reports(written[stretch], folder, split_by=["report_date", "oper_id"], order=order, covers=covers)
         finished.add(*stretch)
     notify(folder=folder, n_days_written=sum((last - first).days + 1 for first, last in written))
     whole = (first_day, last_day)
@@ -172,7 +173,7 @@ def daily_refund_report(
     auths = read_table(spark, source, "auth_tx", Period.of_days(date.min, last_day))
     report = materialize(refunds_with_charges(auths, Period.of_days(first_day, last_day)))
     folder = job_folder(spark, out, "daily_refund_report")
-    some_days = (first_day, last_day) != (date.min, date.max)
-    write_csv_reports(report, folder, split_by=["report_date"], order=["oper_id", "uuid"], keep_others=some_days)
+    days = on_dates("report_date", first_day, last_day)
+    write_csv_reports(report, folder, split_by=["report_date"], order=["oper_id", "uuid"], covers=days)
     notify(folder=folder)
     return report

@@ -42,7 +42,7 @@ def with_running(
     if not hot:
         return running.in_one_task(rows, keys, order)
     ordinary = running.in_one_task(hot.other_rows(rows), keys, order)
-    return ordinary.unionByName(running.in_ranges(hot.hot_rows(rows), keys, order, hot.n_pieces))
+    return ordinary.unionByName(running.in_ranges(hot.hot_rows(rows), keys, order, hot.n_tasks))
 
 
 def with_position(

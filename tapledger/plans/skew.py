@@ -21,8 +21,8 @@ DEFAULT_ROWS_PER_TASK = 500_000
 SAMPLES_PER_TASK = 50
 # Bounds the list that is broadcast. A key that misses it holds under a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
-# Pieces are hashed to partitions, so a few per partition are needed to fill these evenly.
-PIECES_PER_PARTITION = 4
+# Pieces are hashed to tasks, so they must be much smaller than a task's worth to fill these evenly.
+PIECES_PER_TASK = 16
 
 PIECES = "_pieces"
 _KEY = "_hot_key"
@@ -32,12 +32,13 @@ _KEY = "_hot_key"
 class HotKeys:
     """The hot values of some key columns, each with the number of pieces to cut it into.
 
-    Null counts as a value. An instance is false if no value is hot.
+    Null counts as a value. ``n_tasks`` is how many tasks their rows need together. An instance is false if
+    no value is hot.
     """
 
     keys: Sequence[str]
     table: DataFrame | None = None
-    n_pieces: int = 0
+    n_tasks: int = 0
 
     def __bool__(self) -> bool:
         return self.table is not None
@@ -79,7 +80,6 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     if len(sample.select().take(samples_per_task + 1)) <= samples_per_task:
         return HotKeys(keys)
 
-    most_pieces = PIECES_PER_PARTITION * shuffle_partitions(spark)
     largest = (
         sample.groupBy(*keys)
         .count()
@@ -88,8 +88,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         .limit(MAX_HOT_KEYS)
         .select(F.struct(*keys).alias(_KEY), F.col("count").alias(PIECES))
     )
-    found = [(key, min(math.ceil(n / samples_per_task), most_pieces)) for key, n in largest.collect()]
+    found = [(key, math.ceil(n_sampled / samples_per_task)) for key, n_sampled in largest.collect()]
     if not found:
         return HotKeys(keys)
-    n_pieces = min(sum(pieces for _, pieces in found), most_pieces)
-    return HotKeys(keys, spark.createDataFrame(found, largest.schema), n_pieces)
+    partitions = shuffle_partitions(spark)
+    pieces = [(key, PIECES_PER_TASK * min(n_tasks, partitions)) for key, n_tasks in found]
+    n_tasks = min(sum(n_tasks for _, n_tasks in found), PIECES_PER_TASK * partitions)
+    return HotKeys(keys, spark.createDataFrame(pieces, largest.schema), n_tasks)

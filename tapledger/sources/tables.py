@@ -7,6 +7,7 @@ runs on the snapshot left by a repair: ``source=[snapshot, original]``.
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +52,14 @@ def read_table(spark: SparkSession, source: Source, name: str, during: Period |
     If the table is stored split by day, ``during`` skips the days outside that period. It is not a
     filter: callers still test the time of each row.
     """
-    rows = spark.read.parquet(_locate(spark, source, name))
+    path = _locate(spark, source, name)
+    try:
+        rows = spark.read.parquet(path)
+    except AnalysisException as error:
+        # A finished write of no rows, split by day, leaves no file to take the columns from.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or not exists(spark, f"{path}/_SUCCESS"):
+            raise
+        rows = spark.read.schema(SCHEMAS[name]).parquet(path)
     if DAY in rows.columns:
         if during is not None:
             rows = rows.where(on_dates(DAY, during.start.date(), during.end.date()))
