@@ -3,7 +3,7 @@
 from tapledger.models.debt_risk import debt_risk_model
 from tapledger.models.retry_success import retry_success_model
 from tapledger.models.tap_volume import tap_volume_forecast
-from tapledger.operators.audits.brands import brand_limit_breaches, card_brand_check
+from tapledger.operators.audits.brands import brand_limit_breaches, card_brand_check, overdue_open_windows
 from tapledger.operators.audits.coverage import clearing_coverage_audit, tap_to_clearing_funnel
 from tapledger.operators.audits.links import broken_link_audit
 from tapledger.operators.audits.payment_references import (
@@ -11,8 +11,9 @@ from tapledger.operators.audits.payment_references import (
     reference_collision_groups,
     reference_mismatch_audit,
 )
-from tapledger.operators.audits.publishing import publish_status_audit
+from tapledger.operators.audits.publishing import publish_gaps, publish_status_audit
 from tapledger.operators.audits.settlement import settlement_reconciliation, unsettled_closed_tokens
+from tapledger.operators.audits.terminals import terminal_clock_audit
 from tapledger.operators.configuration.card_prefixes import reload_card_prefixes
 from tapledger.operators.configuration.cloning import clone_operator_config
 from tapledger.operators.configuration.settings import compare_operators, config_drift
@@ -24,6 +25,7 @@ from tapledger.operators.denylist.history import (
     denied_not_released,
     denylist_daily_size,
     denylist_periods,
+    denylist_reaction_times,
     taps_while_denied,
 )
 from tapledger.operators.denylist.maintenance import (
@@ -55,6 +57,7 @@ from tapledger.operators.monitors.temp_failures import temp_fail_monitor
 from tapledger.operators.repairs.cards import rebuild_last_ok_auth, reset_last_ok_auth
 from tapledger.operators.repairs.payment_references import backfill_payment_references
 from tapledger.operators.repairs.preview import compare_snapshots, token_list_check
+from tapledger.operators.repairs.tap_queue import purge_registered_taps
 from tapledger.operators.repairs.windows import close_open_windows, close_token_windows
 from tapledger.operators.reports.day_closing import day_closing_report
 from tapledger.operators.reports.debts import daily_debt_report, debt_auth_report
@@ -65,7 +68,7 @@ from tapledger.operators.statistics.clearing import clearing_trouble_streaks
 from tapledger.operators.statistics.distinct_cards import distinct_cards_between, distinct_cards_estimate
 from tapledger.operators.statistics.taps import daily_tap_statistics, heavy_cards_estimate, upload_delay_quantiles
 from tapledger.operators.transfers.database import extract_tables, stage_repairs
-from tapledger.operators.transfers.loading import load_fare_tables
+from tapledger.operators.transfers.loading import load_fare_tables, merge_window_changes
 from tapledger.operators.transfers.republishing import republish_audits, republish_extract, resend_unpublished
 from tapledger.streaming.denylist import denylist_state_stream
 from tapledger.streaming.log_errors import log_error_stream
@@ -110,6 +113,7 @@ _JOBS = (
     terminal_last_call,
     # Audits
     brand_limit_breaches,
+    overdue_open_windows,
     card_brand_check,
     clearing_coverage_audit,
     tap_to_clearing_funnel,
@@ -117,15 +121,18 @@ _JOBS = (
     duplicate_reference_windows,
     reference_mismatch_audit,
     reference_collision_groups,
+    publish_gaps,
     publish_status_audit,
     settlement_reconciliation,
     unsettled_closed_tokens,
+    terminal_clock_audit,
     # Debts
     card_account_groups,
     debt_ageing,
     first_tap_debts,
     debt_recovery_cohorts,
     # Denylist
+    denylist_reaction_times,
     denylist_periods,
     denylist_daily_size,
     denied_not_released,
@@ -139,6 +146,7 @@ _JOBS = (
     backfill_payment_references,
     token_list_check,
     compare_snapshots,
+    purge_registered_taps,
     close_open_windows,
     close_token_windows,
     # Configuration
@@ -150,6 +158,7 @@ _JOBS = (
     extract_tables,
     stage_repairs,
     load_fare_tables,
+    merge_window_changes,
     republish_extract,
     republish_audits,
     resend_unpublished,

@@ -41,7 +41,15 @@ def duration(text: str) -> timedelta:
     return timedelta(**{_UNITS[text[-1]]: int(text[:-1])})
 
 
-_PARSERS = {str: str, int: int, float: float, datetime: moment, date: day, time: time.fromisoformat, timedelta: duration}
+_PARSERS = {
+    str: str,
+    int: int,
+    float: float,
+    datetime: moment,
+    date: day,
+    time: time.fromisoformat,
+    timedelta: duration,
+}
 
 
 def _option(annotation: object) -> dict | None:

@@ -22,12 +22,17 @@ REGULARISATION = 2e-4
 
 
 def train(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
-    """Fit the chance of ``label`` 1. Text features are categories, numeric ones are taken as they are."""
+    """Fit the chance of ``label`` 1. Text features are categories, numeric ones are taken as they are.
+
+    Equal examples are merged into one weighted row first, so the solver's many passes read the distinct
+    combinations of features and not the history.
+    """
     # One featureless example of each label keeps the fit defined when the history lacks a label.
     prior = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("int").alias("label"))
+    weighted = examples.unionByName(prior, allowMissingColumns=True).groupBy("label", *features).count()
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=N_FEATURES)
-    regression = LogisticRegression(regParam=REGULARISATION, standardization=False, maxIter=60, tol=1e-5)
-    return Pipeline(stages=[hasher, regression]).fit(examples.unionByName(prior, allowMissingColumns=True))
+    regression = LogisticRegression(weightCol="count", regParam=REGULARISATION, standardization=False, tol=1e-5)
+    return Pipeline(stages=[hasher, regression]).fit(weighted)
 
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from tapledger.plans.joins import lookup
 from tapledger.plans.ordered import with_running
 from tapledger.sources.tables import Source, read_tables
 
-FEATURES = ("issuer", "brand_proc", "part_of_day", "paid_sales", "declined_sales", "declined_checks")
+_OUTCOMES = ("paid_sales", "declined_sales", "declined_checks")
+FEATURES = ("issuer", "brand_proc", "part_of_day", *_OUTCOMES)
 _ISSUER_DIGITS = 6
 
 
@@ -46,8 +47,9 @@ def debt_examples(windows: DataFrame, cards: DataFrame, auths: DataFrame) -> Dat
         "pwid", card(), "token_id", "brand_proc", F.col("open_dttm").alias("dttm"), label.alias("label")
     )
     issuers = cards.select(F.col("id").alias("token_id"), F.substring("masked_pan", 1, _ISSUER_DIGITS).alias("issuer"))
-    timeline = lookup(opened, issuers, ["token_id"]).unionByName(_card_history(auths, windows), allowMissingColumns=True)
-    counts = {name: (F.col("outcome") == name).cast("int") for name in ("paid_sales", "declined_sales", "declined_checks")}
+    history = _card_history(auths, windows)
+    timeline = lookup(opened, issuers, ["token_id"]).unionByName(history, allowMissingColumns=True)
+    counts = {name: (F.col("outcome") == name).cast("int") for name in _OUTCOMES}
     # At one instant windows come first, so they see strictly earlier answers only.
     order = ["dttm", F.asc_nulls_last("pwid")]
     tokens = windows.select(card()).unionByName(auths.select(card()))
@@ -69,5 +71,6 @@ def debt_risk_model(
     notify: Notify = log_figures,
 ) -> DataFrame:
     """Learn which pay windows end in debt, save the model, and score the windows opened after the cut-off."""
-    examples = debt_examples(*read_tables(spark, source, "pay_window", "card_token", "auth_tx")).dropna(subset=["label"])
-    return learn_and_judge(examples, "pwid", FEATURES, learn_before, job_folder(spark, out, "debt_risk_model"), notify)
+    examples = debt_examples(*read_tables(spark, source, "pay_window", "card_token", "auth_tx"))
+    decided = examples.dropna(subset=["label"])
+    return learn_and_judge(decided, "pwid", FEATURES, learn_before, job_folder(spark, out, "debt_risk_model"), notify)

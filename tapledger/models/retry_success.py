@@ -9,14 +9,12 @@ from tapledger import defaults
 from tapledger.folders import job_folder
 from tapledger.functions.payments import certainly, is_approved, is_charge, is_temp_fail
 from tapledger.functions.text import is_any_of
-from tapledger.functions.times import seconds_between
 from tapledger.models.classifier import learn_and_judge
 from tapledger.notify import Notify, log_figures
 from tapledger.plans.ordered import with_running
 from tapledger.sources.tables import Source, read_table
 
 FEATURES = ("last_code", "n_retries", "days_waited")
-_DAY = 24 * 3600
 
 
 def retry_examples(auths: DataFrame) -> DataFrame:
@@ -44,7 +42,7 @@ def retry_examples(auths: DataFrame) -> DataFrame:
         "label",
         F.col("last_answer.resp_code").cast("string").alias("last_code"),
         F.log1p("n_retries").alias("n_retries"),
-        F.log1p(seconds_between("last_answer.dttm", "dttm") / _DAY).alias("days_waited"),
+        F.log1p(F.datediff(F.to_date("dttm"), F.to_date("last_answer.dttm"))).alias("days_waited"),
     )
 
 

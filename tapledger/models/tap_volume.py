@@ -40,7 +40,8 @@ def forecast_volumes(volumes: DataFrame, last_learning_day: date) -> DataFrame:
     )
     same_weekday = Window.partitionBy("oper_id", weekday)
     own_total = F.col("own_total")
-    share = (F.sum(learnt).over(same_weekday) + SHARED_RHYTHM_WEIGHT * shared_share) / (own_total + SHARED_RHYTHM_WEIGHT)
+    on_weekday = F.sum(learnt).over(same_weekday)
+    share = (on_weekday + SHARED_RHYTHM_WEIGHT * shared_share) / (own_total + SHARED_RHYTHM_WEIGHT)
     by_weekday = F.try_divide(own_total * share, F.count(learnt).over(same_weekday))
     own_days = Window.partitionBy("oper_id")
     return (

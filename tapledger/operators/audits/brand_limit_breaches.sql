@@ -9,6 +9,9 @@ WITH limited AS (
     LEFT JOIN (SELECT DISTINCT * FROM tap) l ON l.tapid = w.last_tap
     GROUP BY ALL
 )
-SELECT *, coalesce(amount_to_settle > max_amount, false) AS over_amount, coalesce(span_days > max_days, false) AS over_days
+SELECT
+    *,
+    coalesce(amount_to_settle > max_amount, false) AS over_amount,
+    coalesce(span_days > max_days, false) AS over_days
 FROM limited
 WHERE amount_to_settle > max_amount OR span_days > max_days

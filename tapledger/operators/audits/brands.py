@@ -1,9 +1,13 @@
 """Checks of pay windows against their operator's card prefixes and limits per card brand."""
 
+from datetime import date, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapledger.functions.payments import certainly
+from tapledger import defaults
+from tapledger.functions.payments import card, certainly
+from tapledger.functions.text import is_any_of
 from tapledger.plans.joins import lookup
 from tapledger.sources.tables import Source, read_tables
 
@@ -38,13 +42,34 @@ def windows_over_limit(windows: DataFrame, operators: DataFrame, taps: DataFrame
     ).where("over_amount or over_days")
 
 
+def windows_left_open(windows: DataFrame, operators: DataFrame, today: date, usual_max_days: int) -> DataFrame:
+    """The open windows older than their brand's ``max_days``, or than ``usual_max_days`` without one."""
+    return (
+        windows.where(is_any_of("stage", "Open"))
+        .join(brand_limits(operators), ["oper_id", "brand_proc"], "left")
+        .select(
+            "pwid",
+            "oper_id",
+            card(),
+            "brand_proc",
+            "amount_to_settle",
+            "open_dttm",
+            F.datediff(F.lit(today), F.to_date("open_dttm")).alias("age_days"),
+            F.coalesce("max_days", F.lit(usual_max_days)).alias("max_days"),
+        )
+        .where(F.col("age_days") > F.col("max_days"))
+    )
+
+
 def _prefixes_best_first() -> Column:
     """An operator's usable card prefixes: longest first, and then by brand."""
     usable = F.filter("aid_bins", lambda entry: entry.aid_bin.isNotNull() & entry.brand.isNotNull())
     ranked = F.transform(
         usable,
         lambda entry: F.struct(
-            (-F.length(entry.aid_bin)).alias("rank"), entry.brand.alias("expected_brand"), entry.aid_bin.alias("aid_bin")
+            (-F.length(entry.aid_bin)).alias("rank"),
+            entry.brand.alias("expected_brand"),
+            entry.aid_bin.alias("aid_bin"),
         ),
     )
     return F.sort_array(ranked)
@@ -73,6 +98,13 @@ def brand_limit_breaches(spark: SparkSession, source: Source) -> DataFrame:
     return windows_over_limit(*read_tables(spark, source, "pay_window", "operators", "tap"))
 
 
+def overdue_open_windows(
+    spark: SparkSession, source: Source, *, as_of: datetime = defaults.AS_OF, usual_max_days: int = 7
+) -> DataFrame:
+    """Find pay windows still open after their brand's longest duration. Until closed, they are never charged."""
+    return windows_left_open(*read_tables(spark, source, "pay_window", "operators"), as_of.date(), usual_max_days)
+
+
 def card_brand_check(spark: SparkSession, source: Source) -> DataFrame:
     """Find pay windows processed under another brand than the operator's card prefixes assign."""
     return windows_with_wrong_brand(*read_tables(spark, source, "pay_window", "card_token", "operators"))

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapledger.sources.tables import Source, read_table
+from tapledger.sources.tables import Source, read_tables
 
 # For each column that points somewhere, the column it points to.
 LINKS = {
@@ -22,14 +22,13 @@ LINKS = {
 }
 
 
-def _audit_target(tables: Mapping[str, DataFrame], target: str, links: list[str]) -> DataFrame:
-    """Audit all links to one column in a single aggregate, so that its keys are shuffled only once."""
+def broken_links(target: DataFrame, links: Mapping[str, DataFrame]) -> DataFrame:
+    """For each named link: its rows, those that are null, those that point nowhere, and the keys they lack.
 
-    def values(qualified: str, side: int) -> DataFrame:
-        table, column = qualified.split(".")
-        return tables[table].select(F.col(column).alias("key"), F.lit(side).alias("side"))
-
-    sides = [values(qualified, side) for side, qualified in enumerate([target, *links])]
+    The target and the links have one column each. A single aggregate audits them all, so the target's keys
+    are shuffled only once and a value that many rows share is counted before the shuffle.
+    """
+    sides = [rows.toDF("key").withColumn("side", F.lit(side)) for side, rows in enumerate([target, *links.values()])]
     per_key = (
         reduce(DataFrame.unionByName, sides)
         .groupBy("key")
@@ -47,23 +46,25 @@ def _audit_target(tables: Mapping[str, DataFrame], target: str, links: list[str]
         )
         for side, link in enumerate(links, start=1)
     ]
-    return per_key.agg(F.array(*figures).alias("links")).select(F.inline("links"))
+    return per_key.agg(F.array(*figures).alias("links")).select(F.inline("links")).fillna(0)
 
 
-def broken_links(tables: Mapping[str, DataFrame], links: Mapping[str, str]) -> DataFrame:
-    """One row per link: its rows, those that are null, those that point nowhere, and the keys they lack."""
-    audits = [
-        _audit_target(tables, target, [link for link in links if links[link] == target])
-        for target in dict.fromkeys(links.values())
-    ]
-    return reduce(DataFrame.unionByName, audits).fillna(0)
+def _values(tables: Mapping[str, DataFrame], qualified_column: str) -> DataFrame:
+    table, column = qualified_column.split(".")
+    return tables[table].select(column)
 
 
 def broken_link_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Measure, for each link that the reports rely on, how many rows point nowhere."""
     names = {qualified.split(".")[0] for link in LINKS.items() for qualified in link}
-    tables = {name: read_table(spark, source, name) for name in names}
+    tables = dict(zip(names, read_tables(spark, source, *names)))
     # Only these two have no unique key, and their repeated rows count once.
-    tables["tap"] = tables["tap"].select("tapid", "oper_id").distinct()
-    tables["ticket_result"] = tables["ticket_result"].distinct()
-    return broken_links(tables, LINKS)
+    origins = tables | {
+        "tap": tables["tap"].select("tapid", "oper_id").distinct(),
+        "ticket_result": tables["ticket_result"].distinct(),
+    }
+    audits = [
+        broken_links(_values(tables, target), {link: _values(origins, link) for link in LINKS if LINKS[link] == target})
+        for target in dict.fromkeys(LINKS.values())
+    ]
+    return reduce(DataFrame.unionByName, audits)

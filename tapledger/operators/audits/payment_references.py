@@ -35,7 +35,9 @@ def windows_with_reused_reference(windows: DataFrame, period: Period, limit: int
 
 def misattached_authorisations(auths: DataFrame, windows: DataFrame) -> DataFrame:
     """Each authorisation with every window, other than its own, that carries its reference."""
-    auths = auths.dropna(subset=["pay_window_id", "vs"]).select("uuid", "pay_window_id", "vs", "amount", "oper_id", card())
+    auths = auths.dropna(subset=["pay_window_id", "vs"]).select(
+        "uuid", "pay_window_id", "vs", "amount", "oper_id", card()
+    )
     others = windows.select(
         "vs", F.col("pwid").alias("wrong_pwid"), F.col("oper_id").alias("their_oper_id"), card().alias("their_token")
     )
@@ -83,7 +85,9 @@ def entangled_cards(windows: DataFrame) -> DataFrame:
         .select("node.*", F.coalesce("root.token", "node.token").alias("group_token"), "n_references", "n_windows")
     )
     groups = members.groupBy("oper_id", "group_token").agg(
-        F.count("*").alias("n_tokens"), F.sum("n_references").alias("n_references"), F.sum("n_windows").alias("n_windows")
+        F.count("*").alias("n_tokens"),
+        F.sum("n_references").alias("n_references"),
+        F.sum("n_windows").alias("n_windows"),
     )
     grouped = lookup(members.select("oper_id", "token", "group_token"), groups, ["oper_id", "group_token"], "inner")
     return grouped.select("oper_id", "token", "group_token", "n_tokens", "n_references", "n_windows")

@@ -1,5 +1,6 @@
 """Audits of whether records reached the downstream consumers."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tapledger.functions.payments import card, certainly, is_published
 from tapledger.plans.joins import MeasuredTable
+from tapledger.sources.schemas import KEY_COLUMNS, REPEATING_TABLES, TIME_COLUMNS
 from tapledger.sources.tables import Source, read_tables
 from tapledger.sources.text_files import listed_tokens, read_text_lines
 
@@ -26,7 +28,9 @@ def card_publish_status(
     The cards are the given ``(oper_id, token)`` pairs, or else all that have an authorisation.
     ``checked_tapid`` is the lowest tap id of each card that passes.
     """
-    taps = taps.select("tapid", *_CARD, "kafka_send_status").distinct()
+    # Repeats matter only where rows are counted, so the many published taps need no shuffle of their own.
+    taps = taps.select("tapid", *_CARD, "kafka_send_status")
+    taps = taps.where(is_published()).unionByName(taps.where(~is_published()).distinct())
     tables = {"auth": auths, "window": windows, "token": cards, "tap": taps}
     parts = [
         rows.select(
@@ -72,6 +76,27 @@ def with_ticket_status(status: DataFrame, tickets: DataFrame) -> DataFrame:
     return joined.select(*status.columns, F.when(F.col("checked_tapid").isNotNull(), found).alias("ticket_ok"))
 
 
+def unpublished_by_day(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per fact table, operator and day: the unpublished rows and the times of the first and the last."""
+    parts = [
+        rows.where(~is_published())
+        .groupBy(F.lit(name).alias("table_name"), "oper_id", F.to_date(TIME_COLUMNS[name]).alias("day"))
+        .agg(
+            (F.count_distinct if name in REPEATING_TABLES else F.count)(KEY_COLUMNS[name]).alias("n_unpublished"),
+            F.min(TIME_COLUMNS[name]).alias("first_dttm"),
+            F.max(TIME_COLUMNS[name]).alias("last_dttm"),
+        )
+        for name, rows in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def publish_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """Show for which operators and times records were never published, which is what to republish."""
+    names = ("tap", "pay_window", "auth_tx")
+    return unpublished_by_day(dict(zip(names, read_tables(spark, source, *names))))
+
+
 def publish_status_audit(
     spark: SparkSession, source: Source, *, pairs: DataFrame | None = None, lists: str | None = None
 ) -> DataFrame:

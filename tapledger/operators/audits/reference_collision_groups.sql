@@ -12,7 +12,9 @@ WITH RECURSIVE uses AS (
 ), members AS (
     SELECT oper_id, token, min(other) AS group_token FROM reach GROUP BY ALL
 ), sizes AS (
-    SELECT oper_id, group_token, count(DISTINCT token) AS n_tokens, count(DISTINCT vs) AS n_references, count(*) AS n_windows
+    SELECT
+        oper_id, group_token,
+        count(DISTINCT token) AS n_tokens, count(DISTINCT vs) AS n_references, count(*) AS n_windows
     FROM uses u JOIN members USING (oper_id, token)
     WHERE EXISTS (SELECT 1 FROM links l WHERE l.oper_id = u.oper_id AND l.vs = u.vs)
     GROUP BY ALL

@@ -44,7 +44,9 @@ def prefixes_of_ranges(ranges: DataFrame) -> DataFrame:
     """
     # With some digits dropped, `first` to `last` are the prefixes whose numbers all lie in the range.
     levels = (
-        ranges.selectExpr("brand", "bigint(range_low) AS low", "bigint(range_high) AS high", "length(range_low) AS width")
+        ranges.selectExpr(
+            "brand", "bigint(range_low) AS low", "bigint(range_high) AS high", "length(range_low) AS width"
+        )
         .selectExpr("*", "explode(sequence(1, width)) AS kept")
         .selectExpr("*", "bigint(rpad('1', width - kept + 1, '0')) AS block")
         .selectExpr(
@@ -90,7 +92,7 @@ def reload_card_prefixes(
     The table and the lines set aside are stored as a new snapshot. A cut-off delivery would make terminals
     refuse good cards, so one that is empty or drops too many prefixes leaves the current table in force.
     """
-    store = job_folder(spark, out, "card_prefixes")
+    store = job_folder(spark, out, "reload_card_prefixes")
     current = latest_snapshot(spark, store)
     old = read_table(spark, current, "card_prefix") if current else no_rows(spark, SCHEMAS["card_prefix"])
     lines, delivery = materialize_and_measure(read_range_files(spark, source), n_set_aside=F.count("problem"))

@@ -2,7 +2,8 @@ WITH possible AS (
     SELECT count(*) FILTER (WHERE code = 'OSKDRO') = 1 AND count(*) FILTER (WHERE code = 'DAXYLT') = 1 FROM operators
 ), origins AS (
     SELECT oper_id, CASE
-        WHEN code = 'DAXYLT' AND (SELECT * FROM possible) THEN (SELECT min(oper_id) FROM operators WHERE code = 'OSKDRO')
+        WHEN code = 'DAXYLT' AND (SELECT * FROM possible)
+            THEN (SELECT min(oper_id) FROM operators WHERE code = 'OSKDRO')
         ELSE oper_id
     END AS origin
     FROM operators

@@ -31,7 +31,9 @@ def debts_by_account(groups: DataFrame, windows: DataFrame) -> DataFrame:
     """Add the size of each token's group, and the windows in debt of the token and of the whole group."""
     debts = windows.where(is_owing()).groupBy(F.lower("token").alias("token")).agg(F.count("*").alias("own_debts"))
     members = materialize(groups.join(debts, "token", "left").fillna({"own_debts": 0}))
-    totals = members.groupBy("group_token").agg(F.count("*").alias("group_size"), F.sum("own_debts").alias("group_debts"))
+    totals = members.groupBy("group_token").agg(
+        F.count("*").alias("group_size"), F.sum("own_debts").alias("group_debts")
+    )
     return lookup(members, totals, ["group_token"], "inner").select(
         "token", "group_token", "group_size", "own_debts", "group_debts"
     )

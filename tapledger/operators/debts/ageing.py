@@ -15,7 +15,11 @@ def debts_by_age(windows: DataFrame, today: date) -> DataFrame:
     owed = F.coalesce("amount_to_settle", F.lit(0)) - F.coalesce("amount_settled", F.lit(0))
     age = F.datediff(F.lit(today), F.to_date("open_dttm"))
     band = (
-        F.when(age <= 7, "0-7").when(age <= 14, "8-14").when(age <= 30, "15-30").when(age > 30, "31+").otherwise("unknown")
+        F.when(age <= 7, "0-7")
+        .when(age <= 14, "8-14")
+        .when(age <= 30, "15-30")
+        .when(age > 30, "31+")
+        .otherwise("unknown")
     )
     all_bands = Window.partitionBy("oper_id", "currency")
     return (

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tapledger.functions.payments import CARD_CHECKS, REPORTED_DEBT_STAGES, card, of_operators
 from tapledger.functions.text import is_any_of
 from tapledger.functions.times import Period
-from tapledger.plans.joins import fan_out, lookup
-from tapledger.sources.tables import Source, read_table
+from tapledger.plans.joins import fan_out, lookup, narrowed
+from tapledger.plans.lineage import materialize
+from tapledger.sources.tables import Source, read_tables
 
 
 def first_taps(taps: DataFrame, period: Period) -> DataFrame:
@@ -28,12 +29,16 @@ def debts_from_first_taps(taps: DataFrame, windows: DataFrame, auths: DataFrame,
 
     Attempts are found by operator and payment reference; their own token is not compared.
     """
-    debts = windows.where(period.holds("open_dttm") & is_any_of("stage", *REPORTED_DEBT_STAGES)).select(
-        "pwid", "oper_id", card(), F.col("open_tap").alias("tapid"), "vs", "amount_to_settle"
+    debts = materialize(
+        windows.where(period.holds("open_dttm"))
+        .where(is_any_of("stage", *REPORTED_DEBT_STAGES))
+        .select("pwid", "oper_id", card(), F.col("open_tap").alias("tapid"), "vs", "amount_to_settle")
     )
     attempts = auths.where(period.holds("timestmp") & ~is_any_of("operation", *CARD_CHECKS)).select(
         "uuid", "oper_id", "vs", "resp_code", "resp_message"
     )
+    taps = narrowed(taps.withColumn("token", card()), debts, ["oper_id", "token"])
+    attempts = narrowed(attempts, debts, ["oper_id", "vs"])
     opened_first = lookup(debts, first_taps(taps, period), ["oper_id", "token", "tapid"], "inner")
     return fan_out(opened_first, attempts, ["oper_id", "vs"], "inner", like=debts).select(
         "pwid",
@@ -60,6 +65,5 @@ def first_tap_debts(
 ) -> DataFrame:
     """Find cards whose first tap of a period opened a window that went into debt, with the charge attempts."""
     period = Period(start, end)
-    names = ("tap", "pay_window", "auth_tx")
-    tables = [read_table(spark, source, name, period).where(of_operators(oper_ids)) for name in names]
-    return debts_from_first_taps(*tables, period)
+    tables = read_tables(spark, source, "tap", "pay_window", "auth_tx", during=period)
+    return debts_from_first_taps(*[rows.where(of_operators(oper_ids)) for rows in tables], period)

@@ -21,4 +21,5 @@ def ends_denied() -> Column:
 
 def current_state(log: DataFrame) -> DataFrame:
     """One row per card that has any change: whether it is ``denied`` now, and ``last_change_dttm``."""
-    return usable_changes(log).groupBy(*CARD).agg(ends_denied().alias("denied"), F.max("dttm").alias("last_change_dttm"))
+    cards = usable_changes(log).groupBy(*CARD)
+    return cards.agg(ends_denied().alias("denied"), F.max("dttm").alias("last_change_dttm"))

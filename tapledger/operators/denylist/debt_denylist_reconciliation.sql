@@ -3,7 +3,9 @@ WITH debts AS (
     WHERE lower(stage) IN ('authdeclined', 'debt', 'debtfinal', 'debtmanual') AND amount_to_settle > 0
     GROUP BY 1, 2
 ), states AS (
-    SELECT oper_id, lower(token) AS token, first(type ORDER BY dttm DESC, type DESC) AS last_type, max(dttm) AS last_dttm
+    SELECT
+        oper_id, lower(token) AS token,
+        first(type ORDER BY dttm DESC, type DESC) AS last_type, max(dttm) AS last_dttm
     FROM stoplist_inc WHERE type IN (1, 2) AND dttm IS NOT NULL
     GROUP BY 1, 2
 )

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapledger import defaults
-from tapledger.functions.payments import ADDED, REMOVED, card, of_operators
+from tapledger.functions.payments import ADDED, REMOVED, card, certainly, is_approved, is_temp_fail, of_operators
+from tapledger.functions.text import is_any_of
 from tapledger.functions.times import Period, each_day, instant, seconds_between
 from tapledger.operators.denylist.changes import CARD, ends_denied, usable_changes
+from tapledger.plans.joins import narrowed
 from tapledger.plans.ordered import with_running
 from tapledger.sources.tables import Source, read_table, read_tables
 
@@ -79,7 +81,9 @@ def taps_of_denied_cards(taps: DataFrame, log: DataFrame) -> DataFrame:
     Taps and changes are merged into one timeline per card, so no tap is paired with more than one change.
     """
     taps = taps.select("tapid", "oper_id", card(), "term_id", F.col("term_dttm").alias("dttm"))
-    timeline = taps.dropna(subset=[*CARD, "dttm"]).unionByName(usable_changes(log), allowMissingColumns=True)
+    changes = usable_changes(log)
+    taps = narrowed(taps.dropna(subset=[*CARD, "dttm"]), changes.where(F.col("type") == ADDED), CARD)
+    timeline = taps.unionByName(changes, allowMissingColumns=True)
     latest = {"last_type": F.col("type"), "added_dttm": F.when(F.col("type") == ADDED, F.col("dttm"))}
     # At one instant: additions, then removals, then taps.
     return (
@@ -97,6 +101,35 @@ def taps_of_denied_cards(taps: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def waits_for_denial(auths: DataFrame, log: DataFrame) -> DataFrame:
+    """Each declined sale of a card that was not denied, with the ``seconds`` until its next addition."""
+    declines = (
+        auths.where(is_any_of("operation", "SALE") & ~is_approved() & ~certainly(is_temp_fail()))
+        .select("uuid", "oper_id", card(), F.col("timestmp").alias("dttm"))
+        .dropna()
+    )
+    timeline = declines.unionByName(usable_changes(log), allowMissingColumns=True)
+    # At one instant: declines, then additions, then removals. The second pass runs backwards in time.
+    rows = with_running(timeline, CARD, ["dttm", "type"], lasts={"last_type": F.col("type")})
+    next_addition = {"added_dttm": F.when(F.col("type") == ADDED, F.col("dttm"))}
+    return (
+        with_running(rows, CARD, [F.desc("dttm"), F.desc("type")], lasts=next_addition, like=timeline)
+        .where(F.col("uuid").isNotNull() & ~F.col("last_type").eqNullSafe(ADDED))
+        .select("uuid", *CARD, seconds_between("dttm", "added_dttm").alias("seconds"))
+    )
+
+
+def denylist_reaction_times(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how soon each operator denies a card after a declined sale. Until then the card rides unpaid."""
+    waits = waits_for_denial(*read_tables(spark, source, "auth_tx", "stoplist_inc"))
+    return waits.groupBy("oper_id").agg(
+        F.count("*").alias("n_declines"),
+        F.count_if(F.col("seconds") <= 3600).alias("n_within_hour"),
+        F.count_if(F.col("seconds") <= 24 * 3600).alias("n_within_day"),
+        F.count_if(F.col("seconds").isNull()).alias("n_never"),
+    )
+
+
 def denylist_periods(spark: SparkSession, source: Source) -> DataFrame:
     """Turn the log of deny-list changes into the periods during which each card was denied."""
     return denied_periods(read_table(spark, source, "stoplist_inc"))

@@ -33,7 +33,9 @@ def needed_actions(windows: DataFrame, log: DataFrame) -> DataFrame:
         debts.join(current_state(log), CARD, "full")
         .fillna({"n_debts": 0, "denied": False})
         .where((F.col("n_debts") > 0) != F.col("denied"))
-        .select(*CARD, F.when(F.col("denied"), "remove").otherwise("add").alias("action"), "n_debts", "last_change_dttm")
+        .select(
+            *CARD, F.when(F.col("denied"), "remove").otherwise("add").alias("action"), "n_debts", "last_change_dttm"
+        )
     )
 
 

@@ -1,6 +1,8 @@
 WITH stamped AS (
-    SELECT *, CASE WHEN regexp_matches(line, '^\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d') AND line NOT LIKE '0000%'
-        THEN try_cast(substring(line, 1, 19) AS TIMESTAMP) END AS stamp
+    SELECT *, CASE
+        WHEN regexp_matches(line, '^\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d') AND line NOT LIKE '0000%'
+        THEN try_cast(substring(line, 1, 19) AS TIMESTAMP)
+    END AS stamp
     FROM file_lines WHERE folder = 'log'
 ), records AS (
     SELECT

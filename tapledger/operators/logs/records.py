@@ -10,7 +10,7 @@ from tapledger.folders import job_folder
 from tapledger.functions.log_lines import stamp_of
 from tapledger.functions.times import Period
 from tapledger.notify import Notify, log_figures
-from tapledger.plans.joins import lookup
+from tapledger.plans.joins import lookup, narrowed
 from tapledger.plans.lineage import materialize
 from tapledger.plans.ordered import with_running
 from tapledger.sources.tables import Source, read_table
@@ -34,7 +34,13 @@ def lines_of_records(lines: DataFrame, wanted: Column) -> DataFrame:
     return (
         with_running(marked, ["file"], ["line_no"], lasts={"record": F.col("record")})
         .where("record.wanted")
-        .select("file", "line_no", F.col("record.stamp").alias("log_dttm"), "line", F.col("record.line_no").alias("record_no"))
+        .select(
+            "file",
+            "line_no",
+            F.col("record.stamp").alias("log_dttm"),
+            "line",
+            F.col("record.line_no").alias("record_no"),
+        )
     )
 
 
@@ -46,8 +52,8 @@ def slice_by_time(lines: DataFrame, period: Period) -> DataFrame:
 def errors_with_authorisations(lines: DataFrame, auths: DataFrame) -> DataFrame:
     """Each error record that mentions ``auth=<uuid>``, with its stack trace and that authorisation."""
     is_first = F.col("line_no") == F.col("record_no")
-    mentions = lines.where(F.col("line").contains(" auth="))
     uuid = F.regexp_extract("line", " auth=([^ ]*)", 1)
+    mentions = lines.where(F.col("line").contains(" auth=")).select(uuid.alias("uuid"))
     errors = (
         lines_of_records(lines, F.col("line").contains(" ERROR ") & F.col("line").contains(" auth="))
         .withColumn("trace_line", F.when(~is_first, F.col("line")))
@@ -61,7 +67,7 @@ def errors_with_authorisations(lines: DataFrame, auths: DataFrame) -> DataFrame:
         "uuid", F.lit(True).alias("found"), "oper_id", "resp_code", F.col("timestmp").alias("auth_dttm")
     )
     return (
-        lookup(errors, attempts, ["uuid"], like=mentions.select(uuid.alias("uuid")))
+        lookup(errors, narrowed(attempts, mentions, ["uuid"]), ["uuid"], like=mentions)
         .fillna({"found": False})
         .withColumnRenamed("record_no", "line_no")
         .select("file", "line_no", "log_dttm", "uuid", "trace", "found", "oper_id", "resp_code", "auth_dttm")

@@ -61,7 +61,9 @@ def merge_into_templates(messages: DataFrame, min_variants: int) -> DataFrame:
         .groupBy(*_FAMILY)
         .agg(F.collect_set("place").alias("places"))
     )
-    masked = F.transform("words", lambda word, place: F.when(F.array_contains("places", place), WILDCARD).otherwise(word))
+    masked = F.transform(
+        "words", lambda word, place: F.when(F.array_contains("places", place), WILDCARD).otherwise(word)
+    )
     return (
         lookup(messages, varying, _FAMILY)
         .withColumn("template", F.array_join(masked, " "))

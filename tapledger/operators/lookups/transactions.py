@@ -10,6 +10,7 @@ from tapledger import defaults
 from tapledger.functions.payments import is_approved, of_operators
 from tapledger.functions.text import is_any_of
 from tapledger.functions.times import Period
+from tapledger.sources.schemas import SCHEMAS
 from tapledger.sources.tables import Source, read_table, read_tables
 
 
@@ -19,25 +20,15 @@ def failed_authorisations(auths: DataFrame, period: Period, oper_ids: Sequence[i
 
 
 def outbound_in_status(queue: DataFrame, operators: DataFrame, status: str = "unknown") -> DataFrame:
-    """The outbound transactions in one delivery status, with their operator's code where it is known."""
+    """The outbound transactions in one delivery status, with their operator's code where it is known.
+
+    Any columns that the queue has beyond its declared ones come first.
+    """
+    declared = SCHEMAS["tx_to_send"].names
+    others = [name for name in queue.columns if name not in declared]
+    shown = [name for name in declared if name not in ("operator_id", "status")]
     codes = operators.select(F.col("oper_id").alias("operator_id"), "code")
-    return (
-        queue.where(is_any_of("status", status))
-        .join(codes, "operator_id", "left")
-        .select(
-            "tx_id",
-            "code",
-            "token",
-            "terminal_id",
-            "masked_pan",
-            "tx_dttm",
-            "tx_transport_data",
-            "status_message",
-            "sent_count",
-            "sent_dttm",
-            "country_code",
-        )
-    )
+    return queue.where(is_any_of("status", status)).join(codes, "operator_id", "left").select(*others, "code", *shown)
 
 
 def registrations_per_month(registrations: DataFrame) -> DataFrame:

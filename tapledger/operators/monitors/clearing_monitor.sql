@@ -1,7 +1,8 @@
 WITH active AS (
     SELECT * FROM monitor_config WHERE clearing_enabled = 'True' AND from_hour < 12 AND to_hour > 12
 ), targets AS (
-    SELECT operid AS oper_id, section AS code, true AS direct, escalate_payment_tosend FROM active WHERE operid IS NOT NULL
+    SELECT operid AS oper_id, section AS code, true AS direct, escalate_payment_tosend
+    FROM active WHERE operid IS NOT NULL
     UNION ALL
     SELECT oper_id, code, false, false FROM active JOIN operators ON type = opertype WHERE operid IS NULL
 ), runs AS (
@@ -10,7 +11,9 @@ WITH active AS (
         CASE WHEN contains(lower(cld_id), 'payment') THEN 'payment' ELSE 'clearing' END AS kind
     FROM clearing_day WHERE business_date = '2025-03-11'
 ), staged AS (
-    SELECT t.*, (SELECT stage FROM runs r WHERE r.oper_id = t.oper_id AND r.kind = t.kind ORDER BY cld_id LIMIT 1) AS stage
+    SELECT t.*, (
+        SELECT stage FROM runs r WHERE r.oper_id = t.oper_id AND r.kind = t.kind ORDER BY cld_id LIMIT 1
+    ) AS stage
     FROM (SELECT *, unnest(['clearing', 'payment']) AS kind FROM targets) t
 ), members(finding, code) AS (
     SELECT kind || '_missing', code FROM staged WHERE stage IS NULL

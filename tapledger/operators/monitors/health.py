@@ -58,12 +58,14 @@ def health_check_runner(
     """Run the clearing check and the tap backlog check, log what is critical and give one verdict."""
     names = ("monitor_config", "operators", "clearing_day", "tap_temp")
     config, operators, runs, queue = read_tables(spark, source, *names)
-    critical = critical_targets(judge_runs(config, operators, runs, as_of), judge_backlogs(config, operators, queue, as_of))
+    critical = critical_targets(
+        judge_runs(config, operators, runs, as_of), judge_backlogs(config, operators, queue, as_of)
+    )
     critical, figures = materialize_and_measure(critical, n_critical=F.count("*"))
     error_log = f"{job_folder(spark, out, 'health_check_runner')}/error_log"
     if figures["n_critical"]:
         entries = critical.withColumns({"as_of": instant(as_of), "day": F.lit(as_of.date())})
         keys = ["as_of", "check_name", "section", "oper_id"]
-        append_once(entries, error_log, keys, split_by=["day"], near=F.col("day") == as_of.date())
+        append_once(entries, error_log, keys, split_by=["day"], near=f"day={as_of.date()}")
     notify(status=FAILED if figures["n_critical"] else OK, error_log=error_log)
     return health_summary(critical)

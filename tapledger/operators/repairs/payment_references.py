@@ -40,7 +40,8 @@ def _offer(tokens: DataFrame, taken: DataFrame, attempt: int, length: int) -> Da
     candidate = F.substring(F.sha2(F.concat_ws(":", "draw", "token"), 256), 1, length)
     candidates = tokens.select("token", draws.alias("draw")).select("token", candidate.alias("vs"))
     claims = candidates.select("vs").unionByName(taken).groupBy("vs").count()
-    return candidates.join(claims, "vs").groupBy("token").agg(F.min(F.when(F.col("count") == 1, F.col("vs"))).alias("vs"))
+    free = F.when(F.col("count") == 1, F.col("vs"))
+    return candidates.join(claims, "vs").groupBy("token").agg(F.min(free).alias("vs"))
 
 
 def new_references(tokens: DataFrame, in_use: DataFrame, length: int = REFERENCE_LENGTH) -> DataFrame:
@@ -68,7 +69,8 @@ def fill_references(items: DataFrame, references: DataFrame) -> DataFrame:
     needy = F.when(F.col("vs").isNull(), F.lower("token"))
     return (
         offered.join_to(items.withColumn("_card", needy), ["_card"], "left")
-        .withColumns({"old_vs": F.col("vs"), "changed": F.col("_new_vs").isNotNull(), "vs": F.coalesce("vs", "_new_vs")})
+        .withColumns({"old_vs": F.col("vs"), "changed": F.col("_new_vs").isNotNull()})
+        .withColumn("vs", F.coalesce("vs", "_new_vs"))
         .select(*items.columns, "old_vs", "changed")
     )
 

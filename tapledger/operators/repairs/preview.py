@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tapledger.functions.payments import card
 from tapledger.functions.text import stripped
-from tapledger.plans.joins import lookup
+from tapledger.plans.joins import lookup, narrowed
+from tapledger.plans.lineage import materialize
 from tapledger.sources.tables import Source, read_table
 from tapledger.sources.text_files import read_text_lines
 
@@ -18,11 +19,11 @@ WELL_FORMED_TOKEN = r"\A[0-9a-f]{66}\z"
 
 def judge_token_lines(lines: DataFrame, cards: DataFrame) -> DataFrame:
     """Each line with its ``token`` and the first ``verdict`` that applies, or ``ok``."""
-    # The generator keeps Spark from repeating the clean-up wherever the token is tested.
-    lines = lines.withColumn("token", F.explode(F.array(F.lower(stripped("line"))))).drop("line")
+    lines = materialize(lines.withColumn("token", F.lower(stripped("line"))).drop("line"))
     first_lines = lines.groupBy("file", "token").agg(F.min("line_no").alias("first_line_no"))
-    own_cards = cards.select("oper_id", card()).distinct().withColumn("own", F.lit(True))
-    known_cards = cards.select(card()).distinct().withColumn("known", F.lit(True))
+    cards = narrowed(cards.select("oper_id", card()), lines, ["token"])
+    own_cards = cards.distinct().withColumn("own", F.lit(True))
+    known_cards = cards.select("token").distinct().withColumn("known", F.lit(True))
     rows = lookup(lines, first_lines, ["file", "token"])
     rows = lookup(rows, known_cards, ["token"], like=lines)
     rows = lookup(rows, own_cards, ["oper_id", "token"], like=lines)

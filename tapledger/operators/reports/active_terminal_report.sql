@@ -6,7 +6,8 @@ WITH used AS (
     WHERE oper_id IS NOT NULL AND date_trunc('month', server_dttm) = '2025-02-01'
     GROUP BY ALL
 ), listed AS (
-    SELECT DISTINCT oper_id, t.id AS term_id, true AS on_record FROM (SELECT oper_id, unnest(terminals) AS t FROM operators)
+    SELECT DISTINCT oper_id, t.id AS term_id, true AS on_record
+    FROM (SELECT oper_id, unnest(terminals) AS t FROM operators)
 )
 SELECT
     oper_id, term_id,

@@ -12,7 +12,7 @@ from tapledger.functions.payments import OWING_STAGES, REPORTED_DEBT_STAGES, car
 from tapledger.functions.text import is_any_of, usual_spelling
 from tapledger.functions.times import Period, instant, latest_first
 from tapledger.notify import Notify, log_figures
-from tapledger.plans.joins import MeasuredTable, fan_out, lookup
+from tapledger.plans.joins import MeasuredTable, fan_out, lookup, narrowed
 from tapledger.plans.lineage import materialize
 from tapledger.sinks.csv_reports import write_csv_reports
 from tapledger.sources.tables import Source, read_table, read_tables
@@ -49,7 +49,10 @@ def windows_in_debt(
         F.col("vs").alias("prn"),
         F.when(F.col("open_tap") == F.col("last_tap"), ONE_TAP).otherwise(SEVERAL_TAPS).alias("tap_pwid"),
     )
-    service_dates = taps.groupBy("tapid").agg(F.max(F.to_date("term_dttm")).alias("service_date"))
+    # Few windows are debts. Once stored, they can be sampled for each join without reading all windows again.
+    debts = materialize(debts)
+    opening_taps = narrowed(taps, debts, ["tapid"])
+    service_dates = opening_taps.groupBy("tapid").agg(F.max(F.to_date("term_dttm")).alias("service_date"))
     payers = (
         windows.where(is_any_of("stage", "Closed") & (F.col("amount_settled") > 0))
         .select("oper_id", "token")
@@ -89,8 +92,8 @@ def with_total_debt(debts: DataFrame, oper_ids: Sequence[int] | None = None) ->
     # As a struct, the null operator is a report like any other.
     debts = debts.withColumn("report", F.struct("oper_id"))
     place = F.struct(latest_first("open_dttm").alias("age"), "pwid", "card_id")
-    totals = debts.groupBy("report").agg(F.sum("amount").alias("total"), F.min(place).alias("first_place"))
-    totals = MeasuredTable(totals)
+    sums = debts.groupBy("report").agg(F.sum("amount").alias("total"), F.min(place).alias("first_place"))
+    totals = MeasuredTable(sums)
     rows = (
         totals.join_to(debts, ["report"], "inner")
         .withColumn("total_debt", F.when(place == F.col("first_place"), F.col("total")))
@@ -109,8 +112,10 @@ def debt_authorisations(
     windows: DataFrame, auths: DataFrame, cards: DataFrame, since: datetime, stages: Sequence[str] = OWING_STAGES
 ) -> DataFrame:
     """Every authorisation of the windows in ``stages`` opened after ``since``; one row if it has none."""
-    debts = windows.where((F.col("open_dttm") > instant(since)) & is_any_of("stage", *stages)).select(
-        "oper_id", "pwid", "open_dttm", "vs", card(), "brand_proc", "token_id"
+    debts = materialize(
+        windows.where(F.col("open_dttm") > instant(since))
+        .where(is_any_of("stage", *stages))
+        .select("oper_id", "pwid", "open_dttm", "vs", card(), "brand_proc", "token_id")
     )
     cards = cards.select(F.col("id").alias("token_id"), "masked_pan", "par_reader")
     attempts = auths.select(
@@ -122,6 +127,7 @@ def debt_authorisations(
         "resp_message",
         F.col("timestmp").alias("auth_dttm"),
     )
+    attempts = narrowed(attempts, debts, ["pwid"])
     return fan_out(lookup(debts, cards, ["token_id"]), attempts, ["pwid"], like=debts).select(
         "oper_id",
         "pwid",

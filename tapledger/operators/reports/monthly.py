@@ -14,7 +14,7 @@ from tapledger.notify import Notify, log_figures
 from tapledger.operators.lookups.transit_operators import terminals_on_record
 from tapledger.plans.lineage import materialize
 from tapledger.sinks.csv_reports import write_csv_reports
-from tapledger.sources.tables import Source, read_table
+from tapledger.sources.tables import Source, read_table, read_tables
 
 _TERMINAL = ["oper_id", "term_id"]
 
@@ -83,7 +83,7 @@ def monthly_operator_report(
     """Report each operator's traffic in a month. Writes one CSV report, which a rerun replaces."""
     period = Period.of_month(month)
     names = ("operators", "tap", "pay_window", "auth_tx", "stoplist_inc")
-    tables = [read_table(spark, source, name, period).where(of_operators(oper_ids)) for name in names]
+    tables = [rows.where(of_operators(oper_ids)) for rows in read_tables(spark, source, *names, during=period)]
     report = materialize(operator_traffic(*tables, period))
     folder = f"{job_folder(spark, out, 'monthly_operator_report')}/month={month:%Y-%m}"
     write_csv_reports(report, folder, split_by=[], order=["oper_id"])

@@ -1,7 +1,7 @@
 """The daily transaction report and the daily refund report."""
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from tapledger.functions.payments import card, is_approved, is_charge, of_operat
 from tapledger.functions.text import is_any_of
 from tapledger.functions.times import Period, on_dates
 from tapledger.notify import Notify, log_figures
-from tapledger.plans.joins import fan_out
+from tapledger.plans.joins import fan_out, narrowed
 from tapledger.plans.lineage import materialize
 from tapledger.plans.ordered import with_running
 from tapledger.sinks.csv_reports import write_csv_reports
@@ -23,7 +23,7 @@ from tapledger.sources.tables import Source, read_table, read_tables
 def transactions(
     auths: DataFrame, cards: DataFrame, windows: DataFrame, operators: DataFrame, same_operator: bool = False
 ) -> DataFrame:
-    """Authorisations, as a table or a stream, with their operator's code, card and business day.
+    """Authorisations with their operator's code, card and business day.
 
     Cards match by token and windows by payment reference. Neither is unique, so an authorisation has a
     row for each combination. With ``same_operator``, only those of its own operator match.
@@ -45,7 +45,8 @@ def transactions(
     )
     cards = cards.select(*scope, card(), F.col("id").alias("card_id"), "masked_pan")
     windows = windows.select(*scope, "vs", "pwid", F.to_date("open_dttm").alias("business_day"))
-    rows = fan_out(fan_out(auths, cards, [*scope, "token"]), windows, [*scope, "vs"], like=auths)
+    rows = fan_out(auths, narrowed(cards, auths, ["token"]), [*scope, "token"])
+    rows = fan_out(rows, narrowed(windows, auths, ["vs"]), [*scope, "vs"], like=auths)
     return rows.join(operators.select("oper_id", "code"), "oper_id", "left").select(
         F.to_date("timestmp").alias("report_date"),
         "oper_id",
@@ -74,6 +75,7 @@ def refunds_with_charges(auths: DataFrame, period: Period) -> DataFrame:
     events = auths.where((is_refund & period.holds("timestmp")) | is_paid).select(
         "uuid", "oper_id", "pay_window_id", "resp_code", "amount", "timestmp", is_refund.alias("is_refund")
     )
+    events = narrowed(events, events.where("is_refund"), ["pay_window_id"])
     # At one instant charges come before refunds, and the lowest uuid comes last so that it wins.
     order = ["timestmp", "is_refund", F.desc("uuid")]
     charge = F.when(~F.col("is_refund"), F.struct("uuid", "timestmp", "amount"))
@@ -105,17 +107,24 @@ class _FinishedDays:
     def add(self, first: date, last: date) -> None:
         touch(self.spark, f"{self.folder}/{first}_{last}")
 
-    def gaps(self, first: date, last: date, longest: int) -> Iterator[tuple[date, date]]:
-        """The unfinished stretches from ``first`` to ``last``, cut to at most ``longest`` days."""
-        finished = [path.rpartition("/")[2].split("_") for path in matching(self.spark, f"{self.folder}/*")]
-        stretch: list[date] = []
-        for day in (first + timedelta(days=offset) for offset in range((last - first).days + 1)):
-            is_finished = any(start <= day.isoformat() <= end for start, end in finished)
-            if not is_finished:
-                stretch.append(day)
-            if stretch and (is_finished or len(stretch) == longest or day == last):
-                yield stretch[0], stretch[-1]
-                stretch = []
+    def read(self) -> set[date]:
+        markers = [path.rpartition("/")[2] for path in matching(self.spark, f"{self.folder}/*")]
+        return {day for marker in markers for day in _days(*map(date.fromisoformat, marker.split("_")))}
+
+
+def _days(first: date, last: date) -> set[date]:
+    return {first + timedelta(days=offset) for offset in range((last - first).days + 1)}
+
+
+def _stretches(days: set[date], longest: int) -> list[tuple[date, date]]:
+    """The first and last day of each run of consecutive days, cut to at most ``longest`` days."""
+    stretches: list[tuple[date, date]] = []
+    for day in sorted(days):
+        if stretches and (day - stretches[-1][1]).days == 1 and (day - stretches[-1][0]).days < longest:
+            stretches[-1] = (stretches[-1][0], day)
+        else:
+            stretches.append((day, day))
+    return stretches
 
 
 def daily_transaction_report(
@@ -126,6 +135,7 @@ def daily_transaction_report(
     first_day: date = date(2025, 2, 1),
     last_day: date = defaults.LAST_BUSINESS_DAY,
     same_operator: bool = False,
+    rewrite: bool = False,
     days_per_step: int = 62,
     out: str | None = None,
     notify: Notify = log_figures,
@@ -133,8 +143,8 @@ def daily_transaction_report(
     """Report each day's authorisations with operator, card and business day, catching up on missed days.
 
     Writes one CSV report per day and operator, newest authorisation first. Days that an earlier run
-    finished are left alone, so a daily run can always pass the same first day. Missing days are written
-    ``days_per_step`` at a time, because each step reads all cards and windows once.
+    finished are left alone unless ``rewrite`` is set, so a daily run can always pass the same first day. Missing
+    days are written ``days_per_step`` at a time, because each step reads all cards and windows once.
     """
     lookups = read_tables(spark, source, "card_token", "pay_window", "operators")
 
@@ -145,14 +155,15 @@ def daily_transaction_report(
 
     folder = job_folder(spark, out, "daily_transaction_report")
     finished = _FinishedDays(spark, folder, oper_ids)
+    missing = _days(first_day, last_day) - (set() if rewrite else finished.read())
     written = {}
-    for stretch in finished.gaps(first_day, last_day, days_per_step):
+    for stretch in _stretches(missing, days_per_step):
         written[stretch] = materialize(report_of(*stretch))
         order = [F.desc("auth_dttm"), "uuid", "card_id", "pwid"]
         covers = on_dates("report_date", *stretch) & of_operators(oper_ids)
         write_csv_reports(written[stretch], folder, split_by=["report_date", "oper_id"], order=order, covers=covers)
         finished.add(*stretch)
-    notify(folder=folder, n_days_written=sum((last - first).days + 1 for first, last in written))
+    notify(folder=folder, n_days_written=len(missing))
     whole = (first_day, last_day)
     return (written[whole] if whole in written else report_of(*whole)).drop("oper_id")
 

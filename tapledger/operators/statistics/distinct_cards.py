@@ -68,7 +68,7 @@ def distinct_cards_estimate(
     """
     days = Period.of_days(first_day, last_day)
     sketches = daily_card_sketches(read_table(spark, source, "tap", days).where(days.holds("server_dttm")))
-    store = job_folder(spark, out, "card_sketches")
+    store = job_folder(spark, out, "distinct_cards_estimate")
     if earlier := latest_snapshot(spark, store):
         kept = read_table(spark, earlier, "card_sketch").where(~on_dates("day", first_day, last_day))
         sketches = sketches.unionByName(kept)

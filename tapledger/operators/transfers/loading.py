@@ -13,8 +13,8 @@ from tapledger.notify import Notify, log_figures
 from tapledger.plans.concurrent import for_each
 from tapledger.sinks.append_once import read_stored
 from tapledger.sinks.merged_tables import UpsertTable
-from tapledger.sources.schemas import DAY, TIME_COLUMNS
-from tapledger.sources.tables import Source, read_table, table_path
+from tapledger.sources.schemas import DAY, KEY_COLUMNS, REPEATING_TABLES, TIME_COLUMNS
+from tapledger.sources.tables import Source, read_table, read_tables, table_path
 
 _STAGE_NAMES = {"pay_window": {"stage": WINDOW_STAGES}, "clearing_item": {"clearing_stage": CLEARING_STAGES}}
 
@@ -25,12 +25,19 @@ def cleaned(raw: DataFrame, name: str) -> DataFrame:
     return raw.distinct().withColumns({"token": card(), **stages})
 
 
+def _cleaned_by_day(raw: DataFrame, name: str) -> DataFrame:
+    """The cleaned rows, arranged so that a small day makes few files and a large one many tasks."""
+    if name in REPEATING_TABLES:
+        return cleaned(raw, name).hint("rebalance", DAY)
+    # Where repeats are an accident, they need not be merged before the shuffle, and one shuffle does both.
+    return cleaned(raw.repartitionByRange(DAY, KEY_COLUMNS[name]), name)
+
+
 def _load(raw: DataFrame, name: str, folder: str) -> DataFrame:
     """Store one table, replacing the days it has, and compare what was read with what was stored."""
     spark, path = raw.sparkSession, table_path(folder, name)
     raw = raw.withColumn(DAY, F.to_date(TIME_COLUMNS[name]))
-    # Rebalancing gives each day few files, and cuts a day that is too large for one task.
-    writer = cleaned(raw, name).hint("rebalance", DAY).write.partitionBy(DAY)
+    writer = _cleaned_by_day(raw, name).write.partitionBy(DAY)
     if exists(spark, path):
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -61,8 +68,8 @@ def load_fare_tables(
     Nothing is written unless every table has its declared columns. A rerun replaces the days it brings.
     The folder written is itself a source, on which jobs that cover a period read only that period's days.
     """
-    raw = {name: read_table(spark, source, name) for name in tables}
-    folder = job_folder(spark, out, "clean_tables")
+    raw = dict(zip(tables, read_tables(spark, source, *tables)))
+    folder = job_folder(spark, out, "load_fare_tables")
     counts = for_each(spark, lambda name: _load(raw[name], name, folder), raw)
     notify(folder=folder)
     return reduce(DataFrame.unionByName, counts)
@@ -82,3 +89,14 @@ def upsert_windows(base: DataFrame, batches: Iterable[DataFrame], folder: str) -
     for number, changes in enumerate(batches, start=1):
         table.merge(changes, number)
     return table.read().drop("change_id")
+
+
+def merge_window_changes(spark: SparkSession, source: Source, *, changes: str, out: str | None = None) -> DataFrame:
+    """Keep a stored copy of the pay windows current by merging the batches of changes that have arrived.
+
+    Each entry of the folder ``changes`` is one Parquet batch of whole rows plus ``changed_dttm`` and
+    ``change_id``. Batches are told apart by their place, so they must stay, and new names must sort last.
+    """
+    base = read_table(spark, source, "pay_window").withColumn("changed_dttm", F.lit(None).cast("timestamp_ntz"))
+    batches = (spark.read.parquet(path) for path in matching(spark, f"{changes}/[^_.]*"))
+    return upsert_windows(base, batches, job_folder(spark, out, "merge_window_changes"))

@@ -16,8 +16,8 @@ from tapledger.notify import OK, WARNING, Notify, log_figures
 from tapledger.sinks.append_once import read_stored
 from tapledger.sinks.messages import as_messages, write_outbox
 from tapledger.sinks.snapshots import write_snapshot
-from tapledger.sources.schemas import KEY_COLUMNS, TIME_COLUMNS
-from tapledger.sources.tables import Source, read_table
+from tapledger.sources.schemas import KEY_COLUMNS, REPEATING_TABLES, TIME_COLUMNS
+from tapledger.sources.tables import Source, read_table, read_tables
 
 RANGE_START = datetime(2025, 2, 1)
 RANGE_END = datetime(2025, 2, 28, 18)
@@ -39,8 +39,7 @@ def parse_operator_list(text: str) -> list[int] | list[str]:
 
 
 def _once_each(rows: DataFrame, name: str) -> DataFrame:
-    """Only taps can repeat; the other tables have a unique key and need no shuffle."""
-    return rows.distinct() if name == "tap" else rows
+    return rows.distinct() if name in REPEATING_TABLES else rows
 
 
 def select_messages(tables: Mapping[str, DataFrame], oper_ids: Sequence[int], period: Period) -> DataFrame:
@@ -49,11 +48,12 @@ def select_messages(tables: Mapping[str, DataFrame], oper_ids: Sequence[int], pe
     on_date = period.holds(F.col("business_date").cast("timestamp_ntz"))
     operators, runs = tables["operators"].where(theirs), tables["clearing_day"].where(theirs)
     owners = runs.select(F.col("cld_id").alias("clearing_day_id"), "oper_id")
+    items = tables["clearing_item"].where(on_date).join(owners, "clearing_day_id")
     parts = [
         as_messages(operators, "operators", "oper_id"),
         as_messages(operators.select("oper_id", F.inline("terminals")), "terminals", "id"),
         as_messages(runs.where(on_date), "clearing-days", "cld_id"),
-        as_messages(tables["clearing_item"].where(on_date).join(owners, "clearing_day_id"), "clearing-items", "cldi_id"),
+        as_messages(items, "clearing-items", "cldi_id"),
     ]
     for name, topic in TRACKED_TOPICS.items():
         wanted = theirs & period.holds(TIME_COLUMNS[name]) if name in TIME_COLUMNS else theirs
@@ -120,7 +120,7 @@ def republish_extract(
     """
     request = _Request(spark, source, operators, Period(start, end))
     names = ["operators", "clearing_day", "clearing_item", *TRACKED_TOPICS]
-    tables = {name: read_table(spark, source, name, request.period) for name in names}
+    tables = dict(zip(names, read_tables(spark, source, *names, during=request.period)))
     messages = select_messages(tables, request.oper_ids, request.period)
     return request.deliver(messages, EXTRACT_TOPICS, job_folder(spark, out, "republish_extract"), notify)
 
@@ -149,7 +149,7 @@ def resend_unpublished(
     The marked tables are stored as one snapshot, and only after the outbox holds every message. So a stop
     at any point loses no message, and a restart doubles none.
     """
-    tables = {name: read_table(spark, source, name) for name in TRACKED_TOPICS}
+    tables = dict(zip(TRACKED_TOPICS, read_tables(spark, source, *TRACKED_TOPICS)))
     folder = job_folder(spark, out, "resend_unpublished")
     messages = unpublished_messages(tables)
     write_outbox(messages, f"{folder}/outbox")

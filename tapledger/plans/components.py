@@ -6,6 +6,7 @@ salted join, so a node with millions of neighbours never lands in one task.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tapledger.folders import scratch_folder
 from tapledger.plans.joins import lookup, salted_join
 from tapledger.plans.lineage import materialize
-from tapledger.plans.skew import HotKeys, hot_keys
+from tapledger.plans.skew import HotKeys, has_about_at_most, hot_keys, rows_per_task
 
 
 def edges_by_shared_value(members: DataFrame, shared: Sequence[str]) -> DataFrame:
@@ -36,16 +37,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "edges")
     downward = edges.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
     edges = materialize(downward.where(F.col("node") != F.col("other")).distinct(), folder)
-    while not _are_stars(edges):
-        hubs = hot_keys(_both_ways(edges), ["node"])
+    finished = []
+    while not _misplaced_nodes(edges).isEmpty():
+        hubs = HotKeys(["node"])
+        if not has_about_at_most(edges, rows_per_task(spark)):
+            hubs = hot_keys(_both_ways(edges), ["node"])
+            stars, edges = _set_stars_aside(edges, hubs)
+            finished.append(stars)
         spent, folder = folder, scratch_folder(spark, "edges")
         edges = materialize(_small_star(_large_star(edges, hubs), hubs), folder)
         spent.remove()
-    return edges.withColumnRenamed("other", "root")
+    return reduce(DataFrame.unionByName, finished, edges).withColumnRenamed("other", "root")
 
 
 def _reversed(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("other").alias("node"), F.col("node").alias("other"))
+    return edges.selectExpr("other AS node", "node AS other")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -56,20 +62,27 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("other").alias("lowest"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other neighbour."""
+def _misplaced_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that have a lower neighbour and another one. A component without any is a finished star."""
     neighbours = _both_ways(edges).groupBy("node").agg(F.min("other").alias("lowest"), F.count("*").alias("n"))
-    return neighbours.where((F.col("lowest") < F.col("node")) & (F.col("n") > 1)).isEmpty()
+    return neighbours.where("lowest < node AND n > 1").select("node")
+
+
+def _set_stars_aside(edges: DataFrame, hubs: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """The edges of finished components, and the rest. Most finish at once and need no further passes."""
+    near_trouble = salted_join(edges, _misplaced_nodes(edges), ["node"], "left_semi", hubs)
+    busy = near_trouble.select(F.explode(F.array("node", "other")).alias("node"), F.lit(True).alias("busy")).distinct()
+    marked = materialize(salted_join(_reversed(edges), busy, ["node"], "left", hubs))
+    return _reversed(marked.where("busy IS NULL")), _reversed(marked.where("busy"))
 
 
 def _large_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Point each node's higher neighbours at its lowest neighbour, or at itself if it has no lower one."""
     upward = salted_join(_reversed(edges), _lowest_neighbours(edges), ["node"], "left", hubs)
-    return upward.select(F.col("other").alias("node"), F.coalesce("lowest", "node").alias("other")).distinct()
+    return upward.selectExpr("other AS node", "coalesce(lowest, node) AS other").distinct()
 
 
 def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Point each node and its lower neighbours at the lowest of them."""
-    moved = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
     joined = salted_join(edges, _lowest_neighbours(edges), ["node"], "inner", hubs)
-    return joined.select(moved.alias("node"), F.col("lowest").alias("other")).distinct()
+    return joined.selectExpr("if(other = lowest, node, other) AS node", "lowest AS other").distinct()

@@ -7,16 +7,17 @@ those cases by salting. Without hot keys they are plain joins.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.folders import scratch_folder, size_in_bytes
 from tapledger.plans.lineage import materialize
-from tapledger.plans.skew import PIECES, HotKeys, hot_keys
+from tapledger.plans.skew import PIECES, HotKeys, has_about_at_most, hot_keys, rows_per_task
 
 BROADCAST_BYTES = "spark.tapledger.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
+_HASH_BYTES = 8
 _ROW_SALT = "_row_salt"
 _PARTNER_SALT = "_partner_salt"
 _MATCHED = "_matched"
@@ -77,6 +78,25 @@ def fan_out(
     )
 
 
+def _broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def narrowed(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop, at the scan, rows of a large table whose key does not occur in ``wanted``.
+
+    A report for one operator or one batch then no longer shuffles whole tables. This is only a shortcut
+    and may leave any other rows in: it broadcasts hashes of the keys, and does nothing if these are too many.
+    """
+    spark = table.sparkSession
+    if has_about_at_most(table, rows_per_task(spark)):
+        return table
+    if not has_about_at_most(wanted, _broadcast_bytes(spark) // _HASH_BYTES):
+        return table
+    hashes = materialize(wanted.select(F.xxhash64(*on).alias("_wanted")).distinct())
+    return table.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_wanted"), "left_semi")
+
+
 class MeasuredTable:
     """A table that is usually small but need not be, such as a list of keys handed in for a job.
 
@@ -88,8 +108,7 @@ class MeasuredTable:
         spark = rows.sparkSession
         folder = scratch_folder(spark, "measured")
         self.rows = materialize(rows, folder)
-        limit = int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
-        self.is_small = size_in_bytes(spark, folder.path) <= limit
+        self.is_small = size_in_bytes(spark, folder.path) <= _broadcast_bytes(spark)
 
     def join_to(self, rows: DataFrame, on: Sequence[str], how: str) -> DataFrame:
         """``rows.join(self.rows, on, how)``."""

@@ -65,21 +65,33 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The most rows of one key that a single task should handle."""
+    return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def _sample(rows: DataFrame, n_rows: int) -> tuple[DataFrame, int]:
+    """A sample of the rows, and how many of its rows stand for ``n_rows``."""
+    n_sampled = min(SAMPLES_PER_TASK, n_rows)
+    return rows.sample(n_sampled / n_rows if n_rows else 1.0, seed=0), n_sampled
+
+
+def has_about_at_most(rows: DataFrame, n_rows: int) -> bool:
+    """Whether a sample puts the number of rows at ``n_rows`` or fewer. Stops reading once it cannot be."""
+    sample, n_sampled = _sample(rows.select(), n_rows)
+    return len(sample.take(n_sampled + 1)) <= n_sampled
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Sample the rows for hot keys.
 
-    This runs a job that reads the key columns, so give it a scan rather than the result of a join. A
-    stream cannot be sampled and has no hot keys.
+    This runs a job that reads the key columns, so give it a scan rather than the result of a join.
     """
-    if rows.isStreaming:
-        return HotKeys(keys)
     spark = rows.sparkSession
-    rows_per_task = int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
-    samples_per_task = min(SAMPLES_PER_TASK, rows_per_task)
-    sample = rows.select(*keys).sample(samples_per_task / rows_per_task, seed=0)
-    if len(sample.select().take(samples_per_task + 1)) <= samples_per_task:
+    if has_about_at_most(rows, rows_per_task(spark)):
         return HotKeys(keys)
 
+    sample, samples_per_task = _sample(rows.select(*keys), rows_per_task(spark))
     largest = (
         sample.groupBy(*keys)
         .count()

@@ -2,36 +2,42 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapledger.folders import exists
+from tapledger.folders import matching
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.range(1).limit(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
-def read_stored(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read a Parquet table that may not have been written yet."""
-    if not exists(spark, folder):
+def read_stored(spark: SparkSession, folder: str, schema: StructType, near: str | None = None) -> DataFrame:
+    """Read a Parquet table that may not have been written yet.
+
+    ``near`` is a glob pattern for the partition folders wanted. The others are not even listed, so the cost
+    does not grow with the table.
+    """
+    paths = matching(spark, folder if near is None else f"{folder}/{near}")
+    if not paths:
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(folder).select(*schema.names)
+    return spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*schema.names)
 
 
 def append_once(
-    rows: DataFrame, folder: str, keys: Sequence[str], *, split_by: Sequence[str] = (), near: Column | None = None
+    rows: DataFrame, folder: str, keys: Sequence[str], *, split_by: Sequence[str] = (), near: str | None = None
 ) -> None:
     """Append the rows whose ``keys`` the table lacks. Null keys equal each other.
 
-    A write that stopped halfway is completed by repeating it. ``near`` narrows the stored rows that are
-    compared, typically to some partitions; it must keep every stored row that could equal a new one.
+    A write that stopped halfway is completed by repeating it. ``near`` is as for :func:`read_stored`, and
+    must take in every stored row that could equal a new one.
     """
-    spark = rows.sparkSession
-    if exists(spark, folder):
-        stored = spark.read.schema(rows.schema).parquet(folder)
-        known = (stored if near is None else stored.where(near)).select(F.struct(*keys).alias("_stored"))
-        rows = rows.join(known, F.struct(*keys) == F.col("_stored"), "left_anti")
-    rows.hint("rebalance", *split_by).write.partitionBy(*split_by).mode("append").parquet(folder)
+    without_stored(rows, folder, keys, near).write.partitionBy(*split_by).parquet(folder, mode="append")
+
+
+def without_stored(rows: DataFrame, folder: str, keys: Sequence[str], near: str | None = None) -> DataFrame:
+    """The rows whose ``keys`` a stored table of the same columns lacks."""
+    known = read_stored(rows.sparkSession, folder, rows.schema, near).select(F.struct(*keys).alias("_stored"))
+    return rows.join(known, F.struct(*keys) == F.col("_stored"), "left_anti")

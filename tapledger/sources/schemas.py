@@ -125,7 +125,6 @@ SCHEMAS = {
     "stoplist_inc": record(oper_id=LONG, token=TEXT, dttm=TIME, type=INT),
     "file_lines": record(file=TEXT, line_no=LONG, folder=TEXT, oper_id=LONG, line=TEXT),
     "tx_to_send": record(
-        tx_id=TEXT,
         operator_id=LONG,
         token=TEXT,
         terminal_id=TEXT,
@@ -147,6 +146,9 @@ SCHEMAS = {
 # The column that identifies a row of each large table.
 KEY_COLUMNS = {"card_token": "id", "tap": "tapid", "pay_window": "pwid", "auth_tx": "uuid", "clearing_item": "cldi_id"}
 
+# The large tables in which a row can occur more than once.
+REPEATING_TABLES = ("tap", "tap_temp", "ticket_result", "stoplist_inc")
+
 # The column that dates a row of each fact table.
 TIME_COLUMNS = {
     "tap": "server_dttm",

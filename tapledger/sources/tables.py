@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tapledger.folders import exists
 from tapledger.functions.times import Period, on_dates
+from tapledger.plans.concurrent import for_each
 from tapledger.sources.schemas import DAY, SCHEMAS
 
 Source = str | Sequence[str]
@@ -27,7 +28,8 @@ def table_path(folder: str, name: str) -> str:
     return f"{os.fspath(folder).rstrip('/')}/{name}.parquet"
 
 
-def _locate(spark: SparkSession, source: Source, name: str) -> str:
+def locate_table(spark: SparkSession, source: Source, name: str) -> str:
+    """The path of a table in the first folder of a source that has it."""
     *overlays, base = [source] if isinstance(source, (str, os.PathLike)) else source
     paths = (table_path(folder, name) for folder in overlays)
     return next((path for path in paths if exists(spark, path)), table_path(base, name))
@@ -52,7 +54,7 @@ def read_table(spark: SparkSession, source: Source, name: str, during: Period |
     If the table is stored split by day, ``during`` skips the days outside that period. It is not a
     filter: callers still test the time of each row.
     """
-    path = _locate(spark, source, name)
+    path = locate_table(spark, source, name)
     try:
         rows = spark.read.parquet(path)
     except AnalysisException as error:
@@ -67,6 +69,6 @@ def read_table(spark: SparkSession, source: Source, name: str, during: Period |
     return conform(rows, name)
 
 
-def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
-    """Read several whole tables."""
-    return [read_table(spark, source, name) for name in names]
+def read_tables(spark: SparkSession, source: Source, *names: str, during: Period | None = None) -> list[DataFrame]:
+    """Read several tables, listing their files side by side. ``during`` is as for :func:`read_table`."""
+    return for_each(spark, lambda name: read_table(spark, source, name, during), names)

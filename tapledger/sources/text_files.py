@@ -7,18 +7,20 @@ give the columns ``file``, ``line_no``, ``oper_id`` and ``line``.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapledger.folders import folder_depth
+from tapledger.folders import folder_depth, matching
 from tapledger.functions.text import stripped
 from tapledger.plans.joins import MeasuredTable
 from tapledger.plans.lineage import materialize
 from tapledger.sources.tables import Source, read_table
 
 _OPERATOR_FOLDER = r"/oper_id=(-?\d+)/"
+_FILE_IN_PARTS = r"(?:file=)?([^/]+)/part-[^/]*$"
 
 
-def _scan(spark: SparkSession, path: str, name_pattern: str) -> DataFrame:
+def _scan(spark: SparkSession, path: str, prefix: str) -> DataFrame:
     """Every line of the files under a path. Only a line feed ends a line."""
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    paths = matching(spark, f"{path}/{{{prefix},file={prefix}}}*") if prefix else path
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     return lines.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -32,24 +34,28 @@ def _path_below(uri: str, depth: int) -> Column:
     return F.url_decode(F.replace(rest, F.lit("+"), F.lit("%2B")))
 
 
-def read_text_lines(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, prefix: str = "") -> DataFrame:
     """Read and number the lines of the plain or gzipped text files under ``path``.
 
-    ``file`` is the file's path below ``path``. A file inside a folder named ``oper_id=<id>`` was handed
-    in for that operator. The lines are not shuffled: a task reads a block of a file in order, so a line's
-    number is its place in the block plus the lines of the blocks before.
+    ``file`` is the file's path below ``path``, and must start with ``prefix``. A file inside a folder named
+    ``oper_id=<id>`` was handed in for that operator. One task must unpack a gzipped file alone, so a large
+    one can instead be a folder ``<name>`` or ``file=<name>`` of ``part-*`` files that continue each other.
+
+    The lines are not shuffled: a task reads a block of a file in order, so a line's number is its place in
+    the block plus the lines of the blocks before.
     """
-    scanned = materialize(_scan(spark, path, name_pattern).withColumn("place", F.monotonically_increasing_id()))
-    through_block = Window.partitionBy("path").orderBy("block")
+    scanned = materialize(_scan(spark, path, prefix).withColumn("place", F.monotonically_increasing_id()))
+    through_block = Window.partitionBy("file").orderBy("path", "block")
     lines_before = F.sum("n_lines").over(through_block) - F.col("n_lines")
     blocks = (
         scanned.groupBy("path", "block")
         .agg(F.count("*").alias("n_lines"), F.min("place").alias("first_place"))
+        .withColumn("file", F.regexp_replace(_path_below("path", folder_depth(spark, path)), _FILE_IN_PARTS, "$1"))
         .select(
             "path",
             "block",
+            "file",
             (lines_before - F.col("first_place") + 1).alias("shift"),
-            _path_below("path", folder_depth(spark, path)).alias("file"),
             F.regexp_extract("path", _OPERATOR_FOLDER, 1).try_cast("bigint").alias("oper_id"),
         )
     )
@@ -57,7 +63,9 @@ def read_text_lines(spark: SparkSession, path: str, name_pattern: str = "*") ->
     return numbered.select("file", (F.col("place") + F.col("shift")).alias("line_no"), "oper_id", "line")
 
 
-def read_lines(spark: SparkSession, source: Source, folder: str, files: str | None = None, prefix: str = "") -> DataFrame:
+def read_lines(
+    spark: SparkSession, source: Source, folder: str, files: str | None = None, prefix: str = ""
+) -> DataFrame:
     """The lines of the text files under ``files`` or, without it, of those archived for ``folder``.
 
     Only files whose name starts with ``prefix`` are read.

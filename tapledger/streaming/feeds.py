@@ -3,12 +3,11 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 from tapledger.folders import count_matching
 from tapledger.sinks.versions import complete_versions, new_version
 from tapledger.sources.schemas import SCHEMAS
-from tapledger.sources.tables import Source, read_table
+from tapledger.sources.tables import Source, locate_table, read_table
 from tapledger.sources.text_files import read_lines
 
 REPLAY_BATCHES = 3
@@ -16,35 +15,45 @@ REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
 
-def _replay(history: DataFrame, store: str, reader: DataStreamReader, file_format: str, **options: str) -> DataFrame:
-    """Stream a frozen copy of some rows in a few batches. A restart finds the same copy again."""
+def _count_files(spark: SparkSession, path: str) -> int:
+    return count_matching(spark, f"{path}/part-*") + count_matching(spark, f"{path}/*=*/part-*")
+
+
+def _replay_options(spark: SparkSession, path: str) -> dict[str, object]:
+    files_per_batch = min(max(_count_files(spark, path) // REPLAY_BATCHES, 1), MAX_FILES_PER_BATCH)
+    return {"path": path, "recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+
+
+def _cut_into_files(history: DataFrame, store: str, file_format: str) -> str:
+    """Copy rows to enough files for several batches. A restart finds the same copy again."""
     spark = history.sparkSession
     if not complete_versions(spark, store):
         with new_version(spark, store, "replay") as folder:
             rows_per_file = math.ceil(history.count() / REPLAY_BATCHES)
-            history.write.save(folder.path, file_format, maxRecordsPerFile=rows_per_file, **options)
-    path = complete_versions(spark, store)[0].path
-    n_files = count_matching(spark, f"{path}/part-*")
-    files_per_batch = min(max(n_files // REPLAY_BATCHES, 1), MAX_FILES_PER_BATCH)
-    return reader.option("maxFilesPerTrigger", files_per_batch).load(path, file_format)
+            history.write.save(folder.path, file_format, maxRecordsPerFile=rows_per_file)
+    return complete_versions(spark, store)[0].path
 
 
 def table_feed(spark: SparkSession, source: Source, name: str, feeds: str | None, folder: str) -> DataFrame:
     """The stream of Parquet files arriving in ``<feeds>/<name>``, read against the table's declared schema.
 
-    Without ``feeds``, the table in ``source`` is replayed through a copy under ``folder``.
+    Without ``feeds``, the files of the table in ``source`` are replayed. A table with too few files for
+    several batches is first copied under ``folder``.
     """
-    schema = SCHEMAS[name]
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.format("parquet").schema(SCHEMAS[name])
     if feeds is not None:
-        return reader.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH).parquet(f"{feeds}/{name}")
-    return _replay(read_table(spark, source, name).select(*schema.names), f"{folder}/replay/{name}", reader, "parquet")
+        return reader.load(f"{feeds}/{name}", maxFilesPerTrigger=MAX_FILES_PER_BATCH)
+    history, path = read_table(spark, source, name), locate_table(spark, source, name)
+    if _count_files(spark, path) < REPLAY_BATCHES:
+        path = _cut_into_files(history, f"{folder}/replay/{name}", "parquet")
+    return reader.load(**_replay_options(spark, path))
 
 
 def log_feed(spark: SparkSession, source: Source, logs: str | None, folder: str) -> DataFrame:
     """The stream of each ``line`` of the log files arriving in ``logs``, or else of the archived logs."""
-    reader = spark.readStream.option("lineSep", "\n")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if logs is not None:
-        return reader.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH).text(logs).toDF("line")
+        return reader.load(logs, maxFilesPerTrigger=MAX_FILES_PER_BATCH).toDF("line")
     archived = read_lines(spark, source, "log").select("line")
-    return _replay(archived, f"{folder}/replay/log", reader, "text", compression="gzip").toDF("line")
+    path = _cut_into_files(archived, f"{folder}/replay/log", "text")
+    return reader.load(**_replay_options(spark, path)).toDF("line")

@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapledger.sinks.merged_tables import UpsertTable
 from tapledger.sources.schemas import DAY
 
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -68,14 +68,13 @@ def keep_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str, every
     return Follower(start(writer, folder, every), table.read)
 
 
-def days_of(batch: DataFrame) -> set[date | None]:
+def days_of(batch: DataFrame, day: Column | str = DAY) -> set[date | None]:
     """The days that a batch has rows for. Their number is bounded by the calendar."""
-    return {row[DAY] for row in batch.select(DAY).distinct().collect()}
+    return {row[0] for row in batch.select(day).distinct().collect()}
 
 
-def on_days(days: set[date | None], before: int = 0, after: int = 0) -> Column:
-    """Keeps the partitions of some days and of the days around each, so that no others are read."""
+def day_folders(days: set[date | None], before: int = 0, after: int = 0, column: str = DAY) -> str:
+    """A glob pattern for the folders of some days and of the days around each."""
     shifts = [timedelta(days=shift) for shift in range(-before, after + 1)]
-    wanted = sorted({day + shift for day in days - {None} for shift in shifts})
-    listed = F.col(DAY).isin(wanted)
-    return listed | F.col(DAY).isNull() if None in days else listed
+    names = {_NULL_FOLDER if day is None else str(day + shift) for day in days for shift in shifts}
+    return f"{column}={{{','.join(sorted(names))}}}"

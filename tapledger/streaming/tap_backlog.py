@@ -36,7 +36,9 @@ def still_waiting(events: DataFrame) -> DataFrame:
     return waiting.join(settled, "tapid", "left_anti")
 
 
-def follow_backlog(queued: DataFrame, registered: DataFrame, folder: str, *, every: timedelta | None = None) -> Follower:
+def follow_backlog(
+    queued: DataFrame, registered: DataFrame, folder: str, *, every: timedelta | None = None
+) -> Follower:
     """Keep a table of the waiting taps. Settled ones leave it for good when it is compacted."""
     events = backlog_events(queued, registered)
     table = MergedTable(events.sparkSession, f"{folder}/table", events.schema, still_waiting)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.folders import job_folder
-from tapledger.sinks.append_once import append_once, read_stored
+from tapledger.functions.times import slot_number
+from tapledger.sinks.append_once import read_stored
 from tapledger.sources.schemas import DAY
 from tapledger.sources.tables import Source, read_table
 from tapledger.streaming.feeds import table_feed
-from tapledger.streaming.running import Follower, days_of, on_days, start
+from tapledger.streaming.running import Follower, day_folders, start
 
 STORED = "stored"
 
@@ -35,14 +36,22 @@ def with_outcome(taps: DataFrame, operators: DataFrame) -> DataFrame:
 def follow_taps(taps: DataFrame, operators: DataFrame, folder: str, *, every: timedelta | None = None) -> Follower:
     """Write each tap once to ``taps/area=clean`` or ``taps/area=quarantine``, both split by day.
 
-    A repeat is an exact copy and so has the day of its original, however late it comes. A batch is
-    therefore compared only with the stored taps of its own days, and no tap ids pile up in Spark's state.
+    A repeat is an exact copy and so has the time of its original, however late it comes. A batch is
+    therefore compared only with the stored taps of its own hours, and no tap ids pile up in Spark's state.
     """
     judged = with_outcome(taps, operators)
     table = f"{folder}/taps"
+    hour = slot_number("server_dttm", timedelta(hours=1))
 
     def land(batch: DataFrame, _: int) -> None:
-        append_once(batch.distinct(), table, ["tapid"], split_by=["area", DAY], near=on_days(days_of(batch)))
+        hours = batch.select(DAY, hour.alias("hour")).distinct().collect()
+        days = day_folders({day for day, _ in hours})
+        stored = read_stored(batch.sparkSession, table, batch.schema, f"area=*/{days}")
+        # Spelt out as SQL, since a long list is slow to hand to `isin` value by value.
+        listed = ", ".join(["NULL", *(str(number) for day, number in hours if day)])
+        known = stored.withColumn("hour", hour).where(f"hour IS NULL OR hour IN ({listed})").select("tapid")
+        fresh = batch.distinct().join(known, "tapid", "left_anti")
+        fresh.hint("rebalance", "area", DAY).write.partitionBy("area", DAY).parquet(table, mode="append")
 
     query = start(judged.writeStream.foreachBatch(land), folder, every)
     return Follower(query, lambda: read_stored(taps.sparkSession, table, judged.schema))

@@ -3,33 +3,42 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapledger.folders import job_folder
 from tapledger.operators.reports.transactions import transactions
-from tapledger.sinks.append_once import read_stored
+from tapledger.sinks.append_once import no_rows, read_stored, without_stored
+from tapledger.sources.schemas import SCHEMAS
 from tapledger.sources.tables import Source, read_tables
 from tapledger.streaming.feeds import table_feed
-from tapledger.streaming.running import Follower, start
-
-
-def follow_transactions(
-    auths: DataFrame,
-    cards: DataFrame,
-    windows: DataFrame,
-    operators: DataFrame,
-    folder: str,
-    *,
-    every: timedelta | None = None,
-) -> Follower:
+from tapledger.streaming.running import Follower, day_folders, days_of, start
+
+
+def follow_transactions(auths: DataFrame, source: Source, folder: str, *, every: timedelta | None = None) -> Follower:
     """Append each authorisation's report rows to the folder of its own day, however late it arrives.
 
-    The file sink logs the files of each finished batch, so readers see every row exactly once.
+    Cards, windows and operators are read from ``source`` anew for each batch.
     """
-    rows = transactions(auths, cards, windows, operators)
+    spark = auths.sparkSession
     report = f"{folder}/report"
-    writer = rows.hint("rebalance", "report_date").writeStream.partitionBy("report_date")
-    query = start(writer.format("parquet").option("path", report), folder, every)
-    return Follower(query, lambda: read_stored(auths.sparkSession, report, rows.schema))
+    lookups = ("card_token", "pay_window", "operators")
+    may_be_repeated = True
+
+    def append(batch: DataFrame, _: int) -> None:
+        nonlocal may_be_repeated
+        rows = transactions(batch, *read_tables(batch.sparkSession, source, *lookups))
+        # Only the first batch after a start can have been written before, in whole or in part.
+        if may_be_repeated:
+            near = day_folders(days_of(batch, F.to_date("timestmp")), column="report_date")
+            rows = without_stored(rows, report, ["uuid", "card_id", "pwid"], near)
+        rows.hint("rebalance", "report_date").write.partitionBy("report_date").parquet(report, mode="append")
+        may_be_repeated = False
+
+    def read() -> DataFrame:
+        layout = transactions(*[no_rows(spark, SCHEMAS[name]) for name in ("auth_tx", *lookups)]).schema
+        return read_stored(spark, report, layout)
+
+    return Follower(start(auths.writeStream.foreachBatch(append), folder, every), read)
 
 
 def daily_transactions_stream(
@@ -38,5 +47,4 @@ def daily_transactions_stream(
     """Produce the transaction report continuously, adding each authorisation to the report of its own day."""
     folder = job_folder(spark, out, "daily_transactions_stream")
     auths = table_feed(spark, source, "auth_tx", feeds, folder)
-    lookups = read_tables(spark, source, "card_token", "pay_window", "operators")
-    return follow_transactions(auths, *lookups, folder).finish().drop("oper_id")
+    return follow_transactions(auths, source, folder).finish().drop("oper_id")

@@ -9,13 +9,13 @@ from tapledger import defaults
 from tapledger.folders import job_folder
 from tapledger.functions.payments import is_approved, is_charge
 from tapledger.functions.times import instant
-from tapledger.plans.joins import lookup
-from tapledger.sinks.append_once import append_once, no_rows, read_stored
+from tapledger.plans.joins import lookup, narrowed
+from tapledger.sinks.append_once import no_rows, read_stored
 from tapledger.sinks.merged_tables import UpsertTable
 from tapledger.sources.schemas import DAY
 from tapledger.sources.tables import Source
 from tapledger.streaming.feeds import table_feed
-from tapledger.streaming.running import Follower, days_of, on_days, start
+from tapledger.streaming.running import Follower, day_folders, days_of, start
 
 # A window must be charged within this time of opening.
 DEADLINE = timedelta(days=2)
@@ -38,11 +38,12 @@ def charge_events(windows: DataFrame, auths: DataFrame) -> DataFrame:
 def judge_windows(windows: DataFrame, attempts: DataFrame) -> DataFrame:
     """Each window with its attempts before the deadline, and a ``finding`` unless one was approved."""
     in_time = F.col("timestmp").between(F.col("open_dttm"), F.col("open_dttm") + DEADLINE)
+    attempts = attempts.select("pwid", "uuid", "timestmp", "resp_code")
     tried = (
-        lookup(attempts.select("pwid", "uuid", "timestmp", "resp_code"), windows.select("pwid", "open_dttm"), ["pwid"], "inner")
+        lookup(attempts, windows.select("pwid", "open_dttm"), ["pwid"], "inner")
         .where(in_time)
         .groupBy("pwid")
-        .agg(F.count("*").alias("n_attempts"), F.count_if(is_approved()).alias("n_approved"))
+        .agg(F.count_distinct("uuid").alias("n_attempts"), F.count_if(is_approved()).alias("n_approved"))
     )
     finding = F.when(F.col("n_attempts").isNull(), "not_tried").when(F.col("n_approved") == 0, "not_approved")
     return (
@@ -57,7 +58,8 @@ def follow_charges(windows: DataFrame, auths: DataFrame, folder: str, *, every:
 
     A stream-to-stream join would have to hold both feeds in its state for ever. Instead both go to a
     journal split by day. A batch judges again just the windows it touches, and since an attempt counts
-    only until the deadline, it reads only the journal's days around its own.
+    only until the deadline, it reads only the journal's days around its own. A repeated batch repeats rows
+    in the journal, which changes no verdict.
     """
     spark = windows.sparkSession
     events = charge_events(windows, auths)
@@ -68,12 +70,14 @@ def follow_charges(windows: DataFrame, auths: DataFrame, folder: str, *, every:
 
     def match(batch: DataFrame, number: int) -> None:
         days = days_of(batch)
-        append_once(batch.distinct(), journal_folder, ["pwid", "uuid"], split_by=[DAY], near=on_days(days))
-        journal = read_stored(batch.sparkSession, journal_folder, events.schema)
-        opened = journal.where(is_window & on_days(days, before=DEADLINE.days))
-        attempts = journal.where(~is_window & on_days(days, before=DEADLINE.days, after=DEADLINE.days))
-        touched = opened.join(batch.select("pwid").distinct(), "pwid", "left_semi")
-        verdicts.merge(judge_windows(touched, attempts), number)
+        batch.hint("rebalance", DAY).write.partitionBy(DAY).parquet(journal_folder, mode="append")
+
+        def journal(days_after: int) -> DataFrame:
+            near = day_folders(days, before=DEADLINE.days, after=days_after)
+            return narrowed(read_stored(batch.sparkSession, journal_folder, batch.schema, near), batch, ["pwid"])
+
+        touched = journal(0).where(is_window).join(batch.select("pwid").distinct(), "pwid", "left_semi")
+        verdicts.merge(judge_windows(touched, journal(DEADLINE.days).where(~is_window)), number)
 
     return Follower(start(events.writeStream.foreachBatch(match), folder, every), verdicts.read)
 

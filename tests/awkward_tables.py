@@ -26,7 +26,7 @@ TERMINALS = ["OSKDRO-0001", "VELDRO-0001", "OSKDRO-0007", "oskdro-0007", "😀",
 BRANDS = ["AURIX", "BOREA", "aurix"]
 TOKENS = [f"{number:02x}" * 33 for number in range(160, 190)] + ["", "abc"]
 MESSAGES = ["", "No funds", ' a,"b" ', "two\nlines\r\n", "back\\slash", "😀" * 100 + "a", "😀" * 100 + "b", "ﬁ"]
-PADDING = ["", " ", "\t", "\r", " ", "  "]
+PADDING = ["", " ", "\t", "\r", "\u00a0", "\u2003 "]
 UNSTAMPED = ["\tat gate.Link.send", "", " 2025-03-11 09:00:00 x ERROR auth=a1", "2025-03-11T09:00:00 ERROR x"]
 IMPOSSIBLE_STAMPS = ["2025-02-30 09:00:00", "2025-03-11 24:00:00", "2025-03-11 09:00:60", "2025-03-11 9:00:00 "]
 
@@ -118,7 +118,8 @@ def _log_line(draw: Draw) -> str:
     stamp = draw.sure([f"2025-{time}" for time in times * 2] + IMPOSSIBLE_STAMPS) + draw.sure(["", ".999"])
     mention = f"auth=a{draw.sure(range(700))}"
     message = draw.sure([mention, f"{mention} auth=a2", "auth=", f"{mention}\tlater", "5 idle", "oauth=a3"])
-    return stamp + draw.sure([" ERROR [auth-1] ", " WARN [tap-2] ", " INFO x ERROR ", " error ", "  ERROR ", ""]) + message
+    level = draw.sure([" ERROR [auth-1] ", " WARN [tap-2] ", " INFO x ERROR ", " error ", "  ERROR ", ""])
+    return stamp + level + message
 
 
 def _file_lines(draw: Draw, tap_ids: list[str]) -> list[dict]:
@@ -130,7 +131,8 @@ def _file_lines(draw: Draw, tap_ids: list[str]) -> list[dict]:
     for folder in ("deny_add", "deny_remove", "close_windows", "reset_auth", "card_lookup", *keys):
         for oper_id, length in [(301, 60), (302, 8), (999, 4), (None, 4)]:
             for line_no in range(1, length):
-                line = draw.sure(PADDING) + (draw.cased(keys.get(folder, [*TOKENS, "f" * 66])) or "") + draw.sure(PADDING)
+                pool = keys.get(folder, [*TOKENS, "f" * 66])
+                line = draw.sure(PADDING) + (draw.cased(pool) or "") + draw.sure(PADDING)
                 file = f"{folder}-{oper_id}.txt"
                 rows.append({"file": file, "line_no": line_no, "folder": folder, "oper_id": oper_id, "line": line})
     return rows
@@ -147,7 +149,7 @@ def _taps(draw: Draw) -> list[dict]:
             **owned,
             "tapid": f"t{number}",
             "term_id": draw(TERMINALS),
-            "term_dttm": draw([*TIMES, datetime(2000, 1, 1)]),
+            "term_dttm": draw([*TIMES, *[datetime(2000, 1, 1)] * 5]),
             "server_dttm": draw(TIMES),
             "par": account(owned["token"]),
             "masked_pan": draw(["991200XX", "992"]),
@@ -222,9 +224,15 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             }
             for number in range(60)
         ],
-        "tap_temp": [{"tapid": draw(tap_ids), "oper_id": draw.oper_id(), "server_dttm": draw(TIMES)} for _ in range(200)],
+        "tap_temp": [
+            {"tapid": draw(tap_ids), "oper_id": draw.oper_id(), "server_dttm": draw(TIMES)} for _ in range(200)
+        ],
         "ticket_result": [
-            {"tap_id": draw.sure(tap_ids), "clearing_id": draw([f"i{n}" for n in range(330)]), "kafka_send_status": draw([1, 0])}
+            {
+                "tap_id": draw.sure(tap_ids),
+                "clearing_id": draw([f"i{n}" for n in range(330)]),
+                "kafka_send_status": draw([1, 0]),
+            }
             for _ in range(400)
         ],
         "clearing_item": [

@@ -4,11 +4,28 @@ import pytest
 
 from tapledger.catalog import JOBS
 from tapledger.plain_sql import plain_sql, sql_path
-from tests.support import assert_matches_sql, sql_result
+from tapledger.plans.skew import ROWS_PER_TASK
+from tests.support import assert_matches_sql, settings, sql_result
 
 STATED_JOBS = [job for job in JOBS.values() if sql_path(job).exists()]
 # Columns whose values are free, and which the tests of those jobs check instead.
-FREE_COLUMNS = {"backfill_payment_references": ["new_vs"], "republish_extract": ["value"], "resend_unpublished": ["value"]}
+FREE_COLUMNS = {
+    "backfill_payment_references": ["new_vs"],
+    "republish_extract": ["value"],
+    "resend_unpublished": ["value"],
+}
+NARROWING_JOBS = [
+    "daily_debt_report",
+    "debt_auth_report",
+    "daily_transaction_report",
+    "daily_refund_report",
+    "first_tap_debts",
+    "taps_while_denied",
+    "log_auth_correlation",
+    "token_list_check",
+    "purge_registered_taps",
+    "uncharged_windows_stream",
+]
 
 each_job = pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
 
@@ -27,6 +44,13 @@ def test_on_awkward_tables_with_the_plans_for_large_ones(spark, awkward, as_if_l
     assert assert_matches_sql(job(spark, awkward), awkward, plain_sql(job)) > 0
 
 
+@pytest.mark.parametrize("name", NARROWING_JOBS)
+def test_with_large_tables_narrowed_to_the_keys_needed(spark, data_dir, name):
+    sample = str(data_dir / "sf0.001")
+    with settings(spark, {ROWS_PER_TASK: "40"}):
+        assert assert_matches_sql(JOBS[name](spark, sample), sample, plain_sql(JOBS[name])) > 0
+
+
 @each_job
 def test_on_empty_tables(spark, empty, job):
     assert_matches_sql(job(spark, empty), empty, plain_sql(job))

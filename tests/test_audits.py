@@ -11,21 +11,37 @@ from tests.support import at, in_order, values
 def test_a_duplicate_in_the_period_brings_out_its_older_windows_too(spark, source):
     uses = [(1, "x", "02-02"), (1, "x", "02-03"), (1, "x", "01-01"), (1, "y", "02-02"), (2, "y", "02-02")]
     uses += [(1, None, "02-02")] * 2
-    tables = source(pay_window=[{"pwid": n, "oper_id": o, "vs": vs, "open_dttm": at(day)} for n, (o, vs, day) in enumerate(uses)])
+    tables = source(
+        pay_window=[{"pwid": n, "oper_id": o, "vs": vs, "open_dttm": at(day)} for n, (o, vs, day) in enumerate(uses)]
+    )
     assert in_order(duplicate_reference_windows(spark, tables), "pwid") == [1, 0, 2]
     assert in_order(duplicate_reference_windows(spark, tables, limit=1), "pwid") == [1]
 
 
 def test_collisions_chain_within_an_operator_only(spark, source):
-    uses = [(1, "c", "x"), (1, "b", "x"), (1, "B", "y"), (1, "a", "y"), (1, "a", "y"), (1, "a", "own"), (1, "A", "own"), (2, "d", "x")]
-    tables = source(pay_window=[{"pwid": n, "oper_id": o, "token": token, "vs": vs} for n, (o, token, vs) in enumerate(uses)])
+    uses = [
+        (1, "c", "x"),
+        (1, "b", "x"),
+        (1, "B", "y"),
+        (1, "a", "y"),
+        (1, "a", "y"),
+        (1, "a", "own"),
+        (1, "A", "own"),
+        (2, "d", "x"),
+    ]
+    tables = source(
+        pay_window=[{"pwid": n, "oper_id": o, "token": token, "vs": vs} for n, (o, token, vs) in enumerate(uses)]
+    )
     assert values(reference_collision_groups(spark, tables)) == [(1, token, "a", 3, 2, 5) for token in "abc"]
 
 
 def test_debt_shows_behind_a_replaced_card(spark, source):
     tables = source(
         card_token=[{"id": 1, "token": "a", "par_reader": "P"}, {"id": 2, "token": "d", "par_reader": ""}],
-        tap=[{"tapid": token + par, "token": token, "par": par} for token, par in [("B", "P"), ("b", "Q"), ("c", "Q"), ("e", "")]],
+        tap=[
+            {"tapid": token + par, "token": token, "par": par}
+            for token, par in [("B", "P"), ("b", "Q"), ("c", "Q"), ("e", "")]
+        ],
         pay_window=[{"pwid": 1, "token": "C", "stage": "debt"}],
     )
     assert values(card_account_groups(spark, tables)) == [
@@ -42,7 +58,15 @@ def test_only_the_first_tap_of_the_period_counts(spark, source):
     tables = source(
         tap=[{"tapid": day, "oper_id": 1, "token": token, "server_dttm": at(day)} for token, day, _ in rides],
         pay_window=[
-            {"pwid": n, "oper_id": 1, "token": token, "open_tap": day, "open_dttm": at(day), "stage": stage, "vs": token}
+            {
+                "pwid": n,
+                "oper_id": 1,
+                "token": token,
+                "open_tap": day,
+                "open_dttm": at(day),
+                "stage": stage,
+                "vs": token,
+            }
             for n, (token, day, stage) in enumerate(rides)
         ],
         auth_tx=[

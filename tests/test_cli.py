@@ -28,7 +28,9 @@ def test_options_are_read_by_their_types():
 
 
 def test_a_monitors_status_is_the_exit_code(spark, source, out, capsys):
-    tables = source(monitor_config=[{"section": "A", "operid": 1, "clearing_enabled": "True", "from_hour": 6, "to_hour": 22}])
+    tables = source(
+        monitor_config=[{"section": "A", "operid": 1, "clearing_enabled": "True", "from_hour": 6, "to_hour": 22}]
+    )
     assert main(["clearing_monitor", tables, "--as-of", "2025-03-12 05:00", "--show", "0"]) == 0
     assert main(["clearing_monitor", tables, "--as-of", "2025-03-12 12:00", "--save", out]) == 2
     assert json.loads(capsys.readouterr().out.splitlines()[-1]) == {"job": "clearing_monitor", "status": 2}

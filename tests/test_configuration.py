@@ -19,7 +19,14 @@ def operators(source):
     return source(
         operators=[
             {"oper_id": 1, "code": "FROM", "properties": properties("bcc"), "terminals": [{"id": "theirs"}]},
-            {"oper_id": 2, "code": "TO", "type": 4, "properties": properties("ab"), "aid_bins": [{}], "terminals": [{"id": "own"}]},
+            {
+                "oper_id": 2,
+                "code": "TO",
+                "type": 4,
+                "properties": properties("ab"),
+                "aid_bins": [{}],
+                "terminals": [{"id": "own"}],
+            },
             {"oper_id": 3, "code": "TWICE"},
             {"oper_id": 4, "code": "TWICE"},
         ]
@@ -29,7 +36,9 @@ def operators(source):
 def test_a_clone_replaces_the_configuration_but_not_the_terminals(spark, operators, out):
     _, told = run(clone_operator_config, spark, operators, from_code="FROM", to_code="TO", out=out)
     target = read_table(spark, told["snapshot"], "operators").where("oper_id = 2")
-    assert values(target, "type", "properties.property_key", "aid_bins", "terminals.id") == [(None, list("bcc"), None, ["own"])]
+    assert values(target, "type", "properties.property_key", "aid_bins", "terminals.id") == [
+        (None, list("bcc"), None, ["own"])
+    ]
     assert told["entries"] == {
         "properties": {"deleted": 2, "inserted": 3},
         "brand_params": {"deleted": 0, "inserted": 0},
@@ -47,7 +56,9 @@ def test_a_doubtful_clone_is_refused(spark, operators, out, from_code, reason):
 
 def prefix_table(spark, ranges):
     rows = [(f"{low:04d}", f"{high:04d}", brand) for low, high, brand in ranges]
-    return dict(values(prefixes_of_ranges(spark.createDataFrame(rows, "range_low string, range_high string, brand string"))))
+    return dict(
+        values(prefixes_of_ranges(spark.createDataFrame(rows, "range_low string, range_high string, brand string")))
+    )
 
 
 def test_the_longest_prefix_gives_every_number_the_brand_of_its_narrowest_range(spark):
@@ -74,7 +85,12 @@ def test_a_reload_reports_changes_and_refuses_a_cut_off_delivery(spark, tmp_path
 
     assert reload("100,399,A")[1]["status"] == 0
     changes, second = reload("100,199,A", " 200 ,299,B", "400,499,C", "9,1,X", "1,22,X", "F0,F9,X", "5,6")
-    assert values(changes, "prefix", "change") == [("1", "unchanged"), ("2", "rebranded"), ("3", "removed"), ("4", "added")]
+    assert values(changes, "prefix", "change") == [
+        ("1", "unchanged"),
+        ("2", "rebranded"),
+        ("3", "removed"),
+        ("4", "added"),
+    ]
     set_aside = spark.read.parquet(f"{second['snapshot']}/set_aside.parquet")
     assert values(set_aside, "problem") == ["incomplete", "not_a_number", "reversed", "unequal_lengths"]
     _, third = reload("100,199,A")

@@ -40,7 +40,9 @@ def test_sketches_accumulate_day_by_day_and_answer_any_range(spark, source, out)
 
 
 def test_delay_quantiles_are_within_half_a_percent_in_rank(spark, tables):
-    _, taps = sql_result(tables, "SELECT DISTINCT tapid, oper_id, (epoch_us(server_dttm) - epoch_us(term_dttm)) / 1e6 FROM tap")
+    _, taps = sql_result(
+        tables, "SELECT DISTINCT tapid, oper_id, (epoch_us(server_dttm) - epoch_us(term_dttm)) / 1e6 FROM tap"
+    )
     delays = {}
     for _, oper_id, delay in (tap for tap in taps if None not in tap):
         delays.setdefault(oper_id, []).append(delay)

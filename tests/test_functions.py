@@ -14,17 +14,30 @@ from tests.support import at, in_order
 @pytest.fixture
 def evaluate(spark):
     def apply(expression, inputs, kind="string"):
-        return in_order(spark.createDataFrame([(value,) for value in inputs], f"x {kind}").select(expression.alias("y")))
+        return in_order(
+            spark.createDataFrame([(value,) for value in inputs], f"x {kind}").select(expression.alias("y"))
+        )
 
     return apply
 
 
 def test_stripping_removes_unicode_space_only_at_the_ends(evaluate):
-    assert evaluate(stripped("x"), [" a b\t\r", " 　", "a ", "​a", None]) == ["a b", None, "a", "​a", None]
+    assert evaluate(stripped("x"), ["\u00a0a b\t\r", " \u3000", "a\u2028", "\u200ba", None]) == [
+        "a b",
+        None,
+        "a",
+        "\u200ba",
+        None,
+    ]
 
 
 def test_known_stages_get_their_usual_spelling(evaluate):
-    assert evaluate(usual_spelling("x", WINDOW_STAGES), ["debtFinal", "DEBT", "voided", None]) == ["DebtFinal", "Debt", "voided", None]
+    assert evaluate(usual_spelling("x", WINDOW_STAGES), ["debtFinal", "DEBT", "voided", None]) == [
+        "DebtFinal",
+        "Debt",
+        "voided",
+        None,
+    ]
 
 
 def test_money_rounds_half_up_exactly(evaluate):
@@ -33,7 +46,14 @@ def test_money_rounds_half_up_exactly(evaluate):
 
 
 def test_only_valid_times_are_stamps(evaluate):
-    invalid = ["2025-02-30 08:00:00", "2025-03-11 24:00:00", "2025-03-11 08:00:60", "2025-03-11T08:00:00", "2025-03-11", ""]
+    invalid = [
+        "2025-02-30 08:00:00",
+        "2025-03-11 24:00:00",
+        "2025-03-11 08:00:60",
+        "2025-03-11T08:00:00",
+        "2025-03-11",
+        "",
+    ]
     assert evaluate(stamp_of("x"), ["2025-03-09 02:30:00.999 INFO", *invalid]) == [at("03-09 02:30"), *[None] * 6]
 
 
@@ -44,7 +64,10 @@ def test_the_level_is_the_third_field(evaluate):
 def test_time_arithmetic_ignores_daylight_saving(evaluate):
     times = [at("03-09 02:30"), at("03-09 03:30")]
     assert evaluate(seconds_between(instant(at("03-09 01:30")), "x"), times, "timestamp_ntz") == [3600, 7200]
-    assert evaluate(monday_of("x"), [at("03-09 23:59"), at("03-10")], "timestamp_ntz") == [date(2025, 3, 3), date(2025, 3, 10)]
+    assert evaluate(monday_of("x"), [at("03-09 23:59"), at("03-10")], "timestamp_ntz") == [
+        date(2025, 3, 3),
+        date(2025, 3, 10),
+    ]
 
 
 def test_a_slot_ends_one_microsecond_before_the_next(evaluate):

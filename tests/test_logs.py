@@ -45,14 +45,23 @@ def test_the_name_of_a_slice_cannot_leave_its_folder(spark, empty):
 
 
 def test_an_error_record_carries_its_trace_to_its_authorisation(spark, source, logs):
-    lines = ["2025-02-01 09:00:00 ERROR auth=u1 auth=u2", "b", "", "a", "2025-02-01 09:00:01 ERROR auth=u3", "2025-02-01 09:00:02 WARN auth=u1"]
+    lines = [
+        "2025-02-01 09:00:00 ERROR auth=u1 auth=u2",
+        "b",
+        "",
+        "a",
+        "2025-02-01 09:00:01 ERROR auth=u3",
+        "2025-02-01 09:00:02 WARN auth=u1",
+    ]
     errors = log_auth_correlation(spark, source(auth_tx=[{"uuid": "u1"}]), logs=logs({"worker.log.gz": lines}))
     assert values(errors, "line_no", "uuid", "trace", "found") == [(1, "u1", "b\n\na", True), (5, "u3", None, False)]
 
 
 def test_templates_are_learnt_and_an_incident_stands_out(spark, empty, logs):
     def records(hour, count, message):
-        return [f"2025-02-01 {hour}:00:00.{n:03d} " + message.format(n=n, word="abcdefg"[n % 7] * 3) for n in range(count)]
+        return [
+            f"2025-02-01 {hour}:00:00.{n:03d} " + message.format(n=n, word="abcdefg"[n % 7] * 3) for n in range(count)
+        ]
 
     login, failure = "INFO [web-{n}] user {word} logged in after {n} ms", "ERROR [auth-{n}] attempt failed auth=f{n}-ab"
     lines = [
@@ -64,7 +73,9 @@ def test_templates_are_learnt_and_an_incident_stands_out(spark, empty, logs):
         *records("10", 2, "INFO cache is cold"),
         "\tat a trace, which is no record",
     ]
-    found = log_message_templates(spark, empty, logs=logs({"worker.log.gz": lines}), start=at("02-01 09:30"), end=at("02-01 10:30"))
+    found = log_message_templates(
+        spark, empty, logs=logs({"worker.log.gz": lines}), start=at("02-01 09:30"), end=at("02-01 10:30")
+    )
     assert values(found, "template", "component", "n_records", "verdict") == [
         ("attempt failed auth=<*>", "auth", 50, "surge"),
         ("cache is cold", "", 2, "new"),

@@ -17,7 +17,11 @@ def test_searches_that_are_not_given_find_nothing(spark):
 def test_a_terminals_taps_come_in_either_order_up_to_midnight(spark, source):
     times = {"a": "03-10", "c": "03-01", "b": "03-01", "late": "03-10 00:00:01"}
     tables = source(tap=[{"tapid": key, "term_id": "T", "server_dttm": at(time)} for key, time in times.items()] * 2)
-    assert in_order(taps_by_terminal_range(spark, tables, term_id="T"), "position", "tapid") == [(1, "a"), (2, "b"), (3, "c")]
+    assert in_order(taps_by_terminal_range(spark, tables, term_id="T"), "position", "tapid") == [
+        (1, "a"),
+        (2, "b"),
+        (3, "c"),
+    ]
     assert in_order(taps_by_terminal_range(spark, tables, term_id="T", oldest_first=True), "tapid") == ["b", "c", "a"]
 
 
@@ -36,14 +40,18 @@ def test_runs_match_in_any_case_and_sort_as_stored(spark, source):
 
 def test_declines_leave_out_unanswered_attempts_and_other_operators(spark, source):
     answers = [(1, 0), (1, 51), (1, None), (2, 5)]
-    auths = [{"uuid": str(code), "oper_id": oper_id, "resp_code": code, "timestmp": at("02-01")} for oper_id, code in answers]
+    auths = [
+        {"uuid": str(code), "oper_id": oper_id, "resp_code": code, "timestmp": at("02-01")} for oper_id, code in answers
+    ]
     assert values(recent_declines(spark, source(auth_tx=auths), oper_ids=[1], as_of=at("02-02")), "resp_code") == [51]
 
 
 def test_a_stuck_transaction_without_an_operator_is_kept(spark, source):
-    queue = [{"tx_id": str(n), "operator_id": n, "status": status} for n, status in enumerate(["UNKNOWN", "unknown", "sent"])]
+    queue = [
+        {"token": str(n), "operator_id": n, "status": status} for n, status in enumerate(["UNKNOWN", "unknown", "sent"])
+    ]
     tables = source(tx_to_send=queue, operators=[{"oper_id": 1, "code": "A"}])
-    assert values(outbound_transactions(spark, tables), "tx_id", "code") == [("0", None), ("1", "A")]
+    assert values(outbound_transactions(spark, tables), "token", "code") == [("0", None), ("1", "A")]
 
 
 def test_registrations_per_month_and_for_one_merchant(spark, source):

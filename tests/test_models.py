@@ -30,7 +30,9 @@ def area_under_roc(scored: pd.DataFrame) -> float:
     return (scored.score.rank()[scored.label == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-@pytest.mark.parametrize("job, least_area, most_bias", [(debt_risk_model, 0.68, 0.03), (retry_success_model, 0.72, 0.05)])
+@pytest.mark.parametrize(
+    "job, least_area, most_bias", [(debt_risk_model, 0.68, 0.03), (retry_success_model, 0.72, 0.05)]
+)
 def test_accuracy_on_the_time_after_the_cut_off(spark, data_dir, job, least_area, most_bias):
     rows, told = run(job, spark, str(data_dir / "sf0.1"))
     scored = rows.toPandas()

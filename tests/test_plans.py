@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tapledger.plans.components import connected_components, edges_by_shared_value
-from tapledger.plans.joins import BROADCAST_BYTES, MeasuredTable, fan_out, lookup
+from tapledger.plans.joins import BROADCAST_BYTES, MeasuredTable, fan_out, lookup, narrowed
 from tapledger.plans.ordered import with_position, with_running
 from tapledger.plans.skew import ROWS_PER_TASK, hot_keys
 from tests.support import settings, values
@@ -87,6 +87,12 @@ def test_a_measured_table_is_broadcast_only_within_the_limit(spark, skewed, limi
     assert table.join_to(skewed, ["key"], "left_semi").count() == 20_002
 
 
+@pytest.mark.parametrize("limit, n_kept", [("1000000", 2), ("16", 60_000)])
+def test_a_table_is_narrowed_only_by_few_enough_keys(spark, skewed, limit, n_kept):
+    with settings(spark, {BROADCAST_BYTES: limit}):
+        assert narrowed(skewed, spark.range(1, 6).toDF("key"), ["key"]).count() == n_kept
+
+
 def test_positions_of_a_hot_key_are_exact_and_spread(skewed):
     numbered = with_position(skewed, ["key"], [F.desc("id")])
     plain = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("id")))

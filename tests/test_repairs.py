@@ -25,7 +25,9 @@ REPAIRS = [
 
 
 @pytest.mark.parametrize("job, table, key, column, returned", REPAIRS, ids=[repair[0].__name__ for repair in REPAIRS])
-def test_a_repair_stores_what_it_returns_and_nothing_else_changes(spark, awkward, out, job, table, key, column, returned):
+def test_a_repair_stores_what_it_returns_and_nothing_else_changes(
+    spark, awkward, out, job, table, key, column, returned
+):
     rows, told = run(job, spark, awkward, out=out)
     before, after = read_table(spark, awkward, table), read_table(spark, told["snapshot"], table)
     assert told["n_changed"] == rows.where("changed").count() > 0
@@ -39,7 +41,9 @@ def test_a_repair_stores_what_it_returns_and_nothing_else_changes(spark, awkward
 
 @pytest.mark.parametrize("only_open, stages", [(False, ["open", "Closed", None]), (True, ["Closed", "Debt", None])])
 def test_listed_cards_windows_are_closed_either_way(spark, source, only_open, stages):
-    windows = [{"pwid": n, "oper_id": 1, "token": "aa", "stage": stage} for n, stage in enumerate(["open", "Debt", None])]
+    windows = [
+        {"pwid": n, "oper_id": 1, "token": "aa", "stage": stage} for n, stage in enumerate(["open", "Debt", None])
+    ]
     lines = [{"file": "f", "line_no": 1, "folder": "close_windows", "oper_id": 1, "line": "AA"}]
     closed = close_token_windows(spark, source(pay_window=windows, file_lines=lines), only_open=only_open)
     assert values(closed, "pwid", "stage") == list(enumerate(stages))
@@ -50,8 +54,12 @@ def test_a_snapshot_keeps_unknown_columns_and_can_be_compared(spark, source, out
     windows = arrow_table("pay_window", [{"pwid": n, "oper_id": n, "stage": "Open"} for n in (1, 2)])
     pq.write_table(windows.append_column("note", pa.array(["x", "y"])), f"{tables}/pay_window.parquet")
     _, told = run(close_open_windows, spark, tables, out=out)
-    assert values(read_table(spark, told["snapshot"], "pay_window"), "note", "stage") == [("x", "Closed"), ("y", "Open")]
-    assert values(compare_snapshots(spark, tables, snapshot=told["snapshot"], table="pay_window", keys=["pwid"])) == [(0, 0, 1, 1)]
+    assert values(read_table(spark, told["snapshot"], "pay_window"), "note", "stage") == [
+        ("x", "Closed"),
+        ("y", "Open"),
+    ]
+    summary = compare_snapshots(spark, tables, snapshot=told["snapshot"], table="pay_window", keys=["pwid"])
+    assert values(summary) == [(0, 0, 1, 1)]
 
 
 def test_backfilled_references_are_new_distinct_and_repeatable(spark, awkward, out):
@@ -71,9 +79,12 @@ def test_a_card_needs_two_items_in_the_chosen_runs_but_is_then_repaired_everywhe
     placed = [("a", "chosen"), ("A", "chosen"), ("a", "other"), ("b", "chosen"), ("b", "other")]
     tables = source(
         clearing_day=[{"cld_id": "chosen"}, {"cld_id": "other"}],
-        clearing_item=[{"cldi_id": str(n), "token": token, "clearing_day_id": key} for n, (token, key) in enumerate(placed)],
+        clearing_item=[
+            {"cldi_id": str(n), "token": token, "clearing_day_id": key} for n, (token, key) in enumerate(placed)
+        ],
     )
-    assert values(backfill_payment_references(spark, tables, cld_ids=["chosen"]).where("changed"), "cldi_id") == ["0", "1", "2"]
+    repaired = backfill_payment_references(spark, tables, cld_ids=["chosen"])
+    assert values(repaired.where("changed"), "cldi_id") == ["0", "1", "2"]
 
 
 def test_colliding_references_are_drawn_again(spark):
@@ -99,5 +110,7 @@ def test_token_files_are_checked_line_by_line(spark, source, tmp_path):
     (tmp_path / "oper_id=1").mkdir()
     (tmp_path / "oper_id=1" / "list.txt").write_text("\n".join([own, " ", own[1:], own.upper(), unknown, foreign]))
     tables = source(card_token=[{"id": 1, "oper_id": 1, "token": own}, {"id": 2, "oper_id": 2, "token": foreign}])
-    verdicts = [verdict for _, verdict in values(token_list_check(spark, tables, lists=str(tmp_path)), "line_no", "verdict")]
+    verdicts = [
+        verdict for _, verdict in values(token_list_check(spark, tables, lists=str(tmp_path)), "line_no", "verdict")
+    ]
     assert verdicts == ["ok", "blank", "malformed", "repeated", "unknown", "other_operator"]

@@ -35,7 +35,8 @@ def test_the_total_adds_rounded_amounts_and_stands_on_the_first_row(spark, sourc
 def test_a_payment_counts_at_any_date_but_only_at_the_same_operator(spark, source):
     paid = {"stage": "CLOSED", "amount_settled": 1}
     windows = [debt(1), debt(9, token="AA", **paid), debt(2, token="bb"), debt(3, token="bb", oper_id=2, **paid)]
-    assert values(daily_debt_report(spark, source(pay_window=windows)), "pwid", "cleared_before") == [(1, "YES"), (2, "NO")]
+    report = daily_debt_report(spark, source(pay_window=windows))
+    assert values(report, "pwid", "cleared_before") == [(1, "YES"), (2, "NO")]
 
 
 def test_the_two_debt_reports_differ_in_stages_and_in_how_they_find_the_card(spark, source):
@@ -73,8 +74,13 @@ def test_a_reused_reference_multiplies_transactions_unless_kept_to_the_operator(
         auth_tx=[{"uuid": vs, "oper_id": 1, "vs": vs, "timestmp": at("03-11 23:59:59.5")} for vs in ("x", "y")],
         pay_window=[debt(1, vs="x"), debt(2, vs="x", oper_id=2)],
     )
-    assert values(daily_transaction_report(spark, tables), "uuid", "vs", "pwid") == [("x", "x", 1), ("x", "x", 2), ("y", None, None)]
-    assert values(daily_transaction_report(spark, tables, same_operator=True), "uuid", "pwid") == [("x", 1), ("y", None)]
+    assert values(daily_transaction_report(spark, tables), "uuid", "vs", "pwid") == [
+        ("x", "x", 1),
+        ("x", "x", 2),
+        ("y", None, None),
+    ]
+    own_only = daily_transaction_report(spark, tables, same_operator=True)
+    assert values(own_only, "uuid", "pwid") == [("x", 1), ("y", None)]
 
 
 def test_the_transaction_report_catches_up_after_a_stop(spark, source, out, monkeypatch):
@@ -99,25 +105,38 @@ def test_the_transaction_report_catches_up_after_a_stop(spark, source, out, monk
         report = Path(told["folder"], f"report_date=2025-02-0{day}", "oper_id=1")
         assert column(report, "uuid") == [f"02-0{day} 11:00", f"02-0{day} 10:00"]
     assert run(daily_transaction_report, spark, tables, **request)[1]["n_days_written"] == 0
+    daily_transaction_report(spark, source(), **request | {"first_day": date(2025, 2, 5)}, rewrite=True)
+    assert column(report, "uuid") == []
 
 
 def test_a_refund_gives_back_the_latest_charge_and_a_rerun_replaces_its_days(spark, source, out):
     def auth(uuid, operation, day):
         return {"uuid": uuid, "pay_window_id": 1, "operation": operation, "resp_code": 0, "timestmp": at(day)}
 
-    charges = [auth("a", "SALE", "02-01"), auth("c", "sale", "02-02"), auth("b", "SALE", "02-02"), auth("d", "SALE", "02-03")]
+    charges = [
+        auth("a", "SALE", "02-01"),
+        auth("c", "sale", "02-02"),
+        auth("b", "SALE", "02-02"),
+        auth("d", "SALE", "02-03"),
+    ]
     refunds = [auth("r2", "REFUND", "02-02"), auth("r3", "REFUND", "02-03"), auth("r4", "REFUND", "02-04")]
     daily_refund_report(spark, source(auth_tx=charges + refunds), out=out)
     days = {"first_day": date(2025, 2, 3), "last_day": date(2025, 2, 4)}
     _, told = run(daily_refund_report, spark, source(auth_tx=refunds[:2]), **days, out=out)
-    assert [column(Path(told["folder"], f"report_date=2025-02-0{day}"), "charge_uuid") for day in (2, 3, 4)] == [["b"], [""], []]
+    reports = [Path(told["folder"], f"report_date=2025-02-0{day}") for day in (2, 3, 4)]
+    assert [column(report, "charge_uuid") for report in reports] == [["b"], [""], []]
 
 
 def test_a_window_in_two_runs_of_a_day_is_counted_once(spark, source, out):
     stages = {"1-0001": None, "1-FINAL": "Closed", "1-Payment": "ToSend"}
-    runs = [{"cld_id": key, "oper_id": 1, "business_date": date(2025, 3, 1), "clearing_stage": stage} for key, stage in stages.items()]
+    runs = [
+        {"cld_id": key, "oper_id": 1, "business_date": date(2025, 3, 1), "clearing_stage": stage}
+        for key, stage in stages.items()
+    ]
     items = [{"cldi_id": key, "clearing_day_id": key, "paywindow_id": 1} for key in stages]
-    _, told = run(day_closing_report, spark, source(clearing_day=runs, clearing_item=items, pay_window=[debt(1)]), out=out)
+    _, told = run(
+        day_closing_report, spark, source(clearing_day=runs, clearing_item=items, pay_window=[debt(1)]), out=out
+    )
     [row] = csv_rows(Path(told["folder"], "business_date=2025-03-01"))
     assert list(row.values()) == ["1", "", "", "tosend", "1", "1", "100", "0"]
 

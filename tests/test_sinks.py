@@ -18,7 +18,8 @@ HARD_TEXTS = ["007", "a,b", '"', '\\"', "\\", " x ", "a\nb", "a\r\nb", "a\rb", "
 
 def test_csv_reports_read_back_unchanged(spark, out):
     rows = spark.createDataFrame(
-        [(n, text, at("03-09 02:30:00.000001")) for n, text in enumerate(HARD_TEXTS)], "n int, text string, t timestamp_ntz"
+        [(n, text, at("03-09 02:30:00.000001")) for n, text in enumerate(HARD_TEXTS)],
+        "n int, text string, t timestamp_ntz",
     )
     write_csv_reports(rows, out, split_by=[], order=["n"])
     assert values(read_csv_reports(spark, out, rows.schema)) == values(rows)
@@ -26,29 +27,39 @@ def test_csv_reports_read_back_unchanged(spark, out):
 
 
 def test_a_small_report_is_one_sorted_file(spark, out):
-    write_csv_reports(spark.range(200).withColumn("part", F.col("id") % 2), out, split_by=["part"], order=[F.desc("id")])
+    write_csv_reports(
+        spark.range(200).withColumn("part", F.col("id") % 2), out, split_by=["part"], order=[F.desc("id")]
+    )
     assert len(list(Path(out, "part=1").glob("*.csv"))) == 1
     assert [int(row["id"]) for row in csv_rows(Path(out, "part=1"))] == list(range(199, 0, -2))
 
 
 def test_a_large_report_is_several_files_that_continue_each_other(spark, out, as_if_large):
-    write_csv_reports(spark.range(200).withColumn("part", F.col("id") % 2), out, split_by=["part"], order=[F.desc("id")])
+    write_csv_reports(
+        spark.range(200).withColumn("part", F.col("id") % 2), out, split_by=["part"], order=[F.desc("id")]
+    )
     assert len(list(Path(out, "part=1").glob("*.csv"))) > 1
     assert [int(row["id"]) for row in csv_rows(Path(out, "part=1"))] == list(range(199, 0, -2))
 
 
-@pytest.mark.parametrize("covers, expected", [("part > 1", [(None, "old"), (1, "old"), (2, "new")]), ("true", [(2, "new")])])
+@pytest.mark.parametrize(
+    "covers, expected", [("part > 1", [(None, "old"), (1, "old"), (2, "new")]), ("true", [(2, "new")])]
+)
 def test_a_rerun_replaces_the_reports_it_covers(spark, tmp_path, covers, expected):
     schema, out = "part int, text string", str(tmp_path / "my reports")
     for rows in ([(None, "old"), (1, "old"), (2, "old"), (3, "old")], [(2, "new")]):
-        write_csv_reports(spark.createDataFrame(rows, schema), out, split_by=["part"], order=["text"], covers=F.expr(covers))
+        write_csv_reports(
+            spark.createDataFrame(rows, schema), out, split_by=["part"], order=["text"], covers=F.expr(covers)
+        )
     assert values(read_csv_reports(spark, out, schema), "part", "text") == expected
 
 
 def test_a_failed_or_abandoned_snapshot_is_never_the_latest(spark, out):
     first = write_snapshot(spark, out, {"a": spark.range(3)})
     with pytest.raises(Exception, match="stopped"):
-        write_snapshot(spark, out, {"a": spark.range(3), "b": spark.range(1).select(F.raise_error("stopped").cast("int"))})
+        write_snapshot(
+            spark, out, {"a": spark.range(3), "b": spark.range(1).select(F.raise_error("stopped").cast("int"))}
+        )
     Path(out, "00000009-snapshot-abandoned", "a.parquet").mkdir(parents=True)
     assert latest_snapshot(spark, out).endswith(first)
     assert latest_snapshot(spark, out + "/none") is None

@@ -2,7 +2,6 @@
 
 import gzip
 import uuid
-
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -47,9 +46,14 @@ def test_lines_are_numbered_across_blocks_and_in_gzipped_files(spark, tmp_path):
     folder.mkdir()
     (folder / "a b+c.log").write_bytes("\n".join(lines).encode())
     (folder / "z.log.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    (folder / "zz.log").mkdir()
+    for number, part in enumerate([lines[:1000], lines[1000:]]):
+        (folder / "zz.log" / f"part-{number}.gz").write_bytes(gzip.compress("\n".join(part).encode()))
+    assert read_text_lines(spark, str(folder), "none").isEmpty()
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
         found = values(read_text_lines(spark, str(folder)), "file", "line_no", "line")
-    assert found == [(file, n, line) for file in ("a b+c.log", "z.log.gz") for n, line in enumerate(lines, start=1)]
+    files = ("a b+c.log", "z.log.gz", "zz.log")
+    assert found == [(file, n, line) for file in files for n, line in enumerate(lines, start=1)]
 
 
 def test_a_token_list_belongs_to_the_operator_of_its_folder(spark, tmp_path):
@@ -66,7 +70,8 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///x"}, sparkContext=context)) == "hdfs:///x"
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///x"}, sparkContext=context)
+    assert shared_folder(named) == "hdfs:///x"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
@@ -89,7 +94,10 @@ def test_key_ranges_read_every_row_once(spark, database):
 
 def test_operators_are_assembled_from_their_child_tables(spark, database):
     tables = {
-        "operator": ([(1, "A", "a", 4, "operator", 1)], "oper_id int, code string, name string, type int, entity_type string, kafka_send_status int"),
+        "operator": (
+            [(1, "A", "a", 4, "operator", 1)],
+            "oper_id int, code string, name string, type int, entity_type string, kafka_send_status int",
+        ),
         "operator_property": ([(1, "b", "2"), (1, "a", "1")], "operator_id int, property_key string, value string"),
         "operator_aid_bin": ([(2, "99", "X")], "operator_id int, aid_bin string, brand string"),
         "operator_brand_params": ([], f"operator_id int, {BRAND_PARAMS.toDDL()}"),
@@ -110,7 +118,9 @@ def test_a_repair_of_an_extract_is_staged_back(spark, database, source, out):
 
     operators = source(operators=[{"oper_id": 1, "code": "A"}])
     _, repair = run(close_open_windows, spark, [copy["snapshot"], operators], code="A", out=out)
-    _, staged = run(stage_repairs, spark, copy["snapshot"], snapshot=repair["snapshot"], database=database, tables=["pay_window"])
+    _, staged = run(
+        stage_repairs, spark, copy["snapshot"], snapshot=repair["snapshot"], database=database, tables=["pay_window"]
+    )
     staging = database.read_whole(spark, staged["staging_tables"]["pay_window"])
     assert values(staging, "pwid", "stage") == [(n, "Closed") for n in (1, 3, 5, 7, 9)]
     assert values(database.read(spark, "pay_window")) == values(windows)

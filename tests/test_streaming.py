@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tapledger.operators.transfers.loading import load_fare_tables
 from tapledger.plain_sql import plain_sql
 from tapledger.sinks.merged_tables import MergedTable
 from tapledger.streaming.denylist import denylist_state_stream, follow_denylist
@@ -77,6 +78,12 @@ def test_a_replay_takes_several_batches_and_is_not_repeated(spark, awkward, out)
     assert_matches_sql(counts, awkward, plain_sql(log_error_stream))
 
 
+def test_a_table_of_many_files_is_replayed_without_a_copy(spark, awkward, out):
+    _, told = run(load_fare_tables, spark, awkward, tables=["stoplist_inc"], out=out)
+    assert_matches_sql(denylist_state_stream(spark, told["folder"], out=out), awkward, plain_sql(denylist_state_stream))
+    assert not list(Path(out).glob("*/replay"))
+
+
 @pytest.mark.parametrize("lateness, n_at_eight", [(None, 2), (timedelta(hours=1), 1)])
 def test_late_log_lines_count_unless_a_lateness_is_set(spark, empty, tmp_path, out, lateness, n_at_eight):
     (tmp_path / "logs").mkdir()
@@ -88,7 +95,9 @@ def test_late_log_lines_count_unless_a_lateness_is_set(spark, empty, tmp_path, o
 
 
 def test_a_backlog_ages_without_input_and_clears_when_taps_register(spark, source, feeds, out):
-    tables = source(monitor_config=[{"section": "A", "operid": 1, "tap_enabled": "True", "tap_age_minutes": 10, "mintaps": 2}])
+    tables = source(
+        monitor_config=[{"section": "A", "operid": 1, "tap_enabled": "True", "tap_age_minutes": 10, "mintaps": 2}]
+    )
 
     def check(time):
         rows, told = run(tap_backlog_stream, spark, tables, feeds=feeds.path, clock=at(f"03-12 {time}"), out=out)
@@ -96,7 +105,9 @@ def test_a_backlog_ages_without_input_and_clears_when_taps_register(spark, sourc
 
     feeds.deliver("tap", [{"tapid": "early"}])
     assert check("09:00") == ([0], 0)
-    feeds.deliver("tap_temp", [{"tapid": key, "oper_id": 1, "server_dttm": at("03-12 10:00")} for key in ("a", "b", "c", "early")])
+    feeds.deliver(
+        "tap_temp", [{"tapid": key, "oper_id": 1, "server_dttm": at("03-12 10:00")} for key in ("a", "b", "c", "early")]
+    )
     assert check("10:10") == ([0], 0)
     assert check("10:11") == ([3], 2)
     feeds.deliver("tap", [{"tapid": "a"}])
@@ -115,7 +126,8 @@ def test_compaction_drops_settled_taps_from_the_backlog_table(spark, out):
 def test_a_terminal_turns_silent_without_input(spark, empty, feeds, out):
     feeds.deliver("tap", [{"tapid": "t", "oper_id": 1, "term_id": "T", "server_dttm": at("03-01")}])
     for clock, silent in [("03-02", False), ("03-02 00:00:01", True)]:
-        assert values(silent_terminals_stream(spark, empty, feeds=feeds.path, clock=at(clock), out=out), "silent") == [silent]
+        terminals = silent_terminals_stream(spark, empty, feeds=feeds.path, clock=at(clock), out=out)
+        assert values(terminals, "silent") == [silent]
 
 
 def test_taps_land_in_the_clean_table_or_in_quarantine(spark, source, feeds, out):
@@ -131,12 +143,17 @@ def test_taps_land_in_the_clean_table_or_in_quarantine(spark, source, feeds, out
 def test_a_late_approval_withdraws_a_finding(spark, empty, feeds, out):
     feeds.deliver("pay_window", [{"pwid": 1, "amount_to_settle": 5, "open_dttm": at("03-01 23:00")}])
     assert values(uncharged_windows_stream(spark, empty, feeds=feeds.path, out=out), "finding") == ["not_tried"]
-    feeds.deliver("auth_tx", [{"uuid": "u", "pay_window_id": 1, "operation": "SALE", "resp_code": 0, "timestmp": at("03-03 23:00")}])
+    feeds.deliver(
+        "auth_tx",
+        [{"uuid": "u", "pay_window_id": 1, "operation": "SALE", "resp_code": 0, "timestmp": at("03-03 23:00")}],
+    )
     assert uncharged_windows_stream(spark, empty, feeds=feeds.path, out=out).isEmpty()
 
 
 def test_a_stream_can_keep_running(spark, empty, feeds, out):
-    follower = follow_denylist(table_feed(spark, empty, "stoplist_inc", feeds.path, out), out, every=timedelta(seconds=0.2))
+    follower = follow_denylist(
+        table_feed(spark, empty, "stoplist_inc", feeds.path, out), out, every=timedelta(seconds=0.2)
+    )
     try:
         for day, change_type, denied in [("03-02", 1, True), ("03-01", 2, True), ("03-02", 2, False)]:
             feeds.deliver("stoplist_inc", [{"oper_id": 1, "token": "a", "dttm": at(day), "type": change_type}])

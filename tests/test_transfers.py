@@ -10,7 +10,7 @@ import pytest
 
 from tapledger.operators.lookups.transactions import recent_declines
 from tapledger.operators.transfers import republishing
-from tapledger.operators.transfers.loading import load_fare_tables, upsert_windows
+from tapledger.operators.transfers.loading import load_fare_tables, merge_window_changes, upsert_windows
 from tapledger.operators.transfers.republishing import (
     parse_operator_list,
     republish_audits,
@@ -57,7 +57,9 @@ def test_a_job_reads_only_its_days_of_a_loaded_table(spark, source, out):
 
 
 def test_upserts_give_the_same_table_in_any_order_and_after_a_stop(spark, out):
-    base = spark.createDataFrame([(1, "Open", None), (2, "Open", None)], "pwid bigint, stage string, changed_dttm timestamp_ntz")
+    base = spark.createDataFrame(
+        [(1, "Open", None), (2, "Open", None)], "pwid bigint, stage string, changed_dttm timestamp_ntz"
+    )
     schema = f"{base.schema.toDDL()}, change_id string"
     early = spark.createDataFrame([(1, "Debt", at("03-01"), "z"), (3, "Debt", at("03-01"), "b")], schema)
     late = spark.createDataFrame([(1, None, at("03-02"), "a"), (3, "Closed", at("03-01"), "c")], schema)
@@ -73,6 +75,17 @@ def test_upserts_give_the_same_table_in_any_order_and_after_a_stop(spark, out):
     assert values(upsert_windows(base, [early.limit(0), late], f"{out}/b"), "pwid", "stage") == expected
 
 
+def test_batches_of_changes_are_merged_as_they_arrive(spark, source, tmp_path, out):
+    tables = source(pay_window=[{"pwid": 1, "stage": "Open"}])
+    (tmp_path / "changes").mkdir()
+    for pwid, expected in [(1, [(1, "Debt")]), (2, [(1, "Debt"), (2, "Debt")])]:
+        batch = arrow_table("pay_window", [{"pwid": pwid, "stage": "Debt"}])
+        batch = batch.append_column("changed_dttm", [[at("03-01")]]).append_column("change_id", [["a"]])
+        pq.write_table(batch, tmp_path / "changes" / f"{pwid}.parquet")
+        merged = merge_window_changes(spark, tables, changes=str(tmp_path / "changes"), out=out)
+        assert values(merged, "pwid", "stage") == expected
+
+
 def test_operator_lists_hold_ids_or_codes():
     assert parse_operator_list(" 7, 3,7") == [3, 7]
     assert parse_operator_list("B,A_1") == ["A_1", "B"]
@@ -93,13 +106,19 @@ def assert_reads_back(messages, topic, records, key):
         fields = json.loads(message.value)
         for name, value in originals[message.message_key].items():
             if not name.endswith(("properties", "params", "bins", "terminals")):
-                assert value == (type(value).fromisoformat(fields[name]) if isinstance(value, (date, datetime)) else fields[name])
+                assert value == (
+                    type(value).fromisoformat(fields[name]) if isinstance(value, (date, datetime)) else fields[name]
+                )
 
 
 def test_republished_records_read_back_and_a_restart_completes_the_outbox(spark, awkward, out):
     messages, told = run(republish_extract, spark, awkward, operators="301,302,555", out=out)
     sent = values(messages)
-    for topic, table, key in [("operators", "operators", "oper_id"), ("authtxs", "auth_tx", "uuid"), ("clearing-items", "clearing_item", "cldi_id")]:
+    for topic, table, key in [
+        ("operators", "operators", "oper_id"),
+        ("authtxs", "auth_tx", "uuid"),
+        ("clearing-items", "clearing_item", "cldi_id"),
+    ]:
         assert_reads_back(messages, topic, read_table(spark, awkward, table), key)
     assert (told["status"], told["unknown_operators"]) == (1, [555])
     assert sum(n for topics in told["n_messages"].values() for n in topics.values()) == len(sent)
