@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapledger.folders import exists, job_folder
+from tapledger.folders import exists, job_folder, matching
 from tapledger.functions.payments import CLEARING_STAGES, WINDOW_STAGES, card
 from tapledger.functions.text import usual_spelling
 from tapledger.notify import Notify, log_figures
