@@ -69,7 +69,12 @@ from tapledger.operators.statistics.distinct_cards import distinct_cards_between
 from tapledger.operators.statistics.taps import daily_tap_statistics, heavy_cards_estimate, upload_delay_quantiles
 from tapledger.operators.transfers.database import extract_tables, stage_repairs
 from tapledger.operators.transfers.loading import load_fare_tables, merge_window_changes
-from tapledger.operators.transfers.republishing import republish_audits, republish_extract, resend_unpublished
+from tapledger.operators.transfers.republishing import (
+    deliver_outbox,
+    republish_audits,
+    republish_extract,
+    resend_unpublished,
+)
 from tapledger.streaming.denylist import denylist_state_stream
 from tapledger.streaming.log_errors import log_error_stream
 from tapledger.streaming.tap_backlog import tap_backlog_stream
@@ -161,6 +166,7 @@ _JOBS = (
     merge_window_changes,
     republish_extract,
     republish_audits,
+    deliver_outbox,
     resend_unpublished,
     # Logs
     log_time_slice,

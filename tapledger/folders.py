@@ -52,6 +52,14 @@ def touch(spark: SparkSession, path: str) -> None:
     files.createNewFile(location)
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    files, location = _resolve(spark.sparkContext, path)
+    _, target = _resolve(spark.sparkContext, new_path)
+    if files.exists(target) or not (files.mkdirs(target.getParent()) and files.rename(location, target)):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 class OwnFolder:
     """A folder with a name never used before. It is the only kind of path that the library removes."""
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.functions.payments import card, certainly, is_published
-from tapledger.plans.joins import MeasuredTable
+from tapledger.plans.joins import MeasuredTable, narrowed
+from tapledger.plans.lineage import materialize
 from tapledger.sources.schemas import KEY_COLUMNS, REPEATING_TABLES, TIME_COLUMNS
 from tapledger.sources.tables import Source, read_tables
 from tapledger.sources.text_files import listed_tokens, read_text_lines
@@ -109,4 +110,8 @@ def publish_status_audit(
         pairs = listed_tokens(read_text_lines(spark, lists), per_operator=True)
     names = ("auth_tx", "pay_window", "card_token", "tap", "operators", "ticket_result")
     *tables, tickets = read_tables(spark, source, *names)
-    return with_ticket_status(card_publish_status(*tables, pairs), tickets)
+    status = card_publish_status(*tables, pairs)
+    if pairs is not None:
+        status = materialize(status)
+        tickets = narrowed(tickets, status.withColumnRenamed("checked_tapid", "tap_id"), ["tap_id"])
+    return with_ticket_status(status, tickets)

@@ -14,7 +14,7 @@ from tapledger.plans.lineage import materialize_and_measure
 from tapledger.sinks.append_once import no_rows
 from tapledger.sinks.snapshots import latest_snapshot, write_snapshot
 from tapledger.sources.schemas import SCHEMAS, TEXT, record
-from tapledger.sources.tables import Source, read_table
+from tapledger.sources.tables import read_table
 
 RANGE_FILE = record(range_low=TEXT, range_high=TEXT, brand=TEXT)
 _BOUND = r"\A[0-9]{1,18}\z"
@@ -81,7 +81,7 @@ def prefix_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def reload_card_prefixes(
     spark: SparkSession,
-    source: Source,
+    source: str,
     *,
     max_removed_share: float = 0.5,
     out: str | None = None,

@@ -63,7 +63,7 @@ def windows_in_debt(
 
     rows = lookup(debts, service_dates, ["tapid"])
     rows = lookup(rows, payers, ["oper_id", "token"], like=debts)
-    rows = fan_out(rows, cards, ["token"], like=debts)
+    rows = fan_out(rows, narrowed(cards, debts, ["token"]), ["token"], like=debts)
     return rows.select(
         "oper_id",
         "pwid",
@@ -127,7 +127,7 @@ def debt_authorisations(
         "resp_message",
         F.col("timestmp").alias("auth_dttm"),
     )
-    attempts = narrowed(attempts, debts, ["pwid"])
+    cards, attempts = narrowed(cards, debts, ["token_id"]), narrowed(attempts, debts, ["pwid"])
     return fan_out(lookup(debts, cards, ["token_id"]), attempts, ["pwid"], like=debts).select(
         "oper_id",
         "pwid",

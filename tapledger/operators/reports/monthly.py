@@ -81,14 +81,14 @@ def monthly_operator_report(
     notify: Notify = log_figures,
 ) -> DataFrame:
     """Report each operator's traffic in a month. Writes one CSV report, which a rerun replaces."""
-    period = Period.of_month(month)
+    period, first_day = Period.of_month(month), month.replace(day=1)
     names = ("operators", "tap", "pay_window", "auth_tx", "stoplist_inc")
     tables = [rows.where(of_operators(oper_ids)) for rows in read_tables(spark, source, *names, during=period)]
-    report = materialize(operator_traffic(*tables, period))
-    folder = f"{job_folder(spark, out, 'monthly_operator_report')}/month={month:%Y-%m}"
-    write_csv_reports(report, folder, split_by=[], order=["oper_id"])
-    notify(folder=folder)
-    return report
+    report = materialize(operator_traffic(*tables, period).withColumn("month", F.lit(first_day)))
+    folder = job_folder(spark, out, "monthly_operator_report")
+    write_csv_reports(report, folder, split_by=["month"], order=["oper_id"], covers=F.col("month") == first_day)
+    notify(folder=f"{folder}/month={first_day}")
+    return report.drop("month")
 
 
 def active_terminal_report(
@@ -105,7 +105,7 @@ def active_terminal_report(
     """
     taps = read_table(spark, source, "tap", Period.of_month(month))
     report = materialize(terminal_activity(taps, read_table(spark, source, "operators"), month))
-    folder = f"{job_folder(spark, out, 'active_terminal_report')}/month={month:%Y-%m}"
+    folder = f"{job_folder(spark, out, 'active_terminal_report')}/month={month.replace(day=1)}"
     write_csv_reports(report, folder, split_by=["oper_id"], order=["term_id"])
     notify(folder=folder)
     return report

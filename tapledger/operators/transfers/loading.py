@@ -6,13 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapledger.folders import exists, job_folder, matching
+from tapledger.folders import job_folder, matching
 from tapledger.functions.payments import CLEARING_STAGES, WINDOW_STAGES, card
 from tapledger.functions.text import usual_spelling
 from tapledger.notify import Notify, log_figures
 from tapledger.plans.concurrent import for_each
 from tapledger.sinks.append_once import read_stored
 from tapledger.sinks.merged_tables import UpsertTable
+from tapledger.sinks.replacing import replace_parts
 from tapledger.sources.schemas import DAY, KEY_COLUMNS, REPEATING_TABLES, TIME_COLUMNS
 from tapledger.sources.tables import Source, read_table, read_tables, table_path
 
@@ -37,10 +38,7 @@ def _load(raw: DataFrame, name: str, folder: str) -> DataFrame:
     """Store one table, replacing the days it has, and compare what was read with what was stored."""
     spark, path = raw.sparkSession, table_path(folder, name)
     raw = raw.withColumn(DAY, F.to_date(TIME_COLUMNS[name]))
-    writer = _cleaned_by_day(raw, name).write.partitionBy(DAY)
-    if exists(spark, path):
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    replace_parts(spark, _cleaned_by_day(raw, name).write.format("parquet"), path, [DAY])
 
     read = raw.groupBy(F.col(DAY).alias("day")).agg(F.count("*").alias("n_read"))
     stored = (

@@ -14,7 +14,7 @@ from tapledger.functions.payments import PUBLISHED, is_published, of_operators
 from tapledger.functions.times import Period
 from tapledger.notify import OK, WARNING, Notify, log_figures
 from tapledger.sinks.append_once import read_stored
-from tapledger.sinks.messages import as_messages, write_outbox
+from tapledger.sinks.messages import as_messages, send_to_kafka, write_outbox
 from tapledger.sinks.snapshots import write_snapshot
 from tapledger.sources.schemas import KEY_COLUMNS, REPEATING_TABLES, TIME_COLUMNS
 from tapledger.sources.tables import Source, read_table, read_tables
@@ -141,6 +141,13 @@ def republish_audits(
     return request.deliver(messages, [AUDIT_TOPIC], job_folder(spark, out, "republish_audits"), notify)
 
 
+def deliver_outbox(spark: SparkSession, source: str, *, servers: str) -> DataFrame:
+    """Send the messages of an outbox, given as the source, to Kafka, and count them per topic."""
+    messages = spark.read.schema("topic string, message_key string, value string").parquet(source)
+    send_to_kafka(messages, servers)
+    return messages.groupBy("topic").agg(F.count("*").alias("n_messages"))
+
+
 def resend_unpublished(
     spark: SparkSession, source: Source, *, out: str | None = None, notify: Notify = log_figures
 ) -> DataFrame:

@@ -7,13 +7,14 @@ whichever keys it picks.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapledger.plans.lineage import materialize_and_measure
+
 ROWS_PER_TASK = "spark.tapledger.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
 
@@ -92,18 +93,18 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         return HotKeys(keys)
 
     sample, samples_per_task = _sample(rows.select(*keys), rows_per_task(spark))
+    partitions = shuffle_partitions(spark)
     largest = (
         sample.groupBy(*keys)
         .count()
         .where(F.col("count") > samples_per_task)
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
-        .select(F.struct(*keys).alias(_KEY), F.col("count").alias(PIECES))
+        .select(F.struct(*keys).alias(_KEY), F.ceil(F.col("count") / samples_per_task).alias("n_tasks"))
     )
-    found = [(key, math.ceil(n_sampled / samples_per_task)) for key, n_sampled in largest.collect()]
-    if not found:
+    # Stored, because both sides of a join must see the same sample.
+    largest, total = materialize_and_measure(largest, n_tasks=F.sum("n_tasks"))
+    if not total["n_tasks"]:
         return HotKeys(keys)
-    partitions = shuffle_partitions(spark)
-    pieces = [(key, PIECES_PER_TASK * min(n_tasks, partitions)) for key, n_tasks in found]
-    n_tasks = min(sum(n_tasks for _, n_tasks in found), PIECES_PER_TASK * partitions)
-    return HotKeys(keys, spark.createDataFrame(pieces, largest.schema), n_tasks)
+    table = largest.select(_KEY, (PIECES_PER_TASK * F.least("n_tasks", F.lit(partitions))).alias(PIECES))
+    return HotKeys(keys, table, min(total["n_tasks"], PIECES_PER_TASK * partitions))

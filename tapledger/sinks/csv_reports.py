@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapledger.folders import count_matching
+from tapledger.folders import exists
 from tapledger.plans.skew import hot_keys, shuffle_partitions
+from tapledger.sinks.replacing import replace_parts
 
 # RFC 4180 quoting. Spark's defaults would escape with a backslash, trim values and drop microseconds.
 CSV_FORMAT = {
@@ -35,41 +36,30 @@ def write_csv_reports(
     A report is a single file. If some report is too large for one task, the rows are cut into ranges
     instead, and a report's files continue each other in the order of their names.
 
-    ``covers``, a condition on ``split_by``, says which earlier reports this run replaces; by default all.
-    One that has no rows any more is replaced by an empty report. The rows are read more than once, so
-    materialize them if they are costly.
+    ``covers``, a condition on ``split_by``, says which earlier reports this run replaces, even if it has
+    no rows for them; by default all. The rows are read more than once, so materialize them if they are costly.
     """
     spark = rows.sparkSession
-    options = {**CSV_FORMAT, "sep": separator, "header": header}
-    if not split_by:
-        rows.orderBy(*order).write.options(**options).csv(folder, mode="overwrite")
-        return
-
     if hot_keys(rows, split_by):
         arranged = rows.repartitionByRange(shuffle_partitions(spark), *split_by, *order)
     else:
         arranged = rows.repartition(shuffle_partitions(spark), *split_by)
-    writer = arranged.sortWithinPartitions(*split_by, *order).write.partitionBy(*split_by).options(**options)
-    if not count_matching(spark, f"{folder}/{split_by[0]}=*"):
-        writer.csv(folder, mode="append")
-        return
-    writer.option("partitionOverwriteMode", "dynamic").csv(folder, mode="overwrite")
-    for report in _outdated_reports(rows, folder, split_by, F.lit(True) if covers is None else covers):
-        rows.drop(*split_by).limit(0).write.options(**options).csv(report, mode="overwrite")
+    options = {**CSV_FORMAT, "sep": separator, "header": header}
+    writer = arranged.sortWithinPartitions(*split_by, *order).write.format("csv").options(**options)
+    replace_parts(spark, writer, folder, split_by, _earlier_reports(rows, folder, split_by, covers))
 
 
-def _outdated_reports(rows: DataFrame, folder: str, split_by: Sequence[str], covers: Column) -> list[str]:
-    """The folders of the covered reports for which there are no rows. Only file names are read."""
+def _earlier_reports(rows: DataFrame, folder: str, split_by: Sequence[str], covers: Column | None) -> list[str]:
+    """The folders of the existing reports that a run covers. Only file names are read."""
+    if not exists(rows.sparkSession, folder):
+        return []
     files = rows.sparkSession.read.load(folder, "binaryFile", pathGlobFilter="*.csv")
     if not set(split_by) <= set(files.columns):
         return []
-    keys = rows.select(F.struct(*split_by).alias("key")).distinct()
-    outdated = (
-        files.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in split_by})
-        .where(covers)
-        .join(keys, F.struct(*split_by) == F.col("key"), "left_anti")
-    )
-    return sorted({row.path.rpartition("/")[0] for row in outdated.select("path").collect()})
+    if covers is not None:
+        typed = {name: F.col(name).cast(rows.schema[name].dataType) for name in split_by}
+        files = files.withColumns(typed).where(covers)
+    return [row[0] for row in files.select(F.regexp_replace("path", "/[^/]*$", "")).distinct().collect()]
 
 
 def read_csv_reports(spark: SparkSession, folder: str, schema: StructType | str, separator: str = ",") -> DataFrame:

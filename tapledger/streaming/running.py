@@ -56,7 +56,7 @@ def whole_batches(store: Callable[[DataFrame, int], bool]) -> Callable[[DataFram
 
     def handle(rows: DataFrame, batch: int) -> None:
         if not store(rows, batch):
-            rows.write.format("noop").mode("append").save()
+            rows.write.format("noop").save(mode="append")
 
     return handle
 

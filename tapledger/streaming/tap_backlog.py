@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger import defaults
@@ -13,20 +13,33 @@ from tapledger.sinks.merged_tables import MergedTable
 from tapledger.sources.tables import Source, read_tables
 from tapledger.streaming.feeds import table_feed
 from tapledger.streaming.running import Follower, start, state_on_disk, whole_batches
+from tapledger.streaming.spans import with_span
 
 
-def backlog_events(queued: DataFrame, registered: DataFrame) -> DataFrame:
+def backlog_events(queued: DataFrame, registered: DataFrame, lateness: timedelta | None = None) -> DataFrame:
     """The queue rows, plus a row without an operator whenever a tap id is known to be in both feeds.
 
     Spark's state remembers two flags per tap id, so the work of a batch does not grow with the history. A
     queue row that arrives after its registration is cancelled within its own batch.
+
+    The flags are kept for ever unless ``lateness`` is given. A registration then still counts however late
+    it is, but a queue row more than that behind its registration is taken for a waiting tap.
     """
     queued = queued.select("tapid", "oper_id", "server_dttm").dropna()
-    sightings = queued.select("tapid", F.lit(True).alias("queued")).unionByName(
-        registered.select("tapid", F.lit(False).alias("queued"))
+    sightings = queued.select("tapid", "server_dttm", F.lit(True).alias("queued")).unionByName(
+        registered.select("tapid", "server_dttm", F.lit(False).alias("queued"))
     )
-    settled = sightings.groupBy("tapid").agg((F.min("queued") != F.max("queued")).alias("in_both")).where("in_both")
-    return queued.unionByName(settled.select("tapid"), allowMissingColumns=True)
+    if lateness is None:
+        settled = _seen_in_both(sightings.groupBy("tapid"))
+    else:
+        # The spans overlap by half, so two times within `lateness` of each other share one.
+        recent = with_span(sightings, "server_dttm", 2 * lateness, lateness, lateness)
+        settled = _seen_in_both(recent.groupBy("tapid", "span")).unionByName(registered.select("tapid"))
+    return queued.unionByName(settled, allowMissingColumns=True)
+
+
+def _seen_in_both(sightings: GroupedData) -> DataFrame:
+    return sightings.agg((F.min("queued") != F.max("queued")).alias("in_both")).where("in_both").select("tapid")
 
 
 def still_waiting(events: DataFrame) -> DataFrame:
@@ -37,10 +50,15 @@ def still_waiting(events: DataFrame) -> DataFrame:
 
 
 def follow_backlog(
-    queued: DataFrame, registered: DataFrame, folder: str, *, every: timedelta | None = None
+    queued: DataFrame,
+    registered: DataFrame,
+    folder: str,
+    *,
+    lateness: timedelta | None = None,
+    every: timedelta | None = None,
 ) -> Follower:
     """Keep a table of the waiting taps. Settled ones leave it for good when it is compacted."""
-    events = backlog_events(queued, registered)
+    events = backlog_events(queued, registered, lateness)
     table = MergedTable(events.sparkSession, f"{folder}/table", events.schema, still_waiting)
     writer = events.writeStream.outputMode("update").foreachBatch(whole_batches(table.merge))
     with state_on_disk(events.sparkSession):
@@ -53,6 +71,7 @@ def tap_backlog_stream(
     *,
     feeds: str | None = None,
     clock: datetime = defaults.CLOCK,
+    lateness: timedelta | None = None,
     out: str | None = None,
     notify: Notify = log_figures,
 ) -> DataFrame:
@@ -62,6 +81,6 @@ def tap_backlog_stream(
     """
     folder = job_folder(spark, out, "tap_backlog_stream")
     queued, registered = (table_feed(spark, source, name, feeds, folder) for name in ("tap_temp", "tap"))
-    waiting = follow_backlog(queued, registered, folder).finish()
+    waiting = follow_backlog(queued, registered, folder, lateness=lateness).finish()
     judged = judge_backlogs(*read_tables(spark, source, "monitor_config", "operators"), waiting, clock)
     return announce_backlogs(judged, notify).select("section", "oper_id", "n_waiting", "oldest_dttm", "severity")

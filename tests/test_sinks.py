@@ -21,9 +21,9 @@ def test_csv_reports_read_back_unchanged(spark, out):
         [(n, text, at("03-09 02:30:00.000001")) for n, text in enumerate(HARD_TEXTS)],
         "n int, text string, t timestamp_ntz",
     )
-    write_csv_reports(rows, out, split_by=[], order=["n"])
-    assert values(read_csv_reports(spark, out, rows.schema)) == values(rows)
-    assert [row["text"] for row in csv_rows(out)] == [text or "" for text in HARD_TEXTS]
+    write_csv_reports(rows.withColumn("part", F.lit(1)), out, split_by=["part"], order=["n"])
+    assert values(read_csv_reports(spark, out, rows.schema), *rows.columns) == values(rows)
+    assert [row["text"] for row in csv_rows(Path(out, "part=1"))] == [text or "" for text in HARD_TEXTS]
 
 
 def test_a_small_report_is_one_sorted_file(spark, out):
@@ -52,6 +52,17 @@ def test_a_rerun_replaces_the_reports_it_covers(spark, tmp_path, covers, expecte
             spark.createDataFrame(rows, schema), out, split_by=["part"], order=["text"], covers=F.expr(covers)
         )
     assert values(read_csv_reports(spark, out, schema), "part", "text") == expected
+    kept = [row["text"] for path in Path(out).rglob("part=*") for row in csv_rows(path)]
+    assert sorted(kept) == ["new", "old", "old", "old", "old"]
+
+
+def test_a_failed_rerun_leaves_the_earlier_reports_in_place(spark, out):
+    rows = spark.range(1).withColumn("text", F.lit("old"))
+    write_csv_reports(rows, out, split_by=["id"], order=["text"])
+    failing = rows.withColumn("text", F.raise_error("stopped").cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        write_csv_reports(failing, out, split_by=["id"], order=["text"])
+    assert csv_rows(Path(out, "id=0")) == [{"text": "old"}]
 
 
 def test_a_failed_or_abandoned_snapshot_is_never_the_latest(spark, out):

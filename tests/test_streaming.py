@@ -94,16 +94,18 @@ def test_late_log_lines_count_unless_a_lateness_is_set(spark, empty, tmp_path, o
     assert values(counts, "span_start", "n_errors") == [(at("03-11 08:00"), n_at_eight), (at("03-11 12:00"), 1)]
 
 
-def test_a_backlog_ages_without_input_and_clears_when_taps_register(spark, source, feeds, out):
+@pytest.mark.parametrize("lateness", [None, timedelta(hours=2)])
+def test_a_backlog_ages_without_input_and_clears_when_taps_register(spark, source, feeds, out, lateness):
     tables = source(
         monitor_config=[{"section": "A", "operid": 1, "tap_enabled": "True", "tap_age_minutes": 10, "mintaps": 2}]
     )
 
     def check(time):
-        rows, told = run(tap_backlog_stream, spark, tables, feeds=feeds.path, clock=at(f"03-12 {time}"), out=out)
+        clock = at(f"03-12 {time}")
+        rows, told = run(tap_backlog_stream, spark, tables, feeds=feeds.path, clock=clock, lateness=lateness, out=out)
         return values(rows, "n_waiting"), told["status"]
 
-    feeds.deliver("tap", [{"tapid": "early"}])
+    feeds.deliver("tap", [{"tapid": "early", "server_dttm": at("03-12 08:59")}])
     assert check("09:00") == ([0], 0)
     feeds.deliver(
         "tap_temp", [{"tapid": key, "oper_id": 1, "server_dttm": at("03-12 10:00")} for key in ("a", "b", "c", "early")]

@@ -128,7 +128,7 @@ def test_republished_records_read_back_and_a_restart_completes_the_outbox(spark,
     assert values(republish_extract(spark, awkward, operators="302, 301", out=out)) == sent
 
 
-def test_audit_records_are_selected_by_operator_and_time(spark, source, out):
+def test_audit_records_are_selected_by_operator_and_time_and_handed_on(spark, source, out, monkeypatch):
     records = [("a", 1, "02-28 18:00"), ("a", 1, "02-28 18:00"), ("b", 1, "02-28 18:00:01"), ("c", 2, "02-02")]
     tables = source(
         operators=[{"oper_id": 1}, {"oper_id": 2}],
@@ -138,6 +138,11 @@ def test_audit_records_are_selected_by_operator_and_time(spark, source, out):
     assert values(messages, "topic", "message_key") == [("audits", "a")]
     assert told["n_messages"] == {1: {"audits": 1}}
 
+    sent = []
+    monkeypatch.setattr(republishing, "send_to_kafka", lambda rows, _: sent.extend(values(rows, "topic", "value")))
+    assert values(republishing.deliver_outbox(spark, told["outbox"], servers="unused")) == [("audits", 1)]
+    assert sent == values(messages, "topic", "value")
+
 
 @pytest.mark.parametrize("failing_step", ["write_outbox", "write_snapshot"])
 def test_records_are_marked_only_after_their_messages_are_out(spark, awkward, out, monkeypatch, failing_step):
