@@ -20,6 +20,17 @@ from tapledger.session import build_session
 # The exit code for a job that could not run, which monitoring systems show as "unknown".
 COULD_NOT_RUN = 3
 
+# What the options that many jobs share mean.
+_MEANINGS = {
+    "out": "the folder to write under; without it nothing is kept",
+    "oper_ids": "the operators; without it all",
+    "lists": "a text file with one key per line, or a folder of them; without it the archived lists",
+    "logs": "the folder of the worker logs; without it the archived logs",
+    "feeds": "the folder in whose subfolders the files of each table arrive; without it the stored tables",
+    "lateness": "how late a row may be, such as 36h; without it there is no limit",
+    "as_of": "the time of the check, or 'now'",
+    "clock": "the time by which to judge, or 'now'",
+}
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 _DAYS_AGO = {"today": 0, "yesterday": 1}
 
@@ -72,10 +83,15 @@ def _add_job(commands: argparse._SubParsersAction, job: Callable) -> None:
     command.add_argument("--save", metavar="FOLDER", help="write all resulting rows to a new folder, as Parquet")
     for name, parameter in inspect.signature(job).parameters.items():
         option = _option(parameter.annotation) if parameter.kind is parameter.KEYWORD_ONLY else None
-        if option is not None:
-            required = parameter.default is parameter.empty
-            default = {"required": True} if required else {"default": parameter.default, "help": "default: %(default)s"}
-            command.add_argument(f"--{name.replace('_', '-')}", **option, **default)
+        if option is None:
+            continue
+        meaning = _MEANINGS.get(name, "")
+        if parameter.default is parameter.empty:
+            option["required"] = True
+        elif parameter.default is not None:
+            option["default"] = parameter.default
+            meaning += " (default: %(default)s)"
+        command.add_argument(f"--{name.replace('_', '-')}", help=meaning, **option)
 
 
 class _Parser(argparse.ArgumentParser):

@@ -2,14 +2,21 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+from tapledger.session import is_single_machine
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list["OwnFolder"]] = ContextVar("made_in_scope")
+
 
 def _resolve(context: SparkContext, path: str):
     location = context._jvm.org.apache.hadoop.fs.Path(path)
@@ -82,11 +89,10 @@ def shared_folder(spark: SparkSession) -> str:
 
     The session names it. Only a session on a single machine may leave it unset.
     """
-    context = spark.sparkContext
-    named = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    named = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     return Path(tempfile.gettempdir()).as_uri()
 
@@ -99,8 +105,23 @@ def _scratch_root(context: SparkContext, shared: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new folder inside the shared one, kept until the application ends."""
-    return OwnFolder(spark.sparkContext, _scratch_root(spark.sparkContext, shared_folder(spark)), label)
+    """A new folder inside the shared one, kept until the application, or a :func:`scratch_scope`, ends."""
+    folder = OwnFolder(spark.sparkContext, _scratch_root(spark.sparkContext, shared_folder(spark)), label)
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in this block when it ends, so that a long run does not pile them up."""
+    made: list[OwnFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def job_folder(spark: SparkSession, out: str | None, job: str) -> str:

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from tapledger.folders import scratch_folder, size_in_bytes
 from tapledger.plans.lineage import materialize
-from tapledger.plans.skew import PIECES, HotKeys, has_about_at_most, hot_keys, rows_per_task
+from tapledger.plans.skew import PIECES, HotKeys, estimate_rows, has_about_at_most, hot_keys, rows_per_task
 
 BROADCAST_BYTES = "spark.tapledger.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _HASH_BYTES = 8
+# Narrowing pays off for a table with this many times the rows that want something from it.
+_WORTH_NARROWING = 4
+
 _ROW_SALT = "_row_salt"
 _PARTNER_SALT = "_partner_salt"
 _MATCHED = "_matched"
@@ -91,7 +94,8 @@ def narrowed(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
     spark = table.sparkSession
     if has_about_at_most(table, rows_per_task(spark)):
         return table
-    if not has_about_at_most(wanted, _broadcast_bytes(spark) // _HASH_BYTES):
+    n_wanted = estimate_rows(wanted, _broadcast_bytes(spark) // _HASH_BYTES)
+    if n_wanted is None or has_about_at_most(table, _WORTH_NARROWING * n_wanted):
         return table
     hashes = materialize(wanted.select(F.xxhash64(*on).alias("_wanted")).distinct())
     return table.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_wanted"), "left_semi")

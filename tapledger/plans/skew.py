@@ -77,10 +77,16 @@ def _sample(rows: DataFrame, n_rows: int) -> tuple[DataFrame, int]:
     return rows.sample(n_sampled / n_rows if n_rows else 1.0, seed=0), n_sampled
 
 
+def estimate_rows(rows: DataFrame, limit: int) -> int | None:
+    """About how many rows there are, or None if more than ``limit``. Stops reading as soon as that is clear."""
+    sample, n_sampled = _sample(rows.select(), limit)
+    n_found = len(sample.take(n_sampled + 1))
+    return None if n_found > n_sampled else n_found * limit // max(n_sampled, 1)
+
+
 def has_about_at_most(rows: DataFrame, n_rows: int) -> bool:
-    """Whether a sample puts the number of rows at ``n_rows`` or fewer. Stops reading once it cannot be."""
-    sample, n_sampled = _sample(rows.select(), n_rows)
-    return len(sample.take(n_sampled + 1)) <= n_sampled
+    """Whether a sample puts the number of rows at ``n_rows`` or fewer."""
+    return estimate_rows(rows, n_rows) is not None
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:

@@ -1,5 +1,6 @@
 """Tables that only grow, and to which writing the same rows again adds nothing."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,16 @@ def read_stored(spark: SparkSession, folder: str, schema: StructType, near: str
     return spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*schema.names)
 
 
+def append_rows(rows: DataFrame, folder: str, split_by: Sequence[str] = ()) -> None:
+    """Append to a Parquet table, whatever a killed write has left in it.
+
+    By default all writes share one working folder, and a write that finishes takes along any files of a
+    killed one that it finds there. An attempt number of its own gives each write its own working folder.
+    """
+    writer = rows.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
+    writer.partitionBy(*split_by).parquet(folder, mode="append")
+
+
 def append_once(
     rows: DataFrame, folder: str, keys: Sequence[str], *, split_by: Sequence[str] = (), near: str | None = None
 ) -> None:
@@ -34,7 +45,7 @@ def append_once(
     A write that stopped halfway is completed by repeating it. ``near`` is as for :func:`read_stored`, and
     must take in every stored row that could equal a new one.
     """
-    without_stored(rows, folder, keys, near).write.partitionBy(*split_by).parquet(folder, mode="append")
+    append_rows(without_stored(rows, folder, keys, near), folder, split_by)
 
 
 def without_stored(rows: DataFrame, folder: str, keys: Sequence[str], near: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tapledger.folders import OwnFolder, scratch_folder
+from tapledger.folders import OwnFolder, scratch_scope
 from tapledger.plans.lineage import materialize
 from tapledger.sinks.append_once import no_rows
 from tapledger.sinks.versions import Version, complete_versions, new_version
@@ -64,9 +64,8 @@ class MergedTable:
 
     def _write_combined(self, rows: DataFrame, in_use: list[Version], path: str) -> None:
         """The batch is stored first: ``combine`` may read it twice, which a query with state does not allow."""
-        copy = scratch_folder(self.spark, "batch")
-        self.combine(self._stored(in_use).unionByName(materialize(rows, copy))).write.parquet(path)
-        copy.remove()
+        with scratch_scope():
+            self.combine(self._stored(in_use).unionByName(materialize(rows))).write.parquet(path)
 
     def _in_use(self) -> list[Version]:
         versions = complete_versions(self.spark, self.folder)

@@ -11,6 +11,8 @@ from tapledger.sources.tables import Source, locate_table, read_table
 from tapledger.sources.text_files import read_lines
 
 REPLAY_BATCHES = 3
+# Gives each batch of a copied table enough files to keep many tasks busy.
+MAX_ROWS_PER_FILE = 300_000
 # Keeps a batch manageable when a stream has been down for long.
 MAX_FILES_PER_BATCH = 10_000
 
@@ -20,7 +22,7 @@ def _count_files(spark: SparkSession, path: str) -> int:
 
 
 def _replay_options(spark: SparkSession, path: str) -> dict[str, object]:
-    files_per_batch = min(max(_count_files(spark, path) // REPLAY_BATCHES, 1), MAX_FILES_PER_BATCH)
+    files_per_batch = min(max(round(_count_files(spark, path) / REPLAY_BATCHES), 1), MAX_FILES_PER_BATCH)
     return {"path": path, "recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
 
 
@@ -29,7 +31,7 @@ def _cut_into_files(history: DataFrame, store: str, file_format: str) -> str:
     spark = history.sparkSession
     if not complete_versions(spark, store):
         with new_version(spark, store, "replay") as folder:
-            rows_per_file = math.ceil(history.count() / REPLAY_BATCHES)
+            rows_per_file = min(math.ceil(history.count() / REPLAY_BATCHES), MAX_ROWS_PER_FILE)
             history.write.save(folder.path, file_format, maxRecordsPerFile=rows_per_file)
     return complete_versions(spark, store)[0].path
 

@@ -1,16 +1,20 @@
 """Starting streaming queries that save their progress, and helpers for their batches."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tapledger.folders import scratch_scope
+from tapledger.plans.skew import shuffle_partitions
 from tapledger.sinks.merged_tables import UpsertTable
 from tapledger.sources.schemas import DAY
 
+SMALL_STATE_PARTITIONS = 16
+
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,16 +40,22 @@ def start(writer: DataStreamWriter, folder: str, every: timedelta | None) -> Str
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in this block keep their state in RocksDB, unless the session names another store."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _STATE_ON_DISK)
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so this sets one for that query alone."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Queries started in this block keep their state in RocksDB, unless the session names another store."""
+    return _setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _STATE_ON_DISK))
 
 
 def whole_batches(store: Callable[[DataFrame, int], bool]) -> Callable[[DataFrame, int], None]:
@@ -61,11 +71,32 @@ def whole_batches(store: Callable[[DataFrame, int], bool]) -> Callable[[DataFram
     return handle
 
 
+def cached_batches(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Adapt a handler that uses its batch several times. The batch is read once and leaves nothing behind."""
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        try:
+            # Counting fills the cache with all tasks at once, where a first sample would do it file by file.
+            rows.persist().count()
+            with scratch_scope():
+                handler(rows, batch)
+        finally:
+            rows.unpersist()
+
+    return handle
+
+
 def keep_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str, every: timedelta | None) -> Follower:
-    """Keep a streaming aggregate in a stored table. Each batch writes only the groups that it changed."""
-    table = UpsertTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, keys)
+    """Keep a streaming aggregate in a stored table. Each batch writes only the groups that it changed.
+
+    This is for groups whose number does not grow with the traffic, such as terminals or spans of time.
+    Every partition of the state writes files in every batch, so it gets only a few.
+    """
+    spark = aggregate.sparkSession
+    table = UpsertTable(spark, f"{folder}/table", aggregate.schema, keys)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(whole_batches(table.merge))
-    return Follower(start(writer, folder, every), table.read)
+    with _setting(spark, "spark.sql.shuffle.partitions", str(min(shuffle_partitions(spark), SMALL_STATE_PARTITIONS))):
+        return Follower(start(writer, folder, every), table.read)
 
 
 def days_of(batch: DataFrame, day: Column | str = DAY) -> set[date | None]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapledger.folders import job_folder
 from tapledger.functions.times import slot_number
-from tapledger.sinks.append_once import read_stored
+from tapledger.sinks.append_once import append_rows, read_stored
 from tapledger.sources.schemas import DAY
 from tapledger.sources.tables import Source, read_table
 from tapledger.streaming.feeds import table_feed
@@ -51,7 +51,7 @@ def follow_taps(taps: DataFrame, operators: DataFrame, folder: str, *, every: ti
         listed = ", ".join(["NULL", *(str(number) for day, number in hours if day)])
         known = stored.withColumn("hour", hour).where(f"hour IS NULL OR hour IN ({listed})").select("tapid")
         fresh = batch.distinct().join(known, "tapid", "left_anti")
-        fresh.hint("rebalance", "area", DAY).write.partitionBy("area", DAY).parquet(table, mode="append")
+        append_rows(fresh.hint("rebalance", "area", DAY), table, ["area", DAY])
 
     query = start(judged.writeStream.foreachBatch(land), folder, every)
     return Follower(query, lambda: read_stored(taps.sparkSession, table, judged.schema))

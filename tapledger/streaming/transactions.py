@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tapledger.folders import job_folder
 from tapledger.operators.reports.transactions import transactions
-from tapledger.sinks.append_once import no_rows, read_stored, without_stored
+from tapledger.sinks.append_once import append_rows, no_rows, read_stored, without_stored
 from tapledger.sources.schemas import SCHEMAS
 from tapledger.sources.tables import Source, read_tables
 from tapledger.streaming.feeds import table_feed
-from tapledger.streaming.running import Follower, day_folders, days_of, start
+from tapledger.streaming.running import Follower, cached_batches, day_folders, days_of, start
 
 
 def follow_transactions(auths: DataFrame, source: Source, folder: str, *, every: timedelta | None = None) -> Follower:
@@ -31,14 +31,14 @@ def follow_transactions(auths: DataFrame, source: Source, folder: str, *, every:
         if may_be_repeated:
             near = day_folders(days_of(batch, F.to_date("timestmp")), column="report_date")
             rows = without_stored(rows, report, ["uuid", "card_id", "pwid"], near)
-        rows.hint("rebalance", "report_date").write.partitionBy("report_date").parquet(report, mode="append")
+        append_rows(rows.hint("rebalance", "report_date"), report, ["report_date"])
         may_be_repeated = False
 
     def read() -> DataFrame:
         layout = transactions(*[no_rows(spark, SCHEMAS[name]) for name in ("auth_tx", *lookups)]).schema
         return read_stored(spark, report, layout)
 
-    return Follower(start(auths.writeStream.foreachBatch(append), folder, every), read)
+    return Follower(start(auths.writeStream.foreachBatch(cached_batches(append)), folder, every), read)
 
 
 def daily_transactions_stream(

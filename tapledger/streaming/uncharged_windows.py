@@ -10,12 +10,12 @@ from tapledger.folders import job_folder
 from tapledger.functions.payments import is_approved, is_charge
 from tapledger.functions.times import instant
 from tapledger.plans.joins import lookup, narrowed
-from tapledger.sinks.append_once import no_rows, read_stored
+from tapledger.sinks.append_once import append_rows, no_rows, read_stored
 from tapledger.sinks.merged_tables import UpsertTable
 from tapledger.sources.schemas import DAY
 from tapledger.sources.tables import Source
 from tapledger.streaming.feeds import table_feed
-from tapledger.streaming.running import Follower, day_folders, days_of, start
+from tapledger.streaming.running import Follower, cached_batches, day_folders, days_of, start
 
 # A window must be charged within this time of opening.
 DEADLINE = timedelta(days=2)
@@ -70,7 +70,7 @@ def follow_charges(windows: DataFrame, auths: DataFrame, folder: str, *, every:
 
     def match(batch: DataFrame, number: int) -> None:
         days = days_of(batch)
-        batch.hint("rebalance", DAY).write.partitionBy(DAY).parquet(journal_folder, mode="append")
+        append_rows(batch.hint("rebalance", DAY), journal_folder, [DAY])
 
         def journal(days_after: int) -> DataFrame:
             near = day_folders(days, before=DEADLINE.days, after=days_after)
@@ -79,7 +79,7 @@ def follow_charges(windows: DataFrame, auths: DataFrame, folder: str, *, every:
         touched = journal(0).where(is_window).join(batch.select("pwid").distinct(), "pwid", "left_semi")
         verdicts.merge(judge_windows(touched, journal(DEADLINE.days).where(~is_window)), number)
 
-    return Follower(start(events.writeStream.foreachBatch(match), folder, every), verdicts.read)
+    return Follower(start(events.writeStream.foreachBatch(cached_batches(match)), folder, every), verdicts.read)
 
 
 def uncharged_windows_stream(

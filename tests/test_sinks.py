@@ -85,6 +85,12 @@ def test_appending_again_adds_only_new_keys(spark, out):
     assert values(spark.read.parquet(out), "key") == [None, "a", "b"]
 
 
+def test_files_left_by_a_killed_append_do_not_slip_into_the_next(spark, out):
+    spark.range(3).write.parquet(f"{out}/_temporary/0/task_202503120000000000_0001_m_000000")
+    append_once(spark.range(3), out, ["id"])
+    assert values(spark.read.parquet(out)) == [0, 1, 2]
+
+
 def test_upserts_survive_repeats_restarts_and_compaction(spark, out):
     def batch(*rows):
         return spark.createDataFrame(rows, "key int, version int, value string")

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tapledger.folders import scratch_folder, shared_folder
+from tapledger.folders import exists, scratch_folder, scratch_scope, shared_folder, touch
 from tapledger.operators.repairs.windows import close_open_windows
 from tapledger.operators.transfers.database import extract_tables, stage_repairs
 from tapledger.sources.database import Database
@@ -68,6 +68,15 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert scratch_folder(spark, "x").path.startswith(shared_folder(spark).rstrip("/") + "/")
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    before = scratch_folder(spark, "before").path
+    with scratch_scope():
+        inside = scratch_folder(spark, "inside").path
+        for path in (before, inside):
+            touch(spark, f"{path}/file")
+    assert exists(spark, before) and not exists(spark, inside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///x"}, sparkContext=context)
