@@ -47,13 +47,10 @@ def change_summary(before: DataFrame, after: DataFrame, keys: Sequence[str], by:
     if set(before.columns) != set(after.columns):
         raise ValueError(f"the snapshots differ in the columns {sorted(set(before.columns) ^ set(after.columns))}")
 
-    def packed(snapshot: DataFrame, name: str) -> DataFrame:
-        return snapshot.select(F.struct(*keys).alias("key"), F.struct(*before.columns).alias(name))
-
-    old, new = F.col("old"), F.col("new")
+    row, old, new = F.struct(*before.columns), F.col("old"), F.col("new")
     return (
-        packed(before, "old")
-        .join(packed(after, "new"), "key", "full")
+        before.select(row.alias("old"))
+        .join(after.select(row.alias("new")), [old[key].eqNullSafe(new[key]) for key in keys], "full")
         .groupBy(*[F.coalesce(new, old)[name].alias(name) for name in by])
         .agg(
             F.count_if(old.isNull()).alias("n_inserted"),

@@ -8,11 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tapledger.folders import CHECKPOINT_DIR
-from tapledger.plans.joins import BROADCAST_BYTES
-from tapledger.plans.skew import ROWS_PER_TASK
 from tapledger.session import build_session
 from tests.awkward_tables import awkward_tables
-from tests.support import settings, write_source
+from tests.support import AS_IF_LARGE, settings, write_source
 
 
 @pytest.fixture(scope="session")
@@ -67,6 +65,6 @@ def out(tmp_path) -> str:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Makes small tables take the plans meant for large ones: hot keys are split and nothing is broadcast."""
-    with settings(spark, {ROWS_PER_TASK: "12", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    """Makes small tables take the plans meant for large ones."""
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -13,8 +13,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tapledger.plans.joins import BROADCAST_BYTES
+from tapledger.plans.skew import ROWS_PER_TASK
 from tapledger.sources.schemas import SCHEMAS
 
+# Settings that give small tables the plans meant for large ones: hot keys are split and no table is broadcast.
+AS_IF_LARGE = {ROWS_PER_TASK: "12", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def at(text: str) -> datetime:
     """A time in 2025, from ``MM-DD`` with an optional time of day."""

@@ -1,11 +1,15 @@
 """Every job that has plain SQL beside it must return the same rows as that SQL."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
 from tapledger.catalog import JOBS
 from tapledger.plain_sql import plain_sql, sql_path
 from tapledger.plans.skew import ROWS_PER_TASK
-from tests.support import assert_matches_sql, settings, sql_result
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings, sql_result
 
 STATED_JOBS = [job for job in JOBS.values() if sql_path(job).exists()]
 # Columns whose values are free, and which the tests of those jobs check instead.
@@ -26,31 +30,40 @@ NARROWING_JOBS = [
     "purge_registered_taps",
     "uncharged_windows_stream",
 ]
+CASES = [
+    *[(scenario, job) for scenario in ("sample", "awkward_as_if_large", "empty") for job in STATED_JOBS],
+    *[("narrowed", JOBS[name]) for name in NARROWING_JOBS],
+]
 
-each_job = pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
-
-
-@each_job
-def test_on_the_sample_tables(spark, data_dir, job):
-    sample = str(data_dir / "sf0.01")
-    rows = job(spark, sample)
-    assert assert_matches_sql(rows, sample, plain_sql(job)) > 0
-    stated_columns, _ = sql_result(sample, plain_sql(job))
-    assert rows.columns == stated_columns + FREE_COLUMNS.get(job.__name__, [])
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir, awkward, empty) -> Callable[[str], dict[Callable, Future]]:
+    """Runs a scenario's selected jobs several at a time: on tables this small, one job leaves most cores idle."""
+    scenarios = {
+        "sample": (str(data_dir / "sf0.01"), {}),
+        "awkward_as_if_large": (awkward, AS_IF_LARGE),
+        "narrowed": (str(data_dir / "sf0.001"), {ROWS_PER_TASK: "40"}),
+        "empty": (empty, {}),
+    }
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
 
-@each_job
-def test_on_awkward_tables_with_the_plans_for_large_ones(spark, awkward, as_if_large, job):
-    assert assert_matches_sql(job(spark, awkward), awkward, plain_sql(job)) > 0
+    def compare(job: Callable, tables: str) -> None:
+        rows = job(spark, tables)
+        n_rows = assert_matches_sql(rows, tables, plain_sql(job))
+        assert n_rows > 0 or tables == empty
+        stated_columns, _ = sql_result(empty, plain_sql(job))
+        assert rows.columns == stated_columns + FREE_COLUMNS.get(job.__name__, [])
 
+    @cache
+    def of_scenario(scenario: str) -> dict[Callable, Future]:
+        tables, session_settings = scenarios[scenario]
+        jobs = [case["job"] for case in selected if case["scenario"] == scenario]
+        with settings(spark, session_settings), ThreadPoolExecutor(4) as pool:
+            return {job: pool.submit(compare, job, tables) for job in jobs}
 
-@pytest.mark.parametrize("name", NARROWING_JOBS)
-def test_with_large_tables_narrowed_to_the_keys_needed(spark, data_dir, name):
-    sample = str(data_dir / "sf0.001")
-    with settings(spark, {ROWS_PER_TASK: "40"}):
-        assert assert_matches_sql(JOBS[name](spark, sample), sample, plain_sql(JOBS[name])) > 0
+    return of_scenario
 
 
-@each_job
-def test_on_empty_tables(spark, empty, job):
-    assert_matches_sql(job(spark, empty), empty, plain_sql(job))
+@pytest.mark.parametrize("scenario, job", CASES)
+def test_a_job_returns_what_its_sql_states(outcomes, scenario, job):
+    outcomes(scenario)[job].result()

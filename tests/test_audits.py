@@ -1,5 +1,6 @@
 """Audits and debt analyses: cases worked out by hand."""
 
+from tapledger.operators.audits.coverage import clearing_coverage_audit
 from tapledger.operators.audits.payment_references import duplicate_reference_windows, reference_collision_groups
 from tapledger.operators.audits.publishing import publish_status_audit
 from tapledger.operators.audits.settlement import unsettled_closed_tokens
@@ -79,6 +80,21 @@ def test_only_the_first_tap_of_the_period_counts(spark, source):
     assert first_tap_debts(spark, tables, oper_ids=[2]).isEmpty()
 
 
+def test_coverage_stops_before_the_cut_off_and_allows_one_item_per_run(spark, source):
+    opened = ["03-11", "03-10 23:59:59.999999", "03-01", "03-01"]
+    placed = [(1, "unknown run"), (2, "x"), (2, "y"), (3, "x"), (3, "x")]
+    finished = {"stage": "Closed", "amount_to_settle": 1}
+    tables = source(
+        pay_window=[{"pwid": n, "open_dttm": at(time), **finished} for n, time in enumerate(opened)],
+        clearing_day=[{"cld_id": "x"}, {"cld_id": "y"}],
+        clearing_item=[
+            {"cldi_id": str(n), "paywindow_id": pwid, "clearing_day_id": key} for n, (pwid, key) in enumerate(placed)
+        ],
+    )
+    findings = values(clearing_coverage_audit(spark, tables), "pwid", "finding")
+    assert findings == [(1, "not_cleared"), (3, "twice_in_run")]
+
+
 def test_unsettled_cards_of_one_run(spark, source):
     unsettled = {"oper_id": 1, "token": "A", "stage": "Closed", "amount_settled": 0, "open_dttm": at("02-02")}
     tables = source(
