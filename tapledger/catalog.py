@@ -35,6 +35,7 @@ from tapledger.operators.denylist.maintenance import (
 )
 from tapledger.operators.logs.records import log_auth_correlation, log_time_slice
 from tapledger.operators.logs.templates import log_message_templates
+from tapledger.operators.lookups.ad_hoc import run_sql
 from tapledger.operators.lookups.cards import card_history
 from tapledger.operators.lookups.clearing import clearing_days_like, clearing_item_count, unclosed_clearing_days
 from tapledger.operators.lookups.taps import (
@@ -102,6 +103,7 @@ _JOBS = (
     tap_backlog_monitor,
     temp_fail_monitor,
     # Lookups
+    run_sql,
     card_history,
     clearing_item_count,
     unclosed_clearing_days,

@@ -15,7 +15,8 @@ from tapledger.plans.lineage import materialize
 from tapledger.plans.skew import PIECES, HotKeys, estimate_rows, has_about_at_most, hot_keys, rows_per_task
 
 BROADCAST_BYTES = "spark.tapledger.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+# As cautious as Spark's own limit, since a table is several times larger in memory than on disk.
+DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
 
 _HASH_BYTES = 8
 # Narrowing pays off for a table with this many times the rows that want something from it.

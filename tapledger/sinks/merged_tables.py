@@ -84,7 +84,10 @@ class MergedTable:
 
 
 class UpsertTable:
-    """A table with one row per key: the one that is highest by ``order``, and then by batch number."""
+    """A table with one row per key: the one that is highest by ``order``, and then by batch number.
+
+    With an ``order``, a batch may hold many rows per key, and only its winners are stored.
+    """
 
     def __init__(
         self,
@@ -96,6 +99,7 @@ class UpsertTable:
         compact_every: int = COMPACT_EVERY,
     ) -> None:
         self.keys = list(keys)
+        self.order = list(order)
         self.ranked = [*order, _BATCH, *[name for name in schema.names if name not in [*keys, *order]]]
         numbered = StructType([*schema, StructField(_BATCH, LongType())])
         self._table = MergedTable(spark, folder, numbered, self._winners, compact_every)
@@ -106,7 +110,8 @@ class UpsertTable:
 
     def merge(self, rows: DataFrame, batch: int) -> bool:
         """Merge a batch, unless that number or a later one has been merged. Tells whether it did."""
-        return self._table.merge(rows.withColumn(_BATCH, F.lit(batch).cast("bigint")), batch)
+        rows = rows.withColumn(_BATCH, F.lit(batch).cast("bigint")).select(*self._table.schema.names)
+        return self._table.merge(self._winners(rows) if self.order else rows, batch)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         best = rows.groupBy(*self.keys).agg(F.max(F.struct(*self.ranked)).alias("_best"))

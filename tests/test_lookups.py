@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from tapledger.operators.lookups.ad_hoc import run_sql
 from tapledger.operators.lookups.clearing import clearing_days_like
 from tapledger.operators.lookups.taps import oldest_pending_taps, taps_by_terminal_range
 from tapledger.operators.lookups.transactions import outbound_transactions, recent_declines, registration_counts
@@ -9,6 +10,20 @@ from tapledger.operators.lookups.transit_operators import find_operators
 from tests.support import at, frame, in_order, values
 
 
+def test_ad_hoc_sql_sees_the_databases_tables_and_ignores_case(spark, source):
+    tables = source(
+        operators=[{"oper_id": 1, "code": "A", "terminals": [{"id": "T1"}]}],
+        card_token=[{"id": 1, "token": "AA", "masked_pan": "991"}],
+        pay_window=[{"pwid": 1, "oper_id": 1, "token": "aa", "stage": "DebtFinal"}],
+    )
+    statement = """
+        SELECT code, masked_pan, terminal.id
+        FROM pay_window w JOIN token t ON t.token = w.token
+        JOIN operator o ON o.oper_id = w.oper_id JOIN terminal ON terminal.oper_id = o.oper_id
+        WHERE stage IN ('debtFinal', 'debt')"""
+    assert values(run_sql(spark, tables, statement=statement)) == [("A", "991", "T1")]
+
+
 def test_searches_that_are_not_given_find_nothing(spark):
     operators = frame(spark, "operators", [{"oper_id": 1, "name": "Žlutá"}, {"oper_id": 2}])
     assert values(find_operators(operators, name="ŽLUTÁ"), "matched_by", "oper_id") == [("name", 1)]

@@ -101,6 +101,15 @@ def test_key_ranges_read_every_row_once(spark, database):
     assert values(copy) == values(taps)
 
 
+def test_a_table_without_a_key_is_read_in_ranges_of_time(spark, database):
+    times = [None, *[at(f"03-0{day}") for day in (1, 1, 2, 3, 4, 5)]]
+    log = frame(spark, "stoplist_inc", [{"oper_id": 1, "dttm": time} for time in times])
+    database.create(log, "stoplist_inc")
+    copy = database.read(spark, "stoplist_inc")
+    assert copy.rdd.getNumPartitions() == 4
+    assert values(copy, "dttm") == times
+
+
 def test_operators_are_assembled_from_their_child_tables(spark, database):
     tables = {
         "operator": (
