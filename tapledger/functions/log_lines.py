@@ -16,3 +16,8 @@ def stamp_of(line: Column | str) -> Column:
 def level_of(line: Column | str) -> Column:
     """The level of a stamped line, which is its third field; null if it has none."""
     return F.get(F.split(line, " ", 4), 2)
+
+
+def text_of(line: Column | str) -> Column:
+    """All that follows the level of a stamped line; null if nothing does."""
+    return F.get(F.split(line, " ", 4), 3)

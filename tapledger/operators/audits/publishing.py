@@ -29,27 +29,24 @@ def card_publish_status(
     The cards are the given ``(oper_id, token)`` pairs, or else all that have an authorisation.
     ``checked_tapid`` is the lowest tap id of each card that passes.
     """
-    # Repeats matter only where rows are counted, so the many published taps need no shuffle of their own.
-    taps = taps.select("tapid", *_CARD, "kafka_send_status")
-    taps = taps.where(is_published()).unionByName(taps.where(~is_published()).distinct())
-    tables = {"auth": auths, "window": windows, "token": cards, "tap": taps}
+    taps = taps.select("tapid", "oper_id", card(), "kafka_send_status")
+    tables = {"auth": auths, "window": windows, "token": cards}
+    if pairs is not None:
+        asked = MeasuredTable(pairs.select("oper_id", card()).distinct())
+        taps = asked.join_to(taps, _CARD, "left_semi")
+    # Finding the lowest text takes a sort, so taps are summarised apart. Only the unpublished ones are counted,
+    # and so only they need their repeats removed.
+    tap_status = taps.groupBy(*_CARD).agg(F.bool_or(is_published()).alias("tap_ok"), F.min("tapid").alias("tapid"))
     parts = [
-        rows.select(
-            "oper_id",
-            card(),
-            F.lit(origin).alias("origin"),
-            is_published().alias("published"),
-            *(["tapid"] if origin == "tap" else []),
-        )
-        for origin, rows in tables.items()
+        rows.select("oper_id", card(), F.lit(origin).alias("origin"), is_published().alias("published"))
+        for origin, rows in {**tables, "tap": taps.where(~is_published()).distinct()}.items()
     ]
-    records = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    records = reduce(DataFrame.unionByName, parts)
     if pairs is not None:
-        asked = MeasuredTable(pairs.select("oper_id", card()).distinct())
         records = asked.join_to(records, _CARD, "left_semi")
         records = records.unionByName(asked.rows.withColumn("origin", F.lit("list")), allowMissingColumns=True)
 
-    flags = [f"{origin}_ok" for origin in [*tables, "operator"]]
+    flags = [f"{origin}_ok" for origin in [*tables, "tap", "operator"]]
     return (
         records.dropna(subset=_CARD)
         .groupBy(*_CARD)
@@ -57,13 +54,13 @@ def card_publish_status(
             F.bool_or(F.col("origin") == ("auth" if pairs is None else "list")).alias("wanted"),
             *[F.bool_or((F.col("origin") == origin) & F.col("published")).alias(f"{origin}_ok") for origin in tables],
             F.count_if(~F.col("published")).alias("n_unpublished"),
-            F.min("tapid").alias("first_tapid"),
         )
         .where("wanted")
+        .join(tap_status, _CARD, "left")
         .join(operators.select("oper_id", is_published().alias("operator_ok")), "oper_id", "left")
-        .fillna({"operator_ok": False})
+        .fillna({"tap_ok": False, "operator_ok": False})
         .withColumn("all_ok", F.least(*flags))
-        .withColumn("checked_tapid", F.when(F.col("all_ok"), F.col("first_tapid")))
+        .withColumn("checked_tapid", F.when(F.col("all_ok"), F.col("tapid")))
         .select(*_CARD, *flags, "all_ok", "n_unpublished", "checked_tapid")
     )
 

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapledger.functions.log_lines import level_of, stamp_of
+from tapledger.functions.log_lines import level_of, stamp_of, text_of
 from tapledger.functions.times import Period, instant
 from tapledger.plans.joins import lookup
 from tapledger.plans.lineage import materialize_and_measure
@@ -19,8 +19,8 @@ from tapledger.sources.text_files import read_lines
 
 WILDCARD = "<*>"
 
-# After the date, time and level: an optional [component-number], then the message.
-_RECORD = r"(?s)\A(?:[^ ]* ){3}(?:\[([^\]]*?)(?:-\d+)?\] ?)?(.*)"
+# The [component-number] that may stand between the level and the message.
+_THREAD = r"\A\[([^\]]*?)(?:-\d+)?\] ?"
 # A word with a digit, or the part of it after an equals sign.
 _VALUE = r"(?<![^\s=])[^\s=\d]*+\d[^\s=]*+"
 
@@ -30,13 +30,14 @@ _TEMPLATE = ["level", "component", "template"]
 
 def masked_messages(lines: DataFrame, incident: Period) -> DataFrame:
     """The distinct masked messages, with their counts in all, before and during the incident."""
-    message = F.regexp_extract("line", _RECORD, 2)
+    after_level = F.coalesce(text_of("line"), F.lit(""))
+    message = F.regexp_replace(after_level, _THREAD, "")
     return (
         lines.withColumn("stamp", stamp_of("line"))
         .dropna(subset=["stamp"])
         .groupBy(
             F.coalesce(level_of("line"), F.lit("")).alias("level"),
-            F.regexp_extract("line", _RECORD, 1).alias("component"),
+            F.regexp_extract(after_level, _THREAD, 1).alias("component"),
             F.regexp_replace(message, _VALUE, WILDCARD).alias("template"),
         )
         .agg(
