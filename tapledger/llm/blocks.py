@@ -64,13 +64,20 @@ def from_block(block: pa.Table, shards: list[int], **payloads: list[bytes | None
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Integers in little space: their bytes are regrouped by significance, then compressed."""
-    return zstandard.compress(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Integers in little space: as many bytes of each as the largest needs, grouped by significance and compressed."""
+    values = values.astype("<i8").view("<u8")
+    width = (int(values.max(initial=1)).bit_length() + 7) // 8
+    return bytes([width]) + zstandard.compress(values.view(np.uint8).reshape(-1, 8).T[:width].tobytes(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """Undo :func:`pack`."""
-    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+    *lower, highest = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    values = highest.astype(np.int64)
+    for plane in reversed(lower):
+        values <<= 8
+        values |= plane
+    return values
 
 
 def pack_ascending(values: np.ndarray) -> bytes:
