@@ -37,7 +37,8 @@ def _is_card(value: str) -> bool:
 
 _DIGIT = re.compile("[0-9]")
 _CAPITALISED = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,24}+"
-_NOT_A_TITLE = "".join(f"(?<!{title})" for title in "Dear Dr Frau Herr Mme Mr Mrs Ms Patient Prof Señor Señora".split())
+_TITLES = "Dear Dr Frau Herr Mme Mr Mrs Ms Patient Prof Señor Señora".split()
+_NOT_A_TITLE = "".join(f"(?<!{title})" for title in _TITLES)
 _AT, _DOT = r" ?[\[(]at[\])] ?", r"(?: ?[\[(]dot[\])] ?|\.)"
 
 # Each kind has a quick test that most texts fail, its pattern and, if certain, the check that a match must pass.
