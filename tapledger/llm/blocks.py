@@ -8,6 +8,7 @@ read the same shuffle of the texts.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,10 @@ from pyspark.sql import functions as F
 from tapledger.llm.corpus import or_empty
 
 # A task needs about 25 times a block's size in memory.
-BLOCK_BYTES = 6 << 20
+MIN_BLOCK_BYTES = 6 << 20
+MAX_BLOCK_BYTES = 128 << 20
+# Every block sends a row to every other. Blocks grow with the corpus so that a row stands for this much text.
+TEXT_BYTES_PER_ROW = 2048
 
 
 @dataclass(frozen=True)
@@ -39,11 +43,12 @@ class Blocks:
         return both.applyInArrow(lambda block, answered: work(_in_order(block), answered), schema)
 
 
-def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
+def in_blocks(docs: DataFrame, block_bytes: int | None = None) -> Blocks:
     """Measure the texts and deal them into blocks by a hash of the id, which spreads copies and hot sources."""
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = total // block_bytes + 1
+    fitting = min(max(isqrt(total * TEXT_BYTES_PER_ROW), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+    count = total // (block_bytes or fitting) + 1
     block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).alias("block")
     return Blocks(texts.select(block, "doc_id", "text"), count, total // count + 1)
 

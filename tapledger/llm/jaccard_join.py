@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.llm.blocks import BLOCK_BYTES
 from tapledger.llm.shingle_sets import shingle_sets, similarity
 from tapledger.plans.components import connected_components
 from tapledger.plans.joins import MeasuredTable, lookup
@@ -42,7 +41,7 @@ class SimilarPairs(NamedTuple):
 
 
 def similar_pairs(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, *, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, *, block_bytes: int | None = None
 ) -> SimilarPairs:
     """Every pair of different sets whose Jaccard similarity is ``threshold`` or more.
 
@@ -54,7 +53,7 @@ def similar_pairs(
 
 
 def near_duplicate_groups(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, *, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, *, block_bytes: int | None = None
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for each row: the smallest id that a chain of similar pairs reaches.
 
@@ -93,7 +92,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
 class _PrefixJoin:
     """The stored sets of a corpus, and ``entries``: one row for each prefix token of each representative."""
 
-    def __init__(self, docs: DataFrame, threshold: float, shingle_words: int, block_bytes: int) -> None:
+    def __init__(self, docs: DataFrame, threshold: float, shingle_words: int, block_bytes: int | None) -> None:
         if not (0 < threshold <= 1 and shingle_words >= 1):
             raise ValueError("the threshold lies above 0 and at most at 1, and a shingle has at least one word")
         self.threshold = Fraction(threshold).limit_denominator(10_000)

@@ -21,16 +21,7 @@ from tapledger.llm.arrays import (
     split_words,
     utf8_bytes,
 )
-from tapledger.llm.blocks import (
-    BLOCK_BYTES,
-    block_texts,
-    from_block,
-    in_blocks,
-    pack,
-    pack_ascending,
-    unpack,
-    unpack_ascending,
-)
+from tapledger.llm.blocks import block_texts, from_block, in_blocks, pack, pack_ascending, unpack, unpack_ascending
 from tapledger.llm.count_min import CountMin
 
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -38,7 +29,7 @@ _LAST_ID = np.iinfo(np.int64).max
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 20, *, sketch_depth: int = 2, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, window: int = 20, *, sketch_depth: int = 2, block_bytes: int | None = None
 ) -> DataFrame:
     """Cut out every word inside a run of ``window`` words that also starts earlier in the corpus.
 

@@ -22,7 +22,7 @@ SUFFIX_FILTER_DEPTH = 2
 _HASH_BITS = 57
 
 
-def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:
+def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes: int | None) -> DataFrame:
     """One row for each document, with its ``doc_id`` and the ``size`` of its set.
 
     Two sets that reach the threshold share a token in their prefixes. A set whose prefix holds only unique
