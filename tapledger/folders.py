@@ -1,12 +1,12 @@
 """Folders on whichever file system the cluster shares (HDFS, an object store, a local disk in tests)."""
 
-import tempfile
+import json
+import os
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cache
-from pathlib import Path
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from tapledger.session import is_single_machine
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SCRATCH_VARIABLE = "TAPLEDGER_SCRATCH_DIR"
 
 _made_in_scope: ContextVar[list["OwnFolder"]] = ContextVar("made_in_scope")
 
@@ -35,10 +36,10 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(location) or [])
 
 
-def count_matching(spark: SparkSession, pattern: str) -> int:
-    """The number of paths that match a glob pattern."""
-    files, location = _resolve(spark.sparkContext, pattern)
-    return len(files.globStatus(location) or [])
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    files, location = _resolve(spark.sparkContext, path)
+    return files.isFile(location)
 
 
 def folder_depth(spark: SparkSession, path: str) -> int:
@@ -59,6 +60,20 @@ def touch(spark: SparkSession, path: str) -> None:
     files.createNewFile(location)
 
 
+def write_note(spark: SparkSession, path: str, content: dict) -> None:
+    """Create a small JSON file."""
+    files, location = _resolve(spark.sparkContext, path)
+    with closing(files.create(location, False)) as stream:
+        stream.write(json.dumps(content).encode())
+
+
+def read_note(spark: SparkSession, path: str) -> dict:
+    """Read what :func:`write_note` wrote."""
+    files, location = _resolve(spark.sparkContext, path)
+    with closing(files.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def move(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a path that is not in use."""
     files, location = _resolve(spark.sparkContext, path)
@@ -87,14 +102,15 @@ class OwnFolder:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives any one of them.
 
-    The session names it. Only a session on a single machine may leave it unset.
+    The session names it. On a single machine the variable ``TAPLEDGER_SCRATCH_DIR`` may do so instead, and
+    without either it is the session's warehouse folder.
     """
     named = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
     if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    return Path(tempfile.gettempdir()).as_uri()
+    return os.environ.get(SCRATCH_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 @cache

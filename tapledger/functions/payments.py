@@ -56,6 +56,18 @@ def of_operators(oper_ids: Sequence[int] | None) -> Column:
     return F.lit(True) if oper_ids is None else F.col("oper_id").isin(list(oper_ids))
 
 
+def code_or_id(code: str | None, oper_id: int | None) -> str | int:
+    """Whichever of an operator's code and id a request gives. Codes need not be unique, while ids are."""
+    if (code is None) == (oper_id is None):
+        raise ValueError("name the operator by its code or by its id")
+    return oper_id if code is None else code
+
+
+def is_operator(operator: str | int) -> Column:
+    """Whether an ``operators`` row has the given code or, for a number, id."""
+    return F.col("code" if isinstance(operator, str) else "oper_id") == operator
+
+
 def is_single_operator() -> Column:
     """Whether an ``operators`` row is an operator proper rather than a group of them."""
     return is_any_of("entity_type", "operator")

@@ -28,10 +28,15 @@ _MATCHED = "_matched"
 
 
 def _scatter(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
-    """Send each row to one piece of its key. A hash, unlike a random number, is the same on a retry."""
-    content = F.xxhash64(*[name for name, kind in rows.dtypes if "map<" not in kind])
-    piece = F.when(F.col(PIECES) > 1, F.pmod(content, F.col(PIECES))).otherwise(0)
-    return hot.with_pieces(rows).withColumn(salt, piece).drop(PIECES)
+    """Deal the rows of a hot key to its pieces in turn, so that even identical rows are spread.
+
+    Each task first sorts its hot rows by a hash of their content. A retry then deals them the same way in whatever
+    order it reads them, as in Spark's own round-robin repartitioning.
+    """
+    content = F.when(F.col(PIECES) > 1, F.xxhash64(*[name for name, kind in rows.dtypes if "map<" not in kind]))
+    piece = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.col(PIECES))
+    in_order = hot.with_pieces(rows).withColumn(salt, content).sortWithinPartitions(salt)
+    return in_order.withColumn(salt, piece).drop(PIECES)
 
 
 def _replicate(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
@@ -61,14 +66,24 @@ def lookup(
 
 
 def fan_out(
-    rows: DataFrame, partners: DataFrame, on: Sequence[str], how: str = "left", *, like: DataFrame | None = None
+    rows: DataFrame,
+    partners: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    like: DataFrame | None = None,
+    hot_partners: HotKeys | None = None,
 ) -> DataFrame:
-    """An inner or left join on a key that may be hot on either side. ``like`` is as for :func:`lookup`."""
+    """An inner or left join on a key that may be hot on either side.
+
+    ``like`` is as for :func:`lookup`. Whoever joins the same partners again and again can pass their hot keys.
+    """
     if how not in ("inner", "left"):
         raise ValueError(f"a {how} join does not fan out")
     partners = partners.dropna(subset=list(on))
     hot_rows = hot_keys(rows if like is None else like, on)
-    hot_partners = hot_keys(partners, on)
+    if hot_partners is None:
+        hot_partners = hot_keys(partners, on)
     if not hot_partners:
         return salted_join(rows, partners, on, how, hot_rows)
 
@@ -86,6 +101,11 @@ def _broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def _estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's estimate, which comes from the sizes of the files and costs no job."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def narrowed(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """Drop, at the scan, rows of a large table whose key does not occur in ``wanted``.
 
@@ -93,7 +113,7 @@ def narrowed(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
     and may leave any other rows in: it broadcasts hashes of the keys, and does nothing if these are too many.
     """
     spark = table.sparkSession
-    if has_about_at_most(table, rows_per_task(spark)):
+    if _estimated_bytes(table) <= _HASH_BYTES * rows_per_task(spark) or has_about_at_most(table, rows_per_task(spark)):
         return table
     n_wanted = estimate_rows(wanted, _broadcast_bytes(spark) // _HASH_BYTES)
     if n_wanted is None or has_about_at_most(table, _WORTH_NARROWING * n_wanted):

@@ -2,12 +2,15 @@
 
 import json
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tapledger.folders import OwnFolder, scratch_folder
 
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def materialize(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     """Write the rows to the cluster's shared folder and read them back.
@@ -22,8 +25,23 @@ def materialize(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
 
 
 def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """:func:`materialize`, and some small aggregates of the rows, taken in the same pass, as JSON values."""
+    """:func:`materialize`, and some small aggregates of the rows, taken in the same pass, as JSON values.
+
+    The rows are counted as well, so the plan helpers need not sample the stored copy for its size.
+    """
     seen = Observation()
-    figures = F.struct(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+    figures = F.struct(F.count("*").alias("_rows"), *[each.alias(name) for name, each in aggregates.items()])
     stored = materialize(rows.observe(seen, F.to_json(figures, {"ignoreNullFields": "false"}).alias("figures")))
-    return stored, json.loads(seen.get["figures"])
+    measured = json.loads(seen.get["figures"])
+    _row_counts[stored] = measured.pop("_rows")
+    return stored, measured
+
+
+def materialize_counted(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` for rows that several plan helpers will look at."""
+    return materialize_and_measure(rows)[0]
+
+
+def known_row_count(rows: DataFrame) -> int | None:
+    """The number of rows, if they were counted when they were stored."""
+    return _row_counts.get(rows)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapledger.plans.lineage import materialize_and_measure
+from tapledger.plans.lineage import known_row_count, materialize_and_measure
 
 ROWS_PER_TASK = "spark.tapledger.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
@@ -79,6 +79,8 @@ def _sample(rows: DataFrame, n_rows: int) -> tuple[DataFrame, int]:
 
 def estimate_rows(rows: DataFrame, limit: int) -> int | None:
     """About how many rows there are, or None if more than ``limit``. Stops reading as soon as that is clear."""
+    if (known := known_row_count(rows)) is not None:
+        return known if known <= limit else None
     sample, n_sampled = _sample(rows.select(), limit)
     n_found = len(sample.take(n_sampled + 1))
     return None if n_found > n_sampled else n_found * limit // max(n_sampled, 1)

@@ -140,7 +140,8 @@ SCHEMAS = {
     "registration": record(reg_id=LONG, merchant_code=TEXT, created=TIME),
     "card_prefix": record(prefix=TEXT, brand=TEXT),
     "card_sketch": record(oper_id=LONG, day=DATE, sketch=BinaryType()),
-    "audit": record(audit_id=TEXT, oper_id=LONG, dttm=TIME),
+    "audit_record": record(audit_id=LONG, oper_id=LONG, dttm=TIME),
+    "range_lines": record(file=TEXT, line_no=LONG, delivery_date=DATE, line=TEXT),
 }
 
 # The column that identifies a row of each large table.

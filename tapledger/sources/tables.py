@@ -28,9 +28,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{os.fspath(folder).rstrip('/')}/{name}.parquet"
 
 
+def folders_of(source: Source) -> list[str]:
+    """The folders of a source, the one that takes precedence first."""
+    return [source] if isinstance(source, (str, os.PathLike)) else list(source)
+
+
 def locate_table(spark: SparkSession, source: Source, name: str) -> str:
     """The path of a table in the first folder of a source that has it."""
-    *overlays, base = [source] if isinstance(source, (str, os.PathLike)) else source
+    *overlays, base = folders_of(source)
     paths = (table_path(folder, name) for folder in overlays)
     return next((path for path in paths if exists(spark, path)), table_path(base, name))
 
@@ -48,20 +53,24 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(*typed, *[f"`{field.name}`" for key, field in found.items() if key not in declared.names])
 
 
+def read_files(spark: SparkSession, path: str, name: str, *, may_be_empty: bool = False) -> DataFrame:
+    """A table's files as they are stored, with the columns by which its folders are split."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        # A finished write of no rows, split by day, leaves no file to take the columns from.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or not (may_be_empty or exists(spark, f"{path}/_SUCCESS")):
+            raise
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, source: Source, name: str, during: Period | None = None) -> DataFrame:
     """Read a table and check it against its declared schema.
 
     If the table is stored split by day, ``during`` skips the days outside that period. It is not a
     filter: callers still test the time of each row.
     """
-    path = locate_table(spark, source, name)
-    try:
-        rows = spark.read.parquet(path)
-    except AnalysisException as error:
-        # A finished write of no rows, split by day, leaves no file to take the columns from.
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or not exists(spark, f"{path}/_SUCCESS"):
-            raise
-        rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    rows = read_files(spark, locate_table(spark, source, name), name)
     if DAY in rows.columns:
         if during is not None:
             rows = rows.where(on_dates(DAY, during.start.date(), during.end.date()))

@@ -4,6 +4,8 @@ The lines come from text files, or from ``file_lines``, the table in which such
 give the columns ``file``, ``line_no``, ``oper_id`` and ``line``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -76,6 +78,17 @@ def read_lines(
     return archived.where(F.col("file").startswith(prefix)).select("file", "line_no", "oper_id", "line")
 
 
+def read_keys(
+    spark: SparkSession, source: Source, folder: str, files: str | None, keys: Sequence[str] | None
+) -> DataFrame:
+    """Keys given inline, each as a ``line``, or else the lines that :func:`read_lines` finds."""
+    if keys is None:
+        return read_lines(spark, source, folder, files).select("line")
+    if files is not None:
+        raise ValueError("give keys inline or in files, not both")
+    return spark.range(1).select(F.explode(F.lit(list(keys)).cast("array<string>")).alias("line"))
+
+
 def listed_keys(lines: DataFrame, name: str) -> DataFrame:
     """The distinct keys of a list with one per line, without blank lines and edge white space."""
     return lines.select(stripped("line").alias(name)).dropna().distinct()

@@ -68,6 +68,11 @@ def run(job: Callable, spark: SparkSession, source, **parameters) -> tuple[DataF
     return job(spark, source, notify=figures.update, **parameters), figures
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def in_order(rows: DataFrame, *columns: str) -> list:
     """The rows as tuples, or as plain values for one column, in the order in which they come."""
     found = rows.select(*columns or rows.columns).collect()

@@ -66,6 +66,13 @@ def test_fan_out_spreads_the_partners_of_one_row(spark, skewed, how):
     assert largest_task_share(joined) < 0.33
 
 
+def test_a_hot_key_made_of_identical_rows_is_spread(spark, skewed):
+    copies = spark.range(0, 30_000, 1, 1).select((F.col("id") / 30_000).cast("bigint").alias("key"))
+    joined = lookup(copies, spark.range(10).toDF("key"), ["key"], "inner")
+    assert joined.count() == 30_000
+    assert largest_task_share(joined) < 0.25
+
+
 def test_fan_out_with_the_same_key_hot_on_both_sides(spark, as_if_large):
     key = F.when(F.col("id") < 40, 0).when(F.col("id") < 70, F.col("id")).alias("key")
     left, right = spark.range(90).select(key, "id"), spark.range(60).select(key, F.col("id").alias("partner"))
