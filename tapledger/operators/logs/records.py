@@ -13,6 +13,7 @@ from tapledger.notify import Notify, log_figures
 from tapledger.plans.joins import lookup, narrowed
 from tapledger.plans.lineage import materialize
 from tapledger.plans.ordered import with_running
+from tapledger.sinks.versions import new_version
 from tapledger.sources.tables import Source, read_table
 from tapledger.sources.text_files import read_lines
 
@@ -89,15 +90,16 @@ def log_time_slice(
     """Cut a time range out of one day's worker logs, with the stack traces that belong to it.
 
     Reads the files ``worker-<day>*`` under ``logs``, gzipped or not, or else their archived lines. Writes
-    the extract to a new folder ``name`` as gzipped parts that continue each other in the order of their names.
+    the extract as the next version of ``name``, so a stopped run can simply be repeated. It consists of gzipped
+    parts that continue each other in the order of their names.
     """
     if not re.fullmatch(r"\w[\w.-]*", name):
         raise ValueError(f"{name!r} is not a plain file name")
     period = Period(datetime.combine(day, start), datetime.combine(day, end))
     extract = materialize(slice_by_time(read_lines(spark, source, "log", logs, f"worker-{day}"), period))
-    folder = f"{job_folder(spark, out, 'log_time_slice')}/{name}"
-    extract.orderBy("file", "line_no").select("line").write.text(folder, compression="gzip")
-    notify(folder=folder)
+    with new_version(spark, f"{job_folder(spark, out, 'log_time_slice')}/{name}", "extract") as folder:
+        extract.orderBy("file", "line_no").select("line").write.text(folder.path, compression="gzip")
+    notify(folder=folder.path)
     return extract
 
 

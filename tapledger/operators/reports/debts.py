@@ -13,7 +13,7 @@ from tapledger.functions.text import is_any_of, usual_spelling
 from tapledger.functions.times import Period, instant, latest_first
 from tapledger.notify import Notify, log_figures
 from tapledger.plans.joins import MeasuredTable, fan_out, lookup, narrowed
-from tapledger.plans.lineage import materialize
+from tapledger.plans.lineage import materialize_counted
 from tapledger.sinks.csv_reports import write_csv_reports
 from tapledger.sources.tables import Source, read_table, read_tables
 
@@ -50,15 +50,11 @@ def windows_in_debt(
         F.when(F.col("open_tap") == F.col("last_tap"), ONE_TAP).otherwise(SEVERAL_TAPS).alias("tap_pwid"),
     )
     # Few windows are debts. Once stored, they can be sampled for each join without reading all windows again.
-    debts = materialize(debts)
+    debts = materialize_counted(debts)
     opening_taps = narrowed(taps, debts, ["tapid"])
     service_dates = opening_taps.groupBy("tapid").agg(F.max(F.to_date("term_dttm")).alias("service_date"))
-    payers = (
-        windows.where(is_any_of("stage", "Closed") & (F.col("amount_settled") > 0))
-        .select("oper_id", "token")
-        .distinct()
-        .withColumn("cleared_before", F.lit("YES"))
-    )
+    paid = windows.where(is_any_of("stage", "Closed") & (F.col("amount_settled") > 0)).select("oper_id", "token")
+    payers = narrowed(paid, debts, ["oper_id", "token"]).distinct().withColumn("cleared_before", F.lit("YES"))
     cards = cards.select(card(), F.col("id").alias("card_id"), "masked_pan", F.col("par_reader").alias("par"))
 
     rows = lookup(debts, service_dates, ["tapid"])
@@ -112,7 +108,7 @@ def debt_authorisations(
     windows: DataFrame, auths: DataFrame, cards: DataFrame, since: datetime, stages: Sequence[str] = OWING_STAGES
 ) -> DataFrame:
     """Every authorisation of the windows in ``stages`` opened after ``since``; one row if it has none."""
-    debts = materialize(
+    debts = materialize_counted(
         windows.where(F.col("open_dttm") > instant(since))
         .where(is_any_of("stage", *stages))
         .select("oper_id", "pwid", "open_dttm", "vs", card(), "brand_proc", "token_id")
@@ -161,11 +157,11 @@ def daily_debt_report(
     Writes one CSV report per operator under the report date. A rerun replaces the reports it covers.
     """
     windows, cards, taps = read_tables(spark, source, "pay_window", "card_token", "tap")
-    debts = materialize(windows_in_debt(windows.where(of_operators(oper_ids)), cards, taps, since))
+    debts = materialize_counted(windows_in_debt(windows.where(of_operators(oper_ids)), cards, taps, since))
     report = with_total_debt(debts, oper_ids)
     folder = f"{job_folder(spark, out, 'daily_debt_report')}/report_date={report_date}"
     order = [F.desc("open_dttm"), "pwid", "card_id"]
-    write_csv_reports(report, folder, split_by=["oper_id"], order=order, covers=of_operators(oper_ids))
+    write_csv_reports(report, folder, split_by=["oper_id"], order=order, covers=of_operators(oper_ids), like=debts)
     notify(folder=folder)
     return report
 
@@ -185,7 +181,8 @@ def debt_auth_report(
     Writes one CSV report per operator under the report date. A rerun replaces the reports it covers.
     """
     windows = read_table(spark, source, "pay_window", Period.since(since)).where(of_operators(oper_ids))
-    report = materialize(debt_authorisations(windows, *read_tables(spark, source, "auth_tx", "card_token"), since))
+    auths, cards = read_tables(spark, source, "auth_tx", "card_token")
+    report = materialize_counted(debt_authorisations(windows, auths, cards, since))
     folder = f"{job_folder(spark, out, 'debt_auth_report')}/report_date={report_date}"
     order = ["open_dttm", "auth_dttm", "pwid", "uuid"]
     write_csv_reports(report, folder, split_by=["oper_id"], order=order, covers=of_operators(oper_ids))

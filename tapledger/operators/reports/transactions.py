@@ -8,64 +8,89 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger import defaults
-from tapledger.folders import job_folder, matching, touch
+from tapledger.folders import job_folder, read_note, write_note
 from tapledger.functions.payments import card, is_approved, is_charge, of_operators
 from tapledger.functions.text import is_any_of
 from tapledger.functions.times import Period, on_dates
 from tapledger.notify import Notify, log_figures
 from tapledger.plans.joins import fan_out, narrowed
-from tapledger.plans.lineage import materialize
+from tapledger.plans.lineage import materialize, materialize_counted
 from tapledger.plans.ordered import with_running
+from tapledger.plans.skew import hot_keys
 from tapledger.sinks.csv_reports import write_csv_reports
+from tapledger.sinks.versions import Version, complete_versions, new_version
 from tapledger.sources.tables import Source, read_table, read_tables
 
+_INPUT_COUNTS = "_input_counts.json"
 
-def transactions(
-    auths: DataFrame, cards: DataFrame, windows: DataFrame, operators: DataFrame, same_operator: bool = False
-) -> DataFrame:
-    """Authorisations with their operator's code, card and business day.
+
+class TransactionLookups:
+    """What the transaction report needs of cards, windows and operators, with the hot keys found once.
 
     Cards match by token and windows by payment reference. Neither is unique, so an authorisation has a
-    row for each combination. With ``same_operator``, only those of its own operator match.
+    row for each combination. With ``same_operator``, only those of its own operator match. With ``stored``, the
+    few columns are copied first, which pays off if many batches of authorisations follow.
     """
-    scope = ["oper_id"] if same_operator else []
-    auths = auths.where(F.col("timestmp").isNotNull()).select(
-        "uuid",
-        "oper_id",
-        card(),
-        "vs",
-        "term_id",
-        "operation",
-        "resp_code",
-        "resp_message",
-        "timestmp",
-        "brand",
-        "rrn",
-        "amount",
-    )
-    cards = cards.select(*scope, card(), F.col("id").alias("card_id"), "masked_pan")
-    windows = windows.select(*scope, "vs", "pwid", F.to_date("open_dttm").alias("business_day"))
-    rows = fan_out(auths, narrowed(cards, auths, ["token"]), [*scope, "token"])
-    rows = fan_out(rows, narrowed(windows, auths, ["vs"]), [*scope, "vs"], like=auths)
-    return rows.join(operators.select("oper_id", "code"), "oper_id", "left").select(
-        F.to_date("timestmp").alias("report_date"),
-        "oper_id",
-        "uuid",
-        "card_id",
-        "pwid",
-        F.col("code").alias("oper_code"),
-        "term_id",
-        "masked_pan",
-        "operation",
-        "resp_code",
-        "resp_message",
-        F.when(F.col("pwid").isNotNull(), F.col("vs")).alias("vs"),
-        F.col("timestmp").alias("auth_dttm"),
-        "brand",
-        "rrn",
-        "amount",
-        "business_day",
-    )
+
+    def __init__(
+        self,
+        cards: DataFrame,
+        windows: DataFrame,
+        operators: DataFrame,
+        *,
+        same_operator: bool = False,
+        stored: bool = False,
+    ) -> None:
+        scope = ["oper_id"] if same_operator else []
+        narrow = {
+            "token": cards.select(*scope, card(), F.col("id").alias("card_id"), "masked_pan"),
+            "vs": windows.select(*scope, "vs", "pwid", F.to_date("open_dttm").alias("business_day")),
+            "oper_id": operators.select("oper_id", "code"),
+        }
+        narrow = {key: rows.dropna(subset=[key]) for key, rows in narrow.items()}
+        if stored:
+            narrow = {key: materialize_counted(rows) for key, rows in narrow.items()}
+        self._codes = narrow.pop("oper_id")
+        self._partners = [(rows, hot_keys(rows, [*scope, key])) for key, rows in narrow.items()]
+
+    def report(self, auths: DataFrame) -> DataFrame:
+        """Authorisations with their operator's code, card and business day."""
+        auths = auths.where(F.col("timestmp").isNotNull()).select(
+            "uuid",
+            "oper_id",
+            card(),
+            "vs",
+            "term_id",
+            "operation",
+            "resp_code",
+            "resp_message",
+            "timestmp",
+            "brand",
+            "rrn",
+            "amount",
+        )
+        rows = auths
+        for partners, hot in self._partners:
+            rows = fan_out(rows, narrowed(partners, auths, hot.keys), hot.keys, like=auths, hot_partners=hot)
+        return rows.join(self._codes, "oper_id", "left").select(
+            F.to_date("timestmp").alias("report_date"),
+            "oper_id",
+            "uuid",
+            "card_id",
+            "pwid",
+            F.col("code").alias("oper_code"),
+            "term_id",
+            "masked_pan",
+            "operation",
+            "resp_code",
+            "resp_message",
+            F.when(F.col("pwid").isNotNull(), F.col("vs")).alias("vs"),
+            F.col("timestmp").alias("auth_dttm"),
+            "brand",
+            "rrn",
+            "amount",
+            "business_day",
+        )
 
 
 def refunds_with_charges(auths: DataFrame, period: Period) -> DataFrame:
@@ -96,20 +121,21 @@ def refunds_with_charges(auths: DataFrame, period: Period) -> DataFrame:
     )
 
 
-class _FinishedDays:
-    """Which days have been reported for a choice of operators: one marker file per finished stretch."""
-
-    def __init__(self, spark: SparkSession, folder: str, oper_ids: Sequence[int] | None) -> None:
-        choice = "all" if oper_ids is None else hashlib.sha256(repr(sorted(set(oper_ids))).encode()).hexdigest()[:16]
-        self.spark = spark
-        self.folder = f"{folder}/_finished/{choice}"
+def _finished_days(spark: SparkSession, store: str) -> dict[date, tuple[Version, int]]:
+    """For each reported day, the last step that wrote it and the number of authorisations that it had then."""
+    return {
+        date.fromisoformat(day): (step, count)
+        for step in complete_versions(spark, store)
+        for day, count in read_note(spark, f"{step.path}/{_INPUT_COUNTS}").items()
+    }
 
-    def add(self, first: date, last: date) -> None:
-        touch(self.spark, f"{self.folder}/{first}_{last}")
 
-    def read(self) -> set[date]:
-        markers = [path.rpartition("/")[2] for path in matching(self.spark, f"{self.folder}/*")]
-        return {day for marker in markers for day in _days(*map(date.fromisoformat, marker.split("_")))}
+def _stored_rows(spark: SparkSession, store: str, days: set[date]) -> DataFrame:
+    """The rows of some finished days, each from the last step that wrote it."""
+    paths = {day: step.path for day, (step, _) in _finished_days(spark, store).items() if day in days}
+    origin = F.concat_ws(" ", "report_date", F.element_at(F.split("_metadata.file_path", "/"), -2))
+    current = [f"{day} {path.rpartition('/')[2]}" for day, path in paths.items()]
+    return spark.read.parquet(*set(paths.values())).where(origin.isin(current))
 
 
 def _days(first: date, last: date) -> set[date]:
@@ -136,36 +162,47 @@ def daily_transaction_report(
     last_day: date = defaults.LAST_BUSINESS_DAY,
     same_operator: bool = False,
     rewrite: bool = False,
-    days_per_step: int = 62,
+    days_per_step: int = 21,
     out: str | None = None,
     notify: Notify = log_figures,
 ) -> DataFrame:
     """Report each day's authorisations with operator, card and business day, catching up on missed days.
 
-    Writes one CSV report per day and operator, newest authorisation first. Days that an earlier run
-    finished are left alone unless ``rewrite`` is set, so a daily run can always pass the same first day. Missing
-    days are written ``days_per_step`` at a time, because each step reads all cards and windows once.
+    Writes one CSV report per day and operator, newest authorisation first, ``days_per_step`` days at a time. A day
+    that an earlier run finished is written again only if its number of authorisations has changed or ``rewrite`` is
+    set, so a daily run can always pass the same first day. The rows returned are those stored with the reports.
     """
-    lookups = read_tables(spark, source, "card_token", "pay_window", "operators")
 
-    def report_of(first: date, last: date) -> DataFrame:
-        days = Period.of_days(first, last)
-        auths = read_table(spark, source, "auth_tx", days).where(days.holds("timestmp") & of_operators(oper_ids))
-        return transactions(auths, *lookups, same_operator)
+    def auths_of(first: date, last: date) -> DataFrame:
+        period = Period.of_days(first, last)
+        return read_table(spark, source, "auth_tx", period).where(period.holds("timestmp") & of_operators(oper_ids))
 
     folder = job_folder(spark, out, "daily_transaction_report")
-    finished = _FinishedDays(spark, folder, oper_ids)
-    missing = _days(first_day, last_day) - (set() if rewrite else finished.read())
-    written = {}
-    for stretch in _stretches(missing, days_per_step):
-        written[stretch] = materialize(report_of(*stretch))
-        order = [F.desc("auth_dttm"), "uuid", "card_id", "pwid"]
-        covers = on_dates("report_date", *stretch) & of_operators(oper_ids)
-        write_csv_reports(written[stretch], folder, split_by=["report_date", "oper_id"], order=order, covers=covers)
-        finished.add(*stretch)
+    choice = "all" if oper_ids is None else hashlib.sha256(repr(sorted(set(oper_ids))).encode()).hexdigest()[:16]
+    store = f"{folder}/_steps/{choice}{'-same-operator' * same_operator}"
+    days = _days(first_day, last_day)
+    counted = auths_of(first_day, last_day).groupBy(F.to_date("timestmp")).count()
+    counts = dict.fromkeys(days, 0) | dict(counted.collect())
+    finished = {} if rewrite else _finished_days(spark, store)
+    missing = {day for day in days if day not in finished or finished[day][1] != counts[day]}
+
+    if stretches := _stretches(missing, days_per_step):
+        tables = read_tables(spark, source, "card_token", "pay_window", "operators")
+        lookups = TransactionLookups(*tables, same_operator=same_operator)
+    for stretch in stretches:
+        with new_version(spark, store, "days") as step:
+            rows = lookups.report(auths_of(*stretch))
+            write_csv_reports(
+                materialize(rows, step),
+                folder,
+                split_by=["report_date", "oper_id"],
+                order=[F.desc("auth_dttm"), "uuid", "card_id", "pwid"],
+                covers=on_dates("report_date", *stretch) & of_operators(oper_ids),
+                near=f"report_date={{{','.join(map(str, _days(*stretch)))}}}",
+            )
+            write_note(spark, f"{step.path}/{_INPUT_COUNTS}", {str(day): counts[day] for day in _days(*stretch)})
     notify(folder=folder, n_days_written=len(missing))
-    whole = (first_day, last_day)
-    return (written[whole] if whole in written else report_of(*whole)).drop("oper_id")
+    return _stored_rows(spark, store, days).drop("oper_id")
 
 
 def daily_refund_report(

@@ -1,15 +1,17 @@
 """Loading raw fact tables into clean tables split by day, and keeping a stored copy of the windows current."""
 
+import hashlib
 from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapledger.folders import job_folder, matching
+from tapledger.folders import exists, job_folder, matching, touch
 from tapledger.functions.payments import CLEARING_STAGES, WINDOW_STAGES, card
 from tapledger.functions.text import usual_spelling
-from tapledger.notify import Notify, log_figures
+from tapledger.notify import OK, WARNING, Notify, log_figures
 from tapledger.plans.concurrent import for_each
 from tapledger.sinks.append_once import read_stored
 from tapledger.sinks.merged_tables import UpsertTable
@@ -34,12 +36,33 @@ def _cleaned_by_day(raw: DataFrame, name: str) -> DataFrame:
     return cleaned(raw.repartitionByRange(DAY, KEY_COLUMNS[name]), name)
 
 
-def _load(raw: DataFrame, name: str, folder: str) -> DataFrame:
-    """Store one table, replacing the days it has, and compare what was read with what was stored."""
-    spark, path = raw.sparkSession, table_path(folder, name)
-    raw = raw.withColumn(DAY, F.to_date(TIME_COLUMNS[name]))
-    replace_parts(spark, _cleaned_by_day(raw, name).write.format("parquet"), path, [DAY])
+def _rows_per_day(rows: DataFrame) -> dict[date | None, int]:
+    return dict(rows.groupBy(DAY).count().collect())
 
+
+def _with_stored_rows(fresh: DataFrame, stored: DataFrame, name: str) -> DataFrame:
+    """Add the stored rows of the same days that no fresh row replaces: by key, or without one by being equal."""
+    days = fresh.select(F.col(DAY).alias("_day")).distinct()
+    stored = stored.join(days, F.col(DAY).eqNullSafe(F.col("_day")), "left_semi")
+    kept = stored.join(fresh, KEY_COLUMNS[name], "left_anti") if name in KEY_COLUMNS else stored.exceptAll(fresh)
+    return fresh.unionByName(kept).hint("rebalance", DAY)
+
+
+def _store(raw: DataFrame, name: str, path: str, merge: bool) -> list[date | None]:
+    """Store one table, replacing the days it has, and give the days that now hold fewer rows than before."""
+    spark, rows, before = raw.sparkSession, _cleaned_by_day(raw, name), {}
+    if exists(spark, path):
+        stored = read_stored(spark, path, raw.schema)
+        before = _rows_per_day(stored)
+        rows = _with_stored_rows(rows, stored, name) if merge else rows
+    replace_parts(spark, rows.write.format("parquet"), path, [DAY])
+    after = _rows_per_day(read_stored(spark, path, raw.schema)) if before else {}
+    return sorted((day for day in before if after.get(day, 0) < before[day]), key=str)
+
+
+def _day_counts(raw: DataFrame, name: str, path: str) -> DataFrame:
+    """Compare what was read with what is stored."""
+    spark = raw.sparkSession
     read = raw.groupBy(F.col(DAY).alias("day")).agg(F.count("*").alias("n_read"))
     stored = (
         read_stored(spark, path, raw.schema)
@@ -58,34 +81,48 @@ def load_fare_tables(
     source: Source,
     *,
     tables: Sequence[str] = tuple(TIME_COLUMNS),
+    merge: bool = False,
     out: str | None = None,
     notify: Notify = log_figures,
 ) -> DataFrame:
     """Load the raw fact tables into clean tables split by day, and count the rows of each day.
 
-    Nothing is written unless every table has its declared columns. A rerun replaces the days it brings.
-    The folder written is itself a source, on which jobs that cover a period read only that period's days.
+    Nothing is written unless every table has its declared columns. A rerun replaces the days it brings, and warns
+    of any that shrink. With ``merge`` it adds its rows to those days instead, which suits late rows. The folder
+    written is itself a source, on which jobs that cover a period read only that period's days.
     """
     raw = dict(zip(tables, read_tables(spark, source, *tables)))
+    raw = {name: rows.withColumn(DAY, F.to_date(TIME_COLUMNS[name])) for name, rows in raw.items()}
     folder = job_folder(spark, out, "load_fare_tables")
-    counts = for_each(spark, lambda name: _load(raw[name], name, folder), raw)
-    notify(folder=folder)
+
+    def load(name: str) -> tuple[list, DataFrame]:
+        path = table_path(folder, name)
+        return _store(raw[name], name, path, merge), _day_counts(raw[name], name, path)
+
+    shrunk, counts = zip(*for_each(spark, load, raw))
+    shrunk_days = {name: days for name, days in zip(raw, shrunk) if days}
+    notify(status=WARNING if shrunk_days else OK, shrunk_days=shrunk_days, folder=folder)
     return reduce(DataFrame.unionByName, counts)
 
 
-def upsert_windows(base: DataFrame, batches: Iterable[DataFrame], folder: str) -> DataFrame:
-    """Store a table of pay windows, merge batches of changes into it, and give the result.
+def _merged_marker(folder: str, name: str) -> str:
+    return f"{folder}/_merged/{hashlib.sha256(name.encode()).hexdigest()}"
+
+
+def upsert_windows(base: DataFrame, batches: Iterable[tuple[str, DataFrame]], folder: str) -> DataFrame:
+    """Store a table of pay windows, merge named batches of changes into it, and give the result.
 
     A change has the columns of ``base``, among them ``pwid`` and ``changed_dttm``, and a ``change_id``.
-    Per window, the latest change and then the highest id replaces the whole row, so the order in which
-    changes arrive does not matter. Called again with the same folder, it goes on after the last batch
-    that was finished.
+    Per window, the latest change and then the highest id replaces the whole row, so neither the order of the
+    batches nor merging one twice matters. Called again with the same folder, it skips the names it has merged.
     """
-    first = base.withColumn("change_id", F.lit(None).cast("string"))
-    table = UpsertTable(base.sparkSession, folder, first.schema, ["pwid"], order=["changed_dttm", "change_id"])
+    spark, first = base.sparkSession, base.withColumn("change_id", F.lit(None).cast("string"))
+    table = UpsertTable(spark, folder, first.schema, ["pwid"], order=["changed_dttm", "change_id"])
     table.merge(first, 0)
-    for number, changes in enumerate(batches, start=1):
-        table.merge(changes, number)
+    for name, changes in batches:
+        if not exists(spark, _merged_marker(folder, name)):
+            table.merge_next(changes)
+            touch(spark, _merged_marker(folder, name))
     return table.read().drop("change_id")
 
 
@@ -93,8 +130,10 @@ def merge_window_changes(spark: SparkSession, source: Source, *, changes: str, o
     """Keep a stored copy of the pay windows current by merging the batches of changes that have arrived.
 
     Each entry of the folder ``changes`` is one Parquet batch of whole rows plus ``changed_dttm`` and
-    ``change_id``. Batches are told apart by their place, so they must stay, and new names must sort last.
+    ``change_id``. Batches are known by their names, so they may arrive in any order and be removed once merged.
     """
     base = read_table(spark, source, "pay_window").withColumn("changed_dttm", F.lit(None).cast("timestamp_ntz"))
-    batches = (spark.read.parquet(path) for path in matching(spark, f"{changes}/[^_.]*"))
-    return upsert_windows(base, batches, job_folder(spark, out, "merge_window_changes"))
+    folder = job_folder(spark, out, "merge_window_changes")
+    paths = {path.rpartition("/")[2]: path for path in matching(spark, f"{changes}/[^_.]*")}
+    new_names = (name for name in paths if not exists(spark, _merged_marker(folder, name)))
+    return upsert_windows(base, ((name, spark.read.parquet(paths[name])) for name in new_names), folder)

@@ -13,20 +13,27 @@ from tapledger.folders import job_folder
 from tapledger.functions.payments import PUBLISHED, is_published, of_operators
 from tapledger.functions.times import Period
 from tapledger.notify import OK, WARNING, Notify, log_figures
-from tapledger.sinks.append_once import read_stored
-from tapledger.sinks.messages import as_messages, send_to_kafka, write_outbox
+from tapledger.sinks.append_once import no_rows, read_stored
+from tapledger.sinks.messages import as_messages, mark_delivered, send_to_kafka, undelivered_outbox, write_outbox
 from tapledger.sinks.snapshots import write_snapshot
-from tapledger.sources.schemas import KEY_COLUMNS, REPEATING_TABLES, TIME_COLUMNS
+from tapledger.sources.schemas import KEY_COLUMNS, REPEATING_TABLES, TEXT, TIME_COLUMNS, record
 from tapledger.sources.tables import Source, read_table, read_tables
 
-RANGE_START = datetime(2025, 2, 1)
-RANGE_END = datetime(2025, 2, 28, 18)
-
 # The topic of each table that tracks whether its rows were published.
 TRACKED_TOPICS = {"card_token": "tokens", "tap": "taps", "pay_window": "paywindows", "auth_tx": "authtxs"}
 EXTRACT_TOPICS = ("operators", "terminals", *TRACKED_TOPICS.values(), "clearing-days", "clearing-items")
 AUDIT_TOPIC = "audits"
 
+_TABLES_OF_TOPIC = {
+    "operators": ["operators"],
+    "terminals": ["operators"],
+    **{topic: [name] for name, topic in TRACKED_TOPICS.items()},
+    "clearing-days": ["clearing_day"],
+    "clearing-items": ["clearing_item", "clearing_day"],
+    AUDIT_TOPIC: ["audit_record"],
+}
+_SENT_COLUMNS = record(topic=TEXT, message_key=TEXT, value=TEXT)
+
 
 def parse_operator_list(text: str) -> list[int] | list[str]:
     """The ids, or else the codes, of a comma-separated list. A gap or a mix of both is taken for a typo."""
@@ -42,28 +49,25 @@ def _once_each(rows: DataFrame, name: str) -> DataFrame:
     return rows.distinct() if name in REPEATING_TABLES else rows
 
 
-def select_messages(tables: Mapping[str, DataFrame], oper_ids: Sequence[int], period: Period) -> DataFrame:
-    """The messages of some operators: their master data in full, and their facts within a period."""
-    theirs = of_operators(oper_ids)
-    on_date = period.holds(F.col("business_date").cast("timestamp_ntz"))
-    operators, runs = tables["operators"].where(theirs), tables["clearing_day"].where(theirs)
-    owners = runs.select(F.col("cld_id").alias("clearing_day_id"), "oper_id")
-    items = tables["clearing_item"].where(on_date).join(owners, "clearing_day_id")
-    parts = [
-        as_messages(operators, "operators", "oper_id"),
-        as_messages(operators.select("oper_id", F.inline("terminals")), "terminals", "id"),
-        as_messages(runs.where(on_date), "clearing-days", "cld_id"),
-        as_messages(items, "clearing-items", "cldi_id"),
-    ]
-    for name, topic in TRACKED_TOPICS.items():
-        wanted = theirs & period.holds(TIME_COLUMNS[name]) if name in TIME_COLUMNS else theirs
-        parts.append(as_messages(_once_each(tables[name].where(wanted), name), topic, KEY_COLUMNS[name]))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def select_audit_messages(audits: DataFrame, oper_ids: Sequence[int], period: Period) -> DataFrame:
-    """The audit records of some operators and a period as messages, with whatever columns they have."""
-    return as_messages(audits.where(of_operators(oper_ids) & period.holds("dttm")).distinct(), AUDIT_TOPIC, "audit_id")
+def select_messages(tables: Mapping[str, DataFrame], topic: str, oper_ids: Sequence[int], period: Period) -> DataFrame:
+    """One topic's messages for some operators: master data in full, and facts within a period."""
+    name, theirs = _TABLES_OF_TOPIC[topic][0], of_operators(oper_ids)
+    rows, on_date = tables[name], period.holds(F.col("business_date").cast("timestamp_ntz"))
+    match topic:
+        case "operators":
+            lists = [column for column, kind in rows.dtypes if kind.startswith("array<")]
+            return as_messages(rows.where(theirs).drop(*lists), topic, "oper_id")
+        case "terminals":
+            return as_messages(rows.where(theirs).select("oper_id", F.inline("terminals")), topic, "id")
+        case "clearing-days":
+            return as_messages(rows.where(theirs & on_date), topic, "cld_id")
+        case "clearing-items":
+            owners = tables["clearing_day"].where(theirs).select(F.col("cld_id").alias("clearing_day_id"), "oper_id")
+            return as_messages(rows.where(on_date).join(owners, "clearing_day_id"), topic, "cldi_id")
+        case "audits":
+            return as_messages(rows.where(theirs & period.holds("dttm")).distinct(), topic, "audit_id")
+    wanted = theirs & period.holds(TIME_COLUMNS[name]) if name in TIME_COLUMNS else theirs
+    return as_messages(_once_each(rows.where(wanted), name), topic, KEY_COLUMNS[name])
 
 
 def unpublished_messages(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -80,71 +84,59 @@ def unpublished_messages(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-class _Request:
-    """Some operators and a period to republish. Each request has its own outbox, to which a restart returns."""
-
-    def __init__(self, spark: SparkSession, source: Source, operators: str, period: Period) -> None:
-        entries = parse_operator_list(operators)
-        named_by: Column = F.col("oper_id" if isinstance(entries[0], int) else "code")
-        known = read_table(spark, source, "operators").where(named_by.isin(entries))
-        found = known.select("oper_id", named_by.alias("entry")).collect()
-        self.oper_ids = sorted(row.oper_id for row in found)
-        self.unknown = sorted(set(entries) - {row.entry for row in found})
-        self.period = period
-
-    def deliver(self, messages: DataFrame, topics: Sequence[str], folder: str, notify: Notify) -> DataFrame:
-        digest = hashlib.sha256(f"{self.oper_ids} {self.period.start} {self.period.end}".encode()).hexdigest()
-        outbox = f"{folder}/request-{digest[:16]}"
-        write_outbox(messages, outbox)
-        written = read_stored(messages.sparkSession, outbox, messages.schema)
-        counts = {oper_id: dict.fromkeys(topics, 0) for oper_id in self.oper_ids}
-        for oper_id, topic, n_messages in written.groupBy("oper_id", "topic").count().collect():
-            counts[oper_id][topic] = n_messages
-        notify(status=WARNING if self.unknown else OK, unknown_operators=self.unknown, n_messages=counts, outbox=outbox)
-        return written
+def _find_operators(operators: DataFrame, listed: str) -> tuple[list[int], list]:
+    """The ids of the listed operators, and the entries of the list that name none."""
+    entries = parse_operator_list(listed)
+    named_by: Column = F.col("oper_id" if isinstance(entries[0], int) else "code")
+    found = operators.where(named_by.isin(entries)).select("oper_id", named_by.alias("entry")).collect()
+    return sorted(row.oper_id for row in found), sorted(set(entries) - {row.entry for row in found})
 
 
 def republish_extract(
     spark: SparkSession,
     source: Source,
     *,
-    operators: str = "VELDRO,OSKDRO,QARDRO",
-    start: datetime = RANGE_START,
-    end: datetime = RANGE_END,
+    operators: str,
+    start: datetime,
+    end: datetime,
+    entities: Sequence[str] = EXTRACT_TOPICS,
     out: str | None = None,
     notify: Notify = log_figures,
 ) -> DataFrame:
     """Write the records of some operators, listed by id or by code, and a time range as messages.
 
-    The outbox has one folder per topic. A restart of the same request leaves each message in it once.
+    ``entities`` chooses among the nine topics; ``audits`` is sent only if named. Each request has its own store of
+    outboxes, so repeating it, after a stop or a repair, leaves one current message for each record.
     """
-    request = _Request(spark, source, operators, Period(start, end))
-    names = ["operators", "clearing_day", "clearing_item", *TRACKED_TOPICS]
-    tables = dict(zip(names, read_tables(spark, source, *names, during=request.period)))
-    messages = select_messages(tables, request.oper_ids, request.period)
-    return request.deliver(messages, EXTRACT_TOPICS, job_folder(spark, out, "republish_extract"), notify)
-
-
-def republish_audits(
-    spark: SparkSession,
-    source: Source,
-    *,
-    operators: str = "VELDRO,OSKDRO,QARDRO",
-    start: datetime = RANGE_START,
-    end: datetime = RANGE_END,
-    out: str | None = None,
-    notify: Notify = log_figures,
-) -> DataFrame:
-    """Write the rows of the ``audit`` table for some operators and a time range as messages."""
-    request = _Request(spark, source, operators, Period(start, end))
-    messages = select_audit_messages(read_table(spark, source, "audit"), request.oper_ids, request.period)
-    return request.deliver(messages, [AUDIT_TOPIC], job_folder(spark, out, "republish_audits"), notify)
+    topics, period = sorted(set(entities)), Period(start, end)
+    if not topics or not set(topics) <= set(_TABLES_OF_TOPIC):
+        raise ValueError(f"choose entities from {', '.join(_TABLES_OF_TOPIC)}")
+    names = sorted({"operators", *(name for topic in topics for name in _TABLES_OF_TOPIC[topic])})
+    tables = dict(zip(names, read_tables(spark, source, *names, during=period)))
+    oper_ids, unknown = _find_operators(tables["operators"], operators)
+    messages = reduce(DataFrame.unionByName, [select_messages(tables, topic, oper_ids, period) for topic in topics])
+
+    request = hashlib.sha256(f"{oper_ids} {start} {end} {topics}".encode()).hexdigest()[:16]
+    store = f"{job_folder(spark, out, 'republish_extract')}/request-{request}"
+    outbox = write_outbox(messages, store)
+    written = read_stored(spark, outbox, messages.schema)
+    counts = {oper_id: dict.fromkeys(topics, 0) for oper_id in oper_ids}
+    for oper_id, topic, n_messages in written.groupBy("oper_id", "topic").count().collect():
+        counts[oper_id][topic] = n_messages
+    notify(status=WARNING if unknown else OK, unknown_operators=unknown, n_messages=counts, outbox=outbox, store=store)
+    return written
 
 
 def deliver_outbox(spark: SparkSession, source: str, *, servers: str) -> DataFrame:
-    """Send the messages of an outbox, given as the source, to Kafka, and count them per topic."""
-    messages = spark.read.schema("topic string, message_key string, value string").parquet(source)
-    send_to_kafka(messages, servers)
+    """Send the waiting outbox of a store, given as the source, to Kafka, and count its messages per topic.
+
+    The outbox is marked once all is sent, so a second delivery sends nothing.
+    """
+    outbox = undelivered_outbox(spark, source)
+    messages = read_stored(spark, outbox, _SENT_COLUMNS) if outbox else no_rows(spark, _SENT_COLUMNS)
+    if outbox:
+        send_to_kafka(messages, servers)
+        mark_delivered(spark, outbox)
     return messages.groupBy("topic").agg(F.count("*").alias("n_messages"))
 
 
@@ -153,13 +145,18 @@ def resend_unpublished(
 ) -> DataFrame:
     """Write a message for every record that was never published, and then mark those records published.
 
-    The marked tables are stored as one snapshot, and only after the outbox holds every message. So a stop
-    at any point loses no message, and a restart doubles none.
+    The new outbox takes over the messages that the last one still has waiting, except for records that now have a
+    newer one. The marked tables are stored as one snapshot, and only after the outbox is complete. So a stop at any
+    point loses no message, a restart doubles none, and delivered outboxes are never read again.
     """
     tables = dict(zip(TRACKED_TOPICS, read_tables(spark, source, *TRACKED_TOPICS)))
     folder = job_folder(spark, out, "resend_unpublished")
-    messages = unpublished_messages(tables)
-    write_outbox(messages, f"{folder}/outbox")
+    store = f"{folder}/outboxes"
+    messages = waiting = unpublished_messages(tables)
+    if earlier := undelivered_outbox(spark, store):
+        left_over = read_stored(spark, earlier, messages.schema).join(messages, ["topic", "message_key"], "left_anti")
+        waiting = messages.unionByName(left_over)
+    outbox = write_outbox(waiting, store)
     marked = {name: rows.withColumn("kafka_send_status", F.lit(PUBLISHED)) for name, rows in tables.items()}
-    notify(outbox=f"{folder}/outbox", snapshot=write_snapshot(spark, folder, marked))
+    notify(outbox=outbox, store=store, snapshot=write_snapshot(spark, folder, marked))
     return messages

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapledger.folders import exists
+from tapledger.folders import matching
 from tapledger.plans.skew import hot_keys, shuffle_partitions
 from tapledger.sinks.replacing import replace_parts
 
@@ -28,6 +28,8 @@ def write_csv_reports(
     split_by: Sequence[str],
     order: Sequence[Column | str],
     covers: Column | None = None,
+    near: str = "*=*",
+    like: DataFrame | None = None,
     separator: str = ",",
     header: bool = True,
 ) -> None:
@@ -37,23 +39,27 @@ def write_csv_reports(
     instead, and a report's files continue each other in the order of their names.
 
     ``covers``, a condition on ``split_by``, says which earlier reports this run replaces, even if it has
-    no rows for them; by default all. The rows are read more than once, so materialize them if they are costly.
+    no rows for them; by default all. They are looked for only in the subfolders that match the pattern ``near``.
+    The rows, or ``like`` in their place, are sampled first, so materialize them if they are costly.
     """
     spark = rows.sparkSession
-    if hot_keys(rows, split_by):
+    if hot_keys(rows if like is None else like, split_by):
         arranged = rows.repartitionByRange(shuffle_partitions(spark), *split_by, *order)
     else:
         arranged = rows.repartition(shuffle_partitions(spark), *split_by)
     options = {**CSV_FORMAT, "sep": separator, "header": header}
     writer = arranged.sortWithinPartitions(*split_by, *order).write.format("csv").options(**options)
-    replace_parts(spark, writer, folder, split_by, _earlier_reports(rows, folder, split_by, covers))
+    replace_parts(spark, writer, folder, split_by, _earlier_reports(rows, folder, split_by, covers, near))
 
 
-def _earlier_reports(rows: DataFrame, folder: str, split_by: Sequence[str], covers: Column | None) -> list[str]:
+def _earlier_reports(
+    rows: DataFrame, folder: str, split_by: Sequence[str], covers: Column | None, near: str
+) -> list[str]:
     """The folders of the existing reports that a run covers. Only file names are read."""
-    if not exists(rows.sparkSession, folder):
+    subfolders = matching(rows.sparkSession, f"{folder}/{near}")
+    if not subfolders:
         return []
-    files = rows.sparkSession.read.load(folder, "binaryFile", pathGlobFilter="*.csv")
+    files = rows.sparkSession.read.load(subfolders, "binaryFile", pathGlobFilter="*.csv", basePath=folder)
     if not set(split_by) <= set(files.columns):
         return []
     if covers is not None:

@@ -113,6 +113,11 @@ class UpsertTable:
         rows = rows.withColumn(_BATCH, F.lit(batch).cast("bigint")).select(*self._table.schema.names)
         return self._table.merge(self._winners(rows) if self.order else rows, batch)
 
+    def merge_next(self, rows: DataFrame) -> None:
+        """Merge a batch that has no number of its own, after all that are there."""
+        versions = complete_versions(self._table.spark, self._table.folder)
+        self.merge(rows, versions[-1].number + 1 if versions else 0)
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         best = rows.groupBy(*self.keys).agg(F.max(F.struct(*self.ranked)).alias("_best"))
         return best.select(*self.keys, "_best.*").select(*rows.columns)

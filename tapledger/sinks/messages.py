@@ -1,9 +1,16 @@
-"""Records as keyed JSON messages, and their delivery to an outbox folder or to Kafka."""
+"""Records as keyed JSON messages, and their way through an outbox to Kafka.
 
-from pyspark.sql import DataFrame
+Each run of a job writes one complete outbox into the job's store, and it replaces the one before. So only the newest
+can be waiting for delivery, a record has one message in it, and a stale value never follows a fresh one.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapledger.sinks.append_once import append_once
+from tapledger.folders import exists, touch
+from tapledger.sinks.versions import complete_versions, new_version
+
+_DELIVERED = "_DELIVERED"
 
 # Spark's defaults would leave out null fields and cut times to milliseconds.
 JSON_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -12,22 +19,33 @@ JSON_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'
 def as_messages(records: DataFrame, topic: str, key: str, **extra: str) -> DataFrame:
     """One message per record: ``topic``, ``message_key``, ``oper_id``, any extra columns, and ``value``.
 
-    The value is a JSON object of all the record's columns but its lists. ``extra`` maps output names to
-    columns of the record.
+    The value is a JSON object of all the record's columns. ``extra`` maps output names to columns of the record.
     """
-    fields = [name for name, kind in records.dtypes if not kind.startswith("array<")]
     return records.select(
         F.lit(topic).alias("topic"),
         F.col(key).cast("string").alias("message_key"),
         "oper_id",
         *[F.col(column).alias(name) for name, column in extra.items()],
-        F.to_json(F.struct(*fields), JSON_FORMAT).alias("value"),
+        F.to_json(F.struct("*"), JSON_FORMAT).alias("value"),
     )
 
 
-def write_outbox(messages: DataFrame, folder: str) -> None:
-    """Add messages to an outbox that has one folder per topic. Those already in it are not added again."""
-    append_once(messages, folder, ["topic", "message_key", "value"], split_by=["topic"])
+def write_outbox(messages: DataFrame, store: str) -> str:
+    """Write a store's next outbox, with one folder per topic, and give its path. It counts only once it is whole."""
+    with new_version(messages.sparkSession, store, "outbox") as folder:
+        messages.write.partitionBy("topic").parquet(folder.path)
+    return folder.path
+
+
+def undelivered_outbox(spark: SparkSession, store: str) -> str | None:
+    """The path of a store's newest outbox, unless that has been delivered."""
+    newest = [version.path for version in complete_versions(spark, store)[-1:]]
+    return next((path for path in newest if not exists(spark, f"{path}/{_DELIVERED}")), None)
+
+
+def mark_delivered(spark: SparkSession, outbox: str) -> None:
+    """Record that all messages of an outbox have been sent."""
+    touch(spark, f"{outbox}/{_DELIVERED}")
 
 
 def send_to_kafka(messages: DataFrame, bootstrap_servers: str) -> None:

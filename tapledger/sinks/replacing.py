@@ -34,11 +34,26 @@ def replace_parts(
     try:
         writer.save(incoming.path)
         depth = len(split_by)
-        fresh = {_last_names(path, depth) for path in matching(spark, incoming.path + "/*=*" * depth)}
-        for part in sorted(fresh | {_last_names(path, depth) for path in outdated}):
-            if exists(spark, f"{folder}/{part}"):
-                move(spark, f"{folder}/{part}", f"{archive}/{part}")
-            if part in fresh:
-                move(spark, f"{incoming.path}/{part}", f"{folder}/{part}")
+        retired = {_last_names(path, depth) for path in outdated}
+
+        def swap(part: str) -> None:
+            """Swap a folder as a whole if nothing in it is to stay, and otherwise its subfolders one by one."""
+            deeper = "/*=*" * (depth - part.count("/") - 1)
+            old, new = f"{folder}/{part}", f"{incoming.path}/{part}"
+            if deeper and not retired.issuperset(_last_names(path, depth) for path in matching(spark, old + deeper)):
+                swap_all_in(f"{part}/")
+                return
+            if exists(spark, old):
+                move(spark, old, f"{archive}/{part}")
+            if exists(spark, new):
+                move(spark, new, old)
+
+        def swap_all_in(parent: str) -> None:
+            names = {_last_names(path, 1) for path in matching(spark, f"{incoming.path}/{parent}*=*")}
+            names |= {part.removeprefix(parent).split("/")[0] for part in retired if part.startswith(parent)}
+            for name in sorted(names):
+                swap(parent + name)
+
+        swap_all_in("")
     finally:
         incoming.remove()

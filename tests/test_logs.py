@@ -22,7 +22,7 @@ def logs(tmp_path):
     return write
 
 
-def test_a_slice_keeps_traces_and_is_written_in_order(spark, empty, logs, out):
+def test_a_slice_keeps_traces_and_is_written_in_order_also_under_a_used_name(spark, empty, logs, out):
     first = ["2025-02-01 09:30:00 ERROR b", "\tat b", "", "2025-02-01 09:10:00 INFO a"]
     second = ["2025-02-01 10:00:00.999 INFO c", "2025-02-31 09:00:00 no such day"]
     folder = logs(
@@ -33,9 +33,10 @@ def test_a_slice_keeps_traces_and_is_written_in_order(spark, empty, logs, out):
         }
     )
     request = {"day": date(2025, 2, 1), "start": time(9), "end": time(10), "name": "case-7"}
+    log_time_slice(spark, empty, name="case-7", out=out)
     _, told = run(log_time_slice, spark, empty, logs=folder, **request, out=out)
     parts = b"".join(path.read_bytes() for path in sorted(Path(told["folder"]).glob("*.gz")))
-    assert told["folder"].endswith("/case-7")
+    assert Path(told["folder"]).parent.name == "case-7"
     assert gzip.decompress(parts).decode().splitlines() == first + second
 
 

@@ -87,15 +87,15 @@ def test_the_transaction_report_catches_up_after_a_stop(spark, source, out, monk
     times = [f"02-0{day} {hour}:00" for day in range(1, 6) for hour in (10, 11)]
     tables = source(auth_tx=[{"uuid": time, "oper_id": 1, "timestmp": at(time)} for time in times])
     request = {"first_day": date(2025, 2, 1), "last_day": date(2025, 2, 5), "days_per_step": 2, "out": out}
-    mark_finished = transaction_reports.touch
+    mark_finished = transaction_reports.write_note
 
-    def stop_before_marking_the_second_step(session, path):
-        if "2025-02-03" in path:
+    def stop_before_marking_the_second_step(session, path, days):
+        if "2025-02-03" in days:
             raise InterruptedError
-        mark_finished(session, path)
+        mark_finished(session, path, days)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(transaction_reports, "touch", stop_before_marking_the_second_step)
+        patch.setattr(transaction_reports, "write_note", stop_before_marking_the_second_step)
         daily_transaction_report(spark, tables, **request)
 
     rows, told = run(daily_transaction_report, spark, tables, **request)
@@ -109,6 +109,31 @@ def test_the_transaction_report_catches_up_after_a_stop(spark, source, out, monk
     assert column(report, "uuid") == []
 
 
+def test_a_late_authorisation_has_only_its_day_rewritten(spark, source, out):
+    request = {"first_day": date(2025, 2, 1), "last_day": date(2025, 2, 3), "out": out}
+    auths = [{"uuid": day, "oper_id": 1, "timestmp": at(day)} for day in ("02-01", "02-02", "02-03")]
+    daily_transaction_report(spark, source(auth_tx=auths), **request)
+    late = [{"uuid": f"late {oper_id}", "oper_id": oper_id, "timestmp": at("02-02 09:00")} for oper_id in (1, 2)]
+    rows, told = run(daily_transaction_report, spark, source(auth_tx=auths + late), **request)
+
+    def written():
+        return sorted(uuid for report in Path(told["folder"]).glob("*=*/*=*") for uuid in column(report, "uuid"))
+
+    assert told["n_days_written"] == 1
+    assert written() == values(rows, "uuid") == ["02-01", "02-02", "02-03", "late 1", "late 2"]
+    daily_transaction_report(spark, source(auth_tx=auths[:2]), oper_ids=[1], **request)
+    assert written() == ["02-01", "02-02", "late 2"]
+
+
+def test_the_debt_report_starts_few_jobs(spark, data_dir):
+    spark.sparkContext.setJobGroup("debt report", "counted by a test")
+    try:
+        daily_debt_report(spark, str(data_dir / "sf0.01"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("debt report")) <= 16
+
+
 def test_a_refund_gives_back_the_latest_charge_and_a_rerun_replaces_its_days(spark, source, out):
     def auth(uuid, operation, day):
         return {"uuid": uuid, "pay_window_id": 1, "operation": operation, "resp_code": 0, "timestmp": at(day)}

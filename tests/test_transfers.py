@@ -8,15 +8,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tapledger.examples import FEBRUARY
 from tapledger.operators.lookups.transactions import recent_declines
+from tapledger.operators.repairs.windows import close_open_windows
 from tapledger.operators.transfers import republishing
 from tapledger.operators.transfers.loading import load_fare_tables, merge_window_changes, upsert_windows
-from tapledger.operators.transfers.republishing import (
-    parse_operator_list,
-    republish_audits,
-    republish_extract,
-    resend_unpublished,
-)
+from tapledger.operators.transfers.republishing import parse_operator_list, republish_extract, resend_unpublished
 from tapledger.sources.tables import MissingColumnError, read_table
 from tests.support import arrow_table, at, run, values
 
@@ -65,23 +62,25 @@ def test_upserts_give_the_same_table_in_any_order_and_after_a_stop(spark, out):
     late = spark.createDataFrame([(1, None, at("03-02"), "a"), (3, "Closed", at("03-01"), "c")], schema)
 
     def stopping():
-        yield early
+        yield "early", early
         raise InterruptedError
 
     expected = [(1, None), (2, "Open"), (3, "Closed")]
-    assert values(upsert_windows(base, [late, early, early], f"{out}/a"), "pwid", "stage") == expected
+    batches = [("late", late), ("early", early), ("early again", early)]
+    assert values(upsert_windows(base, batches, f"{out}/a"), "pwid", "stage") == expected
     with pytest.raises(InterruptedError):
         upsert_windows(base, stopping(), f"{out}/b")
-    assert values(upsert_windows(base, [early.limit(0), late], f"{out}/b"), "pwid", "stage") == expected
+    reordered = [("late", late), ("early", early.limit(0))]
+    assert values(upsert_windows(base, reordered, f"{out}/b"), "pwid", "stage") == expected
 
 
-def test_batches_of_changes_are_merged_as_they_arrive(spark, source, tmp_path, out):
+def test_batches_of_changes_are_merged_even_if_a_late_name_sorts_first(spark, source, tmp_path, out):
     tables = source(pay_window=[{"pwid": 1, "stage": "Open"}])
     (tmp_path / "changes").mkdir()
     for pwid, expected in [(1, [(1, "Debt")]), (2, [(1, "Debt"), (2, "Debt")])]:
         batch = arrow_table("pay_window", [{"pwid": pwid, "stage": "Debt"}])
         batch = batch.append_column("changed_dttm", [[at("03-01")]]).append_column("change_id", [["a"]])
-        pq.write_table(batch, tmp_path / "changes" / f"{pwid}.parquet")
+        pq.write_table(batch, tmp_path / "changes" / f"{9 - pwid}.parquet")
         merged = merge_window_changes(spark, tables, changes=str(tmp_path / "changes"), out=out)
         assert values(merged, "pwid", "stage") == expected
 
@@ -94,7 +93,7 @@ def test_operator_lists_hold_ids_or_codes():
 @pytest.mark.parametrize("operators", ["", "1,,2", "1,abc", "1;2", "1 2", "3O1"])
 def test_a_malformed_operator_list_is_refused_before_writing(spark, empty, out, operators):
     with pytest.raises(ValueError, match="comma-separated"):
-        republish_extract(spark, empty, operators=operators, out=out)
+        republish_extract(spark, empty, operators=operators, **FEBRUARY, out=out)
     assert not Path(out).exists()
 
 
@@ -112,7 +111,7 @@ def assert_reads_back(messages, topic, records, key):
 
 
 def test_republished_records_read_back_and_a_restart_completes_the_outbox(spark, awkward, out):
-    messages, told = run(republish_extract, spark, awkward, operators="301,302,555", out=out)
+    messages, told = run(republish_extract, spark, awkward, operators="301,302,555", **FEBRUARY, out=out)
     sent = values(messages)
     for topic, table, key in [
         ("operators", "operators", "oper_id"),
@@ -125,23 +124,63 @@ def test_republished_records_read_back_and_a_restart_completes_the_outbox(spark,
 
     for file in Path(told["outbox"], "topic=taps").glob("*.parquet"):
         file.unlink()
-    assert values(republish_extract(spark, awkward, operators="302, 301", out=out)) == sent
+    assert values(republish_extract(spark, awkward, operators="302, 301", **FEBRUARY, out=out)) == sent
 
 
-def test_audit_records_are_selected_by_operator_and_time_and_handed_on(spark, source, out, monkeypatch):
-    records = [("a", 1, "02-28 18:00"), ("a", 1, "02-28 18:00"), ("b", 1, "02-28 18:00:01"), ("c", 2, "02-02")]
-    tables = source(
-        operators=[{"oper_id": 1}, {"oper_id": 2}],
-        audit=[{"audit_id": key, "oper_id": oper_id, "dttm": at(time)} for key, oper_id, time in records],
-    )
-    messages, told = run(republish_audits, spark, tables, operators="1", out=out)
-    assert values(messages, "topic", "message_key") == [("audits", "a")]
-    assert told["n_messages"] == {1: {"audits": 1}}
+@pytest.fixture
+def deliver(spark, monkeypatch):
+    """Delivers a store's outbox to a list instead of a broker, and gives the records that were sent."""
+
+    def deliver_to_list(store):
+        sent = []
+        monkeypatch.setattr(republishing, "send_to_kafka", lambda rows, _: sent.extend(values(rows, "value")))
+        assert sum(values(republishing.deliver_outbox(spark, store, servers="unused"), "n_messages")) == len(sent)
+        return [json.loads(value) for value in sent]
+
+    return deliver_to_list
+
+
+def test_audit_records_are_selected_by_operator_and_time_and_handed_on(spark, source, out, deliver):
+    records = [(7, 1, "02-28 18:00"), (7, 1, "02-28 18:00"), (8, 1, "02-28 18:00:01"), (9, 2, "02-02")]
+    tables = source(operators=[{"oper_id": 1}, {"oper_id": 2}])
+    audits = arrow_table("audit_record", [{"audit_id": n, "oper_id": of, "dttm": at(time)} for n, of, time in records])
+    pq.write_table(audits.append_column("changes", [[[{"field": "stage"}]] * 4]), f"{tables}/audit_record.parquet")
+    request = {"operators": "1", "entities": ["audits", "operators"], **FEBRUARY, "out": out}
+    messages, told = run(republish_extract, spark, tables, **request)
+    assert values(messages, "topic", "message_key") == [("audits", "7"), ("operators", "1")]
+    assert told["n_messages"] == {1: {"audits": 1, "operators": 1}}
+    assert deliver(told["store"])[0]["changes"] == [{"field": "stage"}]
+    with pytest.raises(ValueError, match="choose entities"):
+        republish_extract(spark, tables, **request | {"entities": ["audit"]})
 
-    sent = []
-    monkeypatch.setattr(republishing, "send_to_kafka", lambda rows, _: sent.extend(values(rows, "topic", "value")))
-    assert values(republishing.deliver_outbox(spark, told["outbox"], servers="unused")) == [("audits", 1)]
-    assert sent == values(messages, "topic", "value")
+
+def test_republishing_after_a_repair_leaves_one_current_message_and_delivers_it_once(spark, source, out, deliver):
+    window = {"pwid": 1, "oper_id": 1, "stage": "Open", "open_dttm": at("02-02")}
+    tables = source(operators=[{"oper_id": 1}], pay_window=[window])
+    request = {"operators": "1", "entities": ["paywindows"], **FEBRUARY, "out": out}
+    republish_extract(spark, tables, **request)
+    _, repair = run(close_open_windows, spark, tables, oper_id=1)
+    messages, told = run(republish_extract, spark, [repair["snapshot"], tables], **request)
+    assert messages.count() == 1
+    assert [record["stage"] for record in deliver(told["store"])] == ["Closed"]
+    assert deliver(told["store"]) == []
+
+
+def test_a_resend_after_a_delivery_holds_nothing_old(spark, source, out, deliver):
+    for pwid in (1, 2):
+        _, told = run(resend_unpublished, spark, source(pay_window=[{"pwid": pwid}]), out=out)
+        assert [record["pwid"] for record in deliver(told["store"])] == [pwid]
+
+
+@pytest.mark.parametrize(
+    "merge, stages, shrunk", [(False, ["Debt"], {"pay_window": [date(2025, 2, 1)]}), (True, ["Debt", "Open"], {})]
+)
+def test_a_late_row_is_merged_into_its_day_or_reported_for_shrinking_it(spark, source, out, merge, stages, shrunk):
+    windows = [{"pwid": pwid, "stage": "Open", "open_dttm": at("02-01")} for pwid in (1, 2)]
+    for rows in (windows, [{**windows[0], "stage": "Debt"}]):
+        _, told = run(load_fare_tables, spark, source(pay_window=rows), tables=["pay_window"], merge=merge, out=out)
+    assert values(read_table(spark, told["folder"], "pay_window"), "stage") == stages
+    assert (told["status"], told["shrunk_days"]) == (len(shrunk), shrunk)
 
 
 @pytest.mark.parametrize("failing_step", ["write_outbox", "write_snapshot"])
@@ -156,5 +195,6 @@ def test_records_are_marked_only_after_their_messages_are_out(spark, awkward, ou
 
     messages, told = run(resend_unpublished, spark, awkward, out=out)
     assert_reads_back(messages, "taps", read_table(spark, awkward, "tap"), "tapid")
-    assert resend_unpublished(spark, told["snapshot"], out=out).isEmpty()
+    nothing, told = run(resend_unpublished, spark, told["snapshot"], out=out)
+    assert nothing.isEmpty()
     assert values(spark.read.parquet(told["outbox"]), *messages.columns) == values(messages)
