@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger import defaults
@@ -24,10 +24,13 @@ def operators_temp_failures(auths: DataFrame, operators: DataFrame) -> DataFrame
     return failures.join(codes, "oper_id")
 
 
-def summarise_failures(groups: GroupedData, threshold: int) -> DataFrame:
-    """Count each group of failures, quote its messages and answering nodes, and flag it above ``threshold``."""
+def summarise_failures(groups: GroupedData, threshold: int, times: Column | None = None) -> DataFrame:
+    """Count each group of failures, quote its messages and answering nodes, and flag it above ``threshold``.
+
+    ``times`` says how many failures a row stands for, if not one.
+    """
     return groups.agg(
-        F.count("*").alias("n_failures"),
+        (F.count("*") if times is None else F.sum(times)).alias("n_failures"),
         comma_list(F.collect_set(F.substring("resp_message", 1, QUOTED_LENGTH))).alias("messages"),
         comma_list(F.collect_set("resp_core")).alias("cores"),
     ).withColumn("flagged", F.col("n_failures") > threshold)

@@ -32,4 +32,4 @@ def denylist_state_stream(
 ) -> DataFrame:
     """Keep a table of the current deny-list state of every card up to date."""
     folder = job_folder(spark, out, "denylist_state_stream")
-    return follow_denylist(table_feed(spark, source, "stoplist_inc", feeds, folder), folder).finish()
+    return follow_denylist(table_feed(spark, source, "stoplist_inc", feeds), folder).finish()

@@ -1,61 +1,37 @@
 """Feeds: folders in which files keep arriving. Without one, a stream replays the stored history."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tapledger.folders import count_matching
-from tapledger.sinks.versions import complete_versions, new_version
+from tapledger.folders import is_file
 from tapledger.sources.schemas import SCHEMAS
-from tapledger.sources.tables import Source, locate_table, read_table
-from tapledger.sources.text_files import read_lines
+from tapledger.sources.tables import Source, conform, locate_table, read_files
 
-REPLAY_BATCHES = 3
-# Gives each batch of a copied table enough files to keep many tasks busy.
-MAX_ROWS_PER_FILE = 300_000
+# The files that are there at the start are taken in about this many batches, so that a stop loses little work.
+CATCH_UP_BATCHES = 3
 # Keeps a batch manageable when a stream has been down for long.
 MAX_FILES_PER_BATCH = 10_000
 
 
-def _count_files(spark: SparkSession, path: str) -> int:
-    return count_matching(spark, f"{path}/part-*") + count_matching(spark, f"{path}/*=*/part-*")
-
-
-def _replay_options(spark: SparkSession, path: str) -> dict[str, object]:
-    files_per_batch = min(max(round(_count_files(spark, path) / REPLAY_BATCHES), 1), MAX_FILES_PER_BATCH)
-    return {"path": path, "recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-
-
-def _cut_into_files(history: DataFrame, store: str, file_format: str) -> str:
-    """Copy rows to enough files for several batches. A restart finds the same copy again."""
-    spark = history.sparkSession
-    if not complete_versions(spark, store):
-        with new_version(spark, store, "replay") as folder:
-            rows_per_file = min(math.ceil(history.count() / REPLAY_BATCHES), MAX_ROWS_PER_FILE)
-            history.write.save(folder.path, file_format, maxRecordsPerFile=rows_per_file)
-    return complete_versions(spark, store)[0].path
+def table_feed(spark: SparkSession, source: Source, name: str, feeds: str | None = None) -> DataFrame:
+    """The stream of Parquet files arriving in ``<feeds>/<name>`` or, without ``feeds``, of the table in ``source``.
 
-
-def table_feed(spark: SparkSession, source: Source, name: str, feeds: str | None, folder: str) -> DataFrame:
-    """The stream of Parquet files arriving in ``<feeds>/<name>``, read against the table's declared schema.
-
-    Without ``feeds``, the files of the table in ``source`` are replayed. A table with too few files for
-    several batches is first copied under ``folder``.
+    The files are read where they lie, and may be split into folders by any columns, as for a batch job. A feed whose
+    files lack a declared column is refused when the stream starts.
     """
-    reader = spark.readStream.format("parquet").schema(SCHEMAS[name])
-    if feeds is not None:
-        return reader.load(f"{feeds}/{name}", maxFilesPerTrigger=MAX_FILES_PER_BATCH)
-    history, path = read_table(spark, source, name), locate_table(spark, source, name)
-    if _count_files(spark, path) < REPLAY_BATCHES:
-        path = _cut_into_files(history, f"{folder}/replay/{name}", "parquet")
-    return reader.load(**_replay_options(spark, path))
-
-
-def log_feed(spark: SparkSession, source: Source, logs: str | None, folder: str) -> DataFrame:
+    path = locate_table(spark, source, name) if feeds is None else f"{feeds}/{name}"
+    present = read_files(spark, path, name, may_be_empty=feeds is not None)
+    n_files = len(present.inputFiles())
+    per_batch = min(max(round(n_files / CATCH_UP_BATCHES), 1), MAX_FILES_PER_BATCH) if n_files else MAX_FILES_PER_BATCH
+    if is_file(spark, path):
+        # A stream takes a plain path for a folder, so a single file is named by a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    arriving = spark.readStream.load(path, "parquet", present.schema, maxFilesPerTrigger=per_batch, maxFileAge="36500d")
+    return conform(arriving, name).select(*SCHEMAS[name].names)
+
+
+def log_feed(spark: SparkSession, source: Source, logs: str | None = None) -> DataFrame:
     """The stream of each ``line`` of the log files arriving in ``logs``, or else of the archived logs."""
-    reader = spark.readStream.format("text").option("lineSep", "\n")
-    if logs is not None:
-        return reader.load(logs, maxFilesPerTrigger=MAX_FILES_PER_BATCH).toDF("line")
-    archived = read_lines(spark, source, "log").select("line")
-    path = _cut_into_files(archived, f"{folder}/replay/log", "text")
-    return reader.load(**_replay_options(spark, path)).toDF("line")
+    if logs is None:
+        return table_feed(spark, source, "file_lines").where(F.col("folder") == "log").select("line")
+    return spark.readStream.load(logs, "text", lineSep="\n", maxFilesPerTrigger=MAX_FILES_PER_BATCH).toDF("line")

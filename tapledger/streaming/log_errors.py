@@ -7,42 +7,38 @@ from pyspark.sql import functions as F
 
 from tapledger.folders import job_folder
 from tapledger.functions.log_lines import level_of, stamp_of
+from tapledger.functions.times import slot_number
 from tapledger.sources.tables import Source
 from tapledger.streaming.feeds import log_feed
 from tapledger.streaming.running import Follower, keep_aggregate
-from tapledger.streaming.spans import span_edge, with_span
+from tapledger.streaming.spans import slot_start
 
 SPAN = timedelta(minutes=5)
 
 
-def follow_log_levels(
-    lines: DataFrame, folder: str, *, lateness: timedelta | None = None, every: timedelta | None = None
-) -> Follower:
-    """Keep the numbers of stamped lines, warnings and errors per five minutes, and the first error's time."""
+def follow_log_levels(lines: DataFrame, folder: str, *, every: timedelta | None = None) -> Follower:
+    """Keep the numbers of stamped lines, warnings and errors per five minutes, and the first error's time.
+
+    Every line counts however late it is. The state is one row per span, whatever the traffic.
+    """
     stamped = lines.select(stamp_of("line").alias("stamp"), level_of("line").alias("level"))
     is_error = F.col("level") == "ERROR"
     counts = (
-        with_span(stamped, "stamp", SPAN, SPAN, lateness)
-        .groupBy("span")
+        stamped.dropna(subset=["stamp"])
+        .groupBy(slot_start(slot_number("stamp", SPAN), SPAN).alias("span_start"))
         .agg(
             F.count("*").alias("n_lines"),
             F.count_if(F.col("level") == "WARN").alias("n_warnings"),
             F.count_if(is_error).alias("n_errors"),
             F.min(F.when(is_error, F.col("stamp"))).alias("first_error_dttm"),
         )
-        .select(span_edge("start").alias("span_start"), "n_lines", "n_warnings", "n_errors", "first_error_dttm")
     )
     return keep_aggregate(counts, ["span_start"], folder, every)
 
 
 def log_error_stream(
-    spark: SparkSession,
-    source: Source,
-    *,
-    logs: str | None = None,
-    lateness: timedelta | None = None,
-    out: str | None = None,
+    spark: SparkSession, source: Source, *, logs: str | None = None, out: str | None = None
 ) -> DataFrame:
     """Watch the worker logs and count their warnings and errors every five minutes."""
     folder = job_folder(spark, out, "log_error_stream")
-    return follow_log_levels(log_feed(spark, source, logs, folder), folder, lateness=lateness).finish()
+    return follow_log_levels(log_feed(spark, source, logs), folder).finish()

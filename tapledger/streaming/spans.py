@@ -1,32 +1,13 @@
-"""Spans of the clock over a stream whose times have no zone."""
+"""Spans of the clock, for times that have no zone."""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column
 
-from tapledger.functions.times import EPOCH, instant, seconds_between
+from tapledger.functions.text import as_column
+from tapledger.functions.times import EPOCH, instant
 
 
-def _interval(length: timedelta) -> str:
-    return f"{int(length.total_seconds())} seconds"
-
-
-def with_span(
-    rows: DataFrame, time: str, length: timedelta, slide: timedelta, lateness: timedelta | None = None
-) -> DataFrame:
-    """Repeat each row that has a time for every ``span`` it falls in.
-
-    By default every row counts however late it is, at the price of a little state per span for ever. With
-    ``lateness``, a span's state is dropped, and later rows ignored, once the feed is that far past its end.
-    """
-    # Watermarks need a zoned time. Counting from the epoch gives one without using the session's zone.
-    timed = rows.dropna(subset=[time]).withColumn("_moment", F.timestamp_seconds(seconds_between(instant(EPOCH), time)))
-    if lateness is not None:
-        timed = timed.withWatermark("_moment", _interval(lateness))
-    return timed.withColumn("span", F.window("_moment", _interval(length), _interval(slide))).drop("_moment")
-
-
-def span_edge(edge: str) -> Column:
-    """The ``start`` or ``end`` of ``span``, as a time without a zone."""
-    return instant(EPOCH) + F.unix_seconds(F.col("span")[edge]).cast("interval second")
+def slot_start(slot: Column | str, length: timedelta) -> Column:
+    """The time at which a numbered slot of the clock begins; the inverse of ``slot_number``."""
+    return instant(EPOCH) + (as_column(slot).cast("bigint") * int(length.total_seconds())).cast("interval second")

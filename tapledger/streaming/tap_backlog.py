@@ -2,67 +2,54 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger import defaults
 from tapledger.folders import job_folder
 from tapledger.notify import Notify, log_figures
 from tapledger.operators.monitors.tap_backlog import announce_backlogs, judge_backlogs
+from tapledger.plans.joins import narrowed
+from tapledger.plans.lineage import materialize_counted
+from tapledger.sinks.append_once import append_rows, read_stored
 from tapledger.sinks.merged_tables import MergedTable
 from tapledger.sources.tables import Source, read_tables
 from tapledger.streaming.feeds import table_feed
-from tapledger.streaming.running import Follower, start, state_on_disk, whole_batches
-from tapledger.streaming.spans import with_span
-
-
-def backlog_events(queued: DataFrame, registered: DataFrame, lateness: timedelta | None = None) -> DataFrame:
-    """The queue rows, plus a row without an operator whenever a tap id is known to be in both feeds.
-
-    Spark's state remembers two flags per tap id, so the work of a batch does not grow with the history. A
-    queue row that arrives after its registration is cancelled within its own batch.
-
-    The flags are kept for ever unless ``lateness`` is given. A registration then still counts however late
-    it is, but a queue row more than that behind its registration is taken for a waiting tap.
-    """
-    queued = queued.select("tapid", "oper_id", "server_dttm").dropna()
-    sightings = queued.select("tapid", "server_dttm", F.lit(True).alias("queued")).unionByName(
-        registered.select("tapid", "server_dttm", F.lit(False).alias("queued"))
-    )
-    if lateness is None:
-        settled = _seen_in_both(sightings.groupBy("tapid"))
-    else:
-        # The spans overlap by half, so two times within `lateness` of each other share one.
-        recent = with_span(sightings, "server_dttm", 2 * lateness, lateness, lateness)
-        settled = _seen_in_both(recent.groupBy("tapid", "span")).unionByName(registered.select("tapid"))
-    return queued.unionByName(settled, allowMissingColumns=True)
-
-
-def _seen_in_both(sightings: GroupedData) -> DataFrame:
-    return sightings.agg((F.min("queued") != F.max("queued")).alias("in_both")).where("in_both").select("tapid")
+from tapledger.streaming.running import Follower, start
 
 
 def still_waiting(events: DataFrame) -> DataFrame:
-    """Each queued tap that no event has settled, with the earliest time at which it was queued."""
+    """Each queued tap that no row without an operator has settled, with the earliest time at which it was queued."""
     settled = events.where(F.col("oper_id").isNull()).select("tapid")
     waiting = events.dropna().groupBy("tapid", "oper_id").agg(F.min("server_dttm").alias("server_dttm"))
     return waiting.join(settled, "tapid", "left_anti")
 
 
 def follow_backlog(
-    queued: DataFrame,
-    registered: DataFrame,
-    folder: str,
-    *,
-    lateness: timedelta | None = None,
-    every: timedelta | None = None,
+    queued: DataFrame, registered: DataFrame, folder: str, *, every: timedelta | None = None
 ) -> Follower:
-    """Keep a table of the waiting taps. Settled ones leave it for good when it is compacted."""
-    events = backlog_events(queued, registered, lateness)
-    table = MergedTable(events.sparkSession, f"{folder}/table", events.schema, still_waiting)
-    writer = events.writeStream.outputMode("update").foreachBatch(whole_batches(table.merge))
-    with state_on_disk(events.sparkSession):
-        return Follower(start(writer, folder, every), table.read)
+    """Keep a table of the waiting taps, without any state in Spark.
+
+    The table holds the waiting taps and the registrations since it was last compacted, so the work of a batch does
+    not grow with the history. A queue row may come later still than its registration. All registered ids therefore
+    also go to a journal, against which the few taps that seem to wait are checked on reading.
+    """
+    spark, journal = queued.sparkSession, f"{folder}/registered"
+    registered = registered.select("tapid")
+    events = queued.select("tapid", "oper_id", "server_dttm").dropna().unionByName(registered, allowMissingColumns=True)
+    table = MergedTable(spark, f"{folder}/table", events.schema, still_waiting)
+
+    def store(batch: DataFrame, number: int) -> None:
+        # A repeated batch repeats ids in the journal, which does no harm.
+        append_rows(batch.where(F.col("oper_id").isNull()).select("tapid"), journal)
+        table.merge(batch, number)
+
+    def read() -> DataFrame:
+        candidates = materialize_counted(table.read())
+        known = narrowed(read_stored(spark, journal, registered.schema), candidates, ["tapid"])
+        return candidates.join(known.distinct(), "tapid", "left_anti")
+
+    return Follower(start(events.writeStream.foreachBatch(store), folder, every), read)
 
 
 def tap_backlog_stream(
@@ -71,7 +58,6 @@ def tap_backlog_stream(
     *,
     feeds: str | None = None,
     clock: datetime = defaults.CLOCK,
-    lateness: timedelta | None = None,
     out: str | None = None,
     notify: Notify = log_figures,
 ) -> DataFrame:
@@ -80,7 +66,7 @@ def tap_backlog_stream(
     The stored backlog is judged against ``clock``, so it ages and can turn critical without new input.
     """
     folder = job_folder(spark, out, "tap_backlog_stream")
-    queued, registered = (table_feed(spark, source, name, feeds, folder) for name in ("tap_temp", "tap"))
-    waiting = follow_backlog(queued, registered, folder, lateness=lateness).finish()
+    queued, registered = (table_feed(spark, source, name, feeds) for name in ("tap_temp", "tap"))
+    waiting = follow_backlog(queued, registered, folder).finish()
     judged = judge_backlogs(*read_tables(spark, source, "monitor_config", "operators"), waiting, clock)
     return announce_backlogs(judged, notify).select("section", "oper_id", "n_waiting", "oldest_dttm", "severity")

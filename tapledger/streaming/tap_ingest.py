@@ -5,11 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapledger.folders import job_folder
+from tapledger.folders import job_folder, scratch_scope
 from tapledger.functions.times import slot_number
+from tapledger.plans.lineage import materialize
 from tapledger.sinks.append_once import append_rows, read_stored
 from tapledger.sources.schemas import DAY
-from tapledger.sources.tables import Source, read_table
+from tapledger.sources.tables import Source, read_table, table_path
 from tapledger.streaming.feeds import table_feed
 from tapledger.streaming.running import Follower, day_folders, start
 
@@ -17,7 +18,7 @@ STORED = "stored"
 
 
 def with_outcome(taps: DataFrame, operators: DataFrame) -> DataFrame:
-    """Add each tap's ``outcome``, its ``area`` and its day. Only stored taps have their token lower-cased."""
+    """Add each tap's ``outcome`` and its day. Only stored taps have their token lower-cased."""
     outcome = (
         F.when(F.col("_known").isNull(), "no_operator")
         .when(F.coalesce("token", F.lit("")) == "", "no_token")
@@ -29,32 +30,36 @@ def with_outcome(taps: DataFrame, operators: DataFrame) -> DataFrame:
         taps.join(operators.select("oper_id", F.lit(True).alias("_known")), "oper_id", "left")
         .select(*taps.columns, outcome.alias("outcome"))
         .withColumn("token", F.when(is_stored, F.lower("token")).otherwise(F.col("token")))
-        .withColumns({"area": F.when(is_stored, "clean").otherwise("quarantine"), DAY: F.to_date("server_dttm")})
+        .withColumn(DAY, F.to_date("server_dttm"))
     )
 
 
 def follow_taps(taps: DataFrame, operators: DataFrame, folder: str, *, every: timedelta | None = None) -> Follower:
-    """Write each tap once to ``taps/area=clean`` or ``taps/area=quarantine``, both split by day.
+    """Write each tap once to ``tap.parquet`` or ``quarantine``, both split by day, so that ``folder`` is a source.
 
     A repeat is an exact copy and so has the time of its original, however late it comes. A batch is
     therefore compared only with the stored taps of its own hours, and no tap ids pile up in Spark's state.
     """
     judged = with_outcome(taps, operators)
-    table = f"{folder}/taps"
-    hour = slot_number("server_dttm", timedelta(hours=1))
+    clean, quarantine = table_path(folder, "tap"), f"{folder}/quarantine"
+    hour, is_stored = slot_number("server_dttm", timedelta(hours=1)), F.col("outcome") == STORED
+
+    def written(spark: SparkSession, near: str | None = None) -> DataFrame:
+        stored = read_stored(spark, clean, judged.schema, near).withColumn("outcome", F.lit(STORED))
+        return stored.unionByName(read_stored(spark, quarantine, judged.schema, near))
 
     def land(batch: DataFrame, _: int) -> None:
         hours = batch.select(DAY, hour.alias("hour")).distinct().collect()
-        days = day_folders({day for day, _ in hours})
-        stored = read_stored(batch.sparkSession, table, batch.schema, f"area=*/{days}")
+        nearby = written(batch.sparkSession, day_folders({day for day, _ in hours}))
         # Spelt out as SQL, since a long list is slow to hand to `isin` value by value.
         listed = ", ".join(["NULL", *(str(number) for day, number in hours if day)])
-        known = stored.withColumn("hour", hour).where(f"hour IS NULL OR hour IN ({listed})").select("tapid")
-        fresh = batch.distinct().join(known, "tapid", "left_anti")
-        append_rows(fresh.hint("rebalance", "area", DAY), table, ["area", DAY])
+        known = nearby.withColumn("hour", hour).where(f"hour IS NULL OR hour IN ({listed})").select("tapid")
+        with scratch_scope():
+            fresh = materialize(batch.distinct().join(known, "tapid", "left_anti"))
+            append_rows(fresh.where(is_stored).drop("outcome").hint("rebalance", DAY), clean, [DAY])
+            append_rows(fresh.where(~is_stored).hint("rebalance", DAY), quarantine, [DAY])
 
-    query = start(judged.writeStream.foreachBatch(land), folder, every)
-    return Follower(query, lambda: read_stored(taps.sparkSession, table, judged.schema))
+    return Follower(start(judged.writeStream.foreachBatch(land), folder, every), lambda: written(taps.sparkSession))
 
 
 def tap_ingest_stream(
@@ -62,6 +67,6 @@ def tap_ingest_stream(
 ) -> DataFrame:
     """Land the raw tap feed, and count the taps written per outcome, operator and day."""
     folder = job_folder(spark, out, "tap_ingest_stream")
-    taps = table_feed(spark, source, "tap", feeds, folder)
+    taps = table_feed(spark, source, "tap", feeds)
     written = follow_taps(taps, read_table(spark, source, "operators"), folder).finish()
     return written.groupBy("outcome", "oper_id", F.col(DAY).alias("day")).agg(F.count("*").alias("n_taps"))

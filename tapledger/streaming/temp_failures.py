@@ -3,18 +3,22 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapledger.folders import job_folder
+from tapledger.functions.times import slot_number
 from tapledger.operators.monitors.temp_failures import (
     BURST_SPAN,
     BURST_THRESHOLD,
+    QUOTED_LENGTH,
     operators_temp_failures,
     summarise_failures,
 )
+from tapledger.sinks.merged_tables import MergedTable
 from tapledger.sources.tables import Source, read_table
 from tapledger.streaming.feeds import table_feed
-from tapledger.streaming.running import Follower, keep_aggregate
-from tapledger.streaming.spans import span_edge, with_span
+from tapledger.streaming.running import Follower, start
+from tapledger.streaming.spans import slot_start
 
 SLIDE = timedelta(minutes=10)
 
@@ -25,22 +29,44 @@ def follow_temp_failures(
     folder: str,
     *,
     threshold: int = BURST_THRESHOLD,
-    lateness: timedelta | None = None,
     every: timedelta | None = None,
 ) -> Follower:
-    """Keep a summary of the temporary failures per operator, response code and span of two hours."""
-    failures = with_span(operators_temp_failures(auths, operators), "timestmp", BURST_SPAN, SLIDE, lateness)
-    spans = summarise_failures(failures.groupBy("oper_id", "resp_code", "span"), threshold).select(
+    """Keep a summary of the temporary failures per operator, response code and span of two hours.
+
+    Spark holds no state. Each batch stores its tallies per ten minutes, and these are combined into the overlapping
+    spans on reading, so a failure is stored once and counts however late it is.
+    """
+    failures = operators_temp_failures(auths.dropna(subset=["timestmp"]), operators).select(
+        "oper_id",
+        "resp_code",
+        slot_number("timestmp", SLIDE).cast("bigint").alias("slot"),
+        F.substring("resp_message", 1, QUOTED_LENGTH).alias("resp_message"),
+        "resp_core",
+        F.lit(1).cast("bigint").alias("times"),
+    )
+    table = MergedTable(auths.sparkSession, f"{folder}/table", failures.schema, _tallied)
+    writer = failures.writeStream.foreachBatch(lambda batch, number: table.merge(_tallied(batch), number))
+    return Follower(start(writer, folder, every), lambda: _in_spans(table.read(), threshold))
+
+
+def _tallied(failures: DataFrame) -> DataFrame:
+    return failures.groupBy(*failures.drop("times").columns).agg(F.sum("times").alias("times"))
+
+
+def _in_spans(tallies: DataFrame, threshold: int) -> DataFrame:
+    first_slots = F.sequence(F.col("slot") - (BURST_SPAN // SLIDE - 1), "slot")
+    groups = tallies.withColumn("first_slot", F.explode(first_slots)).groupBy("oper_id", "resp_code", "first_slot")
+    span_start = slot_start("first_slot", SLIDE)
+    return summarise_failures(groups, threshold, F.col("times")).select(
         "oper_id",
         "resp_code",
-        span_edge("start").alias("span_start"),
-        span_edge("end").alias("span_end"),
+        span_start.alias("span_start"),
+        (span_start + BURST_SPAN).alias("span_end"),
         "n_failures",
         "flagged",
         "messages",
         "cores",
     )
-    return keep_aggregate(spans, ["oper_id", "resp_code", "span_start"], folder, every)
 
 
 def temp_fail_stream(
@@ -49,11 +75,10 @@ def temp_fail_stream(
     *,
     feeds: str | None = None,
     threshold: int = BURST_THRESHOLD,
-    lateness: timedelta | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Watch temporary authorisation failures over two-hour spans that move every ten minutes."""
     folder = job_folder(spark, out, "temp_fail_stream")
-    auths = table_feed(spark, source, "auth_tx", feeds, folder)
+    auths = table_feed(spark, source, "auth_tx", feeds)
     operators = read_table(spark, source, "operators")
-    return follow_temp_failures(auths, operators, folder, threshold=threshold, lateness=lateness).finish()
+    return follow_temp_failures(auths, operators, folder, threshold=threshold).finish()

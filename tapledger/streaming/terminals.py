@@ -42,5 +42,5 @@ def silent_terminals_stream(
 ) -> DataFrame:
     """Keep each terminal's last tap up to date, and flag the terminals that have fallen silent."""
     folder = job_folder(spark, out, "silent_terminals_stream")
-    last_taps = follow_last_taps(table_feed(spark, source, "tap", feeds, folder), folder).finish()
+    last_taps = follow_last_taps(table_feed(spark, source, "tap", feeds), folder).finish()
     return with_silence(last_taps, clock, patience)

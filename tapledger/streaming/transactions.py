@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.folders import job_folder
-from tapledger.operators.reports.transactions import transactions
+from tapledger.operators.reports.transactions import TransactionLookups
 from tapledger.sinks.append_once import append_rows, no_rows, read_stored, without_stored
 from tapledger.sources.schemas import SCHEMAS
 from tapledger.sources.tables import Source, read_tables
@@ -17,16 +17,16 @@ from tapledger.streaming.running import Follower, cached_batches, day_folders, d
 def follow_transactions(auths: DataFrame, source: Source, folder: str, *, every: timedelta | None = None) -> Follower:
     """Append each authorisation's report rows to the folder of its own day, however late it arrives.
 
-    Cards, windows and operators are read from ``source`` anew for each batch.
+    Cards, windows and operators are taken from ``source`` as they are when the stream starts.
     """
     spark = auths.sparkSession
     report = f"{folder}/report"
-    lookups = ("card_token", "pay_window", "operators")
+    lookups = TransactionLookups(*read_tables(spark, source, "card_token", "pay_window", "operators"), stored=True)
     may_be_repeated = True
 
     def append(batch: DataFrame, _: int) -> None:
         nonlocal may_be_repeated
-        rows = transactions(batch, *read_tables(batch.sparkSession, source, *lookups))
+        rows = lookups.report(batch)
         # Only the first batch after a start can have been written before, in whole or in part.
         if may_be_repeated:
             near = day_folders(days_of(batch, F.to_date("timestmp")), column="report_date")
@@ -35,8 +35,7 @@ def follow_transactions(auths: DataFrame, source: Source, folder: str, *, every:
         may_be_repeated = False
 
     def read() -> DataFrame:
-        layout = transactions(*[no_rows(spark, SCHEMAS[name]) for name in ("auth_tx", *lookups)]).schema
-        return read_stored(spark, report, layout)
+        return read_stored(spark, report, lookups.report(no_rows(spark, SCHEMAS["auth_tx"])).schema)
 
     return Follower(start(auths.writeStream.foreachBatch(cached_batches(append)), folder, every), read)
 
@@ -46,5 +45,5 @@ def daily_transactions_stream(
 ) -> DataFrame:
     """Produce the transaction report continuously, adding each authorisation to the report of its own day."""
     folder = job_folder(spark, out, "daily_transactions_stream")
-    auths = table_feed(spark, source, "auth_tx", feeds, folder)
+    auths = table_feed(spark, source, "auth_tx", feeds)
     return follow_transactions(auths, source, folder).finish().drop("oper_id")

@@ -92,6 +92,6 @@ def uncharged_windows_stream(
 ) -> DataFrame:
     """Match arriving windows with arriving authorisations, and report those not charged within two days."""
     folder = job_folder(spark, out, "uncharged_windows_stream")
-    windows, auths = (table_feed(spark, source, name, feeds, folder) for name in ("pay_window", "auth_tx"))
+    windows, auths = (table_feed(spark, source, name, feeds) for name in ("pay_window", "auth_tx"))
     verdicts = follow_charges(windows, auths, folder).finish()
     return verdicts.where(F.col("finding").isNotNull() & (F.col("open_dttm") <= instant(as_of - DEADLINE)))

@@ -3,6 +3,7 @@
 import gzip
 import uuid
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,8 @@ import pytest
 from tapledger.operators.transfers.loading import load_fare_tables
 from tapledger.plain_sql import plain_sql
 from tapledger.sinks.merged_tables import MergedTable
+from tapledger.sources.tables import MissingColumnError, read_table
+from tapledger.streaming import tap_backlog
 from tapledger.streaming.denylist import denylist_state_stream, follow_denylist
 from tapledger.streaming.feeds import table_feed
 from tapledger.streaming.log_errors import log_error_stream
@@ -71,38 +74,59 @@ def test_a_restart_after_a_crash_loses_and_doubles_nothing(spark, awkward, feeds
     assert_matches_sql(job(spark, awkward, feeds=feeds.path, out=out), awkward, plain_sql(job))
 
 
-def test_a_replay_takes_several_batches_and_is_not_repeated(spark, awkward, out):
+def split_up(awkward: str, folder: Path, name: str, by: list[str]) -> None:
+    """Store a table as files with names of their own, in folders by the values of some columns."""
+    table, path = pq.read_table(f"{awkward}/{name}.parquet"), folder / f"{name}.parquet"
+    third = len(table) // 3 + 1
+    pq.write_to_dataset(table, path, by, basename_template="export{i}", max_rows_per_file=third, row_group_size=third)
+
+
+def test_a_replay_takes_several_batches_and_is_not_repeated(spark, awkward, tmp_path, out):
+    split_up(awkward, tmp_path, "file_lines", [])
     for _ in range(2):
-        counts = log_error_stream(spark, awkward, out=out)
+        counts = log_error_stream(spark, str(tmp_path), out=out)
     assert len(list(Path(out).glob("*/progress/commits/[0-9]*"))) == 3
     assert_matches_sql(counts, awkward, plain_sql(log_error_stream))
 
 
+@pytest.mark.parametrize(
+    "job, by", [*[(job, ["oper_id"]) for job in FED_TABLES], (denylist_state_stream, ["oper_id", "type"])]
+)
+def test_a_table_split_by_its_own_columns_gives_the_same_rows(spark, awkward, tmp_path, job, by):
+    for name in FED_TABLES[job]:
+        split_up(awkward, tmp_path, name, by)
+    assert assert_matches_sql(job(spark, [str(tmp_path), awkward]), awkward, plain_sql(job))
+
+
+def test_a_feed_that_lacks_a_column_is_refused(spark, empty, feeds):
+    pq.write_table(arrow_table("stoplist_inc", []).drop_columns("type"), f"{feeds.path}/stoplist_inc/first.parquet")
+    with pytest.raises(MissingColumnError, match="type"):
+        denylist_state_stream(spark, empty, feeds=feeds.path)
+
+
 def test_a_table_of_many_files_is_replayed_without_a_copy(spark, awkward, out):
     _, told = run(load_fare_tables, spark, awkward, tables=["stoplist_inc"], out=out)
     assert_matches_sql(denylist_state_stream(spark, told["folder"], out=out), awkward, plain_sql(denylist_state_stream))
     assert not list(Path(out).glob("*/replay"))
 
 
-@pytest.mark.parametrize("lateness, n_at_eight", [(None, 2), (timedelta(hours=1), 1)])
-def test_late_log_lines_count_unless_a_lateness_is_set(spark, empty, tmp_path, out, lateness, n_at_eight):
+def test_late_log_lines_count(spark, empty, tmp_path, out):
     (tmp_path / "logs").mkdir()
     for number, times in enumerate([["08:04:59", "12:00:00"], ["08:00:00"]]):
         lines = "".join(f"2025-03-11 {time} ERROR made up\n" for time in times)
         (tmp_path / "logs" / f"worker.{number}.log.gz").write_bytes(gzip.compress(lines.encode()))
-        counts = log_error_stream(spark, empty, logs=str(tmp_path / "logs"), lateness=lateness, out=out)
-    assert values(counts, "span_start", "n_errors") == [(at("03-11 08:00"), n_at_eight), (at("03-11 12:00"), 1)]
+        counts = log_error_stream(spark, empty, logs=str(tmp_path / "logs"), out=out)
+    assert values(counts, "span_start", "n_errors") == [(at("03-11 08:00"), 2), (at("03-11 12:00"), 1)]
 
 
-@pytest.mark.parametrize("lateness", [None, timedelta(hours=2)])
-def test_a_backlog_ages_without_input_and_clears_when_taps_register(spark, source, feeds, out, lateness):
+def test_a_backlog_ages_without_input_and_clears_when_taps_register(spark, source, feeds, out):
     tables = source(
         monitor_config=[{"section": "A", "operid": 1, "tap_enabled": "True", "tap_age_minutes": 10, "mintaps": 2}]
     )
 
     def check(time):
         clock = at(f"03-12 {time}")
-        rows, told = run(tap_backlog_stream, spark, tables, feeds=feeds.path, clock=clock, lateness=lateness, out=out)
+        rows, told = run(tap_backlog_stream, spark, tables, feeds=feeds.path, clock=clock, out=out)
         return values(rows, "n_waiting"), told["status"]
 
     feeds.deliver("tap", [{"tapid": "early", "server_dttm": at("03-12 08:59")}])
@@ -116,6 +140,16 @@ def test_a_backlog_ages_without_input_and_clears_when_taps_register(spark, sourc
     assert check("10:12") == ([2], 0)
 
 
+def test_a_registration_still_counts_after_it_was_compacted_away(spark, empty, feeds, out, monkeypatch):
+    monkeypatch.setattr(tap_backlog, "MergedTable", partial(MergedTable, compact_every=1))
+    for name, key in [("tap", "early"), ("tap_temp", "waiting"), ("tap_temp", "early")]:
+        feeds.deliver(name, [{"tapid": key, "oper_id": 1, "server_dttm": at("03-12")}])
+        streams = (table_feed(spark, empty, each, feeds.path) for each in ("tap_temp", "tap"))
+        waiting = tap_backlog.follow_backlog(*streams, out).finish()
+    assert values(waiting, "tapid") == ["waiting"]
+    assert not Path(out, "progress", "state").exists()
+
+
 def test_compaction_drops_settled_taps_from_the_backlog_table(spark, out):
     queued = frame(spark, "tap_temp", [{"tapid": key, "oper_id": 1, "server_dttm": at("03-12")} for key in "ab"])
     table = MergedTable(spark, out, queued.schema, still_waiting, compact_every=1)
@@ -136,8 +170,9 @@ def test_taps_land_in_the_clean_table_or_in_quarantine(spark, source, feeds, out
     good = {"tapid": "good", "oper_id": 1, "token": "AA", "server_dttm": at("03-01")}
     feeds.deliver("tap", [good, good, {**good, "tapid": "bad", "oper_id": 2}])
     tap_ingest_stream(spark, source(operators=[{"oper_id": 1}]), feeds=feeds.path, out=out)
-    clean = spark.read.parquet(f"{out}/tap_ingest_stream/taps/area=clean/stored_day=2025-03-01")
-    quarantine = spark.read.parquet(f"{out}/tap_ingest_stream/taps/area=quarantine")
+    clean = read_table(spark, f"{out}/tap_ingest_stream", "tap")
+    assert Path(out, "tap_ingest_stream", "tap.parquet", "stored_day=2025-03-01").is_dir()
+    quarantine = spark.read.parquet(f"{out}/tap_ingest_stream/quarantine")
     assert values(clean, "tapid", "token") == [("good", "aa")]
     assert values(quarantine, "tapid", "token", "outcome") == [("bad", "AA", "no_operator")]
 
@@ -153,9 +188,7 @@ def test_a_late_approval_withdraws_a_finding(spark, empty, feeds, out):
 
 
 def test_a_stream_can_keep_running(spark, empty, feeds, out):
-    follower = follow_denylist(
-        table_feed(spark, empty, "stoplist_inc", feeds.path, out), out, every=timedelta(seconds=0.2)
-    )
+    follower = follow_denylist(table_feed(spark, empty, "stoplist_inc", feeds.path), out, every=timedelta(seconds=0.2))
     try:
         for day, change_type, denied in [("03-02", 1, True), ("03-01", 2, True), ("03-02", 2, False)]:
             feeds.deliver("stoplist_inc", [{"oper_id": 1, "token": "a", "dttm": at(day), "type": change_type}])
