@@ -5,20 +5,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapledger import defaults
 from tapledger.folders import job_folder, touch
 from tapledger.functions.payments import ADDED, REMOVED, card, is_owing
 from tapledger.functions.times import instant
 from tapledger.notify import OK, WARNING, Notify, log_figures
 from tapledger.operators.denylist.changes import CARD, current_state
 from tapledger.plans.lineage import materialize, materialize_and_measure
-from tapledger.sinks.snapshots import write_snapshot
+from tapledger.sinks.snapshots import latest_snapshot, write_snapshot
 from tapledger.sinks.versions import new_version
-from tapledger.sources.tables import Source, read_tables
+from tapledger.sources.tables import Source, read_tables, table_path
 from tapledger.sources.text_files import listed_tokens, read_lines
 
-# How many refused files are named to the caller. The snapshot lists them all.
-_NAMED_FILES = 100
+_LOG_COLUMNS = [*CARD, "dttm", "type"]
 
 
 def needed_actions(windows: DataFrame, log: DataFrame) -> DataFrame:
@@ -54,25 +52,32 @@ def refused_files(lines: DataFrame, operators: DataFrame) -> DataFrame:
     return refused.groupBy("file", "oper_id").agg(F.count("*").alias("n_lines"))
 
 
-def log_with_changes(log: DataFrame, changes: DataFrame, at: datetime) -> DataFrame:
-    """The log plus those changes, all made at one time, that it does not hold yet."""
-    columns = [*CARD, "dttm", "type"]
-    logged = log.where(F.col("dttm") == instant(at)).select("oper_id", card(), "dttm", "type").distinct()
-    return log.unionByName(changes.select(*columns).join(logged, columns, "left_anti"), allowMissingColumns=True)
+def log_with_changes(log: DataFrame, changes: DataFrame) -> DataFrame:
+    """The log plus those of some distinct changes that it does not hold yet. They have one time per request."""
+    at_those_times = log.join(changes.select("dttm").distinct(), "dttm", "left_semi")
+    logged = at_those_times.select("oper_id", card(), "dttm", "type").distinct()
+    return log.unionByName(changes.join(logged, _LOG_COLUMNS, "left_anti"), allowMissingColumns=True)
 
 
 def _apply_lists(
-    lines: DataFrame, source: Source, change_type: int, at: datetime, store: str, notify: Notify
+    lines: DataFrame, source: Source, change_type: int, at: datetime, out: str | None, notify: Notify
 ) -> DataFrame:
+    """Each snapshot also lists all changes requested so far, so they add up even while the source's log grows."""
     spark = lines.sparkSession
+    store = job_folder(spark, out, "denylist")
     operators, log = read_tables(spark, source, "operators", "stoplist_inc")
     changes = requested_changes(lines, operators, change_type, at)
     changes, figures = materialize_and_measure(changes, n_tokens=F.count("*"))
+    so_far = changes.select(*_LOG_COLUMNS)
+    if earlier := latest_snapshot(spark, store):
+        so_far = so_far.unionByName(spark.read.parquet(table_path(earlier, "requested_changes"))).distinct()
+
     refused = refused_files(lines, operators)
-    named = sorted({row.file for row in refused.orderBy("file").take(_NAMED_FILES)})
-    tables = {"stoplist_inc": log_with_changes(log, changes, at), **({"refused_files": refused} if named else {})}
-    snapshot = write_snapshot(spark, store, tables)
-    notify(status=WARNING if named else OK, **figures, refused_files=named, snapshot=snapshot)
+    # One name for each file handed in at most, and those have all been listed here already.
+    named = sorted({row.file for row in refused.collect()})
+    tables = {"stoplist_inc": log_with_changes(log, so_far), "requested_changes": so_far}
+    snapshot = write_snapshot(spark, store, tables | ({"refused_files": refused} if named else {}))
+    notify(status=WARNING if named else OK, **figures, n_refused=len(named), refused_files=named, snapshot=snapshot)
     return changes
 
 
@@ -81,16 +86,17 @@ def denylist_bulk_add(
     source: Source,
     *,
     lists: str | None = None,
-    at: datetime = defaults.CLOCK,
+    at: datetime,
     out: str | None = None,
     notify: Notify = log_figures,
 ) -> DataFrame:
     """Put listed tokens on their operator's deny list, and return the rows that this adds to the log.
 
-    The whole log is stored as a new snapshot. Repeating a request, with the same ``at``, adds nothing twice.
+    The whole log is stored as a new snapshot, with the additions and removals of all earlier requests to the same
+    ``out``. Repeating a request, with the same ``at``, adds nothing twice.
     """
     lines = read_lines(spark, source, "deny_add", lists)
-    return _apply_lists(lines, source, ADDED, at, job_folder(spark, out, "denylist_bulk_add"), notify)
+    return _apply_lists(lines, source, ADDED, at, out, notify)
 
 
 def denylist_bulk_remove(
@@ -98,16 +104,17 @@ def denylist_bulk_remove(
     source: Source,
     *,
     lists: str | None = None,
-    at: datetime = defaults.CLOCK,
+    at: datetime,
     out: str | None = None,
     notify: Notify = log_figures,
 ) -> DataFrame:
     """Take listed tokens off their operator's deny list, and return the rows that this adds to the log.
 
-    The whole log is stored as a new snapshot. Repeating a request, with the same ``at``, adds nothing twice.
+    The whole log is stored as a new snapshot, with the additions and removals of all earlier requests to the same
+    ``out``. Repeating a request, with the same ``at``, adds nothing twice.
     """
     lines = read_lines(spark, source, "deny_remove", lists)
-    return _apply_lists(lines, source, REMOVED, at, job_folder(spark, out, "denylist_bulk_remove"), notify)
+    return _apply_lists(lines, source, REMOVED, at, out, notify)
 
 
 def debt_denylist_reconciliation(
