@@ -1,13 +1,15 @@
 """Checks that the money booked for pay windows was really charged."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapledger.functions.payments import card, is_approved, is_charge
+from tapledger.functions.payments import card, is_approved, is_charge, of_operators
 from tapledger.functions.text import is_any_of
 from tapledger.functions.times import Period
+from tapledger.plans.joins import MeasuredTable
 from tapledger.sources.tables import Source, read_table, read_tables
 
 
@@ -38,18 +40,15 @@ def unsettled_cards_by_run(runs: DataFrame, items: DataFrame, windows: DataFrame
 
     The window is found by the card alone, so it need not be the one that the run cleared.
     """
-    unsettled = (
+    unsettled = MeasuredTable(
         windows.where(opened.holds("open_dttm") & is_any_of("stage", "Closed") & (F.col("amount_settled") == 0))
         .select("oper_id", card())
         .distinct()
     )
-    # Once distinct, a card has one row per run at most, however many items it has.
-    cards_in_runs = items.select(F.col("clearing_day_id").alias("cld_id"), card()).distinct()
-    return (
-        cards_in_runs.join(runs.select("cld_id", "oper_id"), "cld_id")
-        .join(unsettled, ["oper_id", "token"])
-        .select("cld_id", "token", "oper_id")
-    )
+    # Few cards are unsettled, so their items are picked at the scan. Once distinct, a card has one row per run.
+    items = unsettled.join_to(items.select(F.col("clearing_day_id").alias("cld_id"), card()), ["token"], "left_semi")
+    cards_in_runs = items.distinct().join(runs.select("cld_id", "oper_id"), "cld_id")
+    return cards_in_runs.join(unsettled.rows, ["oper_id", "token"]).select("cld_id", "token", "oper_id")
 
 
 def settlement_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
@@ -62,6 +61,7 @@ def unsettled_closed_tokens(
     source: Source,
     *,
     cld_id: str | None = None,
+    oper_ids: Sequence[int] | None = None,
     start: datetime = datetime(2025, 2, 1),
     end: datetime = datetime(2025, 3, 2, 23, 59, 59),
 ) -> DataFrame:
@@ -70,4 +70,5 @@ def unsettled_closed_tokens(
     runs, items = read_tables(spark, source, "clearing_day", "clearing_item")
     if cld_id is not None:
         runs = runs.where(F.col("cld_id") == cld_id)
-    return unsettled_cards_by_run(runs, items, read_table(spark, source, "pay_window", opened), opened)
+    windows = read_table(spark, source, "pay_window", opened).where(of_operators(oper_ids))
+    return unsettled_cards_by_run(runs, items, windows, opened)

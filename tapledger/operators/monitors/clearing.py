@@ -130,8 +130,10 @@ def open_items_in_closed_runs(
         .join(operators.where(is_single_operator()), "oper_id")
         .select("cld_id", "oper_id", "code", "business_date")
     )
+    # One day has a few runs per operator. As a list, their ids reach the scan and skip the items of other days.
+    run_ids = [row.cld_id for row in closed.select("cld_id").collect()]
     open_items = (
-        items.where(is_any_of("clearing_stage", "Open"))
+        items.where(F.col("clearing_day_id").isin(run_ids) & is_any_of("clearing_stage", "Open"))
         .groupBy(F.col("clearing_day_id").alias("cld_id"))
         .agg(F.count("*").alias("n_open"))
     )
