@@ -14,7 +14,7 @@ from tapledger.operators.audits.payment_references import (
 from tapledger.operators.audits.publishing import publish_gaps, publish_status_audit
 from tapledger.operators.audits.settlement import settlement_reconciliation, unsettled_closed_tokens
 from tapledger.operators.audits.terminals import terminal_clock_audit
-from tapledger.operators.configuration.card_prefixes import reload_card_prefixes
+from tapledger.operators.configuration.card_prefixes import reload_archived_prefixes, reload_card_prefixes
 from tapledger.operators.configuration.cloning import clone_operator_config
 from tapledger.operators.configuration.settings import compare_operators, config_drift
 from tapledger.operators.debts.accounts import card_account_groups
@@ -39,6 +39,7 @@ from tapledger.operators.lookups.ad_hoc import run_sql
 from tapledger.operators.lookups.cards import card_history
 from tapledger.operators.lookups.clearing import clearing_days_like, clearing_item_count, unclosed_clearing_days
 from tapledger.operators.lookups.taps import (
+    clearing_item_lookup,
     oldest_pending_taps,
     tap_clearing_trace,
     taps_by_terminal,
@@ -56,6 +57,8 @@ from tapledger.operators.monitors.health import health_check_runner
 from tapledger.operators.monitors.tap_backlog import tap_backlog_monitor
 from tapledger.operators.monitors.temp_failures import temp_fail_monitor
 from tapledger.operators.repairs.cards import rebuild_last_ok_auth, reset_last_ok_auth
+from tapledger.operators.repairs.change_sets import repair_change_set
+from tapledger.operators.repairs.maintained_copy import apply_maintenance_request
 from tapledger.operators.repairs.payment_references import backfill_payment_references
 from tapledger.operators.repairs.preview import compare_snapshots, token_list_check
 from tapledger.operators.repairs.tap_queue import purge_registered_taps
@@ -72,7 +75,6 @@ from tapledger.operators.transfers.database import extract_tables, stage_repairs
 from tapledger.operators.transfers.loading import load_fare_tables, merge_window_changes
 from tapledger.operators.transfers.republishing import (
     deliver_outbox,
-    republish_audits,
     republish_extract,
     resend_unpublished,
 )
@@ -112,6 +114,7 @@ _JOBS = (
     taps_by_terminal_range,
     oldest_pending_taps,
     tap_clearing_trace,
+    clearing_item_lookup,
     recent_declines,
     outbound_transactions,
     registration_counts,
@@ -156,7 +159,10 @@ _JOBS = (
     purge_registered_taps,
     close_open_windows,
     close_token_windows,
+    apply_maintenance_request,
+    repair_change_set,
     # Configuration
+    reload_archived_prefixes,
     reload_card_prefixes,
     clone_operator_config,
     compare_operators,
@@ -167,7 +173,6 @@ _JOBS = (
     load_fare_tables,
     merge_window_changes,
     republish_extract,
-    republish_audits,
     deliver_outbox,
     resend_unpublished,
     # Logs

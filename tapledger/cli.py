@@ -27,7 +27,7 @@ _MEANINGS = {
     "lists": "a text file with one key per line, or a folder of them; without it the archived lists",
     "logs": "the folder of the worker logs; without it the archived logs",
     "feeds": "the folder in whose subfolders the files of each table arrive; without it the stored tables",
-    "lateness": "how late a row may be, such as 36h; without it there is no limit",
+    "at": "the time of the change, or 'now'",
     "as_of": "the time of the check, or 'now'",
     "clock": "the time by which to judge, or 'now'",
 }

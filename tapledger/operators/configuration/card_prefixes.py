@@ -4,34 +4,43 @@ Card schemes deliver CSV files of number ranges, such as ``991200,991459,AURIX``
 by its longest matching prefix, so each range is rewritten as the fewest prefixes that cover it exactly.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.folders import job_folder
 from tapledger.functions.text import stripped
+from tapledger.functions.times import on_dates
 from tapledger.notify import CRITICAL, OK, WARNING, Notify, log_figures
 from tapledger.plans.lineage import materialize_and_measure
 from tapledger.sinks.append_once import no_rows
 from tapledger.sinks.snapshots import latest_snapshot, write_snapshot
-from tapledger.sources.schemas import SCHEMAS, TEXT, record
-from tapledger.sources.tables import read_table
+from tapledger.sources.schemas import SCHEMAS
+from tapledger.sources.tables import Source, read_table
 
-RANGE_FILE = record(range_low=TEXT, range_high=TEXT, brand=TEXT)
+_FIELDS = ("range_low", "range_high", "brand")
 _BOUND = r"\A[0-9]{1,18}\z"
 
 
-def read_range_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the delivered files, each with the ``problem`` that makes it unusable, if any."""
+def parse_range_lines(lines: DataFrame) -> DataFrame:
+    """The ranges in ``(file, line)``, each with the ``problem`` that makes it unusable, if any.
+
+    Headers and blank lines are skipped, and brands are upper-cased.
+    """
+    fields = F.split("line", ",")
     low, high = F.col("range_low"), F.col("range_high")
     problem = (
         F.when(low.isNull() | high.isNull() | F.col("brand").isNull(), "incomplete")
+        .when(F.size(fields) > len(_FIELDS), "extra_fields")
         .when(~low.rlike(_BOUND) | ~high.rlike(_BOUND), "not_a_number")
         .when(F.length(low) != F.length(high), "unequal_lengths")
         .when(low > high, "reversed")
     )
     return (
-        spark.read.csv(folder, RANGE_FILE, header=True, recursiveFileLookup=True)
-        .select(F.col("_metadata.file_name").alias("file"), *[stripped(name).alias(name) for name in RANGE_FILE.names])
+        lines.select("file", "line", *[stripped(F.get(fields, at)).alias(name) for at, name in enumerate(_FIELDS)])
+        .where(stripped("line").isNotNull() & ~F.lower(low).eqNullSafe(_FIELDS[0]))
+        .withColumn("brand", F.upper("brand"))
         .withColumn("problem", problem)
     )
 
@@ -90,12 +99,41 @@ def reload_card_prefixes(
     """Rebuild the card-prefix table from the range files in the source folder, and return what changed.
 
     The table and the lines set aside are stored as a new snapshot. A cut-off delivery would make terminals
-    refuse good cards, so one that is empty or drops too many prefixes leaves the current table in force.
+    refuse good cards, so one that is empty or drops too many prefixes leaves the current table in force. Its
+    rows then have ``applied`` false.
+    """
+    lines = spark.read.text(source, recursiveFileLookup=True).selectExpr("_metadata.file_name AS file", "value AS line")
+    return _reload(lines, job_folder(spark, out, "reload_card_prefixes"), max_removed_share, notify)
+
+
+def reload_archived_prefixes(
+    spark: SparkSession,
+    source: Source,
+    *,
+    until: date = date.max,
+    max_removed_share: float = 0.5,
+    out: str | None = None,
+    notify: Notify = log_figures,
+) -> DataFrame:
+    """Rebuild the card-prefix table from the newest delivery archived in ``range_lines``, and return what changed.
+
+    It works like :func:`reload_card_prefixes`. A new store starts from the delivery before, so that there is
+    something to hold the newest against.
     """
     store = job_folder(spark, out, "reload_card_prefixes")
+    lines = read_table(spark, source, "range_lines").where(on_dates("delivery_date", date.min, until))
+    days = lines.select("delivery_date").distinct().orderBy(F.desc("delivery_date")).take(2)
+    newest, *before = [lines.where(F.col("delivery_date") == day) for (day,) in days] or [lines]
+    if before and not latest_snapshot(spark, store):
+        _reload(before[0], store, max_removed_share, log_figures)
+    return _reload(newest, store, max_removed_share, notify)
+
+
+def _reload(delivered: DataFrame, store: str, max_removed_share: float, notify: Notify) -> DataFrame:
+    spark = delivered.sparkSession
     current = latest_snapshot(spark, store)
     old = read_table(spark, current, "card_prefix") if current else no_rows(spark, SCHEMAS["card_prefix"])
-    lines, delivery = materialize_and_measure(read_range_files(spark, source), n_set_aside=F.count("problem"))
+    lines, delivery = materialize_and_measure(parse_range_lines(delivered), n_set_aside=F.count("problem"))
     changes, figures = materialize_and_measure(
         prefix_changes(old, prefixes_of_ranges(lines.where(F.col("problem").isNull()))),
         n_prefixes=F.count("brand"),
@@ -104,11 +142,11 @@ def reload_card_prefixes(
     )
     if not figures["n_prefixes"] or figures["n_removed"] > max_removed_share * figures["n_before"]:
         notify(status=CRITICAL, **delivery, **figures, snapshot=current)
-        return changes
+        return changes.withColumn("applied", F.lit(False))
     tables = {
         "card_prefix": changes.select("prefix", "brand").dropna(),
         "set_aside": lines.where(F.col("problem").isNotNull()),
     }
     snapshot = write_snapshot(spark, store, tables)
     notify(status=WARNING if delivery["n_set_aside"] else OK, **delivery, **figures, snapshot=snapshot)
-    return changes
+    return changes.withColumn("applied", F.lit(True))

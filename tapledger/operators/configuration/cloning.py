@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.folders import job_folder
+from tapledger.functions.payments import code_or_id, is_operator
 from tapledger.notify import CRITICAL, OK, Notify, log_figures
 from tapledger.sinks.snapshots import write_snapshot
 from tapledger.sources.schemas import BRAND_LIMITS
@@ -20,28 +21,31 @@ LISTS = {
 
 
 class CloneRefused(ValueError):
-    """The two codes do not name two different operators."""
+    """The request does not name two different operators."""
 
 
-def check_clone(operators: DataFrame, from_code: str, to_code: str) -> dict[str, dict[str, int]]:
-    """The entries per list that a clone would delete and insert. Raises if it cannot be made."""
-    if from_code == to_code:
-        raise CloneRefused(f"{from_code} cannot be a copy of itself")
-    sizes = [F.sum(F.coalesce(F.array_size(name), F.lit(0))).alias(name) for name in LISTS]
-    both = operators.where(F.col("code").isin(from_code, to_code))
-    found = {row.code: row for row in both.groupBy("code").agg(F.count("*").alias("n"), *sizes).collect()}
-    for code in (from_code, to_code):
-        n_operators = found[code].n if code in found else 0
-        if n_operators != 1:
-            raise CloneRefused(f"the code {code} names {n_operators} operators")
-    return {name: {"deleted": found[to_code][name], "inserted": found[from_code][name]} for name in LISTS}
+def check_clone(operators: DataFrame, original: str | int, target: str | int) -> dict[str, dict[str, int]]:
+    """The entries per list that a clone would delete and insert. Raises if it cannot be made.
+
+    Each operator is named by its code or its id.
+    """
+    sizes = [F.coalesce(F.array_size(name), F.lit(0)).alias(name) for name in LISTS]
+    named = operators.select(is_operator(original).alias("original"), is_operator(target).alias("target"), *sizes)
+    rows = named.where("original OR target").collect()
+    if any(row.original and row.target for row in rows):
+        raise CloneRefused(f"{target} cannot be a copy of itself")
+    originals, targets = [row for row in rows if row.original], [row for row in rows if row.target]
+    for operator, found in ((original, originals), (target, targets)):
+        if len(found) != 1:
+            raise CloneRefused(f"{operator} names {len(found)} operators")
+    return {name: {"deleted": targets[0][name], "inserted": originals[0][name]} for name in LISTS}
 
 
-def clone_configuration(operators: DataFrame, from_code: str, to_code: str) -> DataFrame:
+def clone_configuration(operators: DataFrame, original: str | int, target: str | int) -> DataFrame:
     """The operators, with one's type and three lists replaced by another's. See :func:`check_clone`."""
     copied = ["type", *LISTS]
-    template = operators.where(F.col("code") == from_code).select(F.struct(*copied)).scalar()
-    is_target = F.col("code") == to_code
+    template = operators.where(is_operator(original)).select(F.struct(*copied)).scalar()
+    is_target = is_operator(target)
     replaced = {name: F.when(is_target, F.col("_template")[name]).otherwise(F.col(name)) for name in copied}
     return operators.withColumn("_template", template).withColumns(replaced).drop("_template")
 
@@ -62,22 +66,26 @@ def clone_operator_config(
     spark: SparkSession,
     source: Source,
     *,
-    from_code: str = "OSKDRO",
-    to_code: str = "DAXYLT",
+    from_code: str | None = None,
+    to_code: str | None = None,
+    from_id: int | None = None,
+    to_id: int | None = None,
     out: str | None = None,
     notify: Notify = log_figures,
 ) -> DataFrame:
     """Give an operator the type, properties, brand limits and card prefixes of another, in a new snapshot.
 
-    Returns the configuration of all operators afterwards. A refused request stores and changes nothing.
+    Each is named by code or by id. Returns the configuration of all operators afterwards. A refused request stores
+    and changes nothing.
     """
+    original, target = code_or_id(from_code, from_id), code_or_id(to_code, to_id)
     operators = read_table(spark, source, "operators")
     try:
-        entries = check_clone(operators, from_code, to_code)
+        entries = check_clone(operators, original, target)
     except CloneRefused as reason:
         notify(status=CRITICAL, refused=str(reason))
         return configuration_entries(operators)
-    cloned = clone_configuration(operators, from_code, to_code)
+    cloned = clone_configuration(operators, original, target)
     snapshot = write_snapshot(spark, job_folder(spark, out, "clone_operator_config"), {"operators": cloned})
     notify(status=OK, entries=entries, snapshot=snapshot)
     return configuration_entries(read_table(spark, snapshot, "operators"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tapledger.functions.payments import code_or_id, is_operator
 from tapledger.sources.schemas import BRAND_LIMITS
 from tapledger.sources.tables import Source, read_table
 
@@ -29,20 +30,15 @@ def operator_settings(operators: DataFrame, *operator_columns: str) -> DataFrame
     )
 
 
-def settings_side_by_side(operators: DataFrame, code_a: str, code_b: str) -> DataFrame:
-    """Every setting that either of two operators has. If a code repeats, the lowest id is meant."""
-    chosen = (
-        operators.where(F.col("code").isin(code_a, code_b))
-        .withColumn("lowest_id", F.min("oper_id").over(Window.partitionBy("code")))
-        .where(F.col("oper_id") == F.col("lowest_id"))
-    )
-    sides = {"value_a": code_a, "value_b": code_b}
-    return (
-        operator_settings(chosen, "code")
-        .groupBy("setting")
-        .agg(*[F.max(F.when(F.col("code") == code, F.col("value"))).alias(name) for name, code in sides.items()])
-        .withColumn("differs", ~F.col("value_a").eqNullSafe(F.col("value_b")))
+def settings_side_by_side(operators: DataFrame, a: str | int, b: str | int) -> DataFrame:
+    """Every setting that either of two operators, named by code or id, has. A repeated code means the lowest id."""
+    side_a, side_b = (
+        operator_settings(operators.where(is_operator(each)).orderBy("oper_id").limit(1)).select(
+            "setting", F.col("value").alias(name)
+        )
+        for name, each in (("value_a", a), ("value_b", b))
     )
+    return side_a.join(side_b, "setting", "full").withColumn("differs", ~F.col("value_a").eqNullSafe(F.col("value_b")))
 
 
 def unusual_settings(operators: DataFrame) -> DataFrame:
@@ -64,10 +60,17 @@ def unusual_settings(operators: DataFrame) -> DataFrame:
 
 
 def compare_operators(
-    spark: SparkSession, source: Source, *, code_a: str = "VELDRO", code_b: str = "OSKDRO"
+    spark: SparkSession,
+    source: Source,
+    *,
+    code_a: str | None = None,
+    code_b: str | None = None,
+    id_a: int | None = None,
+    id_b: int | None = None,
 ) -> DataFrame:
-    """Compare the configuration of two operators side by side."""
-    return settings_side_by_side(read_table(spark, source, "operators"), code_a, code_b)
+    """Compare the configuration of two operators, each named by code or id, side by side."""
+    operators = read_table(spark, source, "operators")
+    return settings_side_by_side(operators, code_or_id(code_a, id_a), code_or_id(code_b, id_b))
 
 
 def config_drift(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,5 +1,6 @@
 """One timeline of everything that happened to a card, for answering a rider's complaint."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from tapledger.plans.joins import MeasuredTable
 from tapledger.plans.lineage import materialize
 from tapledger.plans.ordered import with_position
 from tapledger.sources.tables import Source, read_tables
-from tapledger.sources.text_files import listed_tokens, read_lines
+from tapledger.sources.text_files import listed_tokens, read_keys
 
 
 def _events(
@@ -47,7 +48,9 @@ def card_timelines(
     )
 
 
-def card_history(spark: SparkSession, source: Source, *, lists: str | None = None) -> DataFrame:
+def card_history(
+    spark: SparkSession, source: Source, *, lists: str | None = None, tokens: Sequence[str] | None = None
+) -> DataFrame:
     """Give one timeline of taps, windows, authorisations and deny-list changes for each listed card."""
-    tokens = listed_tokens(read_lines(spark, source, "card_lookup", lists))
-    return card_timelines(tokens, *read_tables(spark, source, "tap", "pay_window", "auth_tx", "stoplist_inc"))
+    listed = listed_tokens(read_keys(spark, source, "card_lookup", lists, tokens))
+    return card_timelines(listed, *read_tables(spark, source, "tap", "pay_window", "auth_tx", "stoplist_inc"))

@@ -47,6 +47,6 @@ def unclosed_clearing_days(
     return unclosed_runs(read_table(spark, source, "clearing_day"), first_day, last_day)
 
 
-def clearing_days_like(spark: SparkSession, source: Source, *, pattern: str = "03__-payment-202502%") -> DataFrame:
+def clearing_days_like(spark: SparkSession, source: Source, *, pattern: str) -> DataFrame:
     """Find the runs whose id matches a pattern."""
     return runs_like(read_table(spark, source, "clearing_day"), pattern)

@@ -1,16 +1,18 @@
 """Look-ups of taps: by terminal, in the registration queue, and on their way into clearing."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tapledger.functions.payments import of_operators
 from tapledger.functions.times import Period
 from tapledger.plans.joins import MeasuredTable, lookup
 from tapledger.plans.lineage import materialize
 from tapledger.plans.ordered import with_position
 from tapledger.sources.tables import Source, read_table, read_tables
-from tapledger.sources.text_files import listed_keys, read_lines
+from tapledger.sources.text_files import listed_keys, read_keys
 
 
 def terminal_taps(taps: DataFrame, term_id: str) -> DataFrame:
@@ -56,7 +58,7 @@ def trace_taps(tap_ids: DataFrame, tickets: DataFrame, items: DataFrame) -> Data
     return traced.select("tap_id", "clearing_id", *found.columns)
 
 
-def taps_by_terminal(spark: SparkSession, source: Source, *, term_id: str = "VELDRO-0001") -> DataFrame:
+def taps_by_terminal(spark: SparkSession, source: Source, *, term_id: str) -> DataFrame:
     """List all taps of one terminal."""
     return terminal_taps(read_table(spark, source, "tap"), term_id)
 
@@ -65,7 +67,7 @@ def taps_by_terminal_range(
     spark: SparkSession,
     source: Source,
     *,
-    term_id: str = "OSKDRO-0001",
+    term_id: str,
     start: datetime = datetime(2025, 2, 1),
     end: datetime = datetime(2025, 3, 10),
     oldest_first: bool = False,
@@ -75,12 +77,24 @@ def taps_by_terminal_range(
     return terminal_taps_in_order(read_table(spark, source, "tap", period), term_id, period, oldest_first)
 
 
-def oldest_pending_taps(spark: SparkSession, source: Source, *, count: int = 10, newest: bool = False) -> DataFrame:
+def oldest_pending_taps(
+    spark: SparkSession, source: Source, *, oper_ids: Sequence[int] | None = None, count: int = 10, newest: bool = False
+) -> DataFrame:
     """Show since when each operator's oldest taps have been waiting for registration."""
-    return queue_ends(read_table(spark, source, "tap_temp"), count, newest)
+    return queue_ends(read_table(spark, source, "tap_temp").where(of_operators(oper_ids)), count, newest)
 
 
-def tap_clearing_trace(spark: SparkSession, source: Source, *, lists: str | None = None) -> DataFrame:
+def tap_clearing_trace(
+    spark: SparkSession, source: Source, *, lists: str | None = None, tap_ids: Sequence[str] | None = None
+) -> DataFrame:
     """Trace listed taps through their ticket results to their clearing items and runs."""
-    listed = listed_keys(read_lines(spark, source, "tap_lookup", lists), "tap_id")
+    listed = listed_keys(read_keys(spark, source, "tap_lookup", lists, tap_ids), "tap_id")
     return trace_taps(listed, *read_tables(spark, source, "ticket_result", "clearing_item"))
+
+
+def clearing_item_lookup(
+    spark: SparkSession, source: Source, *, lists: str | None = None, item_ids: Sequence[str] | None = None
+) -> DataFrame:
+    """Show the run, pay window and payment reference of listed clearing items."""
+    listed = listed_keys(read_keys(spark, source, "item_lookup", lists, item_ids), "cldi_id")
+    return clearing_items_by_id(read_table(spark, source, "clearing_item"), listed)

@@ -1,10 +1,13 @@
 """Look-ups of transit operators and their terminals."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapledger.functions.payments import code_or_id, is_operator
 from tapledger.sources.tables import Source, read_table
-from tapledger.sources.text_files import listed_keys, read_lines
+from tapledger.sources.text_files import listed_keys, read_keys
 
 
 def find_operators(
@@ -42,10 +45,10 @@ def operator_lookup(
     spark: SparkSession,
     source: Source,
     *,
-    oper_id: int | None = 307,
-    name: str | None = "oskdro city lines",
-    operator_type: int | None = 4,
-    entity_type: str | None = "group",
+    oper_id: int | None = None,
+    name: str | None = None,
+    operator_type: int | None = None,
+    entity_type: str | None = None,
 ) -> DataFrame:
     """Find operators by id, name, type or entity type."""
     operators = read_table(spark, source, "operators")
@@ -53,15 +56,17 @@ def operator_lookup(
 
 
 def operator_terminal_lookup(
-    spark: SparkSession, source: Source, *, code: str = "OSKDRO", term_id: str = "OSKDRO-0007"
+    spark: SparkSession, source: Source, *, term_id: str, code: str | None = None, oper_id: int | None = None
 ) -> DataFrame:
     """Show an operator with one of its terminals; no row means that the terminal is not its own."""
-    operator = read_table(spark, source, "operators").where(F.col("code") == code)
+    operator = read_table(spark, source, "operators").where(is_operator(code_or_id(code, oper_id)))
     return terminals_on_record(operator, "code", "name", "type", "entity_type").where(F.col("term_id") == term_id)
 
 
-def terminal_last_call(spark: SparkSession, source: Source, *, lists: str | None = None) -> DataFrame:
+def terminal_last_call(
+    spark: SparkSession, source: Source, *, lists: str | None = None, term_ids: Sequence[str] | None = None
+) -> DataFrame:
     """Show listed terminals with their operator and their last contact."""
-    listed = listed_keys(read_lines(spark, source, "terminal_lookup", lists), "term_id")
+    listed = listed_keys(read_keys(spark, source, "terminal_lookup", lists, term_ids), "term_id")
     terminals = terminals_on_record(read_table(spark, source, "operators"), "code", "name")
     return terminals.join(listed, "term_id", "left_semi").select(*terminals.columns)

@@ -1,7 +1,7 @@
 """The ``.sql`` files that lie beside the jobs.
 
-Each states in plain DuckDB SQL what a job returns for its default parameters, with no regard for
-scale. They document the jobs, and the tests hold the jobs to them.
+Each states in plain DuckDB SQL what a job returns for its default parameters, or for its request in
+``examples.py``, with no regard for scale. They document the jobs, and the tests hold the jobs to them.
 """
 
 import inspect

@@ -1,11 +1,16 @@
 """Cloning an operator and reloading the card prefixes."""
 
 import random
+from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tapledger.operators.configuration.card_prefixes import prefixes_of_ranges, reload_card_prefixes
+from tapledger.operators.configuration.card_prefixes import (
+    prefixes_of_ranges,
+    reload_archived_prefixes,
+    reload_card_prefixes,
+)
 from tapledger.operators.configuration.cloning import clone_operator_config
 from tapledger.sources.tables import read_table
 from tests.support import run, values
@@ -93,6 +98,31 @@ def test_a_reload_reports_changes_and_refuses_a_cut_off_delivery(spark, tmp_path
     ]
     set_aside = spark.read.parquet(f"{second['snapshot']}/set_aside.parquet")
     assert values(set_aside, "problem") == ["incomplete", "not_a_number", "reversed", "unequal_lengths"]
-    _, third = reload("100,199,A")
+    refused, third = reload("100,199,A")
+    assert (set(values(changes, "applied")), set(values(refused, "applied"))) == ({True}, {False})
     assert (second["status"], third["status"]) == (1, 2)
     assert third["snapshot"].endswith(second["snapshot"])
+
+
+def test_the_newest_archived_delivery_is_held_against_the_one_before(spark, source):
+    deliveries = {
+        10: ["900,999,OLD"],
+        11: ["range_low,range_high,brand", "100,299,A"],
+        12: ["range_low,range_high,brand\r", "100,199,a\r", "", "200,299,B", "300,399,C,more", "400;499;D"],
+    }
+    lines = [
+        {"file": f"{day}.csv", "line_no": number, "delivery_date": date(2025, 3, day), "line": line}
+        for day, texts in deliveries.items()
+        for number, line in enumerate(texts, start=1)
+    ]
+    changes, told = run(reload_archived_prefixes, spark, source(range_lines=lines))
+    assert values(changes, "prefix", "change") == [("1", "unchanged"), ("2", "rebranded")]
+    assert told["n_set_aside"] == 2
+    assert reload_archived_prefixes(spark, source()).isEmpty()
+
+
+def test_an_id_settles_a_repeated_code_and_a_clone_needs_its_operators(spark, operators):
+    entries, told = run(clone_operator_config, spark, operators, from_code="FROM", to_id=4)
+    assert (told["status"], values(entries.where("oper_id > 2"), "oper_id")) == (0, [4, 4, 4])
+    with pytest.raises(ValueError, match="name the operator"):
+        clone_operator_config(spark, operators, from_code="FROM")

@@ -7,16 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tapledger.examples import close_open_windows_example
 from tapledger.operators.repairs.cards import rebuild_last_ok_auth, reset_last_ok_auth
 from tapledger.operators.repairs.payment_references import backfill_payment_references, new_references
 from tapledger.operators.repairs.preview import change_summary, compare_snapshots, token_list_check
-from tapledger.operators.repairs.windows import close_open_windows, close_token_windows
+from tapledger.operators.repairs.windows import close_token_windows
 from tapledger.sources.tables import read_table
 from tests.support import arrow_table, run, values
 
 # Each repair, its table and key, and the column it sets with the name under which it returns it.
 REPAIRS = [
-    (close_open_windows, "pay_window", "pwid", "stage", "stage"),
+    (close_open_windows_example, "pay_window", "pwid", "stage", "stage"),
     (close_token_windows, "pay_window", "pwid", "stage", "stage"),
     (reset_last_ok_auth, "card_token", "id", "last_ok_auth", "last_ok_auth"),
     (rebuild_last_ok_auth, "card_token", "id", "last_ok_auth", "last_ok_auth"),
@@ -53,7 +54,7 @@ def test_a_snapshot_keeps_unknown_columns_and_can_be_compared(spark, source, out
     tables = source(operators=[{"oper_id": 1, "code": "VELDRO"}])
     windows = arrow_table("pay_window", [{"pwid": n, "oper_id": n, "stage": "Open"} for n in (1, 2)])
     pq.write_table(windows.append_column("note", pa.array(["x", "y"])), f"{tables}/pay_window.parquet")
-    _, told = run(close_open_windows, spark, tables, out=out)
+    _, told = run(close_open_windows_example, spark, tables, out=out)
     assert values(read_table(spark, told["snapshot"], "pay_window"), "note", "stage") == [
         ("x", "Closed"),
         ("y", "Open"),
