@@ -1,5 +1,6 @@
 """Models: accuracy on held-out time, no look into the future, and input too poor to learn from."""
 
+import random
 from datetime import date, timedelta
 
 import pandas as pd
@@ -93,3 +94,16 @@ def test_the_forecast_follows_the_weekly_rhythm_and_ignores_later_taps(spark):
     rows += [(2, day, 0 if offset < 17 else 500) for offset, day in enumerate(days)]
     forecasts = forecast_volumes(spark.createDataFrame(rows, "oper_id bigint, day date, actual bigint"), days[16])
     assert [row[2] for row in values(forecasts, "oper_id", "day", "forecast")] == pytest.approx(usual[17:] + [0] * 7)
+
+
+def test_the_forecast_error_on_a_busy_week(spark):
+    draw = random.Random(1)
+    days = [date(2025, 1, 22) + timedelta(days=offset) for offset in range(49)]
+    rows = []
+    for oper_id in range(1, 49):
+        for day in days:
+            usual = 2500 / oper_id * (0.4 + 0.05 * (oper_id % 5) if day.weekday() >= 5 else 1) * draw.gauss(1, 0.08)
+            rows.append((oper_id, day, max(round(draw.gauss(usual, usual**0.5)), 0)))
+    week = forecast_volumes(spark.createDataFrame(rows, "oper_id bigint, day date, actual bigint"), days[41]).toPandas()
+    assert week.actual.sum() >= 50_000
+    assert (week.forecast - week.actual).abs().sum() <= 0.15 * week.actual.sum()
