@@ -1,6 +1,6 @@
 """Texts as Arrow and NumPy arrays, for the work inside a task."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +10,8 @@ import xxhash
 
 SLICE_BYTES = 1 << 21
 
+_CHUNK_VALUES = 1 << 15
+_CHUNK_STRINGS = 1 << 11
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -78,20 +80,30 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * _GOLDEN_RATIO + second)
 
 
-def sliding(values: np.ndarray, width: int, merge) -> np.ndarray:
-    """One value for each ``width`` neighbours, in log(width) steps. ``merge`` must allow its halves to overlap."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values = merge(values[:-step], values[step:])
-        covered += step
-    return values
+def sliding(values: np.ndarray, width: int, merge: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """One value for each ``width`` neighbours, in log(width) steps. ``merge`` must allow its halves to overlap.
+
+    The steps run on one chunk at a time, so that their temporary arrays stay in the processor's cache.
+    """
+    result = np.empty(max(len(values) - width + 1, 0), values.dtype)
+    for start in range(0, len(result), _CHUNK_VALUES):
+        chunk, covered = values[start : start + _CHUNK_VALUES + width - 1], 1
+        while covered < width:
+            step = min(covered, width - covered)
+            chunk = merge(chunk[:-step], chunk[step:])
+            covered += step
+        result[start : start + _CHUNK_VALUES] = chunk
+    return result
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 128-bit hash of each string, as two rows of 64-bit halves."""
-    digests = b"".join(map(xxhash.xxh3_128_digest, strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)))
-    return np.frombuffer(digests, "<u8").reshape(-1, 2).T
+    strings, hashes = strings.cast(pa.large_binary()), np.empty((2, len(strings)), np.uint64)
+    for start in range(0, len(strings), _CHUNK_STRINGS):
+        chunk = strings.slice(start, _CHUNK_STRINGS).to_numpy(zero_copy_only=False)
+        digests = b"".join(map(xxhash.xxh3_128_digest, chunk))
+        hashes[:, start : start + _CHUNK_STRINGS] = np.frombuffer(digests, "<u8").reshape(-1, 2).T
+    return hashes
 
 
 class Words(NamedTuple):
@@ -111,7 +123,9 @@ def split_words(texts: pa.Array) -> Words:
     """Split texts that are not null at ASCII white space."""
     pieces = pc.ascii_split_whitespace(texts)
     words = pieces.flatten()
-    filled = pc.binary_length(words).to_numpy() > 0
     encoded = words.dictionary_encode()
-    offsets = offsets_of(filled)[offsets_of(pc.list_value_length(pieces).to_numpy())]
-    return Words(encoded.dictionary, encoded.indices.to_numpy()[filled], offsets)
+    # White space at either end of a text leaves an empty piece.
+    empty = np.flatnonzero(pc.equal(words, "").to_numpy(zero_copy_only=False))
+    offsets = offsets_of(pc.list_value_length(pieces).to_numpy())
+    codes = np.delete(encoded.indices.to_numpy(), empty)
+    return Words(encoded.dictionary, codes, offsets - empty.searchsorted(offsets))

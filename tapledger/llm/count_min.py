@@ -1,12 +1,12 @@
 """A count-min sketch that grows with the corpus and is never gathered in one place.
 
-The counters are split into shards, one for each block of text. Each block sketches its own keys and sends the
+The keys are split into shards, one for each block of text. Each block sketches its own keys and sends the
 counters that it touched to their shards. A shard adds up what it receives and answers each block with the totals
 of those counters. An estimate is the least of a key's counters, so it is never too low (Cormode and Muthukrishnan,
 2005). However frequent a key is, it costs each block one counter per row.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,33 +43,30 @@ class CountMin:
 
     def estimates(self, keys: np.ndarray, totals: pa.Table) -> np.ndarray:
         """How often each of a block's keys occurs in the corpus at most, from that block's rows of :meth:`totals`."""
-        if not len(keys):
-            return np.zeros(0, np.int32)
-        parts = totals.sort_by("shard")["counts"].to_pylist()
-        counts = np.concatenate([unpack(part).astype(np.int32) for part in parts])
-        estimates = np.full(len(keys), _MAX_COUNT, np.int32)
-        for row in range(self.depth):
-            touched, which = np.unique(self._counters(keys, row), return_inverse=True)
-            np.minimum(estimates, counts[which], out=estimates)
-            counts = counts[len(touched) :]
+        estimates = np.empty(len(keys), np.int32)
+        answers = totals.sort_by("shard")["counts"].to_pylist()
+        for (_, rows, counters), counts in zip(self._by_shard(keys), answers, strict=True):
+            which = np.unique(counters, return_inverse=True)[1].reshape(counters.shape)
+            estimates[rows] = unpack(counts)[which].min(axis=0)
         return estimates
 
-    def _counters(self, keys: np.ndarray, row: int) -> np.ndarray:
-        """Counters are numbered row after row, and a shard holds a range of ``depth * shard_width`` numbers."""
-        width = self.n_shards * self.shard_width
-        return (mix(keys + np.uint64(row)) % np.uint64(width)).view(np.int64) + row * width
+    def _by_shard(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each shard that has some of the keys, with their positions and their counters in each row."""
+        shards = (keys % np.uint64(self.n_shards)).astype(np.min_scalar_type(self.n_shards))
+        order = np.argsort(shards, kind="stable")
+        rows, width = np.arange(self.depth, dtype=np.uint64)[:, None], np.uint64(self.shard_width)
+        for part in runs(shards[order]):
+            counters = mix(keys[order[part]] + rows) % width + rows * width
+            yield int(shards[order[part.start]]), order[part], counters.astype(np.uint32)
 
     def _sketch(self, block: pa.Table, keys: np.ndarray) -> pa.Table:
-        rows = [np.unique(self._counters(keys, row), return_counts=True) for row in range(self.depth)]
-        touched, counts = map(np.concatenate, zip(*rows))
-        shards, counters = np.divmod(touched, self.depth * self.shard_width)
-        parts = runs(shards)
-        return from_block(
-            block,
-            [shards[part.start] for part in parts],
-            counters=[pack_ascending(counters[part]) for part in parts],
-            counts=[pack(counts[part]) for part in parts],
-        )
+        shards, touched, counts = [], [], []
+        for shard, _, counters in self._by_shard(keys):
+            distinct, times = np.unique(counters, return_counts=True)
+            shards.append(shard)
+            touched.append(pack_ascending(distinct))
+            counts.append(pack(times))
+        return from_block(block, shards, counters=touched, counts=counts)
 
     def _merge(self, parts: pa.Table) -> pa.Table:
         merged = np.zeros(self.depth * self.shard_width, np.int32)
