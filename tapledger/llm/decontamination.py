@@ -10,15 +10,17 @@ words but is not listed. Texts are scanned whole. Each row of the documents is j
 id is null or repeated, and repeated items count once. Either table may be empty.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapledger.llm.bloom import BlockedBloomFilter
-from tapledger.llm.corpus import ascii_lower, or_empty
+from tapledger.llm.corpus import or_empty
 from tapledger.plans.joins import MeasuredTable
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]+"
+_SEPARATOR_CHARS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -27,8 +29,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     ``spans`` are the sorted, disjoint ranges ``(start, end)`` of words that lie in a benchmark window, ``n_hit``
     is their total length, and ``item_ids`` are the sorted items whose windows occur.
     """
-    n_words = F.regexp_count(or_empty("text"), F.lit(_WORD)).cast("long")
-    counted = docs.select(_identity(), "doc_id", n_words.alias("n_words"))
+    counted = docs.select(_identity(), "doc_id", F.size(_words()).cast("long").alias("n_words"))
     found = _leaks(docs, benchmark, window).join_to(counted, ["document"], "left")
     return found.select(
         "doc_id",
@@ -62,7 +63,10 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(or_empty("text")), F.lit(_WORD), 0).alias("words")
+    """One translation both lower-cases and turns separators into spaces, which is much faster than a regex."""
+    spaces = " " * len(_SEPARATOR_CHARS)
+    spaced = F.translate(or_empty("text"), string.ascii_uppercase + _SEPARATOR_CHARS, string.ascii_lowercase + spaces)
+    return F.array_remove(F.split(spaced, " "), "").alias("words")
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -74,7 +78,6 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         .where(F.size("words") > 0)
         .select("item_id", "words", F.explode(starts).alias("start"))
         .select("item_id", F.slice("words", "start", window).alias("window"))
-        .distinct()
     )
 
 
@@ -91,7 +94,7 @@ def _document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
 
 def _possible_hits(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
     """The windows whose hash is in the benchmark's set. A set too large to broadcast gives way to a Bloom filter."""
-    hashes = MeasuredTable(item_windows.select(F.xxhash64("window").alias("hash")).distinct())
+    hashes = MeasuredTable(item_windows.select(F.xxhash64("window").alias("hash")))
     windows = windows.withColumn("hash", F.xxhash64("window"))
     if hashes.is_small:
         return hashes.join_to(windows, ["hash"], "left_semi")
@@ -132,5 +135,5 @@ def _without(text: Column, spans: Column) -> Column:
         return F.array_join(F.flatten(kept), "")
 
     # Passing the pieces through a lambda has them computed once, not once for each span.
-    pieces = F.regexp_extract_all(text, F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
+    pieces = F.regexp_extract_all(text, F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0)
     return F.concat(F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0), F.transform(F.array(pieces), joined)[0])
