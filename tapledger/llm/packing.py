@@ -13,13 +13,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapledger.plans.joins import MeasuredTable
 from tapledger.plans.lineage import materialize
 from tapledger.plans.ordered import with_position
 
+# The pieces of a length are ranked in lanes, so that a frequent length, such as the full one, is spread over tasks.
+MIN_LANE_PIECES = 64
+MAX_LANES = 1 << 18
+
 
 class Placement(NamedTuple):
     """``n_pieces`` of one length, from ``first_rank`` on, go one each into the sequences from ``first_sequence`` on."""
@@ -61,21 +65,17 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give each piece ``(doc_id, start, length)`` a ``sequence_id`` and an ``offset`` in that sequence.
 
     Sequences are numbered from 0 and filled from offset 0, both without gaps. Pieces of equal length are taken in
-    the order of ``doc_id`` and ``start``, nulls first. Repeated pieces each get a place, and a piece whose length is
-    null or 0 gets no row. Other columns are kept, but replaced if they have one of the two new names. An empty table
-    gives an empty result.
+    an order that a hash of ``doc_id`` and ``start`` fixes; either may be null. Repeated pieces each get a place, and
+    a piece whose length is null or 0 gets no row. Other columns are kept, but replaced if they have one of the two
+    new names. An empty table gives an empty result.
     """
     columns = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
     pieces = materialize(pieces.where("length > 0").select(*columns))
     histogram = dict(pieces.groupBy("length").count().collect())
     plan, strides = _plan_table(pieces.sparkSession, histogram, capacity)
 
-    wrapped = pieces.select(F.col("length").cast("long"), F.struct("*").alias("piece"))
-    ranked = (
-        with_position(wrapped, ["length"], ["piece.doc_id", "piece.start"])
-        .join(F.broadcast(strides), "length")
-        .selectExpr("piece", "length", "position - 1 AS rank", "(position - 1) div stride AS stretch")
-    )
+    ranked = _ranked(pieces, histogram).join(F.broadcast(strides), "length")
+    ranked = ranked.withColumn("stretch", F.expr("rank div stride"))
     index = F.col("rank") - F.col("first_rank")
     return (
         plan.join_to(ranked, ["length", "stretch"], "inner")
@@ -84,6 +84,27 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     )
 
 
+def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """``(piece, length, rank)``: a piece's place in its lane, plus the pieces in the earlier lanes of its length.
+
+    A length gets lanes by its share of the pieces, so there are at most ``MAX_LANES`` plus one for each length.
+    """
+    lane_pieces = max(MIN_LANE_PIECES, sum(histogram.values()) // MAX_LANES + 1)
+    n_lanes = [(length, count // lane_pieces + 1) for length, count in histogram.items()]
+    laned = (
+        pieces.select(F.col("length").cast("long"), F.struct("*").alias("piece"))
+        .join(F.broadcast(_integer_table(pieces.sparkSession, n_lanes, ("length", "n_lanes"))), "length")
+        .select("piece", "length", F.pmod(F.xxhash64("piece.doc_id", "piece.start"), "n_lanes").alias("lane"))
+    )
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
+    lanes = laned.groupBy("length", "lane").count().select("length", "lane", earlier.alias("earlier"))
+    return (
+        with_position(laned, ["length", "lane"], ["piece.doc_id", "piece.start"])
+        .join(F.broadcast(lanes), ["length", "lane"])
+        .selectExpr("piece", "length", "earlier + position - 1 AS rank")
+    )
+
+
 def _plan_table(spark: SparkSession, histogram: Mapping[int, int], capacity: int) -> tuple[MeasuredTable, DataFrame]:
     """The placements, listed under each stretch of ranks that they touch, and the size of each length's stretches.
 
