@@ -109,7 +109,8 @@ def known_part(text: str, span: Span) -> int:
     value = _value(text, span)
     match span.kind:
         case "name":
-            return int(not _GIVEN_NAMES.isdisjoint(value.lower().split()[:-1]))
+            *first_names, surname = value.lower().split()
+            return int(any(name in _GIVEN_NAMES and name != surname for name in first_names))
         case "address":
             return _vote(not _STREET_WORDS.isdisjoint(value.lower().split()[2:]))
         case "secret":
