@@ -7,16 +7,19 @@ those cases by salting. Without hot keys they are plain joins.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tapledger.folders import scratch_folder, size_in_bytes
-from tapledger.plans.lineage import materialize
+from tapledger.plans.lineage import materialize, materialize_and_measure
 from tapledger.plans.skew import PIECES, HotKeys, estimate_rows, has_about_at_most, hot_keys, rows_per_task
 
 BROADCAST_BYTES = "spark.tapledger.broadcastBytes"
 # As cautious as Spark's own limit, since a table is several times larger in memory than on disk.
 DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
+# Repetitive rows compress to almost nothing, so unpacked they may exceed that limit by no more than this factor.
+_MAX_EXPANSION = 4
 
 _HASH_BYTES = 8
 # Narrowing pays off for a table with this many times the rows that want something from it.
@@ -122,18 +125,38 @@ def narrowed(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
     return table.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_wanted"), "left_semi")
 
 
+def _unpacked_bytes(value: Column, kind: DataType) -> Column:
+    """About what a value takes in Spark's row format: a slot of eight bytes, and any content of varying length."""
+    slot = F.lit(8).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            size = slot + F.octet_length(value)
+        case StructType():
+            size = sum((_unpacked_bytes(value[field.name], field.dataType) for field in kind), slot)
+        case ArrayType():
+            size = F.aggregate(value, slot, lambda total, each: total + _unpacked_bytes(each, kind.elementType))
+        case MapType():
+            entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+            size = _unpacked_bytes(F.map_entries(value), ArrayType(entry))
+        case _:
+            return slot
+    return F.coalesce(size, slot)
+
+
 class MeasuredTable:
     """A table that is usually small but need not be, such as a list of keys handed in for a job.
 
-    It is computed once and its size is measured. Within the limit it is broadcast, so the large side is
-    not shuffled at all; beyond it, it is joined by :func:`lookup`.
+    It is computed once and its size is measured, both stored and unpacked. Within the limit it is broadcast, so the
+    large side is not shuffled at all; beyond it, it is joined by :func:`lookup`.
     """
 
     def __init__(self, rows: DataFrame) -> None:
         spark = rows.sparkSession
         folder = scratch_folder(spark, "measured")
-        self.rows = materialize(rows, folder)
-        self.is_small = size_in_bytes(spark, folder.path) <= _broadcast_bytes(spark)
+        unpacked = F.coalesce(F.sum(_unpacked_bytes(F.struct(*rows.columns), rows.schema)), F.lit(0))
+        self.rows, size = materialize_and_measure(rows, folder, unpacked=unpacked)
+        limit = _broadcast_bytes(spark)
+        self.is_small = size["unpacked"] <= _MAX_EXPANSION * limit and size_in_bytes(spark, folder.path) <= limit
 
     def join_to(self, rows: DataFrame, on: Sequence[str], how: str) -> DataFrame:
         """``rows.join(self.rows, on, how)``."""

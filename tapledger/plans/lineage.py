@@ -24,14 +24,16 @@ def materialize(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_and_measure(
+    rows: DataFrame, folder: OwnFolder | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, and some small aggregates of the rows, taken in the same pass, as JSON values.
 
     The rows are counted as well, so the plan helpers need not sample the stored copy for its size.
     """
     seen = Observation()
     figures = F.struct(F.count("*").alias("_rows"), *[each.alias(name) for name, each in aggregates.items()])
-    stored = materialize(rows.observe(seen, F.to_json(figures, {"ignoreNullFields": "false"}).alias("figures")))
+    stored = materialize(rows.observe(seen, F.to_json(figures, {"ignoreNullFields": "false"}).alias("figures")), folder)
     measured = json.loads(seen.get["figures"])
     _row_counts[stored] = measured.pop("_rows")
     return stored, measured

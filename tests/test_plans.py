@@ -94,6 +94,20 @@ def test_a_measured_table_is_broadcast_only_within_the_limit(spark, skewed, limi
     assert table.join_to(skewed, ["key"], "left_semi").count() == 20_002
 
 
+@pytest.mark.parametrize("shape", ["text", "array(text, null)", "struct(key, array(text))", "map(key, text)"])
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark, shape):
+    def measured(n_chars):
+        rows = spark.range(200).select(F.col("id").alias("key"), F.repeat(F.lit("x"), n_chars).alias("text"))
+        return MeasuredTable(rows.selectExpr("key", f"{shape} AS value"))
+
+    with settings(spark, {BROADCAST_BYTES: "100000"}):
+        assert measured(10).is_small and not measured(10_000).is_small
+
+
+def test_an_empty_measured_table_is_small(spark):
+    assert MeasuredTable(spark.range(5).where("false")).is_small
+
+
 @pytest.mark.parametrize("limit, n_kept", [("1000000", 2), ("16", 60_000)])
 def test_a_table_is_narrowed_only_by_few_enough_keys(spark, skewed, limit, n_kept):
     with settings(spark, {BROADCAST_BYTES: limit}):
