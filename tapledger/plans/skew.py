@@ -91,16 +91,18 @@ def has_about_at_most(rows: DataFrame, n_rows: int) -> bool:
     return estimate_rows(rows, n_rows) is not None
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> HotKeys:
     """Sample the rows for hot keys.
 
-    This runs a job that reads the key columns, so give it a scan rather than the result of a join.
+    This runs a job that reads the key columns, so give it a scan rather than the result of a join. For rows that
+    each cause much work, ``max_rows`` lowers the number from which a key is hot.
     """
     spark = rows.sparkSession
-    if has_about_at_most(rows, rows_per_task(spark)):
+    limit = rows_per_task(spark) if max_rows is None else min(max_rows, rows_per_task(spark))
+    if has_about_at_most(rows, limit):
         return HotKeys(keys)
 
-    sample, samples_per_task = _sample(rows.select(*keys), rows_per_task(spark))
+    sample, samples_per_task = _sample(rows.select(*keys), limit)
     partitions = shuffle_partitions(spark)
     largest = (
         sample.groupBy(*keys)
