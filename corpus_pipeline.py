@@ -24,22 +24,38 @@ from tapledger.session import build_session
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drop the documents that the corpus's toxicity model rejects."""
+    """Drop the documents that the corpus's toxicity model rejects.
+
+    Each row is scored on its whole text, whatever its id, so repeated rows share one fate. A null or empty text has
+    no evidence against it. Other columns are kept, and an empty table stays empty.
+    """
     return toxicity_model(spark, source).drop_toxic(docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Texts are compared whole. Rows without an id or without words stay, and rows that share an id stay or go together.
+    Other columns are kept, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drop the documents that quote the benchmark."""
+    """Drop the documents that quote the benchmark.
+
+    Each row is judged by its whole text, also if its id is null or repeated. Null and empty texts stay, and an empty
+    benchmark drops nothing. Other columns are kept, and an empty table stays empty.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, source, "benchmark"))
 
 
 def with_personal_data_masked(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Mask personal data, and bring ``n_chars`` up to date where there is a text."""
+    """Mask personal data, and bring ``n_chars`` up to date where there is a text.
+
+    No row is dropped. Texts are masked whole, repeated rows alike, and null and empty ones stay as they are. Other
+    columns are kept, and an empty table stays empty.
+    """
     masked = train_personal_data(docs).redact(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -47,7 +63,11 @@ def with_personal_data_masked(spark: SparkSession, docs: DataFrame, source: str)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Tokenize and pack into sequences of up to 2,048 ids, each stored as a little-endian 16-bit integer."""
+    """Tokenize and pack into sequences of up to 2,048 ids, each stored as a little-endian 16-bit integer.
+
+    Every row is packed, also if its id is null or repeated. A null or empty text is the end-of-document id alone, and
+    a long one is cut into pieces. Other columns are ignored, and an empty table gives no sequences.
+    """
     pieces = tokenize_into_pieces(docs, tokenizer_path(TOKENIZER), END_OF_DOCUMENT, id_type="<u2")
     return assemble_sequences(place_pieces(pieces))
 
