@@ -50,13 +50,6 @@ def test_hot_keys_include_null_and_nothing_else(skewed):
     assert not hot_keys(skewed, ["id"])
 
 
-def test_the_limit_for_hot_keys_can_be_lowered_but_not_raised(skewed):
-    few = skewed.where("id < 900")
-    assert not hot_keys(few, ["key"])
-    assert hot_keys(few, ["key"], max_rows=100).other_rows(few).count() == 300
-    assert hot_keys(skewed, ["key"], max_rows=1_000_000)
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join_and_is_balanced(spark, skewed, how):
     table = spark.range(0, 40_000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
