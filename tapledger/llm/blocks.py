@@ -2,7 +2,7 @@
 
 A corpus has far more word windows than Spark should shuffle as rows. A block therefore sends its windows as packed
 arrays, one row for each receiver, and the answers find their way back by the block's number. What a block holds
-depends only on the ids, so a task that is run again sees exactly what the lost one saw. All passes of one plan
+depends only on the rows, so a task that is run again sees exactly what the lost one saw. All passes of one plan
 read the same shuffle of the texts.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.llm.corpus import or_empty
+from tapledger.plans.ordered import with_position
 
 # A task needs about 25 times a block's size in memory.
 MIN_BLOCK_BYTES = 6 << 20
@@ -24,10 +25,17 @@ MAX_BLOCK_BYTES = 128 << 20
 # Every block sends a row to every other. Blocks grow with the corpus so that a row stands for this much text.
 TEXT_BYTES_PER_ROW = 2048
 
+# What a document weighs without its text, so that a mass of empty ones is dealt out too.
+_DOCUMENT_BYTES = 8
+
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents as ``(block, doc_id, text)`` in ``count`` blocks of about ``mean_bytes`` of text."""
+    """Documents as ``(block, doc_id, position, text)`` in ``count`` blocks of about ``mean_bytes`` of text.
+
+    The rows of an id lie in one block and have the ``position`` 0, unless they would overfill it. They are then
+    spread over all blocks, and ``position`` numbers them in the order of their texts.
+    """
 
     rows: DataFrame
     count: int
@@ -44,13 +52,29 @@ class Blocks:
 
 
 def in_blocks(docs: DataFrame, block_bytes: int | None = None) -> Blocks:
-    """Measure the texts and deal them into blocks by a hash of the id, which spreads copies and hot sources."""
+    """Measure the texts and deal them into blocks by a hash of the id, which spreads copies and hot sources.
+
+    An id that very many rows share, null included, is spread as well, even if those rows are identical.
+    """
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    fitting = min(max(isqrt(total * TEXT_BYTES_PER_ROW), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
-    count = total // (block_bytes or fitting) + 1
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).alias("block")
-    return Blocks(texts.select(block, "doc_id", "text"), count, total // count + 1)
+    weight = F.sum(F.octet_length("text").cast("long") + _DOCUMENT_BYTES)
+    ids = texts.groupBy("doc_id").agg(weight.alias("bytes"), F.when(F.count("*") > 1, weight).alias("shared_bytes"))
+    total, most_shared = (size or 0 for size in ids.agg(F.sum("bytes"), F.max("shared_bytes")).first())
+    block_bytes = block_bytes or min(max(isqrt(total * TEXT_BYTES_PER_ROW), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+    count = total // block_bytes + 1
+
+    rows = texts.withColumn("position", F.lit(0).cast("long"))
+    if most_shared > block_bytes:
+        rows = _number_crowded(rows, ids.where(F.col("shared_bytes") > block_bytes))
+    block = F.pmod(F.xxhash64("doc_id", "position"), F.lit(count)).alias("block")
+    return Blocks(rows.select(block, "doc_id", "position", "text"), count, total // count + 1)
+
+
+def _number_crowded(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Number the rows of the crowded ids. Each of these outweighs a block, so there are fewer of them than blocks."""
+    ids = F.broadcast(crowded.select(F.struct("doc_id").alias("crowded")))
+    inside, outside = (rows.join(ids, F.struct("doc_id") == F.col("crowded"), how) for how in ("semi", "anti"))
+    return outside.unionByName(with_position(inside, ["doc_id"], ["text"]))
 
 
 def _in_order(block: pa.Table) -> pa.Table:

@@ -15,6 +15,7 @@ from tapledger.llm.arrays import (
     hash_strings,
     is_first,
     offsets_of,
+    owners_of,
     ranges,
     runs,
     sliding,
@@ -50,7 +51,7 @@ def remove_repeated_passages(
     suspects = blocks.apply_with(
         totals,
         lambda block, answers: _suspects(block, answers, sketch, window),
-        "block long, shard long, starts binary, keys binary, doc_ids binary",
+        "block long, shard long, starts binary, keys binary, doc_ids binary, positions binary",
     )
     repeats = suspects.groupBy("shard").applyInArrow(_all_but_first, "block long, starts binary")
     return blocks.apply_with(
@@ -84,7 +85,8 @@ def _suspects(block: pa.Table, totals: pa.Table, sketch: CountMin, width: int) -
     high = windows.keys(0)
     suspect = sketch.estimates(high, totals) > 1
     high, low, starts = high[suspect], windows.keys(1)[suspect], windows.starts[suspect]
-    doc_ids = np.repeat(block["doc_id"].fill_null(_LAST_ID).to_numpy(), windows.per_document)[suspect]
+    owners = owners_of(windows.per_document)[suspect]
+    doc_ids, positions = block["doc_id"].fill_null(_LAST_ID).to_numpy(), block["position"].to_numpy()
 
     repeated = _seen_before(high, low, starts)
     shards = (high % np.uint64(sketch.n_shards)).view(np.int64)
@@ -96,27 +98,28 @@ def _suspects(block: pa.Table, totals: pa.Table, sketch: CountMin, width: int) -
         [*(shards[part[0]] for part in parts), block["block"][0].as_py()],
         starts=[pack_ascending(starts[part]) for part in (*parts, repeated)],
         keys=[*(np.column_stack([high[part], low[part]]).tobytes() for part in parts), None],
-        doc_ids=[*(pack(doc_ids[part]) for part in parts), None],
+        doc_ids=[*(pack(doc_ids[owners[part]]) for part in parts), None],
+        positions=[*(pack(positions[owners[part]]) for part in parts), None],
     )
 
 
-def _seen_before(high: np.ndarray, low: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Marks each key that also occurs at a smaller place."""
-    order = np.lexsort((places, low, high))
+def _seen_before(high: np.ndarray, low: np.ndarray, *places: np.ndarray) -> np.ndarray:
+    """Marks each key that also occurs at a smaller place. Each further column of places breaks ties."""
+    order = np.lexsort((*reversed(places), low, high))
     repeated = np.empty(len(order), bool)
     repeated[order] = ~is_first(high[order], low[order])
     return repeated
 
 
 def _all_but_first(suspects: pa.Table) -> pa.Table:
-    """Tell each block which of its windows are repeats. An id lies in one block, so ids settle who is first."""
+    """Tell each block which of its windows are repeats. Between blocks, id and position settle who is first."""
     certain = suspects.filter(suspects["keys"].is_null())
     blocks, repeats = certain["block"].to_pylist(), certain["starts"].to_pylist()
     keyed = suspects.drop_null()
     if len(keyed):
         keys = np.frombuffer(b"".join(keyed["keys"].to_pylist()), np.uint64).reshape(-1, 2)
-        doc_ids = np.concatenate([unpack(part) for part in keyed["doc_ids"].to_pylist()])
-        repeated = _seen_before(keys[:, 0], keys[:, 1], doc_ids)
+        places = (np.concatenate([*map(unpack, keyed[name].to_pylist())]) for name in ("doc_ids", "positions"))
+        repeated = _seen_before(keys[:, 0], keys[:, 1], *places)
         blocks += keyed["block"].to_pylist()
         for starts in map(unpack_ascending, keyed["starts"].to_pylist()):
             repeats.append(pack_ascending(starts[repeated[: len(starts)]]))

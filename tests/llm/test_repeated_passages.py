@@ -10,6 +10,7 @@ from tapledger.llm.blocks import block_texts, in_blocks
 from tapledger.llm.count_min import CountMin
 from tapledger.llm.repeated_passages import remove_repeated_passages
 from tests.llm.support import documents, prose, with_clashing_columns, words_of
+from tests.support import AS_IF_LARGE, settings, values
 
 
 def brute_force(rows: list[tuple], window: int) -> Counter:
@@ -48,6 +49,17 @@ def test_odd_rows(spark):
     assert cleaned(docs, block_bytes=100_000) == brute_force(rows, 20)
 
 
+@pytest.mark.parametrize("limits", [{}, AS_IF_LARGE], ids=["numbered_in_one_task", "numbered_in_ranges"])
+def test_ids_that_hold_a_third_of_the_rows_are_spread_and_keep_their_order(spark, limits):
+    passage = prose(0, 25)
+    texts = [f"{prose(seed, 10)} {passage} {prose(1000 + seed % 7, 22)}" for seed in range(1, 101)]
+    rows = [(None, text) for text in texts] + [(7, texts[50])] * 100 + [(seed, prose(seed, 57)) for seed in range(100)]
+    docs = documents(spark, rows)
+    with settings(spark, limits):
+        assert max(values(in_blocks(docs, 12_000).rows.groupBy("block").count(), "count")) < 50
+        assert cleaned(docs, block_bytes=12_000) == brute_force(rows, 20)
+
+
 def test_the_rest_keeps_its_layout(spark):
     docs = documents(spark, ["one two three", "  title\n\none  two\tthree\nthe end\n"])
     assert remove_repeated_passages(docs, 3).where("doc_id = 1").first().text == "  title\n\nthe end\n"
