@@ -82,12 +82,10 @@ def train_quality(
 ) -> RuleEnsemble:
     """Fit the rules on at most ``max_examples`` documents that have a ``label`` in ``labels``, 1 for good.
 
-    Null labels and labels without a document are ignored. Without examples of both classes there are no rules, and
-    every text scores the smoothed share of good examples.
+    Null labels and labels without a document are ignored, and a repeated row counts once. Without examples of both
+    classes there are no rules, and every text scores the smoothed share of good examples.
     """
-    sample = labelled_sample(docs, labels, max_examples).select("label", text_statistics("text").alias("statistics"))
-    # A dozen numbers for each example, in one sorted file, so that the model does not depend on the input's layout.
-    examples = materialize(sample.repartition(1).sortWithinPartitions("statistics", "label"))
+    examples = _examples(docs, labels, max_examples)
     n_good, n_bad = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     base_rate = RuleEnsemble(math.log((n_good + 1) / (n_bad + 1)), {})
     if not (n_good and n_bad):
@@ -107,6 +105,15 @@ def train_quality(
     return RuleEnsemble(fitted.intercept, weights)
 
 
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """``(label, statistics)`` of at most ``max_examples`` rows, however many texts share a labelled id."""
+    sample = labelled_sample(docs, labels, max_examples)
+    measured = sample.select("doc_id", "label", text_statistics("text").alias("statistics")).distinct()
+    bounded = measured.orderBy(F.xxhash64("doc_id", "statistics")).limit(max_examples).drop("doc_id")
+    # A dozen numbers for each example, in one sorted file, so that the model does not depend on the input's layout.
+    return materialize(bounded.repartition(1).sortWithinPartitions("statistics", "label"))
+
+
 def _with_features(examples: DataFrame, features: list[Column]) -> DataFrame:
     return examples.select("label", array_to_vector(F.array(*features)).alias("features"))
 

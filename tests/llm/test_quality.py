@@ -42,6 +42,13 @@ def test_odd_rows_are_scored_on_their_whole_text(spark, model):
     assert model.score(documents(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize(("n_texts", "n_examples"), [(1, 1), (60, 8)], ids=["repeated_row", "repeated_id"])
+def test_rows_that_share_a_labelled_id_do_not_swell_the_sample(spark, n_texts, n_examples):
+    docs = documents(spark, [(1, example(number % n_texts)) for number in range(60)])
+    fitted = train_quality(docs, labels(spark, [(1, 1)]), max_examples=8)
+    assert fitted.intercept == pytest.approx(math.log(n_examples + 1))
+
+
 @pytest.mark.parametrize(("known", "score"), [([], 0.5), ([(0, 1), (1, 1)], 0.75), ([(0, 1), (1, 0)], 0.5)])
 def test_with_nothing_to_learn_every_text_scores_the_base_rate(spark, known, score):
     docs = documents(spark, ["same", "same"])
