@@ -42,7 +42,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows that hold no benchmark window, with all their columns."""
-    return _leaks(docs, benchmark, window).join_to(_wrapped(docs), ["document"], "left_anti").select("row.*")
+    contaminated = MeasuredTable(_hits(docs, benchmark, window, "left_semi").select("document").distinct())
+    return contaminated.join_to(_wrapped(docs), ["document"], "left_anti").select("row.*")
 
 
 def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -101,26 +102,35 @@ def _possible_hits(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
     return BlockedBloomFilter(hashes.rows).probe(windows, "hash", "possible").where("possible")
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, window: int) -> MeasuredTable:
-    """``(document, n_hit, spans, item_ids)`` for the contaminated documents."""
+def _hits(docs: DataFrame, benchmark: DataFrame, window: int, how: str) -> DataFrame:
+    """The windows ``(document, start, window)`` whose words are in the benchmark. An inner join adds ``item_id``."""
     items = MeasuredTable(_item_windows(benchmark, window))
     lengths = [row[0] for row in items.rows.select(F.size("window")).distinct().collect()]
-    hits = items.join_to(_possible_hits(_document_windows(docs, lengths), items.rows), ["window"], "inner")
+    return items.join_to(_possible_hits(_document_windows(docs, lengths), items.rows), ["window"], how)
+
 
-    hits = hits.select("document", "item_id", "start", (F.col("start") + F.size("window")).alias("end"))
+def _leaks(docs: DataFrame, benchmark: DataFrame, window: int) -> MeasuredTable:
+    """``(document, n_hit, spans, item_ids)`` for the contaminated documents."""
+    # Merged before the shuffle, so a document brings each window once however often its row or the item is repeated.
+    hits = (
+        _hits(docs, benchmark, window, "inner")
+        .groupBy("document", "start", (F.col("start") + F.size("window")).alias("end"))
+        .agg(F.collect_set("item_id").alias("item_ids"))
+    )
+    item_ids = F.array_distinct(F.flatten(F.collect_set("item_ids")))
     in_order = Window.partitionBy("document").orderBy("start")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     spans = (
         hits.withColumn("opens", F.coalesce(F.col("start") > reach, F.lit(True)))
         .withColumn("span", F.count_if("opens").over(in_order))
         .groupBy("document", "span")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.collect_set("item_id").alias("item_ids"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), item_ids.alias("item_ids"))
     )
     return MeasuredTable(
         spans.groupBy("document").agg(
             F.sum(F.col("end") - F.col("start")).alias("n_hit"),
             F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+            F.sort_array(item_ids).alias("item_ids"),
         )
     )
 

@@ -8,7 +8,7 @@ import pytest
 from tapledger.llm.decontamination import drop_contaminated, find_contamination, remove_contaminated_spans
 from tapledger.plans.joins import BROADCAST_BYTES
 from tests.llm.support import ascii_lower, documents, prose, table, with_clashing_columns
-from tests.support import settings, values
+from tests.support import AS_IF_LARGE, settings, values
 
 
 def benchmark(spark, rows):
@@ -66,6 +66,17 @@ def test_odd_rows(spark):
     assert found(docs, with_clashing_columns(benchmark(spark, items)), 10) == brute_force(rows, items, 10)
 
 
+@pytest.mark.parametrize("limits", [{}, AS_IF_LARGE], ids=["broadcast", "salted"])
+def test_a_much_repeated_row_that_quotes_a_phrase_of_many_items(spark, limits):
+    phrase = prose(1, 12)
+    items = [(item_id, f"{phrase} {prose(100 + item_id, 5)}") for item_id in range(20)]
+    rows = [(1, f"Asked: {items[3][1]}")] * 60 + [(1, "clean"), (None, phrase), (None, None), (2, prose(2, 30))]
+    docs, asked = documents(spark, rows), benchmark(spark, items)
+    with settings(spark, limits):
+        assert found(docs, asked, 10) == brute_force(rows, items, 10)
+        assert values(drop_contaminated(docs, asked), "doc_id") == [None, 1, 2]
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "some item")]), ([(1, "some text")], [])])
 def test_empty_tables(spark, rows, items):
     assert found(documents(spark, rows), benchmark(spark, items), 10) == brute_force(rows, items, 10)
