@@ -45,11 +45,14 @@ def similar_pairs(
 ) -> SimilarPairs:
     """Every pair of different sets whose Jaccard similarity is ``threshold`` or more.
 
+    A pair of ids is listed once, with the highest similarity if one of them has several texts.
     n slightly different copies of a text have n² / 2 pairs. For their groups alone, use :func:`near_duplicate_groups`.
     """
     join = _PrefixJoin(docs, threshold, shingle_words, block_bytes)
     contested, _ = _contested(join.entries)
-    return SimilarPairs(join.verified(join.all_candidates(contested)).dropna(), join.members())
+    links = join.verified(join.all_candidates(contested)).dropna()
+    pairs = links.groupBy("doc_id", "other_id").agg(F.max("similarity").alias("similarity"))
+    return SimilarPairs(pairs, join.members())
 
 
 def near_duplicate_groups(
@@ -98,8 +101,9 @@ class _PrefixJoin:
         self.threshold = Fraction(threshold).limit_denominator(10_000)
         self.sets = materialize(shingle_sets(docs, shingle_words, self.threshold, block_bytes))
         self.linkable = self.sets.dropna(subset=["doc_id", "digest"])
+        self.described = self.linkable.dropna(subset=["typicality"])
         self.representatives = materialize(
-            self.linkable.groupBy("digest", "size", "n_unique", "typicality", "prefix").agg(
+            self.described.groupBy("digest", "size", "n_unique", "typicality", "prefix").agg(
                 F.min("doc_id").alias("doc_id")
             )
         )
@@ -170,7 +174,7 @@ class _PrefixJoin:
 
         candidates = materialize(candidates)
         wanted = MeasuredTable(candidates.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct())
-        sets = wanted.join_to(self.linkable.select("doc_id", "size", "tokens"), ["doc_id"], "left_semi")
+        sets = wanted.join_to(self.described.select("doc_id", "size", "tokens"), ["doc_id"], "left_semi")
         both = lookup(candidates, sets, ["doc_id"], "inner")
         both = lookup(both, sets.toDF("other_id", "other_size", "other_tokens"), ["other_id"], "inner", like=candidates)
         found = compared("size", "tokens", "other_size", "other_tokens")

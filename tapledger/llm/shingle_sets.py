@@ -32,6 +32,8 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes:
     - ``prefix``: those of them that lie in the prefix, in which ``n_unique`` unique ones precede them;
     - ``digest``: equal for equal sets;
     - ``typicality``: the mean frequency class of the prefix, highest for the original among its edited copies.
+
+    Of the equal sets in a block, only the one with the smallest id has ``tokens``, ``prefix`` and ``typicality``.
     """
     blocks = in_blocks(docs, block_bytes)
     sketch = CountMin.sized_for(blocks, depth=1)
@@ -71,10 +73,14 @@ def _ordered_sets(block: pa.Table, totals: pa.Table, sketch: CountMin, width: in
     in_prefix = prefix_length(sizes, threshold)
 
     typicality, digests, prefixes, shared = ([None] * len(block) for _ in range(4))
+    described = set()
     for row in np.flatnonzero(n_unique < np.minimum(in_prefix, sizes)):
         ordered = np.sort(tokens[offsets[row] : offsets[row + 1]])
-        typicality[row] = np.mean(ordered[: in_prefix[row]] >> _HASH_BITS)
         digests[row] = xxhash.xxh3_128_digest(ordered)
+        if digests[row] in described:
+            continue
+        described.add(digests[row])
+        typicality[row] = np.mean(ordered[: in_prefix[row]] >> _HASH_BITS)
         prefixes[row] = ordered[n_unique[row] : in_prefix[row]]
         shared[row] = ordered[n_unique[row] :].tobytes()
     return pa.table(

@@ -1,4 +1,5 @@
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 
 from tapledger.llm import jaccard_join
 from tapledger.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
-from tapledger.llm.shingle_sets import least_difference
+from tapledger.llm.shingle_sets import least_difference, shingle_sets
 from tests.llm.support import ascii_lower, documents, made_up_words, prose, with_clashing_columns, words_of
 from tests.support import values
 
@@ -86,6 +87,20 @@ def test_a_large_group_of_near_copies_needs_one_comparison_for_each(spark, monke
     assert sum(compared) < 2 * len(texts)
 
 
+def test_a_repeated_row_stores_its_set_once_and_a_pair_of_ids_is_listed_once(spark):
+    text = prose(7, 104)
+    docs = documents(spark, [(1, text), (2, f"{text} more"), (2, f"{text} and more"), (None, text)] * 30)
+    assert values(shingle_sets(docs, 5, Fraction(4, 5), None).dropna(subset=["tokens"]), "doc_id") == [1, 2, 2]
+    assert values(similar_pairs(docs).pairs) == [(1, 2, 100 / 101)]
+
+
+def test_rows_of_one_id_that_overfill_a_block(spark):
+    text, other = prose(7, 104), prose(8, 104)
+    docs = documents(spark, [(5, text), (None, text)] * 20 + [(2, f"{text} more"), (9, text), (1, other)])
+    expected = [(None, 100, None)] * 20 + [(1, 100, 1), (2, 101, 2)] + [(5, 100, 2)] * 20 + [(9, 100, 2)]
+    assert values(near_duplicate_groups(docs, block_bytes=5000)) == expected
+
+
 def test_dropping_keeps_the_first_of_each_group_with_its_columns(spark):
     text = prose(6, 80)
     rows = [(7, text), (3, f"{text} more"), (3, f"{text} more"), (9, text), (None, text), (4, None), (5, None)]
