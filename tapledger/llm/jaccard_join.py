@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from tapledger.llm.shingle_sets import shingle_sets, similarity
 from tapledger.plans.components import connected_components
-from tapledger.plans.joins import MeasuredTable, lookup
-from tapledger.plans.lineage import materialize, materialize_and_measure
+from tapledger.plans.joins import MeasuredTable, lookup, salted_join
+from tapledger.plans.lineage import materialize, materialize_and_measure, materialize_counted
+from tapledger.plans.skew import HotKeys, hot_keys
 
 # The documents of a token are matched in tiles of this many a side, which spreads a frequent token over many tasks.
 TILE_SIDE = 1000
@@ -49,7 +50,7 @@ def similar_pairs(
     n slightly different copies of a text have n² / 2 pairs. For their groups alone, use :func:`near_duplicate_groups`.
     """
     join = _PrefixJoin(docs, threshold, shingle_words, block_bytes)
-    contested, _ = _contested(join.entries)
+    contested, _ = _contested(join.entries, join.hot_tokens)
     links = join.verified(join.all_candidates(contested)).dropna()
     pairs = links.groupBy("doc_id", "other_id").agg(F.max("similarity").alias("similarity"))
     return SimilarPairs(pairs, join.members())
@@ -69,9 +70,9 @@ def near_duplicate_groups(
     tried = join.verified(join.anchor_candidates(entries, F.col("typicality")))
     for seed in count():
         roots = _roots(tried)
-        grouped = lookup(entries.drop("group"), roots.toDF("doc_id", "group"), ["doc_id"])
+        grouped = lookup(entries.drop("group"), roots.toDF("doc_id", "group"), ["doc_id"], like=entries)
         grouped = grouped.withColumn("group", F.coalesce("group", "doc_id")).select(*join.entries.columns)
-        entries, work = _contested(grouped, like=entries)
+        entries, work = _contested(grouped, join.hot_tokens)
         if work["meetings"] <= MEETINGS_PER_ENTRY * work["entries"] or 2 * work["meetings"] > meetings_before:
             break
         meetings_before = work["meetings"]
@@ -80,7 +81,7 @@ def near_duplicate_groups(
     if work["meetings"]:
         rest = join.verified(_untried(join.all_candidates(entries), tried))
         roots = connected_components(roots.toDF("node", "other").unionByName(_links(rest)))
-    members = materialize(join.members())
+    members = materialize_counted(join.members())
     found = lookup(members, roots.toDF("representative_id", "root"), ["representative_id"])
     return found.select("doc_id", "n_shingles", F.coalesce("root", "representative_id").alias("component_id"))
 
@@ -118,6 +119,8 @@ class _PrefixJoin:
             self._enough(rest, F.col("size"), F.col("size")).alias("early"),
             F.col("doc_id").alias("group"),
         )
+        # Every join on the token is over some of these entries, so one sample serves them all.
+        self.hot_tokens = hot_keys(self.entries, ["token"])
 
     def members(self) -> DataFrame:
         """Each row with its representative."""
@@ -148,7 +151,8 @@ class _PrefixJoin:
         """Pair each document with the one of highest priority among those that lead one of its tokens."""
         entries = entries.select("token", F.struct(priority.alias("priority"), *_ENTRY).alias("one"))
         anchors = entries.groupBy("token").agg(F.max("one").alias("other"), F.count("*").alias("n")).where("n > 1")
-        met = lookup(entries, anchors, ["token"], "inner").where(self._may_link(F.col("one"), F.col("other")))
+        met = salted_join(entries, anchors, ["token"], "inner", self.hot_tokens)
+        met = met.where(self._may_link(F.col("one"), F.col("other")))
         best = met.groupBy(F.col("one.doc_id").alias("doc_id")).agg(F.max("other").alias("other"))
         return best.select(*_pair(F.col("doc_id"), F.col("other.doc_id")))
 
@@ -172,7 +176,7 @@ class _PrefixJoin:
             pairs = ([value.as_py() for value in pair] for pair in zip(*columns))
             return pa.array([similarity(*pair, threshold) for pair in pairs], pa.float64())
 
-        candidates = materialize(candidates)
+        candidates = materialize_counted(candidates)
         wanted = MeasuredTable(candidates.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct())
         sets = wanted.join_to(self.described.select("doc_id", "size", "tokens"), ["doc_id"], "left_semi")
         both = lookup(candidates, sets, ["doc_id"], "inner")
@@ -200,7 +204,7 @@ def _roots(tried: DataFrame) -> DataFrame:
     return connected_components(_links(tried))
 
 
-def _contested(entries: DataFrame, like: DataFrame | None = None) -> tuple[DataFrame, dict[str, float]]:
+def _contested(entries: DataFrame, hot_tokens: HotKeys) -> tuple[DataFrame, dict[str, float]]:
     """The entries of tokens that several groups hold, and how many entries and meetings of entries that makes.
 
     Each entry gets its token's ``largest`` group, and the token's entries counted in all and outside that group.
@@ -217,7 +221,7 @@ def _contested(entries: DataFrame, like: DataFrame | None = None) -> tuple[DataF
     tokens = tokens.where("n_outside > 0 AND n_early_inside + n_early_outside > 0")
     partners = F.when(F.col("group") == F.col("largest"), F.col("n_outside")).otherwise(F.col("n_all"))
     return materialize_and_measure(
-        lookup(entries, tokens, ["token"], "inner", like=like),
+        salted_join(entries, tokens, ["token"], "inner", hot_tokens),
         entries=F.count("*"),
         meetings=F.coalesce(F.sum(F.when(F.col("early"), partners.cast("double"))), F.lit(0.0)),
     )

@@ -11,7 +11,7 @@ from tapledger.llm import jaccard_join
 from tapledger.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tapledger.llm.shingle_sets import least_difference, shingle_sets
 from tests.llm.support import ascii_lower, documents, made_up_words, prose, with_clashing_columns, words_of
-from tests.support import values
+from tests.support import AS_IF_LARGE, settings, values
 
 
 def shingles(text: str | None, width: int = 5) -> frozenset:
@@ -60,6 +60,14 @@ def test_further_rounds_of_anchors_and_small_tiles_change_nothing(spark, monkeyp
     assert values(near_duplicate_groups(documents(spark, texts), block_bytes=9000)) == brute_force_groups(texts)
 
 
+def test_salting_frequent_tokens_changes_nothing(spark):
+    words = prose(5, 120).split()
+    edited = [" ".join([*words[:place], f"edit{place}", *words[place + 1 :]]) for place in range(0, 120, 3)]
+    texts = [*edited, prose(6, 120), None]
+    with settings(spark, AS_IF_LARGE):
+        assert values(near_duplicate_groups(documents(spark, texts))) == brute_force_groups(texts)
+
+
 @pytest.mark.parametrize(("threshold", "width"), [(0.8, 5), (0.5, 2)])
 def test_pairs_match_brute_force(spark, threshold, width):
     texts = families(4)
