@@ -125,19 +125,19 @@ def narrowed(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
     return table.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_wanted"), "left_semi")
 
 
-def _unpacked_bytes(value: Column, kind: DataType) -> Column:
+def unpacked_bytes(value: Column, kind: DataType) -> Column:
     """About what a value takes in Spark's row format: a slot of eight bytes, and any content of varying length."""
     slot = F.lit(8).cast("long")
     match kind:
         case StringType() | BinaryType():
             size = slot + F.octet_length(value)
         case StructType():
-            size = sum((_unpacked_bytes(value[field.name], field.dataType) for field in kind), slot)
+            size = sum((unpacked_bytes(value[field.name], field.dataType) for field in kind), slot)
         case ArrayType():
-            size = F.aggregate(value, slot, lambda total, each: total + _unpacked_bytes(each, kind.elementType))
+            size = F.aggregate(value, slot, lambda total, each: total + unpacked_bytes(each, kind.elementType))
         case MapType():
             entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
-            size = _unpacked_bytes(F.map_entries(value), ArrayType(entry))
+            size = unpacked_bytes(F.map_entries(value), ArrayType(entry))
         case _:
             return slot
     return F.coalesce(size, slot)
@@ -153,7 +153,7 @@ class MeasuredTable:
     def __init__(self, rows: DataFrame) -> None:
         spark = rows.sparkSession
         folder = scratch_folder(spark, "measured")
-        unpacked = F.coalesce(F.sum(_unpacked_bytes(F.struct(*rows.columns), rows.schema)), F.lit(0))
+        unpacked = F.coalesce(F.sum(unpacked_bytes(F.struct(*rows.columns), rows.schema)), F.lit(0))
         self.rows, size = materialize_and_measure(rows, folder, unpacked=unpacked)
         limit = _broadcast_bytes(spark)
         self.is_small = size["unpacked"] <= _MAX_EXPANSION * limit and size_in_bytes(spark, folder.path) <= limit
