@@ -14,6 +14,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def is_any_of(text: Column | str, *names: str) -> Column:
     """Whether the text is one of the names in any letter case; null for a null text."""
     return F.lower(text).isin([name.lower() for name in names])
