@@ -7,19 +7,27 @@ The results are reports that can be compared between runs: long outputs appear a
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapledger.llm.corpus import read_corpus_table
+from tapledger.folders import scratch_folder
+from tapledger.llm.corpus import or_empty, read_corpus_table
 from tapledger.llm.decontamination import find_contamination
+from tapledger.llm.digests import joined_sha256
 from tapledger.llm.jaccard_join import near_duplicate_groups
+from tapledger.llm.merkle import fold_proof, merkle_manifest
 from tapledger.llm.packing import place_pieces
 from tapledger.llm.personal_data import train_personal_data
 from tapledger.llm.personal_data_patterns import CERTAIN_KINDS
+from tapledger.llm.prefix_trie import prefix_trie
 from tapledger.llm.quality import train_quality
 from tapledger.llm.repeated_passages import remove_repeated_passages
+from tapledger.llm.sharding import write_shards
 from tapledger.llm.tokenizing import tokenize_into_pieces, tokenizer_path
 from tapledger.llm.toxicity import ToxicityModel, train_toxicity
 
 TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
+N_SHARDS = 24
+# What a record weighs besides its text: its id.
+RECORD_BYTES = 8
 
 
 def personal_data_report(spark: SparkSession, source: str) -> DataFrame:
@@ -94,6 +102,52 @@ def contamination_report(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def shared_prefix_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Per node of the conversations' prefix trie: its figures, and a digest of the ids of those that end there."""
+    nodes, endings = prefix_trie(turns, conversations)
+    node = ["conv_id", "depth"]
+    listed = F.array_join(F.col("members").cast("array<string>"), ",")
+    digests = joined_sha256(endings, node, F.col("members")[0], listed, ",")
+    return nodes.join(digests, node, "left").select(
+        *nodes.drop("n_tokens").columns, F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"), "n_tokens"
+    )
+
+
+def manifest_audit(docs: DataFrame) -> DataFrame:
+    """Per document: its place in the Merkle manifest, and whether its proof accepts the row that was presented for it.
+
+    ``presented_leaf`` is the leaf hash of that row. Where it is null, the document itself was presented.
+    """
+    manifest = merkle_manifest(docs, keep=["presented_leaf"])
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    return manifest.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        fold_proof(F.coalesce("presented_leaf", "leaf"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def shard_listing(spark: SparkSession, source: str, *, out: str | None = None) -> DataFrame:
+    """Shuffle the documents into 24 shards under ``out``, and list where the written files hold each one.
+
+    The shards are even in ``rows``. Adding a shard moves rows between all of them, so there is no ``grown_shard``.
+    """
+    folder = out or scratch_folder(spark, "shards").path
+    text = or_empty("text").cast("binary")
+    return write_shards(read_corpus_table(spark, source, "documents"), folder, N_SHARDS).select(
+        "doc_id",
+        (F.length(text).cast("long") + RECORD_BYTES).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
 
