@@ -36,6 +36,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(location) or [])
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system and all folders above it."""
+    files, location = _resolve(spark.sparkContext, path)
+    return files.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
     files, location = _resolve(spark.sparkContext, path)

@@ -35,6 +35,11 @@ def stripped(text: Column | str) -> Column:
     return F.nullif(F.regexp_replace(text, _EDGE_SPACE, ""), F.lit(""))
 
 
+def url_decoded(text: Column) -> Column:
+    """A part of a path with its percent escapes undone. A plus sign stays what it is."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def comma_list(texts: Column | str) -> Column:
     """An array of texts, sorted and joined by commas; null for an empty array."""
     return F.when(F.size(texts) > 0, F.array_join(F.sort_array(texts), ","))

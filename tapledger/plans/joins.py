@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tapledger.folders import scratch_folder, size_in_bytes
+from tapledger.functions.text import named
 from tapledger.plans.lineage import materialize, materialize_and_measure
 from tapledger.plans.skew import PIECES, HotKeys, estimate_rows, has_about_at_most, hot_keys, rows_per_task
 
@@ -36,7 +37,7 @@ def _scatter(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
     Each task first sorts its hot rows by a hash of their content. A retry then deals them the same way in whatever
     order it reads them, as in Spark's own round-robin repartitioning.
     """
-    content = F.when(F.col(PIECES) > 1, F.xxhash64(*[name for name, kind in rows.dtypes if "map<" not in kind]))
+    content = F.when(F.col(PIECES) > 1, F.xxhash64(*[named(name) for name, kind in rows.dtypes if "map<" not in kind]))
     piece = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.col(PIECES))
     in_order = hot.with_pieces(rows).withColumn(salt, content).sortWithinPartitions(salt)
     return in_order.withColumn(salt, piece).drop(PIECES)

@@ -138,6 +138,7 @@ SCHEMAS = {
         country_code=TEXT,
     ),
     "registration": record(reg_id=LONG, merchant_code=TEXT, created=TIME),
+    "card_range": record(range_low=TEXT, range_high=TEXT, brand=TEXT),
     "card_prefix": record(prefix=TEXT, brand=TEXT),
     "card_sketch": record(oper_id=LONG, day=DATE, sketch=BinaryType()),
     "audit_record": record(audit_id=LONG, oper_id=LONG, dttm=TIME),
@@ -161,3 +162,5 @@ TIME_COLUMNS = {
 
 # The partition column of a fact table that is stored split by the date of its time column.
 DAY = "stored_day"
+# What stands for null in the name of a partition's folder.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"

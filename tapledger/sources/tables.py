@@ -5,13 +5,15 @@ runs on the snapshot left by a repair: ``source=[snapshot, original]``.
 """
 
 import os
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.folders import exists
+from tapledger.functions.digests import content_digest
 from tapledger.functions.times import Period, on_dates
 from tapledger.plans.concurrent import for_each
 from tapledger.sources.schemas import DAY, SCHEMAS
@@ -40,40 +42,54 @@ def locate_table(spark: SparkSession, source: Source, name: str) -> str:
     return next((path for path in paths if exists(spark, path)), table_path(base, name))
 
 
+def files_digest(spark: SparkSession, source: Source, name: str) -> str:
+    """A text that changes whenever a file of a table is added, removed or written again. No file is opened."""
+    files = spark.read.load(locate_table(spark, source, name), "binaryFile", recursiveFileLookup=True)
+    return files.agg(content_digest("path", "length", "modificationTime")).first()[0]
+
+
+def require_columns(found: Collection[str], name: str) -> None:
+    """Refuse a table unless the lower-case names ``found`` include all its declared columns."""
+    if missing := [column for column in SCHEMAS[name].names if column not in found]:
+        raise MissingColumnError(f"table {name} lacks the required column(s): {', '.join(missing)}")
+
+
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """Give the table's declared columns their types and order. Other columns pass through after them."""
     declared = SCHEMAS[name]
     found = {field.name.lower(): field for field in rows.schema}
-    missing = [column for column in declared.names if column not in found]
-    if missing:
-        raise MissingColumnError(f"table {name} lacks the required column(s): {', '.join(missing)}")
+    require_columns(found, name)
     if rows.schema == declared:
         return rows
     typed = [F.col(field.name).cast(field.dataType).alias(field.name) for field in declared]
     return rows.select(*typed, *[f"`{field.name}`" for key, field in found.items() if key not in declared.names])
 
 
-def read_files(spark: SparkSession, path: str, name: str, *, may_be_empty: bool = False) -> DataFrame:
+def _read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A table's files as they are stored, with the columns by which its folders are split."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
         # A finished write of no rows, split by day, leaves no file to take the columns from.
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or not (may_be_empty or exists(spark, f"{path}/_SUCCESS")):
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or not exists(spark, f"{path}/_SUCCESS"):
             raise
         return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def read_table(spark: SparkSession, source: Source, name: str, during: Period | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession, source: Source, name: str, during: Period | None = None, days: Collection[date] | None = None
+) -> DataFrame:
     """Read a table and check it against its declared schema.
 
-    If the table is stored split by day, ``during`` skips the days outside that period. It is not a
-    filter: callers still test the time of each row.
+    If the table is stored split by day, ``during`` skips the days outside that period, and ``days`` all but those.
+    Neither is a filter: callers still test the time of each row.
     """
-    rows = read_files(spark, locate_table(spark, source, name), name)
+    rows = _read_files(spark, locate_table(spark, source, name), name)
     if DAY in rows.columns:
         if during is not None:
             rows = rows.where(on_dates(DAY, during.start.date(), during.end.date()))
+        if days is not None:
+            rows = rows.where(F.col(DAY).isin(*days))
         rows = rows.drop(DAY)
     return conform(rows, name)
 

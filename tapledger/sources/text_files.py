@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapledger.folders import folder_depth, matching
-from tapledger.functions.text import stripped
+from tapledger.functions.text import stripped, url_decoded
 from tapledger.plans.joins import MeasuredTable
 from tapledger.plans.lineage import materialize
 from tapledger.sources.tables import Source, read_table
@@ -30,10 +30,9 @@ def _scan(spark: SparkSession, path: str, prefix: str) -> DataFrame:
     )
 
 
-def _path_below(uri: str, depth: int) -> Column:
+def path_below(uri: str, depth: int) -> Column:
     """A file's URI as a plain path without its scheme, host and first ``depth`` folders."""
-    rest = F.regexp_replace(uri, rf"^[^/]*(//[^/]*)?/([^/]*/){{{depth}}}", "")
-    return F.url_decode(F.replace(rest, F.lit("+"), F.lit("%2B")))
+    return url_decoded(F.regexp_replace(uri, rf"^[^/]*(//[^/]*)?/([^/]*/){{{depth}}}", ""))
 
 
 def read_text_lines(spark: SparkSession, path: str, prefix: str = "") -> DataFrame:
@@ -52,7 +51,7 @@ def read_text_lines(spark: SparkSession, path: str, prefix: str = "") -> DataFra
     blocks = (
         scanned.groupBy("path", "block")
         .agg(F.count("*").alias("n_lines"), F.min("place").alias("first_place"))
-        .withColumn("file", F.regexp_replace(_path_below("path", folder_depth(spark, path)), _FILE_IN_PARTS, "$1"))
+        .withColumn("file", F.regexp_replace(path_below("path", folder_depth(spark, path)), _FILE_IN_PARTS, "$1"))
         .select(
             "path",
             "block",

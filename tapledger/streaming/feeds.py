@@ -1,37 +1,86 @@
 """Feeds: folders in which files keep arriving. Without one, a stream replays the stored history."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from tapledger.folders import is_file
-from tapledger.sources.schemas import SCHEMAS
-from tapledger.sources.tables import Source, conform, locate_table, read_files
+from tapledger.folders import folder_depth, is_file
+from tapledger.functions.text import url_decoded
+from tapledger.sources.schemas import NULL_FOLDER, SCHEMAS
+from tapledger.sources.tables import Source, locate_table, require_columns
+from tapledger.sources.text_files import path_below
 
 # The files that are there at the start are taken in about this many batches, so that a stop loses little work.
 CATCH_UP_BATCHES = 3
 # Keeps a batch manageable when a stream has been down for long.
 MAX_FILES_PER_BATCH = 10_000
 
+# What the reader fills in, by type, for a column that a file lacks. Null would pass for a value.
+_ABSENT = {
+    "string": r"'\u0000absent\u0000'",
+    "int": "-2147483629",
+    "bigint": "-9223372036854775783L",
+    "date": "DATE '0001-01-07'",
+    "timestamp": "TIMESTAMP '0001-01-07 00:00:00.000007Z'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '0001-01-07 00:00:00.000007'",
+}
+
 
 def table_feed(spark: SparkSession, source: Source, name: str, feeds: str | None = None) -> DataFrame:
     """The stream of Parquet files arriving in ``<feeds>/<name>`` or, without ``feeds``, of the table in ``source``.
 
-    The files are read where they lie, and may be split into folders by any columns, as for a batch job. A feed whose
-    files lack a declared column is refused when the stream starts.
+    Each file is held to the declared schema by itself. A column may come from a folder ``<column>=<value>`` on its
+    path, and the feed may start empty or change its folders at any time. A feed whose first files lack a column is
+    refused at the start. A later file that lacks one which the query uses stops it with an error that names both.
+    Nothing of that batch is kept, so mend the file where it lies and start again.
     """
     path = locate_table(spark, source, name) if feeds is None else f"{feeds}/{name}"
-    present = read_files(spark, path, name, may_be_empty=feeds is not None)
-    n_files = len(present.inputFiles())
-    per_batch = min(max(round(n_files / CATCH_UP_BATCHES), 1), MAX_FILES_PER_BATCH) if n_files else MAX_FILES_PER_BATCH
-    if is_file(spark, path):
-        # A stream takes a plain path for a folder, so a single file is named by a pattern.
-        path = f"{path[:-1]}[{path[-1]}]"
-    arriving = spark.readStream.load(path, "parquet", present.schema, maxFilesPerTrigger=per_batch, maxFileAge="36500d")
-    return conform(arriving, name).select(*SCHEMAS[name].names)
+    waiting, stored = _waiting_files(spark, path), {field.name: field for field in SCHEMAS[name]}
+    if waiting:
+        found = {field.name.lower(): field for field in spark.read.parquet(path, recursiveFileLookup=True).schema}
+        require_columns({*found, *re.findall(r"/(\w+)=", "".join(waiting).lower())}, name)
+        stored = {column: found.get(column, field) for column, field in stored.items()}
+    arriving = _arriving(spark, path, len(waiting), "parquet", StructType([*map(_marking_absence, stored.values())]))
+    file = path_below("_metadata.file_path", folder_depth(spark, path))
+    return arriving.select(*[_checked(stored[field.name], field, file).alias(field.name) for field in SCHEMAS[name]])
 
 
 def log_feed(spark: SparkSession, source: Source, logs: str | None = None) -> DataFrame:
-    """The stream of each ``line`` of the log files arriving in ``logs``, or else of the archived logs."""
+    """The stream of each ``line`` of the log files arriving under ``logs``, or else of the archived logs."""
     if logs is None:
         return table_feed(spark, source, "file_lines").where(F.col("folder") == "log").select("line")
-    return spark.readStream.load(logs, "text", lineSep="\n", maxFilesPerTrigger=MAX_FILES_PER_BATCH).toDF("line")
+    return _arriving(spark, logs, len(_waiting_files(spark, logs)), "text", lineSep="\n").toDF("line")
+
+
+def _waiting_files(spark: SparkSession, path: str) -> list[str]:
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).inputFiles()
+
+
+def _arriving(
+    spark: SparkSession, path: str, n_waiting: int, kind: str, schema: StructType | None = None, **options: str
+) -> DataFrame:
+    """Every file at any depth under a path, however old. Spark's default would skip those a week behind the newest."""
+    share = max(round(n_waiting / CATCH_UP_BATCHES), 1) if n_waiting else MAX_FILES_PER_BATCH
+    if is_file(spark, path):
+        # A stream takes a plain path for a folder, so a single file is named by a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    options |= {"maxFilesPerTrigger": min(share, MAX_FILES_PER_BATCH), "maxFileAge": "36500d"}
+    return spark.readStream.load(path, kind, schema, recursiveFileLookup=True, **options)
+
+
+def _marking_absence(field: StructField) -> StructField:
+    mark = _ABSENT.get(field.dataType.simpleString())
+    return StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": mark} if mark else None)
+
+
+def _checked(stored: StructField, declared: StructField, file: Column) -> Column:
+    """A column from the file, or else from the file's path, or else an error."""
+    value, mark = F.col(stored.name), _ABSENT.get(stored.dataType.simpleString())
+    if mark is None:
+        return value.cast(declared.dataType)
+    in_path = F.regexp_extract(file, rf"(?i)(?:^|/){declared.name}=([^/]+)/", 1)
+    lacking = F.raise_error(F.concat(F.lit("file "), file, F.lit(f" lacks the required column {declared.name}")))
+    from_path = F.when(in_path == "", lacking).when(in_path != NULL_FOLDER, url_decoded(in_path))
+    return F.when(value == F.expr(mark), from_path.cast(declared.dataType)).otherwise(value.cast(declared.dataType))

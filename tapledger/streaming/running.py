@@ -9,9 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapledger.folders import scratch_scope
 from tapledger.sinks.merged_tables import UpsertTable
-from tapledger.sources.schemas import DAY
-
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+from tapledger.sources.schemas import DAY, NULL_FOLDER
 
 
 @dataclass(frozen=True)
@@ -19,12 +17,12 @@ class Follower:
     """A running query, and a way to read the table it keeps."""
 
     query: StreamingQuery
-    read: Callable[[], DataFrame]
+    read: Callable[..., DataFrame]
 
-    def finish(self) -> DataFrame:
-        """Wait until the query stops, and read its table. An error in the query is raised here."""
+    def finish(self, *selection: object) -> DataFrame:
+        """Wait until the query stops, and read its table or a selection of it. An error in the query is raised here."""
         self.query.awaitTermination()
-        return self.read()
+        return self.read(*selection)
 
 
 def start(writer: DataStreamWriter, folder: str, every: timedelta | None) -> StreamingQuery:
@@ -80,5 +78,5 @@ def days_of(batch: DataFrame, day: Column | str = DAY) -> set[date | None]:
 def day_folders(days: set[date | None], before: int = 0, after: int = 0, column: str = DAY) -> str:
     """A glob pattern for the folders of some days and of the days around each."""
     shifts = [timedelta(days=shift) for shift in range(-before, after + 1)]
-    names = {_NULL_FOLDER if day is None else str(day + shift) for day in days for shift in shifts}
+    names = {NULL_FOLDER if day is None else str(day + shift) for day in days for shift in shifts}
     return f"{column}={{{','.join(sorted(names))}}}"

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tapledger.plans.joins import BROADCAST_BYTES
+from tapledger.plans.key_lists import PUSHED_KEYS
 from tapledger.plans.skew import ROWS_PER_TASK
 from tapledger.sources.schemas import SCHEMAS
 
+NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Settings that give small tables the plans meant for large ones: hot keys are split and no table is broadcast.
-AS_IF_LARGE = {ROWS_PER_TASK: "12", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_LARGE = {ROWS_PER_TASK: "12", BROADCAST_BYTES: "0", PUSHED_KEYS: "3", **NO_AUTOMATIC_BROADCAST}
 
 
 def at(text: str) -> datetime:
@@ -73,6 +75,30 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame, table: str) -> int:
+    """Run a query, and count the rows that its scans could not skip in the files of one table."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows = rows.select("*")
+        rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    of_table = [scan for scan in scans if f"/{table}.parquet" in scan.relation().location().rootPaths().toString()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in of_table)
+
+
+def file_states(folder: str | Path, pattern: str) -> dict[Path, tuple[int, int]]:
+    """The identity and last change of each matching file, to tell later whether it was touched."""
+    return {path: (path.stat().st_ino, path.stat().st_mtime_ns) for path in Path(folder).glob(pattern)}
+
+
+def make_unreadable(folder: str | Path, pattern: str) -> None:
+    """Overwrite a test's own Parquet files with made-up bytes, so that any query which opens one fails."""
+    paths = list(Path(folder).glob(pattern))
+    assert paths, f"nothing matches {pattern}"
+    for path in paths:
+        path.write_bytes(b"corrupted on purpose")
+
+
 def in_order(rows: DataFrame, *columns: str) -> list:
     """The rows as tuples, or as plain values for one column, in the order in which they come."""
     found = rows.select(*columns or rows.columns).collect()
