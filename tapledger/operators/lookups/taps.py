@@ -1,4 +1,7 @@
-"""Look-ups of taps: by terminal, in the registration queue, and on their way into clearing."""
+"""Look-ups of taps: by terminal, in the registration queue, and on their way into clearing.
+
+They work on any source. On tables that ``load_fare_tables`` wrote, they skip nearly all row groups.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 from tapledger.functions.payments import of_operators
 from tapledger.functions.times import Period
 from tapledger.plans.joins import MeasuredTable, lookup
+from tapledger.plans.key_lists import scanned_for
 from tapledger.plans.lineage import materialize
 from tapledger.plans.ordered import with_position
 from tapledger.sources.tables import Source, read_table, read_tables
@@ -39,15 +43,21 @@ def queue_ends(queue: DataFrame, count: int = 10, newest: bool = False) -> DataF
     )
 
 
+def _with_listed_id(table: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """A few ids go to the scan, a longer list is broadcast, and any list is joined."""
+    listed = MeasuredTable(ids)
+    return listed.join_to(scanned_for(table, listed.rows, key) if listed.is_small else table, [key], "left_semi")
+
+
 def clearing_ids_of_taps(tickets: DataFrame, tap_ids: DataFrame) -> DataFrame:
     """The distinct ``clearing_id`` values, null included, that the ticket results give each ``tap_id``."""
-    return MeasuredTable(tap_ids).join_to(tickets.select("tap_id", "clearing_id"), ["tap_id"], "left_semi").distinct()
+    return _with_listed_id(tickets.select("tap_id", "clearing_id"), tap_ids, "tap_id").distinct()
 
 
 def clearing_items_by_id(items: DataFrame, item_ids: DataFrame) -> DataFrame:
     """The run, window and payment reference of the items named in the column ``cldi_id``."""
     placed = items.select("cldi_id", "clearing_day_id", "business_date", "paywindow_id", "vs")
-    return MeasuredTable(item_ids.distinct()).join_to(placed, ["cldi_id"], "left_semi")
+    return _with_listed_id(placed, item_ids.distinct(), "cldi_id")
 
 
 def trace_taps(tap_ids: DataFrame, tickets: DataFrame, items: DataFrame) -> DataFrame:

@@ -14,26 +14,36 @@ from tapledger.functions.text import usual_spelling
 from tapledger.notify import OK, WARNING, Notify, log_figures
 from tapledger.plans.concurrent import for_each
 from tapledger.sinks.append_once import read_stored
+from tapledger.sinks.layouts import clustered, searchable
 from tapledger.sinks.merged_tables import UpsertTable
 from tapledger.sinks.replacing import replace_parts
 from tapledger.sources.schemas import DAY, KEY_COLUMNS, REPEATING_TABLES, TIME_COLUMNS
 from tapledger.sources.tables import Source, read_table, read_tables, table_path
 
 _STAGE_NAMES = {"pay_window": {"stage": WINDOW_STAGES}, "clearing_item": {"clearing_stage": CLEARING_STAGES}}
+# The order of a day's rows. Taps are looked up by terminal, and their time spreads a busy one over several tasks.
+_ORDER = {name: [key] for name, key in KEY_COLUMNS.items()} | {
+    "tap": ["term_id", "server_dttm", "tapid"],
+    "stoplist_inc": ["dttm", "token"],
+    "ticket_result": ["tap_id", "clearing_id"],
+}
+# The ids by which single rows are looked up.
+_SEARCHED = {"tap": ["tapid"], "ticket_result": ["tap_id"], "clearing_item": ["cldi_id"]}
 
 
 def cleaned(raw: DataFrame, name: str) -> DataFrame:
     """A fact table without exact repeats, with lower-case tokens and known stages in their usual spelling."""
     stages = {column: usual_spelling(column, names) for column, names in _STAGE_NAMES.get(name, {}).items()}
-    return raw.distinct().withColumns({"token": card(), **stages})
+    return raw.distinct().withColumns(stages | ({"token": card()} if "token" in raw.columns else {}))
 
 
 def _cleaned_by_day(raw: DataFrame, name: str) -> DataFrame:
-    """The cleaned rows, arranged so that a small day makes few files and a large one many tasks."""
+    """The cleaned rows in sorted ranges, so that a small day makes few files and a large one many tasks."""
+    order = [DAY, *_ORDER[name]]
     if name in REPEATING_TABLES:
-        return cleaned(raw, name).hint("rebalance", DAY)
+        return clustered(cleaned(raw, name), order)
     # Where repeats are an accident, they need not be merged before the shuffle, and one shuffle does both.
-    return cleaned(raw.repartitionByRange(DAY, KEY_COLUMNS[name]), name)
+    return cleaned(raw.repartitionByRange(*order), name).sortWithinPartitions(*order)
 
 
 def _rows_per_day(rows: DataFrame) -> dict[date | None, int]:
@@ -45,7 +55,7 @@ def _with_stored_rows(fresh: DataFrame, stored: DataFrame, name: str) -> DataFra
     days = fresh.select(F.col(DAY).alias("_day")).distinct()
     stored = stored.join(days, F.col(DAY).eqNullSafe(F.col("_day")), "left_semi")
     kept = stored.join(fresh, KEY_COLUMNS[name], "left_anti") if name in KEY_COLUMNS else stored.exceptAll(fresh)
-    return fresh.unionByName(kept).hint("rebalance", DAY)
+    return clustered(fresh.unionByName(kept), [DAY, *_ORDER[name]])
 
 
 def _store(raw: DataFrame, name: str, path: str, merge: bool) -> list[date | None]:
@@ -54,20 +64,20 @@ def _store(raw: DataFrame, name: str, path: str, merge: bool) -> list[date | Non
     if exists(spark, path):
         stored = read_stored(spark, path, raw.schema)
         before = _rows_per_day(stored)
-        rows = _with_stored_rows(rows, stored, name) if merge else rows
-    replace_parts(spark, rows.write.format("parquet"), path, [DAY])
+        rows = _with_stored_rows(cleaned(raw, name), stored, name) if merge else rows
+    replace_parts(spark, searchable(rows, _SEARCHED.get(name, [])), path, [DAY])
     after = _rows_per_day(read_stored(spark, path, raw.schema)) if before else {}
     return sorted((day for day in before if after.get(day, 0) < before[day]), key=str)
 
 
 def _day_counts(raw: DataFrame, name: str, path: str) -> DataFrame:
     """Compare what was read with what is stored."""
-    spark = raw.sparkSession
+    spark, token = raw.sparkSession, F.col("token") if "token" in raw.columns else F.lit(None)
     read = raw.groupBy(F.col(DAY).alias("day")).agg(F.count("*").alias("n_read"))
     stored = (
         read_stored(spark, path, raw.schema)
         .groupBy(DAY)
-        .agg(F.count("*").alias("n_stored"), F.count_distinct("token").alias("n_tokens"))
+        .agg(F.count("*").alias("n_stored"), F.count_distinct(token).alias("n_tokens"))
     )
     return (
         read.join(stored, F.col("day").eqNullSafe(F.col(DAY)), "left")
@@ -90,9 +100,12 @@ def load_fare_tables(
     Nothing is written unless every table has its declared columns. A rerun replaces the days it brings, and warns
     of any that shrink. With ``merge`` it adds its rows to those days instead, which suits late rows. The folder
     written is itself a source, on which jobs that cover a period read only that period's days.
+
+    The files are laid out for look-ups: a day's taps are sorted by terminal, and the ids of taps and clearing items
+    have Bloom filters. ``tables`` may also name ``ticket_result``, which has no time and so lies under the null day.
     """
     raw = dict(zip(tables, read_tables(spark, source, *tables)))
-    raw = {name: rows.withColumn(DAY, F.to_date(TIME_COLUMNS[name])) for name, rows in raw.items()}
+    raw = {name: rows.withColumn(DAY, F.to_date(TIME_COLUMNS.get(name, F.lit(None)))) for name, rows in raw.items()}
     folder = job_folder(spark, out, "load_fare_tables")
 
     def load(name: str) -> tuple[list, DataFrame]:
