@@ -14,7 +14,7 @@ from tapledger.functions.payments import PUBLISHED, is_published, of_operators
 from tapledger.functions.times import Period
 from tapledger.notify import OK, WARNING, Notify, log_figures
 from tapledger.sinks.append_once import no_rows, read_stored
-from tapledger.sinks.messages import as_messages, mark_delivered, send_to_kafka, undelivered_outbox, write_outbox
+from tapledger.sinks.messages import KAFKA, as_messages, mark_delivered, send_to_kafka, undelivered_outbox, write_outbox
 from tapledger.sinks.snapshots import write_snapshot
 from tapledger.sources.schemas import KEY_COLUMNS, REPEATING_TABLES, TEXT, TIME_COLUMNS, record
 from tapledger.sources.tables import Source, read_tables
@@ -127,15 +127,15 @@ def republish_extract(
     return written
 
 
-def deliver_outbox(spark: SparkSession, source: str, *, servers: str) -> DataFrame:
+def deliver_outbox(spark: SparkSession, source: str, *, servers: str, connector: str = KAFKA) -> DataFrame:
     """Send the waiting outbox of a store, given as the source, to Kafka, and count its messages per topic.
 
-    The outbox is marked once all is sent, so a second delivery sends nothing.
+    The outbox is marked once all is sent, so a second delivery sends nothing. One that fails leaves the outbox waiting.
     """
     outbox = undelivered_outbox(spark, source)
     messages = read_stored(spark, outbox, _SENT_COLUMNS) if outbox else no_rows(spark, _SENT_COLUMNS)
     if outbox:
-        send_to_kafka(messages, servers)
+        send_to_kafka(messages, servers, connector)
         mark_delivered(spark, outbox)
     return messages.groupBy("topic").agg(F.count("*").alias("n_messages"))
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tapledger.folders import exists, touch
 from tapledger.sinks.versions import complete_versions, new_version
 
+KAFKA = "kafka"
+
 _DELIVERED = "_DELIVERED"
 
 # Spark's defaults would leave out null fields and cut times to milliseconds.
@@ -48,7 +50,10 @@ def mark_delivered(spark: SparkSession, outbox: str) -> None:
     touch(spark, f"{outbox}/{_DELIVERED}")
 
 
-def send_to_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
-    """Send messages to their topics, at least once each. Needs Spark's Kafka connector on the class path."""
-    keyed = messages.select("topic", F.col("message_key").alias("key"), "value")
-    keyed.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save()
+def send_to_kafka(messages: DataFrame, bootstrap_servers: str, connector: str = KAFKA) -> None:
+    """Send messages to their topics, at least once each, with key and value in UTF-8.
+
+    ``connector`` is Spark's Kafka connector, which must be on the class path, or any data source with its interface.
+    """
+    keyed = messages.select("topic", F.col("message_key").cast("binary").alias("key"), F.col("value").cast("binary"))
+    keyed.write.format(connector).option("kafka.bootstrap.servers", bootstrap_servers).save(mode="append")

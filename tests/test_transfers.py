@@ -133,7 +133,7 @@ def deliver(spark, monkeypatch):
 
     def deliver_to_list(store):
         sent = []
-        monkeypatch.setattr(republishing, "send_to_kafka", lambda rows, _: sent.extend(values(rows, "value")))
+        monkeypatch.setattr(republishing, "send_to_kafka", lambda rows, *_: sent.extend(values(rows, "value")))
         assert sum(values(republishing.deliver_outbox(spark, store, servers="unused"), "n_messages")) == len(sent)
         return [json.loads(value) for value in sent]
 
