@@ -1,13 +1,38 @@
 """Spans of the clock, for times that have no zone."""
 
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tapledger.functions.text import as_column
 from tapledger.functions.times import EPOCH, instant
 
+MINUTE = timedelta(minutes=1)
+
 
 def slot_start(slot: Column | str, length: timedelta) -> Column:
     """The time at which a numbered slot of the clock begins; the inverse of ``slot_number``."""
     return instant(EPOCH) + (as_column(slot).cast("bigint") * int(length.total_seconds())).cast("interval second")
+
+
+@dataclass(frozen=True)
+class SlidingSpans:
+    """Spans that last ``window``, without their end. Span k starts at slot k of the length ``slide``."""
+
+    window: timedelta
+    slide: timedelta
+
+    def __post_init__(self) -> None:
+        if self.window % MINUTE or self.slide % MINUTE or not MINUTE <= self.slide <= self.window:
+            raise ValueError("the window and the slide are whole minutes, and the slide is at most the window")
+
+    def holding(self, minute: Column) -> tuple[Column, Column]:
+        """The first and the last span that hold a numbered minute."""
+        window, slide = self.window // MINUTE, self.slide // MINUTE
+        return F.floor((minute - window) / slide) + 1, F.floor(minute / slide)
+
+    def meeting(self, start: datetime, end: datetime) -> range:
+        """The spans that hold any time from ``start`` to ``end``."""
+        return range((start - EPOCH - self.window) // self.slide + 1, (end - EPOCH) // self.slide + 1)

@@ -6,17 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger import defaults
-from tapledger.folders import job_folder
+from tapledger.folders import job_folder, scratch_scope
 from tapledger.notify import Notify, log_figures
 from tapledger.operators.monitors.tap_backlog import announce_backlogs, judge_backlogs
-from tapledger.plans.joins import narrowed
-from tapledger.plans.lineage import materialize_counted
-from tapledger.sinks.append_once import append_rows, read_stored
-from tapledger.sinks.merged_tables import MergedTable
+from tapledger.plans.joins import MeasuredTable
+from tapledger.plans.key_lists import scanned_for
+from tapledger.plans.lineage import materialize
+from tapledger.sinks.append_once import no_rows
+from tapledger.sinks.layouts import clustered, searchable
+from tapledger.sinks.versions import Version, complete_versions, new_version
+from tapledger.sources.schemas import SCHEMAS
 from tapledger.sources.tables import Source, read_tables
 from tapledger.streaming.feeds import table_feed
 from tapledger.streaming.running import Follower, start
 
+MERGE_EVERY = 16
+
+# A row of the queue, or a registration, which has only the tap id.
+_EVENT = SCHEMAS["tap_temp"]
+
 
 def still_waiting(events: DataFrame) -> DataFrame:
     """Each queued tap that no row without an operator has settled, with the earliest time at which it was queued."""
@@ -25,31 +33,74 @@ def still_waiting(events: DataFrame) -> DataFrame:
     return waiting.join(settled, "tapid", "left_anti")
 
 
+class Backlog:
+    """A journal of queued and registered taps, and the waiting taps as of a high-water mark in it.
+
+    The journal has a *segment* for each batch, numbered like it and labelled with its length. Reading moves the mark
+    on: the taps that wait meet only the new segments. A queue row may come later than its registration, so a tap that
+    newly seems to wait is also looked up in the older segments, once. These are sorted by tap id and have Bloom
+    filters. Every ``merge_every`` segments of one length are joined into a longer one, so the look-up opens few.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, merge_every: int = MERGE_EVERY) -> None:
+        self.spark, self.merge_every = spark, merge_every
+        self._journal, self._marks = f"{folder}/journal", f"{folder}/waiting"
+
+    def record(self, events: DataFrame, batch: int) -> None:
+        """Add a batch to the journal, unless it is there."""
+        if any(segment.number == batch for segment in complete_versions(self.spark, self._journal)):
+            return
+        self._write_segment(events, batch, 1)
+        length = 1
+        while (batch + 1) % (length * self.merge_every) == 0:
+            length *= self.merge_every
+        if length > 1:
+            self._write_segment(self._registered(after=batch - length, until=batch), batch, length)
+
+    def waiting(self) -> DataFrame:
+        """The waiting taps as of the last recorded batch. Without a new batch, no file of the journal is read."""
+        known = complete_versions(self.spark, self._marks)[-1:]
+        mark = known[0].number if known else -1
+        segments = complete_versions(self.spark, self._journal)
+        new = [segment for segment in segments if segment.number > mark and segment.label == "1"]
+        if not new:
+            return self._read(known)
+        with scratch_scope(), new_version(self.spark, self._marks, "waiting", new[-1].number) as folder:
+            waiting = still_waiting(self._read(known + new))
+            if known:
+                waiting = materialize(waiting)
+                newcomers = MeasuredTable(waiting.select("tapid").subtract(self._read(known).select("tapid")))
+                history = scanned_for(self._registered(after=-1, until=mark).select("tapid"), newcomers.rows, "tapid")
+                waiting = waiting.join(newcomers.join_to(history, ["tapid"], "left_semi"), "tapid", "left_anti")
+            waiting.write.parquet(folder.path)
+        return self.spark.read.schema(_EVENT).parquet(folder.path)
+
+    def _write_segment(self, events: DataFrame, last_batch: int, length: int) -> None:
+        with new_version(self.spark, self._journal, str(length), last_batch) as folder:
+            searchable(clustered(events.distinct(), _EVENT.names), ["tapid"]).save(folder.path)
+
+    def _registered(self, after: int, until: int) -> DataFrame:
+        """The registrations of a stretch of batches, from the longest segments that make it up."""
+        segments, chosen = complete_versions(self.spark, self._journal), []
+        for segment in sorted(segments, key=lambda each: (each.number, int(each.label)), reverse=True):
+            if after < segment.number <= until:
+                chosen.append(segment)
+                until = segment.number - int(segment.label)
+        return self._read(chosen).where(F.col("oper_id").isNull())
+
+    def _read(self, versions: list[Version]) -> DataFrame:
+        if not versions:
+            return no_rows(self.spark, _EVENT)
+        return self.spark.read.schema(_EVENT).parquet(*[version.path for version in versions])
+
+
 def follow_backlog(
     queued: DataFrame, registered: DataFrame, folder: str, *, every: timedelta | None = None
 ) -> Follower:
-    """Keep a table of the waiting taps, without any state in Spark.
-
-    The table holds the waiting taps and the registrations since it was last compacted, so the work of a batch does
-    not grow with the history. A queue row may come later still than its registration. All registered ids therefore
-    also go to a journal, against which the few taps that seem to wait are checked on reading.
-    """
-    spark, journal = queued.sparkSession, f"{folder}/registered"
-    registered = registered.select("tapid")
-    events = queued.select("tapid", "oper_id", "server_dttm").dropna().unionByName(registered, allowMissingColumns=True)
-    table = MergedTable(spark, f"{folder}/table", events.schema, still_waiting)
-
-    def store(batch: DataFrame, number: int) -> None:
-        # A repeated batch repeats ids in the journal, which does no harm.
-        append_rows(batch.where(F.col("oper_id").isNull()).select("tapid"), journal)
-        table.merge(batch, number)
-
-    def read() -> DataFrame:
-        candidates = materialize_counted(table.read())
-        known = narrowed(read_stored(spark, journal, registered.schema), candidates, ["tapid"])
-        return candidates.join(known.distinct(), "tapid", "left_anti")
-
-    return Follower(start(events.writeStream.foreachBatch(store), folder, every), read)
+    """Keep a :class:`Backlog` of the waiting taps, without any state in Spark."""
+    events = queued.select(*_EVENT.names).dropna().unionByName(registered.select("tapid"), allowMissingColumns=True)
+    backlog = Backlog(queued.sparkSession, folder)
+    return Follower(start(events.writeStream.foreachBatch(backlog.record), folder, every), backlog.waiting)
 
 
 def tap_backlog_stream(

@@ -1,12 +1,13 @@
 """Bursts of temporary authorisation failures, watched over sliding spans."""
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tapledger.folders import job_folder
-from tapledger.functions.times import slot_number
+from tapledger.folders import job_folder, matching
+from tapledger.functions.times import Period, slot_number
 from tapledger.operators.monitors.temp_failures import (
     BURST_SPAN,
     BURST_THRESHOLD,
@@ -14,13 +15,18 @@ from tapledger.operators.monitors.temp_failures import (
     operators_temp_failures,
     summarise_failures,
 )
-from tapledger.sinks.merged_tables import MergedTable
+from tapledger.sinks.append_once import append_rows, read_stored
+from tapledger.sources.schemas import DATE, DAY, INT, LONG, TEXT, record
 from tapledger.sources.tables import Source, read_table
 from tapledger.streaming.feeds import table_feed
-from tapledger.streaming.running import Follower, start
-from tapledger.streaming.spans import slot_start
+from tapledger.streaming.running import Follower, day_folders, start
+from tapledger.streaming.spans import MINUTE, SlidingSpans, slot_start
 
 SLIDE = timedelta(minutes=10)
+ALL_TIME = Period(datetime.min, datetime.max)
+
+_KIND = record(oper_id=LONG, resp_code=INT, resp_message=TEXT, resp_core=TEXT)
+_TALLY = StructType([*_KIND, *record(minute=LONG, times=LONG, batch=LONG)]).add(DAY, DATE)
 
 
 def follow_temp_failures(
@@ -28,40 +34,70 @@ def follow_temp_failures(
     operators: DataFrame,
     folder: str,
     *,
+    window: timedelta = BURST_SPAN,
+    slide: timedelta = SLIDE,
     threshold: int = BURST_THRESHOLD,
     every: timedelta | None = None,
 ) -> Follower:
-    """Keep a summary of the temporary failures per operator, response code and span of two hours.
+    """Keep a summary of the temporary failures per operator, response code and span.
 
-    Spark holds no state. Each batch stores its tallies per ten minutes, and these are combined into the overlapping
-    spans on reading, so a failure is stored once and counts however late it is.
+    Spark holds no state. Each batch adds its tallies per minute to the folders of their own days, so a failure is
+    stored once and counts however late it is, and nothing is ever rewritten. The spans are formed on reading, so
+    ``window`` and ``slide`` may change from run to run. ``read(during)`` gives the spans that meet a period, and
+    opens only their days.
     """
+    spark, spans, store = auths.sparkSession, SlidingSpans(window, slide), f"{folder}/tallies"
     failures = operators_temp_failures(auths.dropna(subset=["timestmp"]), operators).select(
         "oper_id",
         "resp_code",
-        slot_number("timestmp", SLIDE).cast("bigint").alias("slot"),
         F.substring("resp_message", 1, QUOTED_LENGTH).alias("resp_message"),
         "resp_core",
-        F.lit(1).cast("bigint").alias("times"),
+        slot_number("timestmp", MINUTE).cast("bigint").alias("minute"),
+        F.to_date("timestmp").alias(DAY),
     )
-    table = MergedTable(auths.sparkSession, f"{folder}/table", failures.schema, _tallied)
-    writer = failures.writeStream.foreachBatch(lambda batch, number: table.merge(_tallied(batch), number))
-    return Follower(start(writer, folder, every), lambda: _in_spans(table.read(), threshold))
 
+    def add(batch: DataFrame, number: int) -> None:
+        tallies = batch.groupBy(*batch.columns).agg(F.count("*").alias("times"))
+        append_rows(tallies.withColumn("batch", F.lit(number).cast("bigint")).hint("rebalance", DAY), store, [DAY])
+
+    def read(during: Period = ALL_TIME) -> DataFrame:
+        wanted = spans.meeting(during.start, during.end)
+        return _in_spans(_stored_tallies(spark, store, spans, wanted), spans, wanted, threshold)
+
+    return Follower(start(failures.writeStream.foreachBatch(add), folder, every), read)
+
+
+def _stored_tallies(spark: SparkSession, store: str, spans: SlidingSpans, wanted: range) -> DataFrame:
+    """The tallies of the days that some spans reach into."""
 
-def _tallied(failures: DataFrame) -> DataFrame:
-    return failures.groupBy(*failures.drop("times").columns).agg(F.sum("times").alias("times"))
+    def is_reached(day: date) -> bool:
+        whole = Period.of_days(day, day)
+        of_day = spans.meeting(whole.start, whole.end)
+        return of_day.start < wanted.stop and wanted.start < of_day.stop
 
+    days = {date.fromisoformat(path.rpartition("=")[2]) for path in matching(spark, f"{store}/{DAY}=*")}
+    # A batch that is repeated after a stop writes the very same rows again.
+    return read_stored(spark, store, _TALLY, day_folders(set(filter(is_reached, days)))).distinct()
 
-def _in_spans(tallies: DataFrame, threshold: int) -> DataFrame:
-    first_slots = F.sequence(F.col("slot") - (BURST_SPAN // SLIDE - 1), "slot")
-    groups = tallies.withColumn("first_slot", F.explode(first_slots)).groupBy("oper_id", "resp_code", "first_slot")
-    span_start = slot_start("first_slot", SLIDE)
+
+def _in_spans(tallies: DataFrame, spans: SlidingSpans, wanted: range, threshold: int) -> DataFrame:
+    """Minutes that lie in the same spans are added up before they are copied to each of these."""
+    first, last = spans.holding(F.col("minute"))
+    reach = {"first": F.greatest(first, F.lit(wanted[0])), "last": F.least(last, F.lit(wanted[-1]))}
+    groups = (
+        tallies.withColumns(reach)
+        .where("first <= last")
+        .groupBy(*_KIND.names, *reach)
+        .agg(F.sum("times").alias("times"))
+        .withColumn("span", F.explode(F.sequence(*reach)))
+        .groupBy("oper_id", "resp_code", "span")
+    )
+    span_start = slot_start("span", spans.slide)
     return summarise_failures(groups, threshold, F.col("times")).select(
         "oper_id",
         "resp_code",
         span_start.alias("span_start"),
-        (span_start + BURST_SPAN).alias("span_end"),
+        (span_start + spans.window).alias("span_end"),
         "n_failures",
         "flagged",
         "messages",
@@ -74,11 +110,19 @@ def temp_fail_stream(
     source: Source,
     *,
     feeds: str | None = None,
+    window: timedelta = BURST_SPAN,
+    slide: timedelta = SLIDE,
     threshold: int = BURST_THRESHOLD,
+    since: datetime = ALL_TIME.start,
+    until: datetime = ALL_TIME.end,
     out: str | None = None,
 ) -> DataFrame:
-    """Watch temporary authorisation failures over two-hour spans that move every ten minutes."""
+    """Watch temporary authorisation failures over spans, by default of two hours that move every ten minutes.
+
+    Returns the spans that hold any time from ``since`` to ``until``. A regular check passes ``since`` and then reads
+    only the last days, however long the history is.
+    """
     folder = job_folder(spark, out, "temp_fail_stream")
-    auths = table_feed(spark, source, "auth_tx", feeds)
-    operators = read_table(spark, source, "operators")
-    return follow_temp_failures(auths, operators, folder, threshold=threshold).finish()
+    auths, operators = table_feed(spark, source, "auth_tx", feeds), read_table(spark, source, "operators")
+    follower = follow_temp_failures(auths, operators, folder, window=window, slide=slide, threshold=threshold)
+    return follower.finish(Period(since, until))
