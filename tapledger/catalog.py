@@ -14,7 +14,7 @@ from tapledger.operators.audits.payment_references import (
 from tapledger.operators.audits.publishing import publish_gaps, publish_status_audit
 from tapledger.operators.audits.settlement import settlement_reconciliation, unsettled_closed_tokens
 from tapledger.operators.audits.terminals import terminal_clock_audit
-from tapledger.operators.configuration.card_prefixes import reload_archived_prefixes, reload_card_prefixes
+from tapledger.operators.configuration.card_prefixes import card_prefix_reload
 from tapledger.operators.configuration.cloning import clone_operator_config
 from tapledger.operators.configuration.settings import compare_operators, config_drift
 from tapledger.operators.debts.accounts import card_account_groups
@@ -47,6 +47,7 @@ from tapledger.operators.lookups.taps import (
 )
 from tapledger.operators.lookups.transactions import outbound_transactions, recent_declines, registration_counts
 from tapledger.operators.lookups.transit_operators import operator_lookup, operator_terminal_lookup, terminal_last_call
+from tapledger.operators.monitors.alerts import ten_minute_alerts
 from tapledger.operators.monitors.clearing import (
     clearing_monitor,
     clearing_run_status,
@@ -58,15 +59,16 @@ from tapledger.operators.monitors.tap_backlog import tap_backlog_monitor
 from tapledger.operators.monitors.temp_failures import temp_fail_monitor
 from tapledger.operators.repairs.cards import rebuild_last_ok_auth, reset_last_ok_auth
 from tapledger.operators.repairs.change_sets import repair_change_set
-from tapledger.operators.repairs.maintained_copy import apply_maintenance_request
 from tapledger.operators.repairs.payment_references import backfill_payment_references
 from tapledger.operators.repairs.preview import compare_snapshots, token_list_check
+from tapledger.operators.repairs.requests import apply_maintenance_request
 from tapledger.operators.repairs.tap_queue import purge_registered_taps
 from tapledger.operators.repairs.windows import close_open_windows, close_token_windows
 from tapledger.operators.reports.day_closing import day_closing_report
 from tapledger.operators.reports.debts import daily_debt_report, debt_auth_report
 from tapledger.operators.reports.monthly import active_terminal_report, monthly_operator_report
-from tapledger.operators.reports.transactions import daily_refund_report, daily_transaction_report
+from tapledger.operators.reports.refunds import daily_refund_report
+from tapledger.operators.reports.transactions import daily_transaction_report, restate_transaction_reports
 from tapledger.operators.statistics.authorisations import auth_approval_rollup, outage_incidents
 from tapledger.operators.statistics.clearing import clearing_trouble_streaks
 from tapledger.operators.statistics.distinct_cards import distinct_cards_between, distinct_cards_estimate
@@ -95,6 +97,7 @@ _JOBS = (
     monthly_operator_report,
     active_terminal_report,
     daily_transaction_report,
+    restate_transaction_reports,
     daily_refund_report,
     # Monitors
     clearing_run_status,
@@ -104,6 +107,7 @@ _JOBS = (
     health_check_runner,
     tap_backlog_monitor,
     temp_fail_monitor,
+    ten_minute_alerts,
     # Lookups
     run_sql,
     card_history,
@@ -162,8 +166,7 @@ _JOBS = (
     apply_maintenance_request,
     repair_change_set,
     # Configuration
-    reload_archived_prefixes,
-    reload_card_prefixes,
+    card_prefix_reload,
     clone_operator_config,
     compare_operators,
     config_drift,

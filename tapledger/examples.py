@@ -4,24 +4,29 @@ Each is a function of ``(spark, source)`` that calls a job with the operators, t
 data. The jobs themselves have no such defaults, so a forgotten argument never changes the wrong operator.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapledger.defaults import CLOCK
+from tapledger.folders import scratch_folder
 from tapledger.functions.payments import is_operator
+from tapledger.operators.configuration.card_prefixes import card_prefix_reload
 from tapledger.operators.configuration.cloning import clone_operator_config
 from tapledger.operators.configuration.settings import compare_operators
 from tapledger.operators.denylist.maintenance import denylist_bulk_add, denylist_bulk_remove
 from tapledger.operators.lookups.clearing import clearing_days_like
-from tapledger.operators.lookups.taps import taps_by_terminal, taps_by_terminal_range
+from tapledger.operators.lookups.taps import tap_clearing_trace, taps_by_terminal, taps_by_terminal_range
 from tapledger.operators.lookups.transit_operators import operator_lookup, operator_terminal_lookup
+from tapledger.operators.monitors.alerts import ten_minute_alerts
 from tapledger.operators.repairs.change_sets import repair_change_set
-from tapledger.operators.repairs.maintained_copy import Request, apply_maintenance_requests
+from tapledger.operators.repairs.requests import Request, apply_maintenance_requests, chained_repairs
 from tapledger.operators.repairs.tap_queue import purge_registered_taps
 from tapledger.operators.repairs.windows import close_open_windows
+from tapledger.operators.transfers.loading import load_fare_tables
 from tapledger.operators.transfers.republishing import AUDIT_TOPIC, republish_extract
-from tapledger.sources.tables import Source, read_table
+from tapledger.sources.tables import Source, folders_of, read_table
+from tapledger.streaming.temp_failures import temp_fail_stream
 
 FEBRUARY = {"start": datetime(2025, 2, 1), "end": datetime(2025, 2, 28, 18)}
 
@@ -46,6 +51,42 @@ def taps_by_terminal_range_example(spark: SparkSession, source: Source) -> DataF
     return taps_by_terminal_range(spark, source, term_id="OSKDRO-0001")
 
 
+def _loaded(spark: SparkSession, source: Source, *tables: str) -> str:
+    figures: dict = {}
+    load_fare_tables(spark, source, tables=tables, notify=figures.update)
+    return figures["folder"]
+
+
+def loaded_terminal_taps(spark: SparkSession, source: Source) -> DataFrame:
+    """Load the taps, which sorts each day by terminal, and list one terminal's from the few row groups that hold it."""
+    return taps_by_terminal_range_example(spark, _loaded(spark, source, "tap"))
+
+
+def loaded_tap_trace(spark: SparkSession, source: Source) -> DataFrame:
+    """Load ticket results and clearing items, and trace the archived list of taps through their Bloom filters."""
+    return tap_clearing_trace(spark, [_loaded(spark, source, "ticket_result", "clearing_item"), *folders_of(source)])
+
+
+def ten_minute_alerts_example(spark: SparkSession, source: Source) -> DataFrame:
+    """The checks of a day and a half, made in two runs, and all alerts that came of them."""
+    out = scratch_folder(spark, "alerts").path
+    ten_minute_alerts(spark, source, first_check=datetime(2025, 3, 11), as_of=datetime(2025, 3, 12, 11, 5), out=out)
+    return ten_minute_alerts(spark, source, as_of=datetime(2025, 3, 12, 14), history=True, out=out)
+
+
+def recent_temp_fail_spans(spark: SparkSession, source: Source) -> DataFrame:
+    """A closer look at the last day's failures: spans of 45 minutes that move every quarter of an hour."""
+    shape = {"window": timedelta(minutes=45), "slide": timedelta(minutes=15)}
+    return temp_fail_stream(spark, source, **shape, threshold=4, since=datetime(2025, 3, 12))
+
+
+def card_prefix_reload_example(spark: SparkSession, source: Source, **options) -> DataFrame:
+    """Load the deliveries of two days in turn, and return what the second changed."""
+    out = scratch_folder(spark, "prefixes").path
+    card_prefix_reload(spark, source, delivery_date=date(2025, 3, 11), out=out, **options)
+    return card_prefix_reload(spark, source, delivery_date=date(2025, 3, 12), out=out, **options)
+
+
 def clearing_days_like_example(spark: SparkSession, source: Source) -> DataFrame:
     """February's payment runs of the operators 300 to 399."""
     return clearing_days_like(spark, source, pattern="03__-payment-202502%")
@@ -97,6 +138,18 @@ def maintenance_requests_example(spark: SparkSession, source: Source, **options)
     return apply_maintenance_requests(spark, source, requests, **options)
 
 
+def chained_repairs_example(spark: SparkSession, source: Source, **options) -> DataFrame:
+    """Reset some cards, backfill three days' references in two goes, and pass one configuration on twice."""
+    requests = [
+        Request("reset cards", "reset_auth"),
+        Request("backfill the first day", "backfill", first_day=date(2025, 2, 26)),
+        Request("backfill the rest", "backfill", first_day=date(2025, 2, 27), last_day=date(2025, 2, 28)),
+        Request("set up DAXYLT", "clone", original="OSKDRO", operator="DAXYLT"),
+        Request("set up BREYLT", "clone", original="DAXYLT", operator="BREYLT"),
+    ]
+    return chained_repairs(spark, source, requests, **options)
+
+
 def repair_change_set_example(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Make three repairs and hand back what they changed. One whose operator is in doubt is left out."""
     snapshots = []

@@ -1,7 +1,7 @@
-"""The daily reload of the table that assigns card-number prefixes to brands.
+"""The daily reload of the table that assigns card numbers to brands.
 
-Card schemes deliver CSV files of number ranges, such as ``991200,991459,AURIX``. Terminals look a card up
-by its longest matching prefix, so each range is rewritten as the fewest prefixes that cover it exactly.
+Card schemes deliver CSV files of number ranges, such as ``991200,991459,AURIX``, which nest and cross. The table holds
+them as ranges that do not overlap (``card_range``) and, for terminals, as the fewest prefixes (``card_prefix``).
 """
 
 from datetime import date
@@ -9,144 +9,92 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapledger import defaults
 from tapledger.folders import job_folder
-from tapledger.functions.text import stripped
 from tapledger.functions.times import on_dates
 from tapledger.notify import CRITICAL, OK, WARNING, Notify, log_figures
-from tapledger.plans.lineage import materialize_and_measure
+from tapledger.operators.configuration.card_ranges import DIGITS, prefixes_of_ranges, range_changes, without_overlaps
+from tapledger.plans.lineage import materialize, materialize_and_measure
 from tapledger.sinks.append_once import no_rows
 from tapledger.sinks.snapshots import latest_snapshot, write_snapshot
 from tapledger.sources.schemas import SCHEMAS
-from tapledger.sources.tables import Source, read_table
+from tapledger.sources.tables import Source, read_table, table_path
+from tapledger.sources.text_files import read_text_lines
 
-_FIELDS = ("range_low", "range_high", "brand")
-_BOUND = r"\A[0-9]{1,18}\z"
+_HEADER = "range_low,range_high,brand"
+_CHANGES = ("added", "removed", "changed", "unchanged")
 
 
 def parse_range_lines(lines: DataFrame) -> DataFrame:
-    """The ranges in ``(file, line)``, each with the ``problem`` that makes it unusable, if any.
+    """The range in each ``line``, or the ``problem`` that makes it invalid. Headers and blank lines are skipped.
 
-    Headers and blank lines are skipped, and brands are upper-cased.
+    Bounds are the leading digits of card numbers, so they are filled up to twelve. Brands are upper-cased.
     """
-    fields = F.split("line", ",")
-    low, high = F.col("range_low"), F.col("range_high")
+    text = F.btrim("line", F.lit(" \t\r"))
+    fields = F.split(text, ",")
+    low, high, brand = (F.get(fields, place) for place in range(3))
+    filled = {"range_low": F.rpad(low, DIGITS, "0"), "range_high": F.rpad(high, DIGITS, "9")}
     problem = (
-        F.when(low.isNull() | high.isNull() | F.col("brand").isNull(), "incomplete")
-        .when(F.size(fields) > len(_FIELDS), "extra_fields")
-        .when(~low.rlike(_BOUND) | ~high.rlike(_BOUND), "not_a_number")
-        .when(F.length(low) != F.length(high), "unequal_lengths")
-        .when(low > high, "reversed")
+        F.when(F.size(fields) < 3, "incomplete")
+        .when(F.size(fields) > 3, "extra_fields")
+        .when(~text.rlike(r"\A[0-9]+,[0-9]+,"), "not_a_number")
+        .when(~F.length(low).between(3, DIGITS) | ~F.length(high).between(3, DIGITS), "wrong_length")
+        .when(~brand.rlike(r"\A[A-Za-z]+\z"), "not_a_brand")
+        .when(filled["range_low"] > filled["range_high"], "reversed")
     )
-    return (
-        lines.select("file", "line", *[stripped(F.get(fields, at)).alias(name) for at, name in enumerate(_FIELDS)])
-        .where(stripped("line").isNotNull() & ~F.lower(low).eqNullSafe(_FIELDS[0]))
-        .withColumn("brand", F.upper("brand"))
-        .withColumn("problem", problem)
-    )
-
+    meant = lines.where(~F.lower(text).isin("", _HEADER))
+    return meant.withColumns(filled | {"brand": F.upper(brand), "problem": problem})
 
-def prefixes_of_ranges(ranges: DataFrame) -> DataFrame:
-    """The ``prefix`` and ``brand`` rows that cover usable ranges exactly.
 
-    A range inside another yields longer prefixes and so wins the look-up. If both yield the same prefix,
-    the narrower range wins, and then the lowest brand.
-    """
-    # With some digits dropped, `first` to `last` are the prefixes whose numbers all lie in the range.
-    levels = (
-        ranges.selectExpr(
-            "brand", "bigint(range_low) AS low", "bigint(range_high) AS high", "length(range_low) AS width"
-        )
-        .selectExpr("*", "explode(sequence(1, width)) AS kept")
-        .selectExpr("*", "bigint(rpad('1', width - kept + 1, '0')) AS block")
-        .selectExpr(
-            "brand",
-            "kept",
-            "(high - low + 1) / power(10, width) AS breadth",
-            "(low + block - 1) div block AS first",
-            "(high + 1) div block - 1 AS last",
-        )
-        .where("first <= last")
-    )
-    # A prefix is needed unless its parent fits as a whole, which leaves nine at most at either end.
-    ends = "array_union(sequence(first, least(first + 8, last)), sequence(greatest(last - 8, first), last))"
-    return (
-        levels.withColumn("number", F.explode(F.expr(ends)))
-        .where("kept = 1 OR number - number % 10 < first OR number - number % 10 + 9 > last")
-        .groupBy(F.expr("lpad(string(number), kept, '0')").alias("prefix"))
-        .agg(F.min(F.struct("breadth", "brand")).brand.alias("brand"))
-    )
+def _delivered(spark: SparkSession, source: Source, ranges: str | None, day: date) -> DataFrame:
+    if ranges is None:
+        return read_table(spark, source, "range_lines").where(on_dates("delivery_date", day, day))
+    return read_text_lines(spark, ranges, f"*-{day}.")
 
 
-def prefix_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Every prefix of either table with both its brands and the kind of ``change``."""
-    change = (
-        F.when(F.col("old_brand").isNull(), "added")
-        .when(F.col("brand").isNull(), "removed")
-        .when(F.col("brand") != F.col("old_brand"), "rebranded")
-        .otherwise("unchanged")
-    )
-    return new.join(old.withColumnRenamed("brand", "old_brand"), "prefix", "full").withColumn("change", change)
-
-
-def reload_card_prefixes(
-    spark: SparkSession,
-    source: str,
-    *,
-    max_removed_share: float = 0.5,
-    out: str | None = None,
-    notify: Notify = log_figures,
-) -> DataFrame:
-    """Rebuild the card-prefix table from the range files in the source folder, and return what changed.
-
-    The table and the lines set aside are stored as a new snapshot. A cut-off delivery would make terminals
-    refuse good cards, so one that is empty or drops too many prefixes leaves the current table in force. Its
-    rows then have ``applied`` false.
-    """
-    lines = spark.read.text(source, recursiveFileLookup=True).selectExpr("_metadata.file_name AS file", "value AS line")
-    return _reload(lines, job_folder(spark, out, "reload_card_prefixes"), max_removed_share, notify)
-
-
-def reload_archived_prefixes(
+def card_prefix_reload(
     spark: SparkSession,
     source: Source,
     *,
-    until: date = date.max,
-    max_removed_share: float = 0.5,
+    delivery_date: date = defaults.REPORT_DATE,
+    ranges: str | None = None,
+    max_removed_share: float = 1.0,
     out: str | None = None,
     notify: Notify = log_figures,
 ) -> DataFrame:
-    """Rebuild the card-prefix table from the newest delivery archived in ``range_lines``, and return what changed.
+    """Replace the card-prefix table by a day's delivery, and return the stretches of numbers with both brands.
 
-    It works like :func:`reload_card_prefixes`. A new store starts from the delivery before, so that there is
-    something to hold the newest against.
+    The delivery is the files ``<scheme>-<date>.<number>.csv`` in the folder ``ranges``, or else their lines archived
+    in ``range_lines``. Invalid lines are set aside with file, line number and reason. The table is stored as a new
+    snapshot, unless it comes out the same. A cut-off delivery would make terminals refuse good cards, so one without a
+    valid line, or that drops more than ``max_removed_share`` of the numbers, is refused and the old table stays.
     """
-    store = job_folder(spark, out, "reload_card_prefixes")
-    lines = read_table(spark, source, "range_lines").where(on_dates("delivery_date", date.min, until))
-    days = lines.select("delivery_date").distinct().orderBy(F.desc("delivery_date")).take(2)
-    newest, *before = [lines.where(F.col("delivery_date") == day) for (day,) in days] or [lines]
-    if before and not latest_snapshot(spark, store):
-        _reload(before[0], store, max_removed_share, log_figures)
-    return _reload(newest, store, max_removed_share, notify)
-
-
-def _reload(delivered: DataFrame, store: str, max_removed_share: float, notify: Notify) -> DataFrame:
-    spark = delivered.sparkSession
-    current = latest_snapshot(spark, store)
-    old = read_table(spark, current, "card_prefix") if current else no_rows(spark, SCHEMAS["card_prefix"])
-    lines, delivery = materialize_and_measure(parse_range_lines(delivered), n_set_aside=F.count("problem"))
-    changes, figures = materialize_and_measure(
-        prefix_changes(old, prefixes_of_ranges(lines.where(F.col("problem").isNull()))),
-        n_prefixes=F.count("brand"),
-        n_before=F.count("old_brand"),
-        n_removed=F.count_if(F.col("change") == "removed"),
+    lines, counts = materialize_and_measure(
+        parse_range_lines(_delivered(spark, source, ranges, delivery_date).select("file", "line_no", "line")),
+        n_valid=F.count_if(F.isnull("problem")),
+        n_set_aside=F.count("problem"),
     )
-    if not figures["n_prefixes"] or figures["n_removed"] > max_removed_share * figures["n_before"]:
-        notify(status=CRITICAL, **delivery, **figures, snapshot=current)
-        return changes.withColumn("applied", F.lit(False))
-    tables = {
-        "card_prefix": changes.select("prefix", "brand").dropna(),
-        "set_aside": lines.where(F.col("problem").isNotNull()),
-    }
-    snapshot = write_snapshot(spark, store, tables)
-    notify(status=WARNING if delivery["n_set_aside"] else OK, **delivery, **figures, snapshot=snapshot)
-    return changes.withColumn("applied", F.lit(True))
+    store, set_aside = job_folder(spark, out, "card_prefix_reload"), None
+    if counts["n_set_aside"]:
+        invalid = lines.select("file", "line_no", "line", "problem").dropna(subset=["problem"])
+        set_aside = table_path(write_snapshot(spark, f"{store}/set_aside/{delivery_date}", {"lines": invalid}), "lines")
+
+    snapshot = latest_snapshot(spark, store)
+    old = read_table(spark, snapshot, "card_range") if snapshot else no_rows(spark, SCHEMAS["card_range"])
+    new = materialize(without_overlaps(materialize(lines.where(F.isnull("problem")).select(*old.columns))))
+    breadth = F.expr("bigint(range_high) - bigint(range_low) + 1")
+    changes, numbers = materialize_and_measure(
+        range_changes(old, new),
+        **{kind: F.coalesce(F.sum(F.when(F.col("change") == kind, breadth)), F.lit(0)) for kind in _CHANGES},
+    )
+
+    refused = None
+    if not counts["n_valid"]:
+        refused = "the delivery has no valid line"
+    elif numbers["removed"] > max_removed_share * (sum(numbers.values()) - numbers["added"]):
+        refused = f"the delivery drops {numbers['removed']} card numbers"
+    elif sum(numbers.values()) > numbers["unchanged"]:
+        snapshot = write_snapshot(spark, store, {"card_range": new, "card_prefix": prefixes_of_ranges(new)})
+    status = CRITICAL if refused else WARNING if set_aside else OK
+    notify(status=status, refused=refused, **counts, set_aside=set_aside, snapshot=snapshot)
+    return range_changes(old, old) if refused else changes

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.folders import job_folder, touch
+from tapledger.functions.digests import content_digest
 from tapledger.functions.payments import ADDED, REMOVED, card, is_owing
 from tapledger.functions.times import instant
 from tapledger.notify import OK, WARNING, Notify, log_figures
 from tapledger.operators.denylist.changes import CARD, current_state
+from tapledger.operators.repairs.maintained_copy import MaintainedCopy
 from tapledger.plans.lineage import materialize, materialize_and_measure
-from tapledger.sinks.snapshots import latest_snapshot, write_snapshot
 from tapledger.sinks.versions import new_version
-from tapledger.sources.tables import Source, read_tables, table_path
+from tapledger.sources.tables import Source, read_table, read_tables
 from tapledger.sources.text_files import listed_tokens, read_lines
 
 _LOG_COLUMNS = [*CARD, "dttm", "type"]
@@ -46,38 +47,39 @@ def requested_changes(lines: DataFrame, operators: DataFrame, change_type: int,
     )
 
 
-def refused_files(lines: DataFrame, operators: DataFrame) -> DataFrame:
-    """The files with lines handed in for no operator or an unknown one."""
-    refused = lines.join(operators.select("oper_id"), "oper_id", "left_anti")
-    return refused.groupBy("file", "oper_id").agg(F.count("*").alias("n_lines"))
+def refused_files(lines: DataFrame, operators: DataFrame) -> list[str]:
+    """The files with lines handed in for no operator or an unknown one. There are no more of them than were listed."""
+    refused = lines.select("file", "oper_id").distinct().join(operators.select("oper_id"), "oper_id", "left_anti")
+    return sorted({row.file for row in refused.collect()})
 
 
-def log_with_changes(log: DataFrame, changes: DataFrame) -> DataFrame:
-    """The log plus those of some distinct changes that it does not hold yet. They have one time per request."""
-    at_those_times = log.join(changes.select("dttm").distinct(), "dttm", "left_semi")
-    logged = at_those_times.select("oper_id", card(), "dttm", "type").distinct()
-    return log.unionByName(changes.join(logged, _LOG_COLUMNS, "left_anti"), allowMissingColumns=True)
+def log_with_changes(log: DataFrame, changes: DataFrame, at: datetime) -> DataFrame:
+    """The log plus, marked as ``changed``, those of some distinct changes of one time that it does not hold yet."""
+    logged = log.where(F.col("dttm") == instant(at)).select("oper_id", card(), "dttm", "type").distinct()
+    new = changes.select(*_LOG_COLUMNS).join(logged, _LOG_COLUMNS, "left_anti")
+    return log.unionByName(new.withColumn("changed", F.lit(True)), allowMissingColumns=True)
 
 
 def _apply_lists(
     lines: DataFrame, source: Source, change_type: int, at: datetime, out: str | None, notify: Notify
 ) -> DataFrame:
-    """Each snapshot also lists all changes requested so far, so they add up even while the source's log grows."""
-    spark = lines.sparkSession
-    store = job_folder(spark, out, "denylist")
-    operators, log = read_tables(spark, source, "operators", "stoplist_inc")
-    changes = requested_changes(lines, operators, change_type, at)
-    changes, figures = materialize_and_measure(changes, n_tokens=F.count("*"))
-    so_far = changes.select(*_LOG_COLUMNS)
-    if earlier := latest_snapshot(spark, store):
-        so_far = so_far.unionByName(spark.read.parquet(table_path(earlier, "requested_changes"))).distinct()
-
+    """A bulk request has no name of its own, so the maintained copy knows it by its content."""
+    copy = MaintainedCopy.under(lines.sparkSession, source, out)
+    operators = read_table(copy.spark, source, "operators")
+    changes, figures = materialize_and_measure(
+        requested_changes(lines, operators, change_type, at), n_tokens=F.count("*"), cards=content_digest(*CARD)
+    )
+    name = f"bulk change of type {change_type} at {at} for {figures['cards']}"
+    applied = copy.apply(name, {}, "stoplist_inc", lambda log: log_with_changes(log, changes, at))
     refused = refused_files(lines, operators)
-    # One name for each file handed in at most, and those have all been listed here already.
-    named = sorted({row.file for row in refused.collect()})
-    tables = {"stoplist_inc": log_with_changes(log, so_far), "requested_changes": so_far}
-    snapshot = write_snapshot(spark, store, tables | ({"refused_files": refused} if named else {}))
-    notify(status=WARNING if named else OK, **figures, n_refused=len(named), refused_files=named, snapshot=snapshot)
+    notify(
+        status=WARNING if refused else OK,
+        n_tokens=figures["n_tokens"],
+        n_refused=len(refused),
+        refused_files=refused,
+        snapshot=applied.path,
+        source=copy.source(),
+    )
     return changes
 
 
@@ -92,8 +94,8 @@ def denylist_bulk_add(
 ) -> DataFrame:
     """Put listed tokens on their operator's deny list, and return the rows that this adds to the log.
 
-    The whole log is stored as a new snapshot, with the additions and removals of all earlier requests to the same
-    ``out``. Repeating a request, with the same ``at``, adds nothing twice.
+    The whole log is stored as a new version of the maintained copy under ``out``, so it builds on all earlier bulk
+    jobs and maintenance requests. Repeating a request, with the same ``at``, adds nothing twice.
     """
     lines = read_lines(spark, source, "deny_add", lists)
     return _apply_lists(lines, source, ADDED, at, out, notify)
@@ -110,8 +112,8 @@ def denylist_bulk_remove(
 ) -> DataFrame:
     """Take listed tokens off their operator's deny list, and return the rows that this adds to the log.
 
-    The whole log is stored as a new snapshot, with the additions and removals of all earlier requests to the same
-    ``out``. Repeating a request, with the same ``at``, adds nothing twice.
+    The whole log is stored as a new version of the maintained copy under ``out``, so it builds on all earlier bulk
+    jobs and maintenance requests. Repeating a request, with the same ``at``, adds nothing twice.
     """
     lines = read_lines(spark, source, "deny_remove", lists)
     return _apply_lists(lines, source, REMOVED, at, out, notify)

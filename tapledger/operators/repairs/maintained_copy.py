@@ -1,172 +1,104 @@
-"""A stored copy of the deny-list log and the pay windows in which maintenance requests add up.
+"""One stored copy of the tables, in which deny-list changes and repairs add up.
 
-Version 0 is the copy. Each request adds a version that holds the one table it changed, and readers see it whole or
-not at all. Nothing is overwritten, so every earlier version stays readable.
+A table is copied from the source when it is first changed, and those copies are version 0. Each request then adds a
+version with the one table that it changed, which readers see whole or not at all. Nothing is overwritten, so every
+earlier version stays readable.
+
+The deny-list log only grows, so rows that reach the source's log later are taken in with the next change to it. The
+other tables go their own way once they are copied.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.folders import job_folder, read_note, write_note
-from tapledger.functions.payments import ADDED, REMOVED, code_or_id, is_operator
-from tapledger.functions.text import is_any_of
-from tapledger.notify import Notify, log_figures
-from tapledger.operators.denylist.changes import current_state
-from tapledger.operators.denylist.maintenance import requested_changes
-from tapledger.operators.repairs.windows import close_cards_windows, close_operators_windows
-from tapledger.sinks.versions import complete_versions, new_version
-from tapledger.sources.tables import Source, folders_of, locate_table, read_table, table_path
-from tapledger.sources.text_files import listed_tokens, read_lines
-
-# The table that each action changes.
-ACTIONS = {
-    "deny_add": "stoplist_inc",
-    "deny_remove": "stoplist_inc",
-    "close_windows": "pay_window",
-    "close_open": "pay_window",
-}
+from tapledger.functions.text import named
+from tapledger.sinks.versions import Version, complete_versions, new_version
+from tapledger.sources.tables import Source, files_digest, folders_of, read_table, table_path
 
 _NOTE = "_request.json"
-_FIGURES = ("n_log_rows", "n_denied", "n_open", "n_closed")
+_GROWING_TABLE = "stoplist_inc"
+_NO_TABLE = "unchanged"
 
 
-@dataclass(frozen=True)
-class Request:
-    """One request, known by its ``name``.
+class RequestRefused(ValueError):
+    """A request cannot be applied. The store stays as it was."""
 
-    ``close_open`` closes the open windows of an ``operator``, given by code or id. The other actions take token
-    ``lists``, by default those archived under the action's name, and the deny-list actions a time ``at``.
-    """
 
-    name: str
-    action: str
-    lists: str | None = None
-    at: datetime | None = None
-    operator: str | int | None = None
+@dataclass(frozen=True)
+class Applied:
+    """The version that a request made, its folder, and the number of rows that it changed."""
 
-    def __post_init__(self) -> None:
-        if self.action not in ACTIONS:
-            raise ValueError(f"the action is one of {', '.join(ACTIONS)}")
-        if ACTIONS[self.action] == "stoplist_inc" and self.at is None:
-            raise ValueError(f"{self.action} needs the time of the change")
-        if self.action == "close_open" and self.operator is None:
-            raise ValueError("close_open needs an operator")
+    version: int
+    path: str
+    n_changed: int
 
 
 class MaintainedCopy:
-    """The store in ``folder``, which is started from ``source`` if it is new."""
+    """The store in ``folder``. Its versions are labelled with the table that they hold."""
 
     def __init__(self, spark: SparkSession, source: Source, folder: str) -> None:
         self.spark, self.origin, self.folder = spark, source, folder
-        if not complete_versions(spark, folder):
-            with new_version(spark, folder, "copy", 0) as copy:
-                for name in sorted(set(ACTIONS.values())):
-                    read_table(spark, source, name).write.parquet(table_path(copy.path, name))
+
+    @classmethod
+    def under(cls, spark: SparkSession, source: Source, out: str | None) -> "MaintainedCopy":
+        """The store that all jobs with the same ``out`` share."""
+        return cls(spark, source, job_folder(spark, out, "maintained_copy"))
+
+    def current_version(self) -> int:
+        """The number of the newest version."""
+        return max((version.number for version in complete_versions(self.spark, self.folder)), default=0)
 
     def source(self, version: int | None = None) -> list[str]:
         """A source for any job, with the tables as of a version; by default the current one."""
-        versions = complete_versions(self.spark, self.folder)
-        paths = [each.path for each in reversed(versions) if version is None or each.number <= version]
-        return [*paths, *folders_of(self.origin)]
-
-    def apply(self, request: Request) -> int:
-        """Apply a request to the current version, unless one of its name has been. Gives the rows that it changed."""
-        for version in complete_versions(self.spark, self.folder)[1:]:
-            note = read_note(self.spark, f"{version.path}/{_NOTE}")
-            if note["name"] == request.name:
-                return note["n_changed"]
-        seen = Observation()
-        rows = self._changed_table(request).observe(seen, F.count_if("changed").alias("n_changed"))
-        with new_version(self.spark, self.folder, request.action) as folder:
-            rows.drop("changed").write.parquet(table_path(folder.path, ACTIONS[request.action]))
-            write_note(self.spark, f"{folder.path}/{_NOTE}", {"name": request.name, **seen.get})
-        return seen.get["n_changed"]
-
-    def _changed_table(self, request: Request) -> DataFrame:
-        """The whole table after a request, with ``changed`` on the rows that it touches."""
-        table = read_table(self.spark, self.source(), ACTIONS[request.action])
-        operators = read_table(self.spark, self.origin, "operators")
-        if request.action == "close_open":
-            return close_operators_windows(table, operators.where(is_operator(request.operator)))
-        lines = read_lines(self.spark, self.origin, request.action, request.lists)
-        if request.action == "close_windows":
-            cards = listed_tokens(lines, per_operator=True).join(operators, "oper_id", "left_semi")
-            return close_cards_windows(table, cards)
-        added = requested_changes(lines, operators, ADDED if request.action == "deny_add" else REMOVED, request.at)
-        return table.unionByName(added.drop("oper_code").withColumn("changed", F.lit(True)), allowMissingColumns=True)
-
-    def summary(self, versions: Iterable[int]) -> DataFrame:
-        """Per version and operator: its log rows, denied cards, and open and closed windows.
-
-        A table that several versions share is counted once.
+        return [*(each.path for each in self._newest_by_table(version).values()), *folders_of(self.origin)]
+
+    def apply(self, name: str, arguments: dict, table: str, change: Callable[[DataFrame], DataFrame | None]) -> Applied:
+        """Apply a request to the current version, unless it has been.
+
+        ``change`` gets the table and gives it back with ``changed`` on the rows that it touched, or None if it can
+        tell that there are none. A name that is already taken by other ``arguments`` is refused.
         """
-        sharing = defaultdict(list)
-        for version in (versions := list(versions)):
-            for name in sorted(set(ACTIONS.values())):
-                sharing[name, locate_table(self.spark, self.source(version), name)].append(version)
-        parts = [
-            figures.withColumn("version", F.explode(F.lit(numbers)))
-            for (name, _), numbers in sharing.items()
-            for figures in _figures(read_table(self.spark, self.source(numbers[0]), name), name)
-        ]
-        totals = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("version", "oper_id")
-        operators = read_table(self.spark, self.origin, "operators")
-        return (
-            operators.select(F.explode(F.lit(versions)).alias("version"), "oper_id")
-            .join(totals.agg(*[F.sum(name).alias(name) for name in _FIGURES]), ["version", "oper_id"], "left")
-            .fillna(0)
-        )
-
-
-def _figures(table: DataFrame, name: str) -> list[DataFrame]:
-    by_operator = table.groupBy("oper_id")
-    if name == "pay_window":
-        stages = {"n_open": "Open", "n_closed": "Closed"}
-        return [by_operator.agg(*[F.count_if(is_any_of("stage", stage)).alias(n) for n, stage in stages.items()])]
-    denied = current_state(table).groupBy("oper_id").agg(F.count_if("denied").alias("n_denied"))
-    return [by_operator.agg(F.count("*").alias("n_log_rows")), denied]
-
-
-def apply_maintenance_requests(
-    spark: SparkSession,
-    source: Source,
-    requests: Iterable[Request],
-    *,
-    every_version: bool = True,
-    out: str | None = None,
-    notify: Notify = log_figures,
-) -> DataFrame:
-    """Apply some requests in turn to the copy under ``out``, and summarise every version or only the current one."""
-    copy = MaintainedCopy(spark, source, job_folder(spark, out, "maintained_copy"))
-    n_changed = {request.name: copy.apply(request) for request in requests}
-    numbers = [version.number for version in complete_versions(spark, copy.folder)]
-    notify(n_changed=n_changed, version=numbers[-1], source=copy.source())
-    return copy.summary(numbers if every_version else numbers[-1:])
-
-
-def apply_maintenance_request(
-    spark: SparkSession,
-    source: Source,
-    *,
-    name: str,
-    action: str,
-    lists: str | None = None,
-    at: datetime | None = None,
-    code: str | None = None,
-    oper_id: int | None = None,
-    out: str | None = None,
-    notify: Notify = log_figures,
-) -> DataFrame:
-    """Apply one named request (deny_add, deny_remove, close_windows or close_open) to the maintained copy.
-
-    Requests to the same ``out`` add up, and repeating a finished one changes nothing. The job reports the
-    ``source`` under which other jobs can read the current version.
-    """
-    request = Request(name, action, lists, at, code_or_id(code, oper_id) if action == "close_open" else None)
-    return apply_maintenance_requests(spark, source, [request], every_version=False, out=out, notify=notify)
+        asked = json.loads(json.dumps(arguments, default=str))
+        for version in complete_versions(self.spark, self.folder):
+            note = self._note(version)
+            if note.get("name") == name:
+                if note["arguments"] != asked:
+                    raise RequestRefused(f"the name is taken by another request: {note['arguments']}")
+                return Applied(version.number, version.path, note["n_changed"])
+
+        source_files = files_digest(self.spark, self.origin, table) if table == _GROWING_TABLE else None
+        current = self._table_to_change(table, source_files)
+        changed, seen, number = change(current), Observation(), self.current_version() + 1
+        with new_version(self.spark, self.folder, _NO_TABLE if changed is None else table, number) as folder:
+            if changed is not None:
+                counted = changed.observe(seen, F.count_if("changed").alias("n_changed"))
+                counted.select(*map(named, current.columns)).write.parquet(table_path(folder.path, table))
+            n_changed = 0 if changed is None else seen.get["n_changed"]
+            note = {"name": name, "arguments": asked, "n_changed": n_changed, "source_files": source_files}
+            write_note(self.spark, f"{folder.path}/{_NOTE}", note)
+        return Applied(number, folder.path, n_changed)
+
+    def _table_to_change(self, table: str, source_files: str | None) -> DataFrame:
+        newest = self._newest_by_table(None).get(table)
+        if newest is None:
+            with new_version(self.spark, self.folder, table, 0) as copy:
+                read_table(self.spark, self.origin, table).write.parquet(table_path(copy.path, table))
+                write_note(self.spark, f"{copy.path}/{_NOTE}", {"source_files": source_files})
+            return read_table(self.spark, copy.path, table)
+        stored = read_table(self.spark, newest.path, table)
+        if self._note(newest)["source_files"] == source_files:
+            return stored
+        in_source = read_table(self.spark, self.origin, table).select(*map(named, stored.columns))
+        return stored.unionByName(in_source.exceptAll(stored))
+
+    def _newest_by_table(self, version: int | None) -> dict[str, Version]:
+        versions = (each for each in complete_versions(self.spark, self.folder) if each.label != _NO_TABLE)
+        return {each.label: each for each in versions if version is None or each.number <= version}
+
+    def _note(self, version: Version) -> dict:
+        return read_note(self.spark, f"{version.path}/{_NOTE}")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.folders import job_folder
@@ -75,6 +75,16 @@ def fill_references(items: DataFrame, references: DataFrame) -> DataFrame:
     )
 
 
+def chosen_runs(first_day: date, last_day: date, cld_ids: Sequence[str] | None) -> Column:
+    """Whether a run is one of ``cld_ids`` or, without those, of the given business dates."""
+    return on_dates("business_date", first_day, last_day) if cld_ids is None else F.col("cld_id").isin(list(cld_ids))
+
+
+def backfilled(items: DataFrame, runs: DataFrame) -> DataFrame:
+    """All items, after each card with several that lack a reference in the runs has been given an unused one."""
+    return fill_references(items, new_references(cards_without_reference(items, runs), items))
+
+
 def backfill_payment_references(
     spark: SparkSession,
     source: Source,
@@ -91,8 +101,7 @@ def backfill_payment_references(
     are backed up first; then the whole table is stored as a new snapshot.
     """
     items, runs = read_tables(spark, source, "clearing_item", "clearing_day")
-    chosen = on_dates("business_date", first_day, last_day) if cld_ids is None else F.col("cld_id").isin(list(cld_ids))
-    repaired = fill_references(items, new_references(cards_without_reference(items, runs.where(chosen)), items))
+    repaired = backfilled(items, runs.where(chosen_runs(first_day, last_day, cld_ids)))
 
     store = job_folder(spark, out, "backfill_payment_references")
     originals = repaired.where("changed").withColumn("vs", F.col("old_vs")).select(*items.columns)

@@ -1,156 +1,126 @@
-"""The daily transaction report and the daily refund report."""
+"""The daily transaction reports, and keeping them true when records are corrected or arrive late.
+
+The ledger keeps a digest of each written report. A run works out the same digests from the tables as they are now and
+writes exactly the reports that differ, so nobody has to tell it what changed.
+"""
 
-import hashlib
 from collections.abc import Sequence
-from datetime import date, timedelta
+from dataclasses import dataclass
+from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger import defaults
-from tapledger.folders import job_folder, read_note, write_note
-from tapledger.functions.payments import card, is_approved, is_charge, of_operators
-from tapledger.functions.text import is_any_of
+from tapledger.folders import job_folder
+from tapledger.functions.payments import of_operators
 from tapledger.functions.times import Period, on_dates
 from tapledger.notify import Notify, log_figures
-from tapledger.plans.joins import fan_out, narrowed
-from tapledger.plans.lineage import materialize, materialize_counted
-from tapledger.plans.ordered import with_running
-from tapledger.plans.skew import hot_keys
-from tapledger.sinks.csv_reports import write_csv_reports
-from tapledger.sinks.versions import Version, complete_versions, new_version
+from tapledger.operators.reports.transaction_lines import LINE, TransactionLookups, line_digests
+from tapledger.plans.lineage import materialize_and_measure
+from tapledger.sinks.report_ledger import REPORT, ReportLedger, report_name
 from tapledger.sources.tables import Source, read_table, read_tables
 
-_INPUT_COUNTS = "_input_counts.json"
+FIRST_REPORT_DAY = date(2025, 2, 1)
+DAYS_PER_STEP = 21
 
+# What makes two lines the same to an operator who books them.
+_BOOKED = ("uuid", "card_id", "pwid", "amount")
+# The actions that concern a report which its operator may already have.
+_TOLD_BY_NAME = ("rewritten", "withdrawn")
 
-class TransactionLookups:
-    """What the transaction report needs of cards, windows and operators, with the hot keys found once.
 
-    Cards match by token and windows by payment reference. Neither is unique, so an authorisation has a
-    row for each combination. With ``same_operator``, only those of its own operator match. With ``stored``, the
-    few columns are copied first, which pays off if many batches of authorisations follow.
-    """
+@dataclass(frozen=True)
+class _Scope:
+    """The reports that a run looks after."""
 
-    def __init__(
-        self,
-        cards: DataFrame,
-        windows: DataFrame,
-        operators: DataFrame,
-        *,
-        same_operator: bool = False,
-        stored: bool = False,
-    ) -> None:
-        scope = ["oper_id"] if same_operator else []
-        narrow = {
-            "token": cards.select(*scope, card(), F.col("id").alias("card_id"), "masked_pan"),
-            "vs": windows.select(*scope, "vs", "pwid", F.to_date("open_dttm").alias("business_day")),
-            "oper_id": operators.select("oper_id", "code"),
-        }
-        narrow = {key: rows.dropna(subset=[key]) for key, rows in narrow.items()}
-        if stored:
-            narrow = {key: materialize_counted(rows) for key, rows in narrow.items()}
-        self._codes = narrow.pop("oper_id")
-        self._partners = [(rows, hot_keys(rows, [*scope, key])) for key, rows in narrow.items()]
-
-    def report(self, auths: DataFrame) -> DataFrame:
-        """Authorisations with their operator's code, card and business day."""
-        auths = auths.where(F.col("timestmp").isNotNull()).select(
-            "uuid",
-            "oper_id",
-            card(),
-            "vs",
-            "term_id",
-            "operation",
-            "resp_code",
-            "resp_message",
-            "timestmp",
-            "brand",
-            "rrn",
-            "amount",
-        )
-        rows = auths
-        for partners, hot in self._partners:
-            rows = fan_out(rows, narrowed(partners, auths, hot.keys), hot.keys, like=auths, hot_partners=hot)
-        return rows.join(self._codes, "oper_id", "left").select(
-            F.to_date("timestmp").alias("report_date"),
-            "oper_id",
-            "uuid",
-            "card_id",
-            "pwid",
-            F.col("code").alias("oper_code"),
-            "term_id",
-            "masked_pan",
-            "operation",
-            "resp_code",
-            "resp_message",
-            F.when(F.col("pwid").isNotNull(), F.col("vs")).alias("vs"),
-            F.col("timestmp").alias("auth_dttm"),
-            "brand",
-            "rrn",
-            "amount",
-            "business_day",
-        )
+    first_day: date
+    last_day: date
+    oper_ids: Sequence[int] | None
+
+    def holds(self) -> Column:
+        return on_dates("report_date", self.first_day, self.last_day) & of_operators(self.oper_ids)
+
+    def auths(self, spark: SparkSession, source: Source, days: Sequence[date] = ()) -> DataFrame:
+        """The authorisations of some sorted days, by default all, with their ``report_date``."""
+        whole = Period.of_days(days[0], days[-1]) if days else Period.of_days(self.first_day, self.last_day)
+        auths = read_table(spark, source, "auth_tx", whole, days or None)
+        auths = auths.where(whole.holds("timestmp")).withColumn("report_date", F.to_date("timestmp"))
+        return auths.where(of_operators(self.oper_ids) & (F.col("report_date").isin(*days) if days else F.lit(True)))
 
 
-def refunds_with_charges(auths: DataFrame, period: Period) -> DataFrame:
-    """The refunds of a period, each with the latest approved charge of its window at or before it."""
-    is_refund = is_any_of("operation", "REFUND")
-    is_paid = is_charge() & is_approved() & F.col("pay_window_id").isNotNull() & F.col("timestmp").isNotNull()
-    events = auths.where((is_refund & period.holds("timestmp")) | is_paid).select(
-        "uuid", "oper_id", "pay_window_id", "resp_code", "amount", "timestmp", is_refund.alias("is_refund")
+def _ledger(spark: SparkSession, out: str | None) -> ReportLedger:
+    order = [F.desc("auth_dttm"), "uuid", "card_id", "pwid"]
+    return ReportLedger(spark, job_folder(spark, out, "daily_transaction_report"), LINE, order, line_digests)
+
+
+def _side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each report that either has, with its entry in each as a struct, and the ``action`` between them."""
+    old, new = (
+        entries.select(F.struct(*REPORT).alias("report"), F.struct(*entries.drop(*REPORT).columns).alias(side))
+        for side, entries in (("before", before), ("after", after))
     )
-    events = narrowed(events, events.where("is_refund"), ["pay_window_id"])
-    # At one instant charges come before refunds, and the lowest uuid comes last so that it wins.
-    order = ["timestmp", "is_refund", F.desc("uuid")]
-    charge = F.when(~F.col("is_refund"), F.struct("uuid", "timestmp", "amount"))
-    return (
-        with_running(events, ["pay_window_id"], order, lasts={"charge": charge})
-        .where("is_refund")
-        .select(
-            "uuid",
-            F.to_date("timestmp").alias("report_date"),
-            "oper_id",
-            "pay_window_id",
-            "resp_code",
-            "amount",
-            F.col("charge.uuid").alias("charge_uuid"),
-            F.col("charge.timestmp").alias("charge_dttm"),
-            F.col("charge.amount").alias("charge_amount"),
-        )
+    action = (
+        F.when(F.isnull("before"), "created")
+        .when(F.isnull("after"), "withdrawn")
+        .when(F.col("before.digest") == F.col("after.digest"), "kept")
+        .otherwise("rewritten")
     )
+    return old.join(new, "report", "full").select("report.*", "before", "after", action.alias("action"))
 
 
-def _finished_days(spark: SparkSession, store: str) -> dict[date, tuple[Version, int]]:
-    """For each reported day, the last step that wrote it and the number of authorisations that it had then."""
-    return {
-        date.fromisoformat(day): (step, count)
-        for step in complete_versions(spark, store)
-        for day, count in read_note(spark, f"{step.path}/{_INPUT_COUNTS}").items()
-    }
+def _days_of(rows: DataFrame) -> list[date]:
+    return sorted(day for (day,) in rows.select("report_date").distinct().collect())
 
 
-def _stored_rows(spark: SparkSession, store: str, days: set[date]) -> DataFrame:
-    """The rows of some finished days, each from the last step that wrote it."""
-    paths = {day: step.path for day, (step, _) in _finished_days(spark, store).items() if day in days}
-    origin = F.concat_ws(" ", "report_date", F.element_at(F.split("_metadata.file_path", "/"), -2))
-    current = [f"{day} {path.rpartition('/')[2]}" for day, path in paths.items()]
-    return spark.read.parquet(*set(paths.values())).where(origin.isin(current))
+def _due(
+    ledger: ReportLedger, source: Source, lookups: TransactionLookups, scope: _Scope, rewrite: bool
+) -> dict[date, Column]:
+    """The days that need writing, each with a condition for the operators whose reports do."""
+    spark, recorded = ledger.spark, ledger.entries().where(scope.holds())
+    known_days = _days_of(recorded) if ledger else []
+    due = dict.fromkeys(set(_days_of(scope.auths(spark, source))) - set(known_days), F.lit(True))
+    if rewrite or not known_days:
+        return due | dict.fromkeys(known_days, F.lit(True))
+    stale = _side_by_side(recorded, lookups.digests(scope.auths(spark, source, known_days))).where("action != 'kept'")
+    # At most one id for each report, whose folder is going to be moved from here anyway.
+    operators = stale.groupBy("report_date").agg(F.collect_list("oper_id"), F.bool_or(F.isnull("oper_id")))
+    for day, oper_ids, without_operator in operators.collect():
+        due[day] = of_operators(oper_ids) | (F.isnull("oper_id") & F.lit(without_operator))
+    return due
 
 
-def _days(first: date, last: date) -> set[date]:
-    return {first + timedelta(days=offset) for offset in range((last - first).days + 1)}
+def _bring_up_to_date(
+    ledger: ReportLedger, source: Source, scope: _Scope, same_operator: bool, rewrite: bool, days_per_step: int
+) -> int:
+    """Write the reports that are missing or stale, and give the number of their days.
 
+    The days of a step need not be adjacent, so scattered corrections cost one pass over cards and windows.
+    """
+    ledger.complete_last_step()
+    tables = read_tables(ledger.spark, source, "card_token", "pay_window", "operators")
+    lookups = TransactionLookups.of_tables(*tables, same_operator=same_operator)
+    due = _due(ledger, source, lookups, scope, rewrite)
+    for first in range(0, len(due), days_per_step):
+        days = sorted(due)[first : first + days_per_step]
+        reports = scope.holds() & reduce(or_, ((F.col("report_date") == day) & due[day] for day in days))
+        ledger.replace(reports, lookups.report(scope.auths(ledger.spark, source, days).where(reports)))
+    return len(due)
 
-def _stretches(days: set[date], longest: int) -> list[tuple[date, date]]:
-    """The first and last day of each run of consecutive days, cut to at most ``longest`` days."""
-    stretches: list[tuple[date, date]] = []
-    for day in sorted(days):
-        if stretches and (day - stretches[-1][1]).days == 1 and (day - stretches[-1][0]).days < longest:
-            stretches[-1] = (stretches[-1][0], day)
-        else:
-            stretches.append((day, day))
-    return stretches
+
+def _changes(ledger: ReportLedger, scope: _Scope) -> tuple[DataFrame, dict]:
+    """The reports now beside those of the last finished run, and what to tell the caller of them.
+
+    Besides those in scope, these are any others that a stopped run has changed.
+    """
+    reports = _side_by_side(ledger.entries_at_last_finish(), ledger.entries())
+    action = F.col("action")
+    names = {each: F.sort_array(F.collect_list(F.when(action == each, report_name()))) for each in _TOLD_BY_NAME}
+    return materialize_and_measure(
+        reports.where(scope.holds() | (action != "kept")), n_created=F.count_if(action == "created"), **names
+    )
 
 
 def daily_transaction_report(
@@ -158,70 +128,73 @@ def daily_transaction_report(
     source: Source,
     *,
     oper_ids: Sequence[int] | None = None,
-    first_day: date = date(2025, 2, 1),
+    first_day: date = FIRST_REPORT_DAY,
     last_day: date = defaults.LAST_BUSINESS_DAY,
     same_operator: bool = False,
     rewrite: bool = False,
-    days_per_step: int = 21,
+    days_per_step: int = DAYS_PER_STEP,
     out: str | None = None,
     notify: Notify = log_figures,
 ) -> DataFrame:
     """Report each day's authorisations with operator, card and business day, catching up on missed days.
 
-    Writes one CSV report per day and operator, newest authorisation first, ``days_per_step`` days at a time. A day
-    that an earlier run finished is written again only if its number of authorisations has changed or ``rewrite`` is
-    set, so a daily run can always pass the same first day. The rows returned are those stored with the reports.
+    Writes one CSV report per day and operator, newest authorisation first, ``days_per_step`` days at a time. A report
+    of an earlier run is written again only if any of its lines would differ now, or if ``rewrite`` is set. The job
+    names the reports that it has ``rewritten`` or ``withdrawn``. The rows returned are those stored with the reports.
     """
+    ledger, scope = _ledger(spark, out), _Scope(first_day, last_day, oper_ids)
+    n_days_written = _bring_up_to_date(ledger, source, scope, same_operator, rewrite, days_per_step)
+    reports, figures = _changes(ledger, scope)
+    notify(folder=ledger.folder, n_days_written=n_days_written, **figures)
+    ledger.finish_run()
+    return ledger.lines(reports.where(scope.holds()).select(*REPORT, "after.step")).drop("oper_id")
+
 
-    def auths_of(first: date, last: date) -> DataFrame:
-        period = Period.of_days(first, last)
-        return read_table(spark, source, "auth_tx", period).where(period.holds("timestmp") & of_operators(oper_ids))
-
-    folder = job_folder(spark, out, "daily_transaction_report")
-    choice = "all" if oper_ids is None else hashlib.sha256(repr(sorted(set(oper_ids))).encode()).hexdigest()[:16]
-    store = f"{folder}/_steps/{choice}{'-same-operator' * same_operator}"
-    days = _days(first_day, last_day)
-    counted = auths_of(first_day, last_day).groupBy(F.to_date("timestmp")).count()
-    counts = dict.fromkeys(days, 0) | dict(counted.collect())
-    finished = {} if rewrite else _finished_days(spark, store)
-    missing = {day for day in days if day not in finished or finished[day][1] != counts[day]}
-
-    if stretches := _stretches(missing, days_per_step):
-        tables = read_tables(spark, source, "card_token", "pay_window", "operators")
-        lookups = TransactionLookups(*tables, same_operator=same_operator)
-    for stretch in stretches:
-        with new_version(spark, store, "days") as step:
-            rows = lookups.report(auths_of(*stretch))
-            write_csv_reports(
-                materialize(rows, step),
-                folder,
-                split_by=["report_date", "oper_id"],
-                order=[F.desc("auth_dttm"), "uuid", "card_id", "pwid"],
-                covers=on_dates("report_date", *stretch) & of_operators(oper_ids),
-                near=f"report_date={{{','.join(map(str, _days(*stretch)))}}}",
-            )
-            write_note(spark, f"{step.path}/{_INPUT_COUNTS}", {str(day): counts[day] for day in _days(*stretch)})
-    notify(folder=folder, n_days_written=len(missing))
-    return _stored_rows(spark, store, days).drop("oper_id")
-
-
-def daily_refund_report(
+def restate_transaction_reports(
     spark: SparkSession,
     source: Source,
     *,
-    first_day: date = date.min,
-    last_day: date = date.max,
+    oper_ids: Sequence[int] | None = None,
+    first_day: date = FIRST_REPORT_DAY,
+    last_day: date = defaults.LAST_BUSINESS_DAY,
+    same_operator: bool = False,
+    days_per_step: int = DAYS_PER_STEP,
     out: str | None = None,
     notify: Notify = log_figures,
 ) -> DataFrame:
-    """Report each day's refunds with the charges they give back.
+    """Bring the transaction reports under ``out`` up to date, and tell which of them must be sent again.
 
-    Writes one CSV report per day. A rerun replaces the days it covers.
+    Returns a row per report, with its lines before and after and the ``action``: created, rewritten, withdrawn or kept.
+    A change in any column has a report rewritten. ``n_removed`` and ``n_added`` count only the lines that differ in
+    authorisation, card, window or amount. After a stop, the next run also tells what the stopped one changed.
     """
-    auths = read_table(spark, source, "auth_tx", Period.of_days(date.min, last_day))
-    report = materialize(refunds_with_charges(auths, Period.of_days(first_day, last_day)))
-    folder = job_folder(spark, out, "daily_refund_report")
-    days = on_dates("report_date", first_day, last_day)
-    write_csv_reports(report, folder, split_by=["report_date"], order=["oper_id", "uuid"], covers=days)
-    notify(folder=folder)
-    return report
+    ledger, scope = _ledger(spark, out), _Scope(first_day, last_day, oper_ids)
+    n_days_written = _bring_up_to_date(ledger, source, scope, same_operator, False, days_per_step)
+    reports, figures = _changes(ledger, scope)
+
+    old, new = (
+        ledger.lines(reports.where("action != 'kept'").select(*REPORT, f"{side}.step")).withColumn("sign", F.lit(sign))
+        for side, sign in (("before", -1), ("after", 1))
+    )
+    surplus = F.col("surplus")
+    differences = (
+        old.unionByName(new)
+        .groupBy(report_name(), *_BOOKED)
+        .agg(F.sum("sign").alias("surplus"))
+        .groupBy("report")
+        .agg(
+            F.sum(F.greatest(-surplus, F.lit(0))).alias("n_removed"),
+            F.sum(F.greatest(surplus, F.lit(0))).alias("n_added"),
+        )
+    )
+    counts = ["n_before", "n_after", "n_removed", "n_added"]
+    outcome = (
+        reports.withColumns({f"n_{side}": F.col(side)["n_lines"] for side in ("before", "after")})
+        .withColumn("report", report_name())
+        .join(differences, "report", "left")
+        .select(*REPORT, *counts, "action")
+        .fillna(0, counts)
+    )
+    notify(folder=ledger.folder, n_days_written=n_days_written, **figures)
+    ledger.finish_run()
+    return outcome

@@ -201,8 +201,25 @@ def _authorisations(draw: Draw, windows: list[dict]) -> list[dict]:
     return [attempt(number, draw.sure(windows)) for number in range(600)]
 
 
+def _range_lines(draw: Draw) -> list[dict]:
+    """Made-up ranges that nest, cross, touch and tie, among lines that are corrupted on purpose."""
+    bounds = ["000", "999", "991", "9912", "99120", "99125", "9913", "991249999999", "991250000001", "992", "0001"]
+    bounds += [str(draw.random.randrange(991_000, 993_000)) for _ in range(40)]
+
+    def line() -> str:
+        low, high = sorted(draw.random.choices(bounds, k=2))
+        text = f"{low},{high},{draw.random.choice(['aurix', 'AURIX', 'BOREA', 'Cynth'])}"
+        return draw.random.choice([text] * 6 + [f" {text}\r", f"{text},", f"\u00a0{text}", f"{high},{low},A", ""])
+
+    return [
+        {"file": f"aurix-2025-03-{day}.1.csv", "line_no": number, "delivery_date": date(2025, 3, day), "line": line()}
+        for day in (10, 11, 12)
+        for number in range(1, 60)
+    ]
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """All twelve tables, with their rows in random order."""
+    """All thirteen tables, with their rows in random order."""
     draw = Draw(seed)
     taps, runs = _taps(draw), _runs(draw)
     windows = _windows(draw, taps)
@@ -252,5 +269,6 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for _ in range(400)
         ],
         "file_lines": _file_lines(draw, tap_ids),
+        "range_lines": _range_lines(Draw(seed)),
     }
     return {name: draw.random.sample(rows, len(rows)) for name, rows in tables.items()}

@@ -6,11 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from tapledger.operators.configuration.card_prefixes import (
-    prefixes_of_ranges,
-    reload_archived_prefixes,
-    reload_card_prefixes,
-)
+from tapledger.examples import card_prefix_reload_example
+from tapledger.operators.configuration.card_prefixes import card_prefix_reload
+from tapledger.operators.configuration.card_ranges import prefixes_of_ranges
 from tapledger.operators.configuration.cloning import clone_operator_config
 from tapledger.sources.tables import read_table
 from tests.support import run, values
@@ -83,42 +81,49 @@ def test_a_range_becomes_as_few_prefixes_as_possible(spark):
     assert list(prefix_table(spark, [(0, 9999, "A")])) == list("0123456789")
 
 
-def test_a_reload_reports_changes_and_refuses_a_cut_off_delivery(spark, tmp_path, out):
-    def reload(*lines):
-        (tmp_path / "ranges.csv").write_text("\n".join(["range_low,range_high,brand", *lines]))
-        return run(reload_card_prefixes, spark, str(tmp_path / "ranges.csv"), out=out)
+def test_a_reload_reports_changes_and_refuses_a_cut_off_delivery(spark, empty, tmp_path, out):
+    (ranges := tmp_path / "ranges").mkdir()
 
-    assert reload("100,399,A")[1]["status"] == 0
-    changes, second = reload("100,199,A", " 200 ,299,B", "400,499,C", "9,1,X", "1,22,X", "F0,F9,X", "5,6")
-    assert values(changes, "prefix", "change") == [
-        ("1", "unchanged"),
-        ("2", "rebranded"),
-        ("3", "removed"),
-        ("4", "added"),
+    def reload(day, *lines, **options):
+        if lines:
+            (ranges / f"aurix-2025-03-{day}.1.csv").write_text("\n".join(["range_low,range_high,brand", *lines]))
+        delivery = {"delivery_date": date(2025, 3, day), "ranges": str(ranges)}
+        return run(card_prefix_reload, spark, empty, **delivery, **options, out=out)
+
+    assert reload(10, "100,399,A")[1]["status"] == 0
+    invalid = ["900,100,X", "1,22,X", "F00,F99,X", "500,600", "500,600,A1", "500,600,A,"]
+    changes, second = reload(11, "100,199,A", " 200,2999,b\t", "", "400,499,C", *invalid)
+    assert values(changes) == [
+        ("100000000000", "199999999999", "A", "A", "unchanged"),
+        ("200000000000", "299999999999", "A", "B", "changed"),
+        ("300000000000", "399999999999", "A", None, "removed"),
+        ("400000000000", "499999999999", None, "C", "added"),
     ]
-    set_aside = spark.read.parquet(f"{second['snapshot']}/set_aside.parquet")
-    assert values(set_aside, "problem") == ["incomplete", "not_a_number", "reversed", "unequal_lengths"]
-    refused, third = reload("100,199,A")
-    assert (set(values(changes, "applied")), set(values(refused, "applied"))) == ({True}, {False})
-    assert (second["status"], third["status"]) == (1, 2)
-    assert third["snapshot"].endswith(second["snapshot"])
+    problems = ["reversed", "wrong_length", "not_a_number", "incomplete", "not_a_brand", "extra_fields"]
+    assert values(spark.read.parquet(second["set_aside"]), "line_no", "problem") == list(enumerate(problems, start=6))
+    assert values(read_table(spark, second["snapshot"], "card_prefix")) == [("1", "A"), ("2", "B"), ("4", "C")]
+
+    later = [reload(11), reload(12, "100,199,A", max_removed_share=0.5), reload(13, *invalid), reload(14)]
+    assert [second["status"], *(told["status"] for _, told in later)] == [1, 1, 2, 2, 2]
+    for changes, told in later:
+        assert values(changes, "change") == ["unchanged"] * 3 and told["snapshot"].endswith(second["snapshot"])
 
 
-def test_the_newest_archived_delivery_is_held_against_the_one_before(spark, source):
+def test_the_narrowest_of_crossing_ranges_wins_in_an_archived_delivery(spark, source):
     deliveries = {
         10: ["900,999,OLD"],
-        11: ["range_low,range_high,brand", "100,299,A"],
-        12: ["range_low,range_high,brand\r", "100,199,a\r", "", "200,299,B", "300,399,C,more", "400;499;D"],
+        11: ["range_low,range_high,brand", "000,999,A"],
+        12: ["range_low,range_high,brand\r", "000,999,a\r", "100,300,C", "200,400,B", "350,360,A", "400;499;D"],
     }
     lines = [
         {"file": f"{day}.csv", "line_no": number, "delivery_date": date(2025, 3, day), "line": line}
         for day, texts in deliveries.items()
         for number, line in enumerate(texts, start=1)
     ]
-    changes, told = run(reload_archived_prefixes, spark, source(range_lines=lines))
-    assert values(changes, "prefix", "change") == [("1", "unchanged"), ("2", "rebranded")]
-    assert told["n_set_aside"] == 2
-    assert reload_archived_prefixes(spark, source()).isEmpty()
+    changes, told = run(card_prefix_reload_example, spark, source(range_lines=lines))
+    stretches = [f"{low[:3]}-{high[:3]} {brand}" for low, high, _, brand, _ in values(changes)]
+    assert stretches == ["000-099 A", "100-199 C", "200-349 B", "350-360 A", "361-400 B", "401-999 A"]
+    assert told["n_set_aside"] == 1
 
 
 def test_an_id_settles_a_repeated_code_and_a_clone_needs_its_operators(spark, operators):

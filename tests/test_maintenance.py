@@ -1,17 +1,28 @@
 """Requests that add up in a stored copy, and repairs handed back as change sets."""
 
 import json
+import re
+from datetime import date
+from pathlib import Path
 
 import pytest
 
-from tapledger.examples import maintenance_requests_example, repair_change_set_example
+from tapledger.examples import chained_repairs_example, maintenance_requests_example, repair_change_set_example
+from tapledger.operators.denylist.maintenance import denylist_bulk_add, denylist_bulk_remove
 from tapledger.operators.repairs import maintained_copy
 from tapledger.operators.repairs.change_sets import change_set
-from tapledger.operators.repairs.maintained_copy import MaintainedCopy, apply_maintenance_request
+from tapledger.operators.repairs.maintained_copy import MaintainedCopy
+from tapledger.operators.repairs.requests import (
+    Request,
+    apply_maintenance_request,
+    apply_maintenance_requests,
+    chained_repairs,
+)
 from tapledger.operators.repairs.windows import close_open_windows
 from tapledger.operators.transfers.database import changed_rows
+from tapledger.plain_sql import plain_sql
 from tapledger.sources.tables import read_table
-from tests.support import at, run, values
+from tests.support import assert_matches_sql, at, file_states, run, values
 
 
 @pytest.fixture
@@ -58,6 +69,103 @@ def test_a_stopped_request_is_invisible_and_can_be_handed_in_again(spark, tables
     assert (told["n_changed"], told["version"]) == ({"case 7": 1}, 1)
 
 
+@pytest.mark.parametrize("tables_of", ["awkward", "empty"])
+@pytest.mark.parametrize(
+    "example, job",
+    [(maintenance_requests_example, apply_maintenance_requests), (chained_repairs_example, chained_repairs)],
+)
+def test_a_series_of_requests_matches_its_sql(spark, request, as_if_large, tables_of, example, job):
+    tables = request.getfixturevalue(tables_of)
+    assert assert_matches_sql(example(spark, tables), tables, plain_sql(job)) or tables_of == "empty"
+
+
+def test_another_request_under_a_taken_name_is_refused(spark, tables, tmp_path, out):
+    def hand_in(**request):
+        return run(apply_maintenance_request, spark, tables, name="daily", out=out, **request)[1]
+
+    (tokens := tmp_path / "lists" / "oper_id=1" / "tokens.txt").parent.mkdir(parents=True)
+    tokens.write_text("x\ny\n")
+    addition = {"action": "deny_add", "lists": str(tmp_path / "lists"), "at": at("03-12")}
+    assert hand_in(**addition)["n_changed"] == {"daily": 2}
+    tokens.write_text("Y\n\nx\n")
+    assert hand_in(**addition)["status"] == 0
+
+    others = [hand_in(action="close_open", oper_id=1), hand_in(**addition | {"at": at("03-13")})]
+    tokens.write_text("x\nz\n")
+    for told in [*others, hand_in(**addition)]:
+        assert (told["status"], told["version"], told["n_changed"]) == (2, 1, {})
+        assert "taken by another request" in told["refused"]["daily"]
+
+
+def test_unknown_operators_are_warned_of_and_cost_no_copy(spark, tables, out):
+    requests = [Request("close", "close_open", operator="NOBODY"), Request("deny", "deny_add", at=at("03-12"))]
+    _, told = run(apply_maintenance_requests, spark, tables, requests=requests, out=out)
+    assert (told["status"], told["n_changed"]) == (1, {"close": 0, "deny": 2})
+    assert told["warnings"] == {"close": ["unknown operator NOBODY"], "deny": ["unknown operator in deny_add"]}
+    assert not list(Path(out).glob("*/00000001-*/*.parquet"))
+
+
+@pytest.mark.parametrize("arguments", [{"action": "clone", "operator": 1}, {"action": "reset_auth", "operator": 1}])
+def test_a_request_with_missing_or_stray_arguments_cannot_be_made(arguments):
+    with pytest.raises(ValueError, match="takes"):
+        Request("case", **arguments)
+
+
+def test_bulk_jobs_and_requests_see_each_others_changes(spark, tables, out):
+    denylist_bulk_add(spark, tables, at=at("03-10"), out=out)
+    rows = apply_maintenance_request(spark, tables, name="again", action="deny_add", at=at("03-11"), out=out)
+    assert values(rows.where("oper_id = 1"), "version", "n_log_rows", "n_denied") == [(2, 6, 3)]
+    apply_maintenance_request(spark, tables, name="close", action="close_open", oper_id=2, out=out)
+    _, told = run(denylist_bulk_remove, spark, tables, at=at("03-12"), out=out)
+    log = read_table(spark, told["source"], "stoplist_inc")
+    assert [time.day for time in values(log, "dttm")] == [1, 1, 10, 10, 11, 11, 12]
+    assert values(read_table(spark, told["source"], "pay_window").where("oper_id = 2"), "stage") == ["Closed"]
+
+
+@pytest.fixture
+def to_repair(source):
+    items = [("26", "a"), ("26", "A"), ("27", "a"), ("26", "b"), ("27", "b"), ("28", "b"), ("26", "c"), ("27", "c")]
+    return source(
+        operators=[
+            {"oper_id": 1, "code": "OSKDRO", "type": 4, "properties": [None, None], "aid_bins": [{"aid_bin": "9"}]},
+            {"oper_id": 2, "code": "DAXYLT", "name": "kept"},
+            {"oper_id": 3, "code": "BREYLT", "type": 1, "brand_params": [{}]},
+        ],
+        file_lines=[{"file": "list", "folder": "reset_auth", "line": "\u00a0A "}],
+        card_token=[{"id": n, "oper_id": 1, "token": key, "last_ok_auth": at("03-01")} for n, key in enumerate("ab")],
+        clearing_day=[{"cld_id": str(n), "oper_id": 1, "business_date": date(2025, 2, n)} for n in (26, 27, 28)],
+        clearing_item=[{"cldi_id": str(n), "clearing_day_id": day, "token": key} for n, (day, key) in enumerate(items)],
+    )
+
+
+def test_each_repair_builds_on_those_before_and_a_second_run_changes_nothing(spark, to_repair, out):
+    steps, told = run(chained_repairs_example, spark, to_repair, out=out)
+    assert list(told["n_changed"].values()) == [1, 3, 3, 1, 1]
+    assert list(told["tables"].values()) == ["card_token", *["clearing_item"] * 2, *["operators"] * 2]
+    found = values(steps)
+    assert [row[4:] for row in found[::3]] == [(0, 8, 0), (1, 8, 0), (1, 5, 1), *[(1, 2, 2)] * 3]
+    assert [row[2:4] for row in found[-9:]] == [(4, 3), (None, 0), (1, 1), (4, 3), (4, 3), (1, 1), *[(4, 3)] * 3]
+
+    copy = MaintainedCopy.under(spark, to_repair, out)
+    items = (read_table(spark, copy.source(version), "clearing_item") for version in (0, 2, 5))
+    given, first, last = (dict(values(each, "token", "vs")) for each in items)
+    assert set(given.values()) == {None} and first["b"] is None
+    assert first["a"] == last["a"] == last["A"] != last["b"] and re.fullmatch("[0-9a-f]{10}", last["b"])
+    assert values(read_table(spark, told["source"], "operators"), "name") == [None, None, "kept"]
+
+    files = file_states(out, "**/*")
+    again, told_again = run(chained_repairs_example, spark, to_repair, out=out)
+    assert (values(again), told_again, file_states(out, "**/*")) == (found, told, files)
+
+
+def test_a_doubtful_clone_is_refused_and_is_a_step_without_a_change(spark, to_repair, out):
+    pairs = [("OSKDRO", "NOBODY"), ("OSKDRO", 3), ("DAXYLT", 2)]
+    requests = [Request(f"to {target}", "clone", original=original, operator=target) for original, target in pairs]
+    steps, told = run(chained_repairs, spark, to_repair, requests=requests, out=out)
+    assert (told["status"], list(told["refused"]), told["version"]) == (2, ["to NOBODY", "to 2"], 1)
+    assert values(steps.where("oper_id = 3"), "step", "type") == [(0, 1), (1, 1), (2, 4), (3, 4)]
+
+
 def test_three_repairs_are_handed_back_with_their_deletions(spark, tables):
     rows, told = run(repair_change_set_example, spark, tables)
     assert values(rows, *rows.columns[:5]) == [

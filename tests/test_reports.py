@@ -9,7 +9,8 @@ from tapledger.operators.reports import transactions as transaction_reports
 from tapledger.operators.reports.day_closing import day_closing_report
 from tapledger.operators.reports.debts import daily_debt_report, debt_auth_report
 from tapledger.operators.reports.monthly import active_terminal_report, monthly_operator_report
-from tapledger.operators.reports.transactions import daily_refund_report, daily_transaction_report
+from tapledger.operators.reports.refunds import daily_refund_report
+from tapledger.operators.reports.transactions import daily_transaction_report
 from tests.support import at, csv_rows, run, values
 
 
@@ -87,15 +88,15 @@ def test_the_transaction_report_catches_up_after_a_stop(spark, source, out, monk
     times = [f"02-0{day} {hour}:00" for day in range(1, 6) for hour in (10, 11)]
     tables = source(auth_tx=[{"uuid": time, "oper_id": 1, "timestmp": at(time)} for time in times])
     request = {"first_day": date(2025, 2, 1), "last_day": date(2025, 2, 5), "days_per_step": 2, "out": out}
-    mark_finished = transaction_reports.write_note
+    line_digests = transaction_reports.line_digests
 
-    def stop_before_marking_the_second_step(session, path, days):
-        if "2025-02-03" in days:
+    def stop_before_marking_the_second_step(lines):
+        if date(2025, 2, 3) in values(lines, "report_date"):
             raise InterruptedError
-        mark_finished(session, path, days)
+        return line_digests(lines)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(transaction_reports, "write_note", stop_before_marking_the_second_step)
+        patch.setattr(transaction_reports, "line_digests", stop_before_marking_the_second_step)
         daily_transaction_report(spark, tables, **request)
 
     rows, told = run(daily_transaction_report, spark, tables, **request)

@@ -1,6 +1,8 @@
 """Streams: restarts, repeated batches, late rows, and time passing without input."""
 
 import gzip
+import os
+import re
 import uuid
 from datetime import timedelta
 from functools import partial
@@ -8,7 +10,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from tapledger.examples import recent_temp_fail_spans
 from tapledger.operators.transfers.loading import load_fare_tables
 from tapledger.plain_sql import plain_sql
 from tapledger.sinks.merged_tables import MergedTable
@@ -17,13 +21,25 @@ from tapledger.streaming import tap_backlog
 from tapledger.streaming.denylist import denylist_state_stream, follow_denylist
 from tapledger.streaming.feeds import table_feed
 from tapledger.streaming.log_errors import log_error_stream
-from tapledger.streaming.tap_backlog import still_waiting, tap_backlog_stream
+from tapledger.streaming.tap_backlog import Backlog, still_waiting, tap_backlog_stream
 from tapledger.streaming.tap_ingest import tap_ingest_stream
 from tapledger.streaming.temp_failures import temp_fail_stream
 from tapledger.streaming.terminals import silent_terminals_stream
-from tapledger.streaming.transactions import daily_transactions_stream
+from tapledger.streaming.transactions import bucketed_lookups, daily_transactions_stream
 from tapledger.streaming.uncharged_windows import uncharged_windows_stream
-from tests.support import arrow_table, assert_matches_sql, at, frame, run, values
+from tests.support import (
+    NO_AUTOMATIC_BROADCAST,
+    arrow_table,
+    assert_matches_sql,
+    at,
+    file_states,
+    frame,
+    make_unreadable,
+    plan_of,
+    run,
+    settings,
+    values,
+)
 
 FED_TABLES = {
     temp_fail_stream: ["auth_tx"],
@@ -141,7 +157,7 @@ def test_a_backlog_ages_without_input_and_clears_when_taps_register(spark, sourc
 
 
 def test_a_registration_still_counts_after_it_was_compacted_away(spark, empty, feeds, out, monkeypatch):
-    monkeypatch.setattr(tap_backlog, "MergedTable", partial(MergedTable, compact_every=1))
+    monkeypatch.setattr(tap_backlog, "Backlog", partial(Backlog, merge_every=2))
     for name, key in [("tap", "early"), ("tap_temp", "waiting"), ("tap_temp", "early")]:
         feeds.deliver(name, [{"tapid": key, "oper_id": 1, "server_dttm": at("03-12")}])
         streams = (table_feed(spark, empty, each, feeds.path) for each in ("tap_temp", "tap"))
@@ -196,3 +212,152 @@ def test_a_stream_can_keep_running(spark, empty, feeds, out):
             assert values(follower.read(), "denied") == [denied]
     finally:
         follower.query.stop()
+
+
+def test_a_live_feed_that_began_empty_takes_any_folders_and_names_a_faulty_file(spark, empty, feeds, out):
+    def arrive(name, token, *left_out):
+        rows = arrow_table("stoplist_inc", [{"oper_id": 7, "token": token, "dttm": at("03-01"), "type": 1}])
+        path = Path(feeds.path, "stoplist_inc", name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(rows.drop_columns(list(left_out)), hidden := path.with_name("_arriving"))
+        hidden.replace(path)
+
+    def follow():
+        feed = table_feed(spark, empty, "stoplist_inc", feeds.path)
+        return follow_denylist(feed, out, every=timedelta(seconds=0.2))
+
+    follower, expected = follow(), [(1, "a"), (2, "c/d e+"), (7, "b")]
+    try:
+        arrive("oper_id=1/first.parquet", "a", "oper_id")
+        follower.query.processAllAvailable()
+        arrive("flat.parquet", "b")
+        arrive("token=c%2Fd e+/oper_id=2/deep.parquet", None, "oper_id", "token")
+        follower.query.processAllAvailable()
+        assert values(follower.read(), "oper_id", "token") == expected
+
+        arrive("oper_id=3/short.parquet", "z", "oper_id", "type")
+        with pytest.raises(StreamingQueryException, match="oper_id=3/short.parquet lacks the required column type"):
+            follower.query.processAllAvailable()
+        assert values(follower.read(), "oper_id", "token") == expected
+
+        arrive("oper_id=3/short.parquet", "z", "oper_id")
+        follower = follow()
+        follower.query.processAllAvailable()
+        assert values(follower.read(), "oper_id", "token") == sorted([*expected, (3, "z")])
+    finally:
+        follower.query.stop()
+
+
+@pytest.mark.parametrize("column", ["timestmp", "resp_core"])
+def test_a_later_file_of_failures_is_held_to_the_schema(spark, source, feeds, out, column):
+    tables = source(operators=[{"oper_id": 1, "entity_type": "operator"}])
+    feeds.deliver("auth_tx", [failure("03-01")])
+    temp_fail_stream(spark, tables, feeds=feeds.path, out=out)
+    pq.write_table(arrow_table("auth_tx", [failure("03-02")]).drop_columns(column), f"{feeds.path}/auth_tx/z.parquet")
+    with pytest.raises(StreamingQueryException, match=f"z.parquet lacks the required column {column}"):
+        temp_fail_stream(spark, tables, feeds=feeds.path, out=out)
+
+
+def test_waiting_log_files_take_several_batches_and_an_old_one_still_counts(spark, empty, tmp_path, out):
+    (logs := tmp_path / "logs").mkdir()
+    for number in range(6):
+        (logs / f"worker.{number}.log").write_text("2025-03-11 08:00:00 WARN made up\n")
+    log_error_stream(spark, empty, logs=str(logs), out=out)
+    assert len(list(Path(out).glob("*/progress/commits/[0-9]*"))) == 3
+
+    (late := logs / "late.log").write_text("2025-03-11 08:00:00 WARN made up\n")
+    a_month_ago = late.stat().st_mtime - timedelta(days=30).total_seconds()
+    os.utime(late, (a_month_ago, a_month_ago))
+    assert values(log_error_stream(spark, empty, logs=str(logs), out=out), "n_warnings") == [7]
+
+
+def failure(time: str) -> dict:
+    return {"uuid": time, "oper_id": 1, "resp_type": "TEMP_FAIL", "timestmp": at(time)}
+
+
+def test_current_spans_open_only_their_own_days_and_can_take_any_shape(spark, source, feeds, out):
+    tables = source(operators=[{"oper_id": 1, "entity_type": "operator"}])
+    feeds.deliver("auth_tx", [*map(failure, ["03-01", "03-10 23:59", "03-11 23:49:59", "03-11 23:50", "03-12 00:15"])])
+    assert temp_fail_stream(spark, tables, feeds=feeds.path, out=out).count() == 12 + 12 + 15
+    make_unreadable(out, "*/tallies/stored_day=2025-03-01/*.parquet")
+    make_unreadable(out, "*/tallies/stored_day=2025-03-10/*.parquet")
+
+    feeds.deliver("auth_tx", [failure("03-12 00:14:59.999"), failure("03-01 09:00")])
+    shape = {"window": timedelta(minutes=25), "slide": timedelta(minutes=10)}
+    spans = temp_fail_stream(spark, tables, feeds=feeds.path, **shape, since=at("03-12"), until=at("03-12"), out=out)
+    assert values(spans, "span_start", "span_end", "n_failures") == [
+        (at("03-11 23:40"), at("03-12 00:05"), 2),
+        (at("03-11 23:50"), at("03-12 00:15"), 2),
+        (at("03-12 00:00"), at("03-12 00:25"), 2),
+    ]
+    with pytest.raises(ValueError, match="whole minutes"):
+        temp_fail_stream(spark, tables, slide=timedelta(seconds=90))
+
+
+def test_the_recent_spans_match_their_sql(spark, awkward):
+    assert assert_matches_sql(recent_temp_fail_spans(spark, awkward), awkward, plain_sql(recent_temp_fail_spans))
+
+
+def journal_batch(spark, queued: str = "", registered: str = ""):
+    rows = [{"tapid": key, "oper_id": 1, "server_dttm": at("03-12")} for key in queued]
+    return frame(spark, "tap_temp", rows + [{"tapid": key} for key in registered])
+
+
+def test_a_waiting_tap_meets_each_registration_once(spark, out):
+    backlog = Backlog(spark, out)
+    backlog.record(journal_batch(spark, registered="xy"), 0)
+    assert backlog.waiting().isEmpty()
+    backlog.record(journal_batch(spark, queued="abx"), 1)
+    assert values(backlog.waiting(), "tapid") == ["a", "b"]
+
+    make_unreadable(out, "journal/*/*.parquet")
+    assert values(backlog.waiting(), "tapid") == ["a", "b"]
+    backlog.record(journal_batch(spark, queued="bc", registered="ac"), 2)
+    assert values(Backlog(spark, out).waiting(), "tapid") == ["b"]
+
+
+def test_a_late_queue_row_is_looked_up_in_the_merged_segments(spark, out):
+    backlog = Backlog(spark, out, merge_every=2)
+    for number, key in enumerate("abcde"):
+        backlog.record(journal_batch(spark, registered=key), number)
+    backlog.record(journal_batch(spark, registered="z"), 4)
+    assert backlog.waiting().isEmpty()
+    make_unreadable(out, "journal/0000000[0-3]-[12]-*/*.parquet")
+    backlog.record(journal_batch(spark, queued="abcdez"), 5)
+    assert values(backlog.waiting(), "tapid") == ["z"]
+
+
+def lookup_tables(source, pan: str) -> str:
+    return source(
+        card_token=[{"id": number, "token": f"T{number}", "masked_pan": pan} for number in range(300)],
+        pay_window=[{"pwid": number, "vs": f"{number:03d}"} for number in range(300)],
+    )
+
+
+def test_a_small_batch_reads_only_its_buckets_and_shuffles_no_card_or_window(spark, source, out):
+    lookups = bucketed_lookups(spark, lookup_tables(source, "99"), out)
+    batch = frame(spark, "auth_tx", [{"uuid": "u", "token": "t7", "vs": "008", "timestmp": at("03-01")}])
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
+        lines = lookups.report(batch)
+        steps = [step.lstrip(" :+-") for step in plan_of(lines).splitlines()]
+        assert values(lines, "card_id", "pwid") == [(7, 8)]
+    steps = [step for step in steps if not step.startswith(("Filter", "Sort [", "Project"))]
+    scans = [place for place, step in enumerate(steps) if "Bucketed: true" in step]
+    assert len(scans) == 2
+    for place in scans:
+        assert re.search(r"SelectedBucketsCount: 1 out of", steps[place]) and "Exchange" not in steps[place - 1]
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_a_lookup_is_dealt_again_only_when_its_table_has_changed(spark, source, feeds, out):
+    def report(tables, uuid):
+        feeds.deliver("auth_tx", [{"uuid": uuid, "token": "t1", "timestmp": at("03-01")}])
+        return values(daily_transactions_stream(spark, tables, feeds=feeds.path, out=out), "uuid", "masked_pan")
+
+    tables = lookup_tables(source, "old")
+    report(tables, "first")
+    windows = file_states(out, "*/lookups/pay_window/**/*.parquet")
+    new_card = arrow_table("card_token", [{"id": 1, "token": "T1", "masked_pan": "new"}])
+    pq.write_table(new_card, f"{tables}/card_token.parquet")
+    assert report(tables, "second") == [("first", "old"), ("second", "new")]
+    assert windows and file_states(out, "*/lookups/pay_window/**/*.parquet") == windows
