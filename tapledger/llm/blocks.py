@@ -1,7 +1,7 @@
 """Dealing documents into blocks, for operators that pass over every word of a corpus more than once.
 
 A corpus has far more word windows than Spark should shuffle as rows. A block therefore sends its windows as packed
-arrays, one row for each receiver, and the answers find their way back by the block's number. What a block holds
+arrays, one row for each receiver (see :mod:`tapledger.llm.routing`), and gets the answers back. What a block holds
 depends only on the rows, so a task that is run again sees exactly what the lost one saw. All passes of one plan
 read the same shuffle of the texts.
 """
@@ -21,8 +21,8 @@ from tapledger.plans.ordered import with_position
 
 # A task needs about 25 times a block's size in memory.
 MIN_BLOCK_BYTES = 6 << 20
-MAX_BLOCK_BYTES = 128 << 20
-# Every block sends a row to every other. Blocks grow with the corpus so that a row stands for this much text.
+MAX_BLOCK_BYTES = 16 << 20
+# Within those bounds, blocks grow so that a row to each other block stands for this much text. Then hops take over.
 TEXT_BYTES_PER_ROW = 2048
 
 # What a document weighs without its text, so that a mass of empty ones is dealt out too.
@@ -86,12 +86,6 @@ def block_texts(block: pa.Table) -> pa.Array:
     return block["text"].combine_chunks()
 
 
-def from_block(block: pa.Table, shards: list[int], **payloads: list[bytes | None]) -> pa.Table:
-    """The rows that a block sends: ``block``, ``shard`` and one binary column for each payload."""
-    address = {"block": pa.repeat(block["block"][0], len(shards)), "shard": pa.array(shards, pa.int64())}
-    return pa.table({**address, **{name: pa.array(parts, pa.binary()) for name, parts in payloads.items()}})
-
-
 def pack(values: np.ndarray) -> bytes:
     """Integers in little space: as many bytes of each as the largest needs, grouped by significance and compressed."""
     values = values.astype("<i8").view("<u8")

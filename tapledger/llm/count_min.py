@@ -13,65 +13,107 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tapledger.llm.arrays import mix, runs
-from tapledger.llm.blocks import Blocks, from_block, pack, pack_ascending, unpack, unpack_ascending
+from tapledger.llm.arrays import mix, offsets_of, runs
+from tapledger.llm.blocks import Blocks, pack, pack_ascending, unpack, unpack_ascending
+from tapledger.llm.routing import Route
 
 _MAX_COUNT = np.iinfo(np.int32).max
 
 
 @dataclass(frozen=True)
 class CountMin:
-    """The shape of a sketch: ``depth`` rows, each of ``shard_width`` counters in each of ``n_shards`` shards."""
+    """The shape of a sketch: ``depth`` rows, each of ``shard_width`` counters in each shard of a route."""
 
-    n_shards: int
+    route: Route
     shard_width: int
     depth: int
 
     @classmethod
     def sized_for(cls, blocks: Blocks, depth: int) -> "CountMin":
         """One counter per row for each byte of text. In prose a word then shares its counter one time in seven."""
-        return cls(blocks.count, blocks.mean_bytes, depth)
+        return cls(Route.among(blocks.count), blocks.mean_bytes, depth)
 
     def totals(self, blocks: Blocks, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Sketch the 64-bit keys of every block and merge the sketches. Hand the result to :meth:`estimates`."""
         sketches = blocks.apply(
             lambda block: self._sketch(block, keys_of(block)), "block long, shard long, counters binary, counts binary"
         )
-        return sketches.groupBy("shard").applyInArrow(
-            lambda parts: self._merge(parts), "block long, shard long, counts binary"
-        )
+        return self.route.there_and_back(sketches, self._relay, self._answer, "block long, shard long, counts binary")
 
     def estimates(self, keys: np.ndarray, totals: pa.Table) -> np.ndarray:
         """How often each of a block's keys occurs in the corpus at most, from that block's rows of :meth:`totals`."""
         estimates = np.empty(len(keys), np.int32)
         answers = totals.sort_by("shard")["counts"].to_pylist()
-        for (_, rows, counters), counts in zip(self._by_shard(keys), answers, strict=True):
+        for (_, rows, counters), counts in zip(self._by_first_digit(keys), answers, strict=True):
             which = np.unique(counters, return_inverse=True)[1].reshape(counters.shape)
             estimates[rows] = unpack(counts)[which].min(axis=0)
         return estimates
 
-    def _by_shard(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each shard that has some of the keys, with their positions and their counters in each row."""
-        shards = (keys % np.uint64(self.n_shards)).astype(np.min_scalar_type(self.n_shards))
-        order = np.argsort(shards, kind="stable")
+    def _by_first_digit(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each first digit of the keys' shards, with the positions of those keys and their counters in each row.
+
+        Counters are numbered through all shards that are still within reach.
+        """
+        fan, n_reached = np.uint64(self.route.fan), self._reached_after(0)
+        digits = (keys % fan).astype(np.min_scalar_type(self.route.fan))
+        order = np.argsort(digits, kind="stable")
         rows, width = np.arange(self.depth, dtype=np.uint64)[:, None], np.uint64(self.shard_width)
-        for part in runs(shards[order]):
-            counters = mix(keys[order[part]] + rows) % width + rows * width
-            yield int(shards[order[part.start]]), order[part], counters.astype(np.uint32)
+        per_shard = self.depth * width
+        for part in runs(digits[order]):
+            own = keys[order[part]]
+            counters = own // fan % (n_reached // per_shard) * per_shard + rows * width + mix(own + rows) % width
+            yield int(digits[order[part.start]]), order[part], counters.astype(np.min_scalar_type(n_reached))
+
+    def _reached_after(self, hop: int) -> int:
+        """The number of counters in the shards that a hop's receiver passes on to."""
+        return self.depth * self.shard_width * self.route.fan ** (self.route.hops - 1 - hop)
 
     def _sketch(self, block: pa.Table, keys: np.ndarray) -> pa.Table:
-        shards, touched, counts = [], [], []
-        for shard, _, counters in self._by_shard(keys):
+        digits, touched, counts = [], [], []
+        for digit, _, counters in self._by_first_digit(keys):
             distinct, times = np.unique(counters, return_counts=True)
-            shards.append(shard)
+            digits.append(digit)
             touched.append(pack_ascending(distinct))
             counts.append(pack(times))
-        return from_block(block, shards, counters=touched, counts=counts)
-
-    def _merge(self, parts: pa.Table) -> pa.Table:
-        merged = np.zeros(self.depth * self.shard_width, np.int32)
-        touched = [unpack_ascending(counters) for counters in parts["counters"].to_pylist()]
-        for counters, counts in zip(touched, parts["counts"].to_pylist()):
-            merged[counters] = np.minimum(merged[counters] + unpack(counts), _MAX_COUNT)
-        answers = pa.array([pack(merged[counters]) for counters in touched], pa.binary())
+        return self.route.rows(block["block"][0].as_py(), 0, digits, counters=touched, counts=counts)
+
+    def _relay(self, parts: pa.Table, hop: int) -> pa.Table:
+        distinct, places = _numbered(parts)
+        merged = _added_up(parts, places, len(distinct))
+        digits, counters = np.divmod(distinct, self._reached_after(hop))
+        onward = runs(digits)
+        return self.route.rows(
+            parts["shard"][0].as_py(),
+            hop,
+            [digits[part.start] for part in onward],
+            counters=[pack_ascending(counters[part]) for part in onward],
+            counts=[pack(merged[part]) for part in onward],
+        )
+
+    def _answer(self, parts: pa.Table, heard: pa.Table | None) -> pa.Table:
+        if heard is None:
+            places = _touched(parts)
+            totals = _added_up(parts, places, self.depth * self.shard_width)
+        else:
+            _, places = _numbered(parts)
+            totals = np.concatenate([*map(unpack, heard.sort_by("shard")["counts"].to_pylist())])
+        answers = pa.array([pack(totals[each]) for each in places], pa.binary())
         return pa.table({"block": parts["block"], "shard": parts["shard"], "counts": answers})
+
+
+def _touched(parts: pa.Table) -> list[np.ndarray]:
+    return [unpack_ascending(counters) for counters in parts["counters"].to_pylist()]
+
+
+def _numbered(parts: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct counters of some parts in order, and the places of each part's counters among them."""
+    touched = _touched(parts)
+    distinct, places = np.unique(np.concatenate(touched), return_inverse=True)
+    return distinct, np.split(places, offsets_of([*map(len, touched)])[1:-1])
+
+
+def _added_up(parts: pa.Table, places: list[np.ndarray], n_places: int) -> np.ndarray:
+    merged = np.zeros(n_places, np.int32)
+    for each, counts in zip(places, parts["counts"].to_pylist()):
+        merged[each] = np.minimum(merged[each] + unpack(counts), _MAX_COUNT)
+    return merged

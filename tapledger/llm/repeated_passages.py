@@ -5,6 +5,9 @@ count-min sketch rules most of them out. It never underestimates, so every repea
 which groups the remaining windows by a 128-bit hash of their words and finds the first of each group.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,8 +25,9 @@ from tapledger.llm.arrays import (
     split_words,
     utf8_bytes,
 )
-from tapledger.llm.blocks import block_texts, from_block, in_blocks, pack, pack_ascending, unpack, unpack_ascending
+from tapledger.llm.blocks import block_texts, in_blocks, pack, pack_ascending, unpack, unpack_ascending
 from tapledger.llm.count_min import CountMin
+from tapledger.llm.routing import Route
 
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _LAST_ID = np.iinfo(np.int64).max
@@ -53,7 +57,9 @@ def remove_repeated_passages(
         lambda block, answers: _suspects(block, answers, sketch, window),
         "block long, shard long, starts binary, keys binary, doc_ids binary, positions binary",
     )
-    repeats = suspects.groupBy("shard").applyInArrow(_all_but_first, "block long, starts binary")
+    repeats = sketch.route.there_and_back(
+        suspects, lambda received, hop: _relay(received, sketch.route, hop), _all_but_first, "block long, starts binary"
+    )
     return blocks.apply_with(
         repeats,
         lambda block, answers: _cut_out(block, answers, window),
@@ -76,8 +82,45 @@ class _Windows:
         return sliding(self._hashes[half][self._words.codes], self._width, combine)[self.starts]
 
 
+class _Suspects(NamedTuple):
+    """Windows that may be repeated: the halves of their hashes, their documents, and how their sender numbers them."""
+
+    high: np.ndarray
+    low: np.ndarray
+    doc_ids: np.ndarray
+    positions: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of_rows(cls, rows: pa.Table) -> "_Suspects":
+        """The windows of some received rows, numbered anew."""
+        keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint64).reshape(-1, 2)
+        places = (_unpacked(rows[name], unpack) for name in ("doc_ids", "positions"))
+        return cls(*keys.T, *places, np.arange(len(keys)))
+
+    def sent(self, chosen: np.ndarray, route: Route, sender: int, hop: int) -> pa.Table:
+        """The rows that carry the chosen windows one hop towards the shards of their keys."""
+        digits = (self.high // np.uint64(route.fan**hop) % np.uint64(route.fan)).view(np.int64)
+        order = np.flatnonzero(chosen)
+        order = order[np.argsort(digits[order], kind="stable")]
+        parts = [order[part] for part in runs(digits[order])]
+        return route.rows(
+            sender,
+            hop,
+            [digits[part[0]] for part in parts],
+            starts=[pack_ascending(self.starts[part]) for part in parts],
+            keys=[np.column_stack([self.high[part], self.low[part]]).tobytes() for part in parts],
+            doc_ids=[pack(self.doc_ids[part]) for part in parts],
+            positions=[pack(self.positions[part]) for part in parts],
+        )
+
+
+def _unpacked(column: pa.ChunkedArray, undo: Callable[[bytes], np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int64), *map(undo, column.to_pylist())])
+
+
 def _suspects(block: pa.Table, totals: pa.Table, sketch: CountMin, width: int) -> pa.Table:
-    """Send each window that may be repeated to the shard of its key, once for the whole block.
+    """Send each window that may be repeated towards the shard of its key, once for the whole block.
 
     Its later occurrences in the block are repeats for certain, and travel in one more row without keys.
     """
@@ -88,19 +131,11 @@ def _suspects(block: pa.Table, totals: pa.Table, sketch: CountMin, width: int) -
     owners = owners_of(windows.per_document)[suspect]
     doc_ids, positions = block["doc_id"].fill_null(_LAST_ID).to_numpy(), block["position"].to_numpy()
 
-    repeated = _seen_before(high, low, starts)
-    shards = (high % np.uint64(sketch.n_shards)).view(np.int64)
-    firsts = np.flatnonzero(~repeated)
-    firsts = firsts[np.argsort(shards[firsts], kind="stable")]
-    parts = [firsts[part] for part in runs(shards[firsts])]
-    return from_block(
-        block,
-        [*(shards[part[0]] for part in parts), block["block"][0].as_py()],
-        starts=[pack_ascending(starts[part]) for part in (*parts, repeated)],
-        keys=[*(np.column_stack([high[part], low[part]]).tobytes() for part in parts), None],
-        doc_ids=[*(pack(doc_ids[owners[part]]) for part in parts), None],
-        positions=[*(pack(positions[owners[part]]) for part in parts), None],
-    )
+    repeated, route, sender = _seen_before(high, low, starts), sketch.route, block["block"][0].as_py()
+    firsts = _Suspects(high, low, doc_ids[owners], positions[owners], starts).sent(~repeated, route, sender, 0)
+    keyless = dict.fromkeys(("keys", "doc_ids", "positions"), [None])
+    certain = route.rows(sender, 0, [sender % route.fan], starts=[pack_ascending(starts[repeated])], **keyless)
+    return pa.concat_tables([firsts, certain])
 
 
 def _seen_before(high: np.ndarray, low: np.ndarray, *places: np.ndarray) -> np.ndarray:
@@ -111,20 +146,24 @@ def _seen_before(high: np.ndarray, low: np.ndarray, *places: np.ndarray) -> np.n
     return repeated
 
 
-def _all_but_first(suspects: pa.Table) -> pa.Table:
-    """Tell each block which of its windows are repeats. Between blocks, id and position settle who is first."""
-    certain = suspects.filter(suspects["keys"].is_null())
-    blocks, repeats = certain["block"].to_pylist(), certain["starts"].to_pylist()
-    keyed = suspects.drop_null()
-    if len(keyed):
-        keys = np.frombuffer(b"".join(keyed["keys"].to_pylist()), np.uint64).reshape(-1, 2)
-        places = (np.concatenate([*map(unpack, keyed[name].to_pylist())]) for name in ("doc_ids", "positions"))
-        repeated = _seen_before(keys[:, 0], keys[:, 1], *places)
-        blocks += keyed["block"].to_pylist()
-        for starts in map(unpack_ascending, keyed["starts"].to_pylist()):
-            repeats.append(pack_ascending(starts[repeated[: len(starts)]]))
-            repeated = repeated[len(starts) :]
-    return pa.table({"block": pa.array(blocks, pa.int64()), "starts": pa.array(repeats, pa.binary())})
+def _relay(received: pa.Table, route: Route, hop: int) -> pa.Table:
+    """Pass on the first of each key that has come this way."""
+    windows = _Suspects.of_rows(received.drop_null())
+    return windows.sent(~_seen_before(*windows[:-1]), route, received["shard"][0].as_py(), hop)
+
+
+def _all_but_first(received: pa.Table, heard: pa.Table | None) -> pa.Table:
+    """Tell each sender which of its windows are repeats. Between blocks, id and position settle who is first."""
+    certain, keyed = received.filter(received["keys"].is_null()), received.drop_null()
+    repeated = _seen_before(*_Suspects.of_rows(keyed)[:-1])
+    if heard is not None:
+        repeated[_unpacked(heard["starts"], unpack_ascending)] = True
+    repeats = certain["starts"].to_pylist()
+    for starts in map(unpack_ascending, keyed["starts"].to_pylist()):
+        repeats.append(pack_ascending(starts[repeated[: len(starts)]]))
+        repeated = repeated[len(starts) :]
+    senders = certain["block"].to_pylist() + keyed["block"].to_pylist()
+    return pa.table({"block": pa.array(senders, pa.int64()), "starts": pa.array(repeats, pa.binary())})
 
 
 def _cut_out(block: pa.Table, repeats: pa.Table, width: int) -> pa.Table:

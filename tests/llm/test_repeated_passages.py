@@ -5,8 +5,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tapledger.llm import routing
 from tapledger.llm.arrays import hash_strings, split_words
-from tapledger.llm.blocks import block_texts, in_blocks
+from tapledger.llm.blocks import MAX_BLOCK_BYTES, TEXT_BYTES_PER_ROW, block_texts, in_blocks
 from tapledger.llm.count_min import CountMin
 from tapledger.llm.repeated_passages import remove_repeated_passages
 from tests.llm.support import documents, prose, with_clashing_columns, words_of
@@ -41,6 +42,23 @@ def test_matches_brute_force_however_the_corpus_is_dealt(spark, window, block_by
     assert cleaned(documents(spark, rows), window, block_bytes=block_bytes) == brute_force(rows, window)
 
 
+@pytest.mark.parametrize(("max_fan", "hops"), [(6, 2), (3, 3)])
+def test_several_hops_find_the_same_repeats(spark, monkeypatch, max_fan, hops):
+    monkeypatch.setattr(routing, "MAX_FAN", max_fan)
+    rows = [(seed, f"{prose(seed % 9, 8)} {prose(100 + seed, 12)} {prose(seed % 4, 8)}") for seed in range(60)]
+    docs = documents(spark, rows := [*rows, (70, ""), (None, rows[0][1])])
+    assert routing.Route.among(in_blocks(docs, 500).count).hops == hops
+    assert cleaned(docs, 4, block_bytes=500) == brute_force(rows, 4)
+
+
+@pytest.mark.parametrize("terabytes", [1, 100, 10_000])
+def test_rows_between_blocks_stay_long_at_any_size(terabytes):
+    n_blocks = terabytes * 10**12 // MAX_BLOCK_BYTES
+    route = routing.Route.among(n_blocks)
+    assert MAX_BLOCK_BYTES / route.fan >= TEXT_BYTES_PER_ROW
+    assert n_blocks <= route.fan**route.hops < 1.02 * n_blocks and route.hops <= 3
+
+
 def test_odd_rows(spark):
     passage, long = prose(1, 60), prose(2, 100_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, passage), (4, passage), (None, passage), (5, f"{long} {passage}")]
@@ -77,7 +95,9 @@ def test_texts_are_shuffled_once_for_all_three_passes(spark):
     assert final_plan.count("ReusedExchange") == 2
 
 
-def test_the_merged_sketch_never_underestimates_and_clears_most_unique_keys(spark):
+@pytest.mark.parametrize("max_fan", [routing.MAX_FAN, 2])
+def test_the_merged_sketch_never_underestimates_and_clears_most_unique_keys(spark, monkeypatch, max_fan):
+    monkeypatch.setattr(routing, "MAX_FAN", max_fan)
     texts = [prose(seed, 200) for seed in range(30)]
     blocks = in_blocks(documents(spark, texts), 5000)
     sketch = CountMin.sized_for(blocks, depth=2)
