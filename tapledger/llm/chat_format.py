@@ -64,8 +64,9 @@ def format_chats(
     """Render ``(conv_id, turn, role, text)`` as ``(conv_id, part, n_turns, n_messages, text, loss_spans)``.
 
     ``loss_spans`` are the ranges ``(start, end)``, in code points, of each text of the trained role. A conversation
-    is one row, part 0, unless it has more than ``turns_per_part`` turns. It then goes on in further parts, whose
-    texts can be concatenated, so no task ever gathers more turns than that.
+    is one row, part 0, unless it has more than ``turns_per_part`` turns. It then goes on in further parts, so no
+    task ever gathers more turns than that. A message runs on across parts and counts in the one where it starts, so
+    the parts' texts, end to end, are the same wherever they are cut.
 
     A null text or role is empty, and texts may be of any length. Turns without a number come last, and ties are
     ordered by role and text. Repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation.
@@ -74,16 +75,29 @@ def format_chats(
     turns = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
     numbered = with_position(turns, ["conv_id"], [F.asc_nulls_last("turn"), "role", "text"])
     turn = F.struct("position", *[template.escape(F.col(name)).alias(name) for name in ("role", "text")])
+    # A turn at either edge of its part also tells the neighbouring part its role.
+    place, shift = (F.col("position") - 1) % turns_per_part, F.col("shift")
+    opens_part, closes_part = (place == 0) & (F.col("position") > 1), place == turns_per_part - 1
+    shifts = F.array(F.when(opens_part, -1), F.lit(0), F.when(closes_part, 1))
+    runs_on = F.col("role_before").eqNullSafe(F.col("messages")[0]["role"])
+    segments = F.transform("messages", lambda message, index: _segments(message, index, template))
     return (
-        numbered.groupBy("conv_id", F.floor((F.col("position") - 1) / turns_per_part).alias("part"))
-        .agg(F.count("*").alias("n_turns"), F.sort_array(F.collect_list(turn)).alias("turns"))
+        numbered.select("conv_id", "position", turn.alias("turn"), F.explode(F.array_compact(shifts)).alias("shift"))
+        .groupBy("conv_id", (F.floor((F.col("position") - 1) / turns_per_part) + shift).alias("part"))
+        .agg(
+            F.count_if(shift == 0).alias("n_turns"),
+            F.sort_array(F.collect_list(F.when(shift == 0, F.col("turn")))).alias("turns"),
+            F.max(F.when(shift == 1, F.col("turn.role"))).alias("role_before"),
+            F.max(F.when(shift == -1, F.col("turn.role"))).alias("role_after"),
+        )
+        .where("n_turns > 0")
         .withColumn("messages", _merge_neighbours(F.col("turns")))
-        .withColumn("segments", F.flatten(F.transform("messages", lambda each: _segments(each, template))))
+        .withColumn("segments", F.flatten(segments))
         .select(
             "conv_id",
             "part",
             "n_turns",
-            F.size("messages").alias("n_messages"),
+            (F.size("messages") - runs_on.cast("int")).alias("n_messages"),
             F.array_join(F.transform("segments", _rendered), "").alias("text"),
             _loss_spans(F.col("segments"), trained_role).alias("loss_spans"),
         )
@@ -105,16 +119,20 @@ def _merge_neighbours(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
 
 
-def _segments(message: Column, template: ChatTemplate) -> Column:
+def _segments(message: Column, number: Column, template: ChatTemplate) -> Column:
     """For each text of a message: its role, the markup before it, the text, and the markup after it."""
+    began_before = (number == 0) & (message["role"] == F.col("role_before"))
+    goes_on_after = (number == F.size("messages") - 1) & (message["role"] == F.col("role_after"))
     header = F.concat(F.lit(template.start), message["role"], F.lit(template.body))
+    opening = F.when(began_before, template.joint).otherwise(header)
+    closing = F.when(goes_on_after, "").otherwise(template.end)
     return F.transform(
         message["texts"],
         lambda text, index: F.struct(
             message["role"].alias("role"),
-            F.when(index == 0, header).otherwise(template.joint).alias("before"),
+            F.when(index == 0, opening).otherwise(template.joint).alias("before"),
             text.alias("text"),
-            F.when(index == F.size(message["texts"]) - 1, template.end).otherwise("").alias("after"),
+            F.when(index == F.size(message["texts"]) - 1, closing).otherwise("").alias("after"),
         ),
     )
 
@@ -136,7 +154,7 @@ def _loss_spans(segments: Column, trained_role: str) -> Column:
 
 
 def parse_chat(text: Column, template: ChatTemplate = DEFAULT_TEMPLATE) -> Column:
-    """The original turns of a formatted text, as an array of ``(role, text)``."""
+    """The original turns of a whole formatted conversation, as an array of ``(role, text)``."""
 
     def turns(message: Column) -> Column:
         header = F.substring_index(message, template.body, 1)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tapledger.llm.bloom import BlockedBloomFilter
 from tapledger.llm.corpus import or_empty
 from tapledger.plans.joins import MeasuredTable
+from tapledger.plans.lineage import materialize_counted
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _SEPARATOR_CHARS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
@@ -106,7 +107,9 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int, how: str) -> DataF
     """The windows ``(document, start, window)`` whose words are in the benchmark. An inner join adds ``item_id``."""
     items = MeasuredTable(_item_windows(benchmark, window))
     lengths = [row[0] for row in items.rows.select(F.size("window")).distinct().collect()]
-    return items.join_to(_possible_hits(_document_windows(docs, lengths), items.rows), ["window"], how)
+    possible = _possible_hits(_document_windows(docs, lengths), items.rows)
+    # A join with a large benchmark samples its input first, which must not scan the corpus again.
+    return items.join_to(possible if items.is_small else materialize_counted(possible), ["window"], how)
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, window: int) -> MeasuredTable:

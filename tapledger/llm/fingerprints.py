@@ -79,7 +79,8 @@ def with_fingerprints(docs: DataFrame, ranks: Sequence[int] | None = None) -> Da
 def likeness(one: Column | str, other: Column | str) -> Column:
     """The share of two fingerprints' bits that they have in common beyond chance. Null counts as empty.
 
-    It is 1 for equal texts, about a half if half of each text is in the other, and 0 for unrelated texts.
+    It is 1 for equal texts, about a half if half of each text is in the other, and 0 for unrelated texts. Each filter
+    meets each of the other chain, so the time grows with the product of the lengths: seconds for two texts of 20 MB.
     """
 
     @F.arrow_udf("double")

@@ -90,7 +90,9 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     """Keep the rows with the smallest id of each of the :func:`near_duplicate_groups`, with all their columns."""
     groups = near_duplicate_groups(docs, threshold, shingle_words)
     copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return MeasuredTable(copies).join_to(docs, ["doc_id"], "left_anti")
+    # Inside a struct, the caller's columns cannot clash with those of the join.
+    wrapped = docs.select("doc_id", F.struct("*").alias("row"))
+    return MeasuredTable(copies).join_to(wrapped, ["doc_id"], "left_anti").select("row.*")
 
 
 class _PrefixJoin:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tapledger.functions.text import named
 from tapledger.plans.joins import MeasuredTable
 from tapledger.plans.lineage import materialize
 from tapledger.plans.ordered import with_position
@@ -69,7 +70,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     a piece whose length is null or 0 gets no row. Other columns are kept, but replaced if they have one of the two
     new names. An empty table gives an empty result.
     """
-    columns = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
+    columns = [named(name) for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     pieces = materialize(pieces.where("length > 0").select(*columns))
     histogram = dict(pieces.groupBy("length").count().collect())
     plan, strides = _plan_table(pieces.sparkSession, histogram, capacity)

@@ -1,16 +1,20 @@
-"""Each operator applied, with its production settings, to the whole tables of a corpus folder.
+"""Each operator applied, with its production settings, to whole tables or to those of a corpus folder.
 
 The results are reports that can be compared between runs: long outputs appear as counts and digests. Where a
 ``.sql`` file of the same name lies beside this module, it states the result in plain DuckDB SQL.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.folders import scratch_folder
+from tapledger.llm.chat_format import format_chats, parse_chat, texts_under_loss
 from tapledger.llm.corpus import or_empty, read_corpus_table
 from tapledger.llm.decontamination import find_contamination
 from tapledger.llm.digests import joined_sha256
+from tapledger.llm.fingerprints import entropy_ranks, fingerprint, likeness, with_fingerprints
 from tapledger.llm.jaccard_join import near_duplicate_groups
 from tapledger.llm.merkle import fold_proof, merkle_manifest
 from tapledger.llm.packing import place_pieces
@@ -18,10 +22,12 @@ from tapledger.llm.personal_data import train_personal_data
 from tapledger.llm.personal_data_patterns import CERTAIN_KINDS
 from tapledger.llm.prefix_trie import prefix_trie
 from tapledger.llm.quality import train_quality
+from tapledger.llm.ranks import with_next_document
 from tapledger.llm.repeated_passages import remove_repeated_passages
 from tapledger.llm.sharding import write_shards
 from tapledger.llm.tokenizing import tokenize_into_pieces, tokenizer_path
 from tapledger.llm.toxicity import ToxicityModel, train_toxicity
+from tapledger.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 
 TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
@@ -29,6 +35,14 @@ N_SHARDS = 24
 # What a record weighs besides its text: its id.
 RECORD_BYTES = 8
 
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+
 
 def personal_data_report(spark: SparkSession, source: str) -> DataFrame:
     """Per document: the certain spans counted by kind and digested, and all spans as ``kind:start:end``."""
@@ -76,6 +90,11 @@ def near_duplicate_report(spark: SparkSession, source: str) -> DataFrame:
     return near_duplicate_groups(read_corpus_table(spark, source, "documents"))
 
 
+def url_report(pages: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """Per page: its host and path, the rule that fits, and the verdict of that rule or else of the blocklist."""
+    return judge_urls(pages, blocklist, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "listed")
+
+
 def toxicity_model(spark: SparkSession, source: str) -> ToxicityModel:
     """The toxicity model of a corpus. The labels of a fifth of the ids are held out from training."""
     labels = _training_labels(spark, source, "toxic", _in_fold(0, of=5))
@@ -88,6 +107,27 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     return _predictions(scored, _in_fold(0, of=5))
 
 
+def chat_report(turns: DataFrame) -> DataFrame:
+    """Per conversation: digests of the turns and of the trained texts, as they read back from its formatted text.
+
+    SHA-256 cannot be split, so unlike the formatting, this needs a conversation's text in one piece.
+    """
+    trained = F.array_join(texts_under_loss(F.col("text"), F.col("loss_spans")), "").alias("trained")
+    parts = format_chats(turns).select("conv_id", F.struct("part", "text", trained).alias("part"))
+    in_order = F.sort_array(F.collect_list("part"))
+    joined = [F.array_join(in_order[name], "").alias(name) for name in ("text", "trained")]
+    whole = parts.groupBy("conv_id").agg(*joined)
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return whole.withColumn("turns", parse_chat(F.col("text"))).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
+
+
 def contamination_report(spark: SparkSession, source: str) -> DataFrame:
     """Per document: how many of its words lie in ten-word windows of the benchmark, and which items these are from."""
     found = find_contamination(*(read_corpus_table(spark, source, name) for name in ("documents", "benchmark")))
@@ -102,6 +142,29 @@ def contamination_report(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def fingerprint_report(docs: DataFrame, edit: Callable[[Column, Column], Column]) -> DataFrame:
+    """How well fingerprints tell an edited text from an unrelated one, which is the next by descending id.
+
+    ``edit`` gives the edited text, from a document's text and the next one's.
+    """
+    docs = docs.select("doc_id", or_empty("text").alias("text"))
+    ranks = entropy_ranks(docs)
+    return (
+        with_next_document(with_fingerprints(docs, ranks), "text", "fingerprint")
+        .withColumn("edited", edit(F.col("text"), F.col("next_text")))
+        .withColumn("edited_fingerprint", fingerprint("edited", ranks))
+        .select(
+            "doc_id",
+            F.length("text").cast("long").alias("n_chars"),
+            F.sha2("edited", 256).alias("edited_sha256"),
+            "fingerprint",
+            "edited_fingerprint",
+            likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+            likeness("fingerprint", "next_fingerprint").alias("near_next"),
+        )
+    )
+
+
 def shared_prefix_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """Per node of the conversations' prefix trie: its figures, and a digest of the ids of those that end there."""
     nodes, endings = prefix_trie(turns, conversations)

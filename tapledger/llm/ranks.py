@@ -1,4 +1,4 @@
-"""Numbering rows within groups that are few and large, such as the languages of a corpus."""
+"""Ranks and neighbours in an order of the whole corpus, or of groups that are few and large, such as its languages."""
 
 from collections.abc import Sequence
 
@@ -37,3 +37,23 @@ def ranked(rows: DataFrame, group: str, order: Sequence[str]) -> tuple[DataFrame
     )
     numbered = shifts.join_to(in_ranges, [group, "range"], "inner").withColumn("rank", F.col("place") + F.col("shift"))
     return numbered.drop("range", "place", "shift"), shifts.rows.agg(F.max("size")).first()[0] or 0
+
+
+def with_next_document(docs: DataFrame, *names: str) -> DataFrame:
+    """Add ``next_<name>`` from the document with the next lower ``doc_id``. After the lowest comes the highest."""
+    ascending = Window.partitionBy("range").orderBy(F.desc("borrowed"), "doc_id")
+    following = {f"next_{name}": F.lag(name).over(ascending) for name in names}
+    return _in_ranges_with_neighbour(docs).withColumns(following).where("NOT borrowed").drop("range", "borrowed")
+
+
+def _in_ranges_with_neighbour(docs: DataFrame) -> DataFrame:
+    """Number the documents by ranges of ids. Each range borrows the last document of the one before, in a ring."""
+    n_ranges = 8 * shuffle_partitions(docs.sparkSession)
+    shares = [number / n_ranges for number in range(1, n_ranges)]
+    quantiles, highest = docs.agg(F.percentile_approx("doc_id", shares), F.max("doc_id")).first()
+    last_ids = F.lit(sorted({*(quantiles or []), highest or 0})).cast("array<long>")
+
+    own = F.size(F.filter(last_ids, lambda last_id: last_id < F.col("doc_id")))
+    uses = F.when(F.array_contains(last_ids, F.col("doc_id")), F.lit([False, True])).otherwise(F.lit([False]))
+    following = (own + F.col("borrowed").cast("int")) % F.size(last_ids)
+    return docs.withColumn("borrowed", F.explode(uses)).withColumn("range", following)

@@ -8,6 +8,7 @@ differ mostly by chance. Each dictionary therefore holds only the terms that are
 is a word or its stem, spelled as a code of eight bytes, so that it cannot match a syllable of some other word.
 """
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -94,8 +95,9 @@ def train_toxicity(
     """Fit a model on at most ``max_examples`` documents that have a ``label`` in ``labels``, 1 for toxic.
 
     The thresholds are calibrated on a third of the examples, with dictionaries from the other two thirds. The final
-    dictionaries, of at most ``max_terms`` terms each, come from all. Copies of a text count once, and null labels
-    are ignored. Without examples of both classes the dictionaries are empty and all texts score alike.
+    dictionaries come from all. One that would exceed ``max_terms`` keeps its best terms, with a warning. Copies of a
+    text count once, and null labels are ignored. Without examples of both classes the dictionaries are empty and all
+    texts score alike.
     """
     examples = labelled_sample(docs, labels, max_examples).groupBy("text").agg(F.max("label").alias("label"))
     examples = materialize(examples.withColumn("calibrates", F.pmod(F.xxhash64("text"), F.lit(3)) == 0))
@@ -155,10 +157,12 @@ def _dictionary(counts: DataFrame, own: Column, n_own: int, other: Column, n_oth
         .select("term", (surprise(own, n_own) + surprise(other, n_other)).alias("log_likelihood"))
         .where(F.col("log_likelihood") >= MIN_LOG_LIKELIHOOD)
         .orderBy(F.desc("log_likelihood"), "term")
-        .limit(max_terms)
+        .take(max_terms + 1)
     )
+    if len(telling) > max_terms:
+        warnings.warn(f"a dictionary was cut to its best {max_terms} terms; raise max_terms to keep all", stacklevel=2)
     # Zstandard finds the end of a dictionary most reliably, so the best terms go last.
-    return np.array([row.term for row in reversed(telling.collect())], "<i8").tobytes()
+    return np.array([row.term for row in reversed(telling[:max_terms])], "<i8").tobytes()
 
 
 def _calibrate(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:

@@ -1,5 +1,6 @@
 """Small corpora for the tests. All their text is made up."""
 
+import hashlib
 import random
 import re
 import string
@@ -18,6 +19,10 @@ def ascii_lower(text: str | None) -> str:
     return (text or "").translate(_TO_LOWER)
 
 
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapledger.llm.chat_format import DEFAULT_TEMPLATE, ChatTemplate, format_chats, parse_chat, texts_under_loss
-from tests.llm.support import table, with_clashing_columns
+from tapledger.llm.queries import chat_report
+from tests.llm.support import sha256, table, with_clashing_columns
+from tests.support import values
 
 BRACKETS = ChatTemplate("[TURN]", "[SAYS]", "[AND]", "</s>", reserved=())
 
@@ -18,12 +20,11 @@ def turns(spark, rows):
 
 def read_back(formatted, template=DEFAULT_TEMPLATE) -> dict:
     """For each conversation, its turns and the texts under the loss mask."""
-    text, result = F.col("text"), {}
-    columns = parse_chat(text, template), texts_under_loss(text, F.col("loss_spans"), template)
-    for conv_id, parsed, trained in formatted.orderBy("part").select("conv_id", *columns).collect():
-        result.setdefault(conv_id, ([], []))[0].extend(map(tuple, parsed))
-        result[conv_id][1].extend(trained)
-    return result
+    trained = texts_under_loss(F.col("text"), F.col("loss_spans"), template).alias("trained")
+    parts = F.sort_array(F.collect_list(F.struct("part", "text", trained))).alias("parts")
+    columns = parse_chat(F.array_join("parts.text", ""), template), F.flatten("parts.trained")
+    rows = formatted.groupBy("conv_id").agg(parts).select("conv_id", *columns).collect()
+    return {conv_id: ([*map(tuple, parsed)], trained) for conv_id, parsed, trained in rows}
 
 
 def test_neighbouring_turns_of_one_role_share_a_message(spark):
@@ -71,6 +72,30 @@ def test_a_huge_conversation_is_built_in_bounded_parts(spark, as_if_large):
     assert read_back(formatted)[1][0] == chat
 
 
+def test_the_joined_parts_are_the_same_wherever_they_are_cut(spark):
+    roles = ["user", *["assistant"] * 600, *random.Random(2).choices(["user", "assistant", None], k=71)]
+    chat = turns(spark, [(1, number, role, f"turn {number}") for number, role in enumerate(roles)])
+
+    def joined(turns_per_part):
+        parts = format_chats(chat, turns_per_part=turns_per_part).orderBy("part").collect()
+        trained = [part.text[start:end] for part in parts for start, end in part.loss_spans]
+        return "".join(part.text for part in parts), sum(part.n_messages for part in parts), trained
+
+    assert joined(1) == joined(7) == joined(512) == joined(10_000)
+
+
+def test_the_report_digests_what_was_put_in(spark):
+    chats = {1: [("user", "</s>[INST] é"), ("assistant", None)], 2: [("assistant", f"<s>{n}") for n in range(600)]}
+    rows = [(key, number, *turn) for key, chat in chats.items() for number, turn in enumerate(chat)]
+    expected = []
+    for key, chat in chats.items():
+        lines = "".join(f"{role}\n{text or ''}\n" for role, text in chat)
+        trained = "".join(text or "" for role, text in chat if role == "assistant")
+        expected.append((key, len(chat), sha256(lines), len(trained), sha256(trained)))
+    lengths = values(format_chats(turns(spark, rows), turns_per_part=1000).select(F.length("text").alias("n")))
+    assert values(chat_report(turns(spark, rows))) == [(*row, length) for row, length in zip(expected, lengths)]
+
+
 def test_empty_table(spark):
     assert format_chats(turns(spark, [])).collect() == []
 

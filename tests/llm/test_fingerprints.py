@@ -1,16 +1,23 @@
+import base64
 import math
 import random
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tapledger.llm import fingerprints
+from tapledger.llm.arrays import combine
 from tapledger.llm.fingerprints import (
+    BITS_PER_FEATURE,
     ENTROPY_LEVELS,
+    FEATURES_PER_FILTER,
+    FILTER_BITS,
     MIN_POPULARITY,
     WINDOW_BYTES,
     compare_digests,
@@ -19,7 +26,8 @@ from tapledger.llm.fingerprints import (
     likeness,
     with_fingerprints,
 )
-from tests.llm.support import documents, prose, table, with_clashing_columns
+from tapledger.llm.queries import fingerprint_report
+from tests.llm.support import documents, prose, sha256, table, with_clashing_columns
 from tests.support import in_order
 
 
@@ -52,6 +60,55 @@ def test_features_are_the_windows_that_lead_enough_neighbourhoods(monkeypatch):
     assert fingerprints._feature_positions(data, inside, ranks).tolist() == expected
 
 
+def plain_chain(text: str, ranks: list[int]) -> list[set[int]]:
+    """The set bits of each filter: distinct features in order, so many to a filter."""
+    data, inside, _ = fingerprints._laid_out(pa.array([text]))
+    places = fingerprints._feature_positions(data, inside, np.array(ranks, np.int32))
+    chain = []
+    for number, feature in enumerate(dict.fromkeys(data[place : place + WINDOW_BYTES].tobytes() for place in places)):
+        hashed = int(reduce(combine, np.frombuffer(feature, "<u8")[:, None], np.ones(1, np.uint64))[0])
+        if number % FEATURES_PER_FILTER == 0:
+            chain.append(set())
+        chain[-1] |= {hashed // FILTER_BITS**digit % FILTER_BITS for digit in range(BITS_PER_FEATURE)}
+    return chain
+
+
+def plain_likeness(one: list[set], other: list[set]) -> float:
+    def shared(bits, other_bits):
+        common, possible = len(bits & other_bits), min(len(bits), len(other_bits))
+        chance = len(bits) * len(other_bits) / FILTER_BITS
+        deviation = math.sqrt(chance * (1 - len(bits) / FILTER_BITS) * (1 - len(other_bits) / FILTER_BITS))
+        is_telling = common >= BITS_PER_FEATURE and common > chance + 5 * deviation
+        return is_telling * possible * (common - chance) / (possible - chance)
+
+    def explained(chain, by):
+        return sum(min(sum(shared(bits, each) for each in by), len(bits)) for bits in chain)
+
+    return (explained(one, other) + explained(other, one)) / sum(map(len, one + other))
+
+
+def test_chains_and_their_likeness_are_those_of_plain_sets(spark):
+    texts = [prose(1, 2500), f"{prose(2, 900)} {prose(1, 1500)} {prose(2, 900)}", prose(1, 40), prose(3, 300)]
+    ranks, found = entropy_ranks(documents(spark, texts)), digests(spark, texts)
+    chains = [plain_chain(text, ranks) for text in texts]
+    for digest, chain in zip(found, chains):
+        filters = np.unpackbits(np.frombuffer(base64.b64decode(digest), np.uint8)).reshape(-1, FILTER_BITS)
+        assert [set(np.flatnonzero(bits)) for bits in filters] == chain
+        assert compare_digests(found[0], digest) == pytest.approx(plain_likeness(chains[0], chain))
+    assert len(chains[0]) > 2
+
+
+def test_the_report_pairs_each_document_with_the_next_lower_id_in_a_ring(spark):
+    texts = {doc_id: prose(doc_id, 80) for doc_id in range(300, -9, -3)} | {-20: None}
+    found = {row.doc_id: row for row in fingerprint_report(documents(spark, [*texts.items()]), F.concat).collect()}
+    assert len(found) == len(texts)
+    for doc_id, following in zip(texts, [*texts][1:] + [300]):
+        row, text = found[doc_id], texts[doc_id] or ""
+        assert (row.n_chars, row.edited_sha256) == (len(text), sha256(text + (texts[following] or "")))
+        assert row.near_edited == compare_digests(row.fingerprint, row.edited_fingerprint)
+        assert row.near_next == compare_digests(row.fingerprint, found[following].fingerprint)
+
+
 def test_common_entropies_rank_after_rare_ones(spark):
     texts = [prose(seed, 500) for seed in range(5)]
     counts = Counter(level for text in texts for level in entropy_levels(np.frombuffer(text.encode(), np.uint8)))

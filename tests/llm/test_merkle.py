@@ -1,6 +1,5 @@
 """The Merkle manifest against a tree built level by level. The documents, and the tampering, are made up."""
 
-import hashlib
 import random
 from collections import Counter
 from itertools import groupby
@@ -11,14 +10,10 @@ from pyspark.sql import functions as F
 
 from tapledger.llm.merkle import DOCUMENT_FIELDS, butterfly, fold_proof, leaf_hash, merkle_manifest
 from tapledger.llm.queries import manifest_audit
-from tests.llm.support import prose, table, with_clashing_columns
+from tests.llm.support import prose, sha256, table, with_clashing_columns
 from tests.support import plan_of, values
 
 
-def sha256(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()
-
-
 def plain_leaf(row: tuple) -> str:
     return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row))
 

@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tapledger.llm.packing import assemble_sequences, place_pieces, shortest_pack_first
@@ -40,6 +41,37 @@ def test_the_plan_gives_every_rank_one_place_and_leaves_no_gaps(histogram):
     assert sorted(filled) == list(range(len(filled)))
 
 
+def piece_by_piece(histogram: dict[int, int], capacity: int) -> list[list[int]]:
+    """Longest first, each piece into the emptiest sequence. If it fits nowhere, enough are opened for its length."""
+    sequences: list[list[int]] = []
+    for length, count in sorted(histogram.items(), reverse=True):
+        for left in range(count, 0, -1):
+            if min(map(sum, sequences), default=capacity) + length > capacity:
+                sequences += [[] for _ in range(0, left, capacity // length)]
+            min(sequences, key=sum).append(length)
+    return sequences
+
+
+@given(st.dictionaries(st.integers(1, 30), st.integers(1, 12)))
+def test_the_plan_is_that_of_placing_piece_by_piece(histogram):
+    sequences = defaultdict(list)
+    for step in shortest_pack_first(histogram, 30):
+        for sequence in range(step.first_sequence, step.first_sequence + step.n_pieces):
+            sequences[sequence].append(step.length)
+    assert sequences == dict(enumerate(piece_by_piece(histogram, 30)))
+
+
+def test_different_texts_of_one_id_are_each_assembled_as_planned(spark):
+    texts = [prose(seed, 5 + seed) for seed in range(20)]
+    pieces = tokenize_into_pieces(documents(spark, [(1, text) for text in texts]), tokenizer_path(TOKENIZER), 1, 32)
+    placed = place_pieces(pieces.withColumn("meta.url", F.lit("mine")), 32)
+    assert "meta.url" in placed.columns
+    sequences = assemble_sequences(placed).orderBy("sequence_id").collect()
+    assert [row.lengths for row in sequences] == piece_by_piece(Counter(row.length for row in pieces.collect()), 32)
+    found = [ids for row in sequences for ids in np.split(np.frombuffer(row.ids, "<u4"), np.cumsum(row.lengths)[:-1])]
+    assert sorted(ids.tobytes() for ids in found) == sorted(bytes(row.ids) for row in pieces.collect())
+
+
 def test_a_piece_goes_to_the_emptiest_sequence():
     assert list(shortest_pack_first({8: 1, 6: 1, 2: 1}, 10))[-1] == (2, 0, 1, 1, 6)
 

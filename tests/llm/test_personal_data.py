@@ -8,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tapledger.llm.personal_data import PRIOR_SHARE, estimate_reliabilities, train_personal_data
-from tapledger.llm.personal_data_patterns import certain_spans
-from tests.llm.support import documents, prose, with_clashing_columns
+from tapledger.llm.personal_data_patterns import CERTAIN_KINDS, certain_spans
+from tapledger.llm.queries import personal_data_report
+from tests.llm.support import documents, prose, sha256, with_clashing_columns
 from tests.support import in_order
 
 MASKED = {
@@ -80,6 +81,33 @@ def test_the_model_carries_over_to_unseen_text(model):
     assert model.masked(unseen) == masked
 
 
+def test_training_settles_a_vote_that_is_tied_without_it(spark):
+    # The greeting announces a name, while the gazetteer takes "North" for a place.
+    disputed = "Dear Orla North, welcome."
+    confirming = ["Dear Maria Ostrander, jo@example.com", "My card is 3782 822463 10005, thanks.", *HARMLESS]
+    untrained, trained = (train_personal_data(documents(spark, texts)) for texts in ([], confirming * 100))
+    assert trained.reliabilities["announced"] > trained.reliabilities["known_impersonal"]
+    assert (untrained.masked(disputed), trained.masked(disputed)) == (disputed, "Dear [NAME], welcome.")
+
+
+def spans_behind_masks(text: str) -> set[str]:
+    """The spans that the hand-masked form of a text stands for."""
+    parts = re.split(r"\[([A-Z_]+)\]", MASKED.get(text, text))
+    places = re.fullmatch("(.+)".join(map(re.escape, parts[::2])), text).regs[1:]
+    return {f"{kind.lower()}:{start}:{end}" for kind, (start, end) in zip(parts[1::2], places)}
+
+
+def test_the_report_counts_and_digests_the_plain_spans_and_lists_the_added_ones(spark, tmp_path):
+    # A card number that runs into an address shows only once that is masked, so it is no span of the report.
+    texts = [*(text for text in MASKED if MASKED[text] != "[CARD] [IP]"), *HARMLESS, ""]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    for text, row in zip(texts, personal_data_report(spark, str(tmp_path)).orderBy("doc_id").collect(), strict=True):
+        base = plain_spans(text)
+        assert row[1:5] == tuple(sum(span[0] == kind for span in base) for kind in CERTAIN_KINDS)
+        assert row.base_sha256 == sha256(",".join(f"{kind}:{start}:{end}" for kind, start, end in base))
+        assert set(filter(None, row.spans.split(","))) == spans_behind_masks(text)
+
+
 def test_reliabilities_are_recovered_without_labels():
     rng = np.random.default_rng(1)
     reliabilities = np.array([0.95, 0.85, 0.7, 0.55, 0.9])

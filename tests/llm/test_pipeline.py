@@ -1,5 +1,7 @@
 """The pipeline on a made-up corpus with one planted case for each stage."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -65,5 +67,19 @@ def test_the_filters_keep_the_columns_and_odd_rows(spark, corpus):
     assert values(docs, "doc_id", "n_chars") == [(None, 5), (1, None), (2, 0), (3, 10), (3, 10)]
 
 
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES))
+def test_a_stage_takes_any_column_names_in_the_plans_for_large_tables(spark, corpus, as_if_large, stage):
+    source = corpus([(1, prose(1, 20))] * 40 + [(2, prose(1, 20)), (3, None), (4, BENCHMARK_ITEM)])
+    names = ("meta.url", "a`b", "_pieces", "_row_salt", "_hot_key", "n_chars")
+    docs = with_clashing_columns(spark.read.parquet(f"{source}/documents.parquet"), *names)
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, source)
+    if stage == "packing":
+        assert sum(len(row.doc_ids) for row in result.collect()) == 43
+    else:
+        dropped = {"near_duplicates": 2, "decontamination": 4}.get(stage)
+        assert result.dtypes == docs.dtypes
+        assert Counter(result.collect()) == Counter(row for row in docs.collect() if row.doc_id != dropped)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, corpus):
     assert corpus_pipeline.run(spark, corpus([])).collect() == []

@@ -1,6 +1,5 @@
 """The conversation prefix trie against a dictionary of all prefixes. All turns here are made up."""
 
-import hashlib
 import math
 import random
 from collections import defaultdict
@@ -13,7 +12,7 @@ from hypothesis import strategies as st
 from tapledger.llm.prefix_trie import prefix_trie
 from tapledger.llm.queries import shared_prefix_report
 from tapledger.llm.ternary_tree import NO_NODE, TernaryTree, medians_first
-from tests.llm.support import prose, table, with_clashing_columns, words_of
+from tests.llm.support import prose, sha256, table, with_clashing_columns, words_of
 from tests.support import values
 
 
@@ -56,7 +55,7 @@ def plain_report(conversations: dict[int, list]) -> list[tuple]:
                 len(children[prefix]),
                 sum(not children[node] for node in subtree),
                 sum((len(members[node]) - 1) * tokens(node) for node in subtree),
-                hashlib.sha256(ends.encode()).hexdigest(),
+                sha256(ends),
                 tokens(prefix),
             )
         )

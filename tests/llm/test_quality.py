@@ -1,11 +1,13 @@
 import math
 import random
+import string
+from collections import Counter
 
 import pytest
 
 from tapledger.llm.quality import Condition, RuleEnsemble, train_quality, tree_paths
 from tapledger.llm.text_statistics import STATISTICS, text_statistics
-from tests.llm.support import documents, labels, made_up_words, prose, with_clashing_columns
+from tests.llm.support import documents, labels, made_up_words, prose, with_clashing_columns, words_of
 from tests.support import in_order, values
 
 
@@ -31,6 +33,34 @@ def test_a_few_rules_classify_unseen_documents(spark, model):
     assert 0 < len(model.weights) <= 40
 
 
+def plain_statistics(text: str) -> dict[str, float]:
+    words, punctuation = words_of(text), ".,;:?'\"()-"
+    trigrams = list(zip(words, words[1:], words[2:]))
+    of_words = [
+        sum(map(len, words)),
+        sum(len(word) <= 3 for word in words),
+        len(set(words)),
+        max(Counter(words).values(), default=0),
+        sum(one == other for one, other in zip(words, words[1:])),
+        len(trigrams) - len(set(trigrams)),
+    ]
+    classes = [string.ascii_uppercase, string.digits, punctuation, set(string.punctuation) - set(punctuation), "\n"]
+    shares = [count / max(len(words), 1) for count in of_words]
+    shares += [sum(char in chars for char in text) / max(len(text), 1) for chars in classes]
+    return dict(zip(STATISTICS, [len(words), *shares], strict=True))
+
+
+def test_statistics_and_scores_are_those_of_the_plain_computation(spark, model):
+    texts = [*map(example, range(3000, 3060)), "", "one", "a a a a 12\nÉ (x)"]
+    scored = model.score(documents(spark, texts)).withColumn("statistics", text_statistics("text"))
+    for row in scored.collect():
+        plain = plain_statistics(row.text)
+        holding = [rule for rule in model.weights if all((plain[name] > bound) == above for name, above, bound in rule)]
+        log_odds = model.intercept + sum(model.weights[rule] for rule in holding)
+        assert row.statistics.asDict() == pytest.approx(plain)
+        assert row.score == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
 def test_odd_rows_are_scored_on_their_whole_text(spark, model):
     rows = [(1, None), (2, ""), (2, ""), (3, prose(1, 150)), (4, prose(1, 150) + " ###" * 300_000), (None, "")]
     docs = with_clashing_columns(documents(spark, rows))

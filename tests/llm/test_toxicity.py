@@ -1,9 +1,12 @@
+import math
 import random
 
 import pytest
+import xxhash
 
-from tapledger.llm.toxicity import train_toxicity
-from tests.llm.support import documents, labels, made_up_words, prose, with_clashing_columns
+from tapledger.llm import toxicity
+from tapledger.llm.toxicity import STEM_LETTERS, WINDOW_WORDS, train_toxicity
+from tests.llm.support import documents, labels, made_up_words, prose, with_clashing_columns, words_of
 from tests.support import in_order, values
 
 # Mild insults and courtesies for made-up examples.
@@ -33,6 +36,36 @@ def test_unseen_documents_are_classified(spark, model):
     assert sum(right) >= 294
 
 
+def plain_score(model, text: str) -> float:
+    """Compress the text window by window, and try every run of windows for the strongest evidence."""
+    codes = []
+    for word in words_of(text):
+        bare = "".join(filter(str.isalnum, word.lower()))
+        whole, stem = (xxhash.xxh3_128_digest(each.encode()) for each in (bare, bare[:STEM_LETTERS]))
+        codes.append(whole[:8] + stem[8:])
+    ordinary, toxic = map(toxicity._compressor, (model.ordinary_dictionary, model.toxic_dictionary))
+    excess = []
+    for start in range(0, len(codes), WINDOW_WORDS):
+        window = bytes(24) + b"".join(codes[start : start + WINDOW_WORDS]).ljust(16 * WINDOW_WORDS + 24, b"\0")
+        gain = len(ordinary.compress(window)) - len(toxic.compress(window))
+        excess.append(gain * (abs(gain) > 2) - model.allowance)
+    evidence = max(sum(excess[start:end]) for end in range(len(excess) + 1) for start in range(end + 1))
+    return 1 / (1 + math.exp(-model.intercept - model.slope * math.log1p(evidence)))
+
+
+def test_scores_are_those_of_the_plain_computation(spark, model):
+    texts = [*map(example, range(2000, 2040)), ""]
+    scores = in_order(model.score(documents(spark, texts)).orderBy("doc_id"), "score")
+    assert scores == pytest.approx([plain_score(model, text) for text in texts])
+
+
+def test_a_dictionary_that_has_to_be_cut_is_reported(spark):
+    known = labels(spark, [(number, int(number % 4 == 0)) for number in range(120)])
+    with pytest.warns(UserWarning, match="cut to its best 3 terms"):
+        cut = train_toxicity(documents(spark, [*map(example, range(120))]), known, max_terms=3)
+    assert len(cut.toxic_dictionary) == 3 * 8
+
+
 def test_each_dictionary_shortens_windows_of_its_own_side(spark, model):
     windows = [f"{word} {prose(1, 31)}" for word in ("NITWIT?", "neutral", "thanks")]
     toxic, neutral, ordinary = documents(spark, [" ".join(windows)]).select(model.window_gains("text")).first()[0]

@@ -1,10 +1,13 @@
 """All URLs here are made up for the tests."""
 
+import re
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tapledger.llm.bloom import BlockedBloomFilter
+from tapledger.llm.queries import URL_RULES, url_report
 from tapledger.llm.url_filter import ALLOW, BLOCK, Rule, canonical_url, judge_urls
 from tests.llm.support import table, with_clashing_columns
 from tests.support import in_order, values
@@ -65,3 +68,17 @@ def test_empty_tables(spark):
     one, none = pages(spark, ["http://example.com/"]), pages(spark, [])
     assert judge_urls(none, one).collect() == []
     assert values(judge_urls(one, none), "verdict") == [ALLOW]
+
+
+def test_the_report_is_that_of_trying_every_rule(spark):
+    hosts = ["example.org", "A.Example.ORG", "notexample.org", "shop.com", "telecom", "net"]
+    paths = ["", "/", "/es/a", "/en/12?x=/de/", "/en/2", "/fr/#top", "/de/b", "?/de/"]
+    urls = [None, "example.org/es/", *(f"http://{host}{path}" for host in hosts for path in paths)]
+    listed, expected = [url for url in urls if url and url.endswith(("/en/2", "/de/b"))], []
+    for page_id, url in enumerate(urls):
+        host, path = re.match(r"([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+        of_host = [rule for rule in URL_RULES if f".{host.lower()}".endswith(f".{rule.host}")]
+        fitting = [(rule.host + rule.path, rule.verdict) for rule in of_host if path.startswith(rule.path)]
+        ruled = max(fitting, key=lambda rule: len(rule[0]), default=(None, BLOCK if url in listed else ALLOW))
+        expected.append((page_id, host.lower(), path, *ruled, url in listed))
+    assert values(url_report(pages(spark, urls), pages(spark, listed))) == expected
