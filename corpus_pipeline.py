@@ -11,6 +11,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tapledger.llm.corpus import read_corpus_table
 from tapledger.llm.decontamination import drop_contaminated
@@ -51,13 +52,13 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, source: str) ->
 
 
 def with_personal_data_masked(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Mask personal data, and bring ``n_chars`` up to date where there is a text.
+    """Mask personal data, and bring a numeric ``n_chars`` up to date where there is a text.
 
     No row is dropped. Texts are masked whole, repeated rows alike, and null and empty ones stay as they are. Other
     columns are kept, and an empty table stays empty.
     """
     masked = train_personal_data(docs).redact(docs)
-    if "n_chars" not in docs.columns:
+    if "n_chars" not in docs.columns or not isinstance(docs.schema["n_chars"].dataType, NumericType):
         return masked
     return masked.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
