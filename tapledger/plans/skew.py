@@ -24,6 +24,8 @@ SAMPLES_PER_TASK = 50
 MAX_HOT_KEYS = 10_000
 # Pieces are hashed to tasks, so they must be much smaller than a task's worth to fill these evenly.
 PIECES_PER_TASK = 16
+# Fewer rows than this take a task no longer than it needs to start.
+MIN_FAIR_SHARE = 200
 
 PIECES = "_pieces"
 _KEY = "_hot_key"
@@ -101,14 +103,30 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         return HotKeys(keys)
 
     sample, samples_per_task = _sample(rows.select(*keys), rows_per_task(spark))
-    partitions = shuffle_partitions(spark)
+    return _keys_above(sample, keys, samples_per_task)
+
+
+def keys_above_fair_share(rows: DataFrame, keys: Sequence[str], n_rows: int) -> HotKeys:
+    """The keys that have more of the ``n_rows`` than one task of a shuffle should get, counted exactly.
+
+    This is for rows that are costly to handle, where far fewer than a task can hold already make it the slowest.
+    """
+    spark = rows.sparkSession
+    share = min(max(n_rows // shuffle_partitions(spark), MIN_FAIR_SHARE), rows_per_task(spark))
+    if n_rows <= share:
+        return HotKeys(keys)
+    return _keys_above(rows, keys, share)
+
+
+def _keys_above(rows: DataFrame, keys: Sequence[str], share: int) -> HotKeys:
+    partitions = shuffle_partitions(rows.sparkSession)
     largest = (
-        sample.groupBy(*keys)
+        rows.groupBy(*keys)
         .count()
-        .where(F.col("count") > samples_per_task)
+        .where(F.col("count") > share)
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
-        .select(F.struct(*keys).alias(_KEY), F.ceil(F.col("count") / samples_per_task).alias("n_tasks"))
+        .select(F.struct(*keys).alias(_KEY), F.ceil(F.col("count") / share).alias("n_tasks"))
     )
     # Stored, because both sides of a join must see the same sample.
     largest, total = materialize_and_measure(largest, n_tasks=F.sum("n_tasks"))

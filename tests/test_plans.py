@@ -11,9 +11,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tapledger.plans.components import connected_components, edges_by_shared_value
-from tapledger.plans.joins import BROADCAST_BYTES, MeasuredTable, fan_out, lookup, narrowed
+from tapledger.plans.joins import BROADCAST_BYTES, MeasuredTable, fan_out, lookup, narrowed, salted_join
 from tapledger.plans.ordered import with_position, with_running
-from tapledger.plans.skew import ROWS_PER_TASK, hot_keys
+from tapledger.plans.skew import ROWS_PER_TASK, hot_keys, keys_above_fair_share
 from tests.support import settings, values
 
 few_examples = hypothesis_settings(
@@ -161,3 +161,12 @@ def test_components_around_hubs(spark, as_if_large):
 def test_a_shared_value_gives_a_star_and_not_all_pairs(spark):
     members = spark.range(1000).select(F.col("id").alias("node"), F.lit("same").alias("par"))
     assert edges_by_shared_value(members, ["par"]).count() == 1000
+
+
+def test_costly_rows_are_spread_long_before_a_task_is_full(spark, skewed):
+    rows, table = skewed.dropna().withColumn("meta.url", F.lit("mine")), spark.range(60_000).toDF("key")
+    with settings(spark, {ROWS_PER_TASK: "500000"}):
+        assert not hot_keys(rows, ["key"]) and not keys_above_fair_share(table, ["key"], 60_000)
+        joined = salted_join(rows, table, ["key"], "inner", keys_above_fair_share(rows, ["key"], 40_000))
+    assert joined.count() == 40_000
+    assert largest_task_share(joined.drop("meta.url")) < 0.25

@@ -8,6 +8,7 @@ from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -258,6 +259,12 @@ def test_a_later_file_of_failures_is_held_to_the_schema(spark, source, feeds, ou
         temp_fail_stream(spark, tables, feeds=feeds.path, out=out)
 
 
+def test_a_feed_may_store_its_columns_in_other_types_and_letter_case(spark, empty, feeds):
+    columns = {"OPER_ID": pa.array([1], pa.int32()), "Token": ["a"], "dttm": [at("03-01").date()], "type": ["1"]}
+    pq.write_table(pa.table(columns), f"{feeds.path}/stoplist_inc/first.parquet")
+    assert values(denylist_state_stream(spark, empty, feeds=feeds.path)) == [(1, "a", True, at("03-01"))]
+
+
 def test_waiting_log_files_take_several_batches_and_an_old_one_still_counts(spark, empty, tmp_path, out):
     (logs := tmp_path / "logs").mkdir()
     for number in range(6):

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tapledger.examples import FEBRUARY
+from tapledger.examples import FEBRUARY, republish_audits_example
 from tapledger.operators.lookups.transactions import recent_declines
 from tapledger.operators.repairs.windows import close_open_windows
 from tapledger.operators.transfers import republishing
@@ -154,6 +154,19 @@ def test_audit_records_are_selected_by_operator_and_time_and_handed_on(spark, so
         republish_extract(spark, tables, **request | {"entities": ["audit"]})
 
 
+def test_an_audit_record_reads_back_unchanged_from_its_message(spark, source):
+    entry = {"field": "007", "old_value": "", "new_value": None}
+    extras = [([entry, None, entry], '{"a": 1}'), ([], 'quote " slash \\ bell \x07 é\n'), (None, "")]
+    records = [
+        {"audit_id": number, "oper_id": 1, "dttm": at("02-02 10:00:00.000001"), "changes": changes, "note": note}
+        for number, (changes, note) in enumerate(extras)
+    ]
+    tables = source(operators=[{"oper_id": 1, "code": "VELDRO"}])
+    pq.write_table(pa.Table.from_pylist(records), f"{tables}/audit_record.parquet")
+    sent = [json.loads(value) for _, value in values(republish_audits_example(spark, tables), "message_key", "value")]
+    assert [record | {"dttm": datetime.fromisoformat(record["dttm"])} for record in sent] == records
+
+
 def test_republishing_after_a_repair_leaves_one_current_message_and_delivers_it_once(spark, source, out, deliver):
     window = {"pwid": 1, "oper_id": 1, "stage": "Open", "open_dttm": at("02-02")}
     tables = source(operators=[{"oper_id": 1}], pay_window=[window])
