@@ -10,6 +10,7 @@ are processed whole. Rows that share an id count as one document with the links
 ignored, and an empty table gives an empty result.
 """
 
+from dataclasses import replace
 from fractions import Fraction
 from itertools import count
 from math import inf
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 from tapledger.llm.shingle_sets import shingle_sets, similarity
 from tapledger.plans.components import connected_components
 from tapledger.plans.joins import MeasuredTable, lookup, salted_join
-from tapledger.plans.lineage import materialize, materialize_and_measure, materialize_counted
-from tapledger.plans.skew import HotKeys, hot_keys
+from tapledger.plans.lineage import known_row_count, materialize, materialize_and_measure, materialize_counted
+from tapledger.plans.skew import HotKeys, keys_above_fair_share
 
 # The documents of a token are matched in tiles of this many a side, which spreads a frequent token over many tasks.
 TILE_SIDE = 1000
@@ -105,10 +106,9 @@ class _PrefixJoin:
         self.sets = materialize(shingle_sets(docs, shingle_words, self.threshold, block_bytes))
         self.linkable = self.sets.dropna(subset=["doc_id", "digest"])
         self.described = self.linkable.dropna(subset=["typicality"])
-        self.representatives = materialize(
-            self.described.groupBy("digest", "size", "n_unique", "typicality", "prefix").agg(
-                F.min("doc_id").alias("doc_id")
-            )
+        equal_sets = self.described.groupBy("digest", "size", "n_unique", "typicality", "prefix")
+        self.representatives, total = materialize_and_measure(
+            equal_sets.agg(F.min("doc_id").alias("doc_id")), entries=F.coalesce(F.sum(F.size("prefix")), F.lit(0))
         )
         rest = F.col("size") - F.col("n_unique") - F.col("index")
         self.entries = self.representatives.select("*", F.posexplode("prefix").alias("index", "token")).select(
@@ -121,8 +121,8 @@ class _PrefixJoin:
             self._enough(rest, F.col("size"), F.col("size")).alias("early"),
             F.col("doc_id").alias("group"),
         )
-        # Every join on the token is over some of these entries, so one sample serves them all.
-        self.hot_tokens = hot_keys(self.entries, ["token"])
+        # Every join on the token is over some of these entries, so one count serves them all.
+        self.hot_tokens = keys_above_fair_share(self.entries, ["token"], total["entries"])
 
     def members(self) -> DataFrame:
         """Each row with its representative."""
@@ -179,10 +179,14 @@ class _PrefixJoin:
             return pa.array([similarity(*pair, threshold) for pair in pairs], pa.float64())
 
         candidates = materialize_counted(candidates)
-        wanted = MeasuredTable(candidates.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct())
+        named = candidates.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id"))
+        wanted = MeasuredTable(named.distinct())
         sets = wanted.join_to(self.described.select("doc_id", "size", "tokens"), ["doc_id"], "left_semi")
-        both = lookup(candidates, sets, ["doc_id"], "inner")
-        both = lookup(both, sets.toDF("other_id", "other_size", "other_tokens"), ["other_id"], "inner", like=candidates)
+        # Each pair carries two whole sets, so the pairs of an anchor are spread long before their number is large.
+        anchors = keys_above_fair_share(named, ["doc_id"], known_row_count(candidates))
+        others = sets.toDF("other_id", "other_size", "other_tokens")
+        both = salted_join(candidates, sets, ["doc_id"], "inner", anchors)
+        both = salted_join(both, others, ["other_id"], "inner", replace(anchors, keys=["other_id"]))
         found = compared("size", "tokens", "other_size", "other_tokens")
         return materialize(both.select("doc_id", "other_id", found.alias("similarity")))
 
