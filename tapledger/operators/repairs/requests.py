@@ -23,6 +23,8 @@ from tapledger.operators.repairs.windows import close_cards_windows, close_opera
 from tapledger.sources.tables import Source, read_table
 from tapledger.sources.text_files import listed_tokens, read_lines
 
+_NEEDED = {"at": "the time of the change", "operator": "an operator", "original": "the operator to copy from"}
+
 
 @dataclass(frozen=True)
 class Request:
@@ -49,6 +51,8 @@ class Request:
         if self.action not in ACTIONS:
             raise ValueError(f"the action is one of {', '.join(ACTIONS)}")
         given, forms = set(self.arguments()) - {"action"}, ACTIONS[self.action].forms
+        if missing := sorted(set.intersection(*forms) - given):
+            raise ValueError(f"{self.action} needs {' and '.join(_NEEDED[name] for name in missing)}")
         if given not in forms:
             accepted = " or ".join(f"({', '.join(sorted(form))})" for form in forms)
             raise ValueError(f"{self.action} takes {accepted}, not ({', '.join(sorted(given))})")

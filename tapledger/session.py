@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Tokens and stage names are ASCII; the ICU tables would add seconds to the start of each executor.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Streams and iterative jobs run the same plans again and again, more of them than the default 100 can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

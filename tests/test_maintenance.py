@@ -105,10 +105,10 @@ def test_unknown_operators_are_warned_of_and_cost_no_copy(spark, tables, out):
     assert not list(Path(out).glob("*/00000001-*/*.parquet"))
 
 
-@pytest.mark.parametrize("arguments", [{"action": "clone", "operator": 1}, {"action": "reset_auth", "operator": 1}])
-def test_a_request_with_missing_or_stray_arguments_cannot_be_made(arguments):
-    with pytest.raises(ValueError, match="takes"):
-        Request("case", **arguments)
+@pytest.mark.parametrize("action, complaint", [("clone", "needs the operator to copy from"), ("reset_auth", "takes")])
+def test_a_request_with_missing_or_stray_arguments_cannot_be_made(action, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        Request("case", action, operator=1)
 
 
 def test_bulk_jobs_and_requests_see_each_others_changes(spark, tables, out):
