@@ -84,7 +84,7 @@ def shuffle_into_shards(
 def write_shards(rows: DataFrame, folder: str, n_shards: int, **options) -> DataFrame:
     """Write :func:`shuffle_into_shards` to a new folder as Parquet, and give the rows read back from it.
 
-    Each shard that has rows is a folder ``shard=<number>``. Its files, in the order of their names, hold its rows in
+    Each shard that has rows is a folder ``shard=<number>``. Its files, in the order of their numbers, hold its rows in
     the order of their slots, so a training job can stream them as they lie.
     """
     shuffled = shuffle_into_shards(rows, n_shards, **options)
