@@ -18,6 +18,7 @@ from tapledger.plans.lineage import materialize_and_measure, materialize_counted
 from tapledger.plans.ordered import with_position, with_running
 from tapledger.plans.skew import rows_per_task, shuffle_partitions
 
+_PLACE = ["conv_id", "turn"]
 _LAYER = ["conv_id", "first_depth"]
 
 
@@ -70,21 +71,35 @@ def _digest(*parts: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(F.concat_ws(":", *parts), 256), 1, 2 * STEP_BYTES))
 
 
+def _encoded(turns: DataFrame) -> DataFrame:
+    """``(conv_id, turn, content, step, n_tokens)`` for each turn, stored. The first three put the turns in order.
+
+    Only turns that share their number need their ``content`` for that. The texts are read again only if some do.
+    """
+    role, text = or_empty("role"), or_empty("text")
+    turns = turns.select(F.col("conv_id").cast("long"), F.struct("turn").alias("turn"), "role", "text")
+
+    def stored(rows: DataFrame, is_tied: Column) -> DataFrame:
+        return materialize_counted(
+            rows.dropna(subset=["conv_id"]).select(
+                *_PLACE,
+                F.when(is_tied, F.struct(role, text)).alias("content"),
+                _digest(F.length(role), role, text).alias("step"),
+                word_count(text).alias("n_tokens"),
+            )
+        )
+
+    encoded = stored(turns, F.lit(False))
+    tied = encoded.groupBy(*_PLACE).agg(F.count("*").alias("n_tied")).where("n_tied > 1")
+    if tied.isEmpty():
+        return encoded
+    return stored(MeasuredTable(tied).join_to(turns, _PLACE, "left"), F.isnotnull("n_tied"))
+
+
 def _in_layers(turns: DataFrame, conversations: DataFrame | None, turns_per_path: int) -> DataFrame:
     """``(conv_id, first_depth, steps, tokens)``: the digests and sizes of the turns that follow ``first_depth``."""
-    conv_id, role, text = F.col("conv_id").cast("long"), or_empty("role"), or_empty("text")
-    turns = turns.select(conv_id, F.struct("turn").alias("turn"), "role", "text").dropna(subset=["conv_id"])
-    tied = MeasuredTable(turns.groupBy("conv_id", "turn").agg(F.count("*").alias("n_tied")).where("n_tied > 1"))
-    encoded = tied.join_to(turns, ["conv_id", "turn"], "left").select(
-        "conv_id",
-        "turn",
-        # Only turns that share their number need their content to be put in order.
-        F.when(F.col("n_tied").isNotNull(), F.struct(role, text)).alias("content"),
-        _digest(F.length(role), role, text).alias("step"),
-        word_count(text).alias("n_tokens"),
-    )
-    position = F.col("position")
-    numbered = with_position(encoded, ["conv_id"], ["turn", "content"], like=turns).select(
+    encoded, position = _encoded(turns), F.col("position")
+    numbered = with_position(encoded, ["conv_id"], ["turn", "content"]).select(
         "conv_id",
         (position - 1 - (position - 1) % turns_per_path).alias("first_depth"),
         F.struct("position", "step", "n_tokens").alias("turn"),
@@ -96,8 +111,8 @@ def _in_layers(turns: DataFrame, conversations: DataFrame | None, turns_per_path
     )
     if conversations is None:
         return layers
-    listed = conversations.select(conv_id).dropna().distinct()
-    turnless = listed.join(turns.select("conv_id").distinct(), "conv_id", "left_anti")
+    listed = conversations.select(F.col("conv_id").cast("long")).dropna().distinct()
+    turnless = listed.join(encoded.select("conv_id").distinct(), "conv_id", "left_anti")
     return layers.union(turnless.select("conv_id", F.lit(0), F.lit(b""), F.array()))
 
 
