@@ -1,7 +1,7 @@
 """A table that is stored once in buckets by its join key, for many small batches to be joined to it.
 
-The table is never shuffled again: a batch is dealt to its buckets instead, and one with few keys reads only theirs.
-Keys with too many rows for one bucket are stored apart.
+The table is never shuffled again: a batch is dealt to its buckets instead. It opens only the buckets of its own keys
+and, if these are few, only their row groups. Keys with too many rows for one bucket are stored apart.
 """
 
 import uuid
@@ -10,10 +10,11 @@ from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapledger.folders import full_path, read_note, write_note
-from tapledger.plans.joins import fan_out, salted_join
-from tapledger.plans.key_lists import scanned_for
+from tapledger.plans.joins import fan_out, narrowed, salted_join
+from tapledger.plans.key_lists import scanned_for, spelled_out
 from tapledger.plans.lineage import materialize
 from tapledger.plans.skew import HotKeys, hot_keys, rows_per_task
 from tapledger.sinks.layouts import searchable
@@ -22,6 +23,8 @@ from tapledger.sinks.layouts import searchable
 MAX_BUCKETS = 100_000
 
 _NOTE = "_buckets.json"
+# Spark names the files of a bucket part-<task>-<job>_<bucket>.<suffixes>.
+_BUCKET_OF_FILE = "int(substring_index(substring_index(_metadata.file_name, '_', -1), '.', 1))"
 
 
 @contextmanager
@@ -59,9 +62,9 @@ class BucketedTable:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         shape = read_note(spark, f"{folder}/{_NOTE}")
-        self.key = shape["key"]
+        self.key, self.n_buckets = shape["key"], shape["n_buckets"]
         with _table_name(spark) as name:
-            layout = f"USING parquet CLUSTERED BY ({self.key}) INTO {shape['n_buckets']} BUCKETS LOCATION :path"
+            layout = f"USING parquet CLUSTERED BY ({self.key}) INTO {self.n_buckets} BUCKETS LOCATION :path"
             spark.sql(f"CREATE TABLE {name} ({shape['columns']}) {layout}", {"path": _buckets_path(spark, folder)})
             self._buckets = spark.table(name)
         self._hot = HotKeys([self.key])
@@ -84,7 +87,22 @@ class BucketedTable:
             parts.append(fan_out(self._hot.hot_rows(rows), partners, on, like=like, hot_partners=self._hot))
             rows = self._hot.other_rows(rows)
         if busy:
-            partners = busy.hot_rows(scanned_for(self._buckets, busy.hot_rows(like), self.key))
+            partners = busy.hot_rows(self._near(busy.hot_rows(like)))
             parts.append(salted_join(busy.hot_rows(rows), partners, on, "left", busy))
             rows = busy.other_rows(rows)
-        return reduce(DataFrame.unionByName, parts, rows.join(scanned_for(self._buckets, like, self.key), on, "left"))
+        return reduce(DataFrame.unionByName, parts, rows.join(self._near(like), on, "left"))
+
+    def _near(self, wanted: DataFrame) -> DataFrame:
+        """The bucketed rows with a key of ``wanted``, and as few others as the scan can manage.
+
+        Spark prunes buckets only for keys that are spelled out. Any number of keys still lie in at most
+        ``MAX_BUCKETS`` buckets, whose files are then picked by name.
+        """
+        if (is_wanted := spelled_out(wanted, self.key)) is not None:
+            return self._buckets.where(is_wanted)
+        keys = wanted.select(F.col(self.key).cast(self._buckets.schema[self.key].dataType)).dropna()
+        numbers = [str(row[0]) for row in keys.select(F.pmod(F.hash(self.key), self.n_buckets)).distinct().collect()]
+        near = self._buckets
+        if len(numbers) < self.n_buckets:
+            near = near.where(f"{_BUCKET_OF_FILE} IN ({', '.join(numbers)})")
+        return narrowed(near, keys, [self.key])

@@ -4,7 +4,7 @@ A join, even a broadcast one, reads every row of the large table. Keys that are
 scan skip buckets, and row groups by their bounds and Bloom filters.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PUSHED_KEYS = "spark.tapledger.pushedKeys"
@@ -12,11 +12,25 @@ PUSHED_KEYS = "spark.tapledger.pushedKeys"
 DEFAULT_PUSHED_KEYS = 1000
 
 
+def spelled_out(wanted: DataFrame, key: str) -> Column | None:
+    """A filter for the values of ``key`` that occur in ``wanted``, or None if they are too many. Null is no value."""
+    limit = int(wanted.sparkSession.conf.get(PUSHED_KEYS, str(DEFAULT_PUSHED_KEYS)))
+    keys = [value for (value,) in wanted.select(key).dropna().distinct().take(limit + 1)]
+    return None if len(keys) > limit else _one_of(key, keys)
+
+
 def scanned_for(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``wanted``, if that holds few different ones; otherwise the whole table.
 
     This is only a shortcut, so the caller still joins.
     """
-    limit = int(table.sparkSession.conf.get(PUSHED_KEYS, str(DEFAULT_PUSHED_KEYS)))
-    keys = [value for (value,) in wanted.select(key).dropna().distinct().take(limit + 1)]
-    return table if len(keys) > limit else table.where(F.col(key).isin(keys))
+    is_wanted = spelled_out(wanted, key)
+    return table if is_wanted is None else table.where(is_wanted)
+
+
+def _one_of(key: str, values: list) -> Column:
+    """``isin`` calls the JVM several times for each value. Texts go in one statement, in hex, which needs no escapes."""
+    if not values or not isinstance(values[0], str):
+        return F.col(key).isin(values)
+    literals = ", ".join(f"string(X'{value.encode().hex()}')" for value in values)
+    return F.expr(f"`{key}` IN ({literals})")
