@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger import defaults
@@ -36,6 +36,12 @@ def judge_backlogs(config: DataFrame, operators: DataFrame, queue: DataFrame, as
     )
 
 
+def past_any_age_limit(config: DataFrame, as_of: datetime) -> Column:
+    """Whether a queued tap is old enough for some section to count it."""
+    [shortest] = tap_sections(config).agg(F.min("tap_age_minutes")).first()
+    return F.lit(False) if shortest is None else seconds_between("server_dttm", instant(as_of)) > 60 * shortest
+
+
 def announce_backlogs(judged: DataFrame, notify: Notify) -> DataFrame:
     """Tell the caller the status and the critical codes, and give the rows that these came from."""
     judged, figures = materialize_and_measure(

@@ -2,15 +2,16 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapledger import defaults
 from tapledger.folders import job_folder, scratch_scope
 from tapledger.notify import Notify, log_figures
-from tapledger.operators.monitors.tap_backlog import announce_backlogs, judge_backlogs
+from tapledger.operators.monitors.tap_backlog import announce_backlogs, judge_backlogs, past_any_age_limit
 from tapledger.plans.joins import MeasuredTable
-from tapledger.plans.key_lists import scanned_for
+from tapledger.plans.key_lists import spelled_out
 from tapledger.plans.lineage import materialize
 from tapledger.sinks.append_once import no_rows
 from tapledger.sinks.layouts import clustered, searchable
@@ -24,6 +25,8 @@ MERGE_EVERY = 16
 
 # A row of the queue, or a registration, which has only the tap id.
 _EVENT = SCHEMAS["tap_temp"]
+# `in_doubt` is true for a tap that has yet to be looked up in the older segments, and otherwise null.
+_WAITING = StructType([*_EVENT]).add("in_doubt", "boolean")
 
 
 def still_waiting(events: DataFrame) -> DataFrame:
@@ -40,6 +43,10 @@ class Backlog:
     on: the taps that wait meet only the new segments. A queue row may come later than its registration, so a tap that
     newly seems to wait is also looked up in the older segments, once. These are sorted by tap id and have Bloom
     filters. Every ``merge_every`` segments of one length are joined into a longer one, so the look-up opens few.
+
+    Under heavy traffic, every reading finds more taps on their way to registration than the filters can be asked
+    for. These stay *in doubt* until a reader wants them, and nearly all are registered before that. So the whole
+    journal is scanned only when many taps turn overdue at once.
     """
 
     def __init__(self, spark: SparkSession, folder: str, merge_every: int = MERGE_EVERY) -> None:
@@ -57,23 +64,41 @@ class Backlog:
         if length > 1:
             self._write_segment(self._registered(after=batch - length, until=batch), batch, length)
 
-    def waiting(self) -> DataFrame:
-        """The waiting taps as of the last recorded batch. Without a new batch, no file of the journal is read."""
-        known = complete_versions(self.spark, self._marks)[-1:]
-        mark = known[0].number if known else -1
+    def waiting(self, wanted: Column | None = None) -> DataFrame:
+        """The taps that wait as of the last recorded batch, or those of them that meet a condition.
+
+        Without a new batch, and without a wanted tap in doubt, no file of the journal is read.
+        """
+        wanted = F.lit(True) if wanted is None else wanted
+        marks = complete_versions(self.spark, self._marks)
+        mark = marks[-1].number if marks else -1
         segments = complete_versions(self.spark, self._journal)
         new = [segment for segment in segments if segment.number > mark and segment.label == "1"]
-        if not new:
-            return self._read(known)
-        with scratch_scope(), new_version(self.spark, self._marks, "waiting", new[-1].number) as folder:
-            waiting = still_waiting(self._read(known + new))
-            if known:
-                waiting = materialize(waiting)
-                newcomers = MeasuredTable(waiting.select("tapid").subtract(self._read(known).select("tapid")))
-                history = scanned_for(self._registered(after=-1, until=mark).select("tapid"), newcomers.rows, "tapid")
-                waiting = waiting.join(newcomers.join_to(history, ["tapid"], "left_semi"), "tapid", "left_anti")
+        known = self._read(marks[-1:], _WAITING)
+        if not new and known.where(F.col("in_doubt") & wanted).isEmpty():
+            return known.where(wanted).drop("in_doubt")
+        # Doubts may be settled several times at one mark. The label puts those versions in order.
+        revision = 0 if new else int(marks[-1].label.removeprefix("waiting") or 0) + 1
+        number = new[-1].number if new else mark
+        with scratch_scope(), new_version(self.spark, self._marks, f"waiting{revision:08d}", number) as folder:
+            waiting = still_waiting(self._read(marks[-1:] + new))
+            if marks:
+                sure = known.where(F.isnull("in_doubt")).select("tapid", F.lit(True).alias("sure")).distinct()
+                waiting = waiting.join(sure, "tapid", "left").withColumn("in_doubt", F.when(F.isnull("sure"), True))
+                waiting = self._looked_up(materialize(waiting.drop("sure")), wanted, until=mark)
             waiting.write.parquet(folder.path)
-        return self.spark.read.schema(_EVENT).parquet(folder.path)
+        return self.spark.read.schema(_EVENT).parquet(folder.path).where(wanted)
+
+    def _looked_up(self, waiting: DataFrame, wanted: Column, until: int) -> DataFrame:
+        """Settle all doubts if they are few, else the wanted ones if those are few, else all in one full scan."""
+        history, asked = self._registered(after=-1, until=until).select("tapid"), F.col("in_doubt")
+        for choice in (asked, asked & wanted):
+            if (is_listed := spelled_out(waiting.where(choice), "tapid")) is not None:
+                history, asked = history.where(is_listed), choice
+                break
+        registered = MeasuredTable(waiting.where(asked).select("tapid")).join_to(history, ["tapid"], "left_semi")
+        left = waiting.join(registered, "tapid", "left_anti")
+        return left.withColumn("in_doubt", F.when(asked, None).otherwise(F.col("in_doubt")))
 
     def _write_segment(self, events: DataFrame, last_batch: int, length: int) -> None:
         with new_version(self.spark, self._journal, str(length), last_batch) as folder:
@@ -88,10 +113,10 @@ class Backlog:
                 until = segment.number - int(segment.label)
         return self._read(chosen).where(F.col("oper_id").isNull())
 
-    def _read(self, versions: list[Version]) -> DataFrame:
+    def _read(self, versions: list[Version], schema: StructType = _EVENT) -> DataFrame:
         if not versions:
-            return no_rows(self.spark, _EVENT)
-        return self.spark.read.schema(_EVENT).parquet(*[version.path for version in versions])
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*[version.path for version in versions])
 
 
 def follow_backlog(
@@ -118,6 +143,7 @@ def tap_backlog_stream(
     """
     folder = job_folder(spark, out, "tap_backlog_stream")
     queued, registered = (table_feed(spark, source, name, feeds) for name in ("tap_temp", "tap"))
-    waiting = follow_backlog(queued, registered, folder).finish()
-    judged = judge_backlogs(*read_tables(spark, source, "monitor_config", "operators"), waiting, clock)
+    config, operators = read_tables(spark, source, "monitor_config", "operators")
+    is_overdue = past_any_age_limit(config, clock)
+    judged = judge_backlogs(config, operators, follow_backlog(queued, registered, folder).finish(is_overdue), clock)
     return announce_backlogs(judged, notify).select("section", "oper_id", "n_waiting", "oldest_dttm", "severity")
