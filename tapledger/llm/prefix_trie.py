@@ -67,6 +67,24 @@ def prefix_trie(
     return Trie(nodes.where(F.col("parent_conv_id").isNotNull() | (F.col("depth") == 0)), endings)
 
 
+def reuse_plan(trie: Trie) -> DataFrame:
+    """``(conv_id, donor_id, n_shared_turns)``: whose work on its first turns each conversation can take over.
+
+    The donor is the smallest id among the smaller ones that share the most turns, and null if none shares any. A job
+    that takes the conversations in the order of their ids then computes each node of the trie exactly once. Every
+    conversation of the trie has one row, and nothing is shuffled for it.
+    """
+    # A conversation either is the smallest member from some node on, or ends at the node of a smaller one.
+    branching = trie.nodes.where(~F.col("conv_id").eqNullSafe(F.col("parent_conv_id"))).select(
+        "conv_id", F.col("parent_conv_id").alias("donor_id"), (F.col("depth") - 1).alias("n_shared_turns")
+    )
+    contained = trie.endings.select(F.explode("members").alias("member"), "conv_id", "depth").where("member != conv_id")
+    shared = F.col("n_shared_turns")
+    return branching.union(contained).withColumns(
+        {"donor_id": F.when(shared > 0, F.col("donor_id")), "n_shared_turns": F.greatest(shared, F.lit(0))}
+    )
+
+
 def _digest(*parts: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(F.concat_ws(":", *parts), 256), 1, 2 * STEP_BYTES))
 

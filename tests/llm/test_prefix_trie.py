@@ -3,13 +3,14 @@
 import math
 import random
 from collections import defaultdict
+from os.path import commonprefix
 
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tapledger.llm.prefix_trie import prefix_trie
+from tapledger.llm.prefix_trie import prefix_trie, reuse_plan
 from tapledger.llm.queries import shared_prefix_report
 from tapledger.llm.ternary_tree import NO_NODE, TernaryTree, medians_first
 from tests.llm.support import prose, sha256, table, with_clashing_columns, words_of
@@ -148,3 +149,21 @@ def test_median_insertion_balances_siblings():
     while level := [child for node in level for child in (tree.lower[node], tree.higher[node]) if child != NO_NODE]:
         height += 1
     assert height == math.floor(math.log2(5000))
+
+
+@pytest.mark.parametrize(("turns_per_path", "turns_per_shard"), [(512, 100_000), (3, 17)])
+def test_each_conversation_takes_over_the_longest_start_that_a_smaller_one_has(spark, turns_per_path, turns_per_shard):
+    rows = branching_turns(5, 120, 10)
+    chats, expected = plain_conversations(rows) | {2000: []}, []
+    for conv_id, turns in sorted(chats.items()):
+        shared = {other: len(commonprefix([turns, chats[other]])) for other in sorted(chats) if other < conv_id}
+        most = max(shared.values(), default=0)
+        expected.append((conv_id, max(shared, key=shared.get) if most else None, most))
+    turnless = table(spark, [(2000,)], conv_id=pa.int64())
+    trie = prefix_trie(turns_of(spark, rows), turnless, turns_per_path=turns_per_path, turns_per_shard=turns_per_shard)
+    assert values(reuse_plan(trie)) == expected
+    assert sum(len(chats[conv_id]) - most for conv_id, _, most in expected) == trie.nodes.count() - 1
+
+
+def test_no_conversations_need_no_plan(spark):
+    assert reuse_plan(prefix_trie(turns_of(spark, []))).isEmpty()
