@@ -41,6 +41,12 @@ _LOOKED_UP = ("card_id", "pwid", "oper_code", "masked_pan", "vs", "business_day"
 _OWN = [name for name in LINE.names if name not in (*REPORT, *_LOOKED_UP)]
 
 
+def auth_columns(auths: DataFrame) -> DataFrame:
+    """What a line takes from an authorisation, with its report and the ``token`` and ``vs`` to look up."""
+    times = {"report_date": F.to_date("timestmp"), "auth_dttm": F.col("timestmp")}
+    return auths.dropna(subset=["timestmp"]).withColumns(times).select(*REPORT, card(), "vs", *_OWN)
+
+
 def card_columns(cards: DataFrame, *scope: str) -> DataFrame:
     """What a line takes from a card, under its ``token``."""
     return cards.select(*scope, card(), F.col("id").alias("card_id"), "masked_pan")
@@ -90,11 +96,11 @@ class TransactionLookups:
 
     def report(self, auths: DataFrame) -> DataFrame:
         """The lines of some authorisations."""
-        return self._matched(_dated(auths)).select(*LINE.names)
+        return self._matched(auth_columns(auths)).select(*LINE.names)
 
     def digests(self, auths: DataFrame) -> DataFrame:
         """The :func:`line_digests` of the :meth:`report`, for which only keys and hashes pass through the joins."""
-        return _per_report(self._matched(_with_own_columns_hashed(_dated(auths))))
+        return _per_report(self._matched(_with_own_columns_hashed(auth_columns(auths))))
 
     def _matched(self, auths: DataFrame) -> DataFrame:
         rows = auths
@@ -108,11 +114,6 @@ def line_digests(lines: DataFrame) -> DataFrame:
     return _per_report(_with_own_columns_hashed(lines))
 
 
-def _dated(auths: DataFrame) -> DataFrame:
-    times = {"report_date": F.to_date("timestmp"), "auth_dttm": F.col("timestmp")}
-    return auths.dropna(subset=["timestmp"]).withColumns(times).select(*REPORT, card(), "vs", *_OWN)
-
-
 def _with_own_columns_hashed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("own", row_hash(*_OWN)).drop(*_OWN)
 

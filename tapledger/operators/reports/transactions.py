@@ -1,7 +1,7 @@
 """The daily transaction reports, and keeping them true when records are corrected or arrive late.
 
-The ledger keeps a digest of each written report. A run works out the same digests from the tables as they are now and
-writes exactly the reports that differ, so nobody has to tell it what changed.
+The ledger keeps a digest of each written report. A run scans the tables for the reports that can have changed, works
+out their digests anew and writes exactly those that differ, so nobody has to tell it what changed.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,9 @@ from tapledger.folders import job_folder
 from tapledger.functions.payments import of_operators
 from tapledger.functions.times import Period, on_dates
 from tapledger.notify import Notify, log_figures
+from tapledger.operators.reports.transaction_inputs import ReportInputs
 from tapledger.operators.reports.transaction_lines import LINE, TransactionLookups, line_digests
+from tapledger.plans.joins import MeasuredTable
 from tapledger.plans.lineage import materialize_and_measure
 from tapledger.sinks.report_ledger import REPORT, ReportLedger, report_name
 from tapledger.sources.tables import Source, read_table, read_tables
@@ -76,15 +78,28 @@ def _days_of(rows: DataFrame) -> list[date]:
 
 
 def _due(
-    ledger: ReportLedger, source: Source, lookups: TransactionLookups, scope: _Scope, rewrite: bool
+    ledger: ReportLedger,
+    source: Source,
+    inputs: ReportInputs,
+    lookups: TransactionLookups,
+    scope: _Scope,
+    rewrite: bool,
 ) -> dict[date, Column]:
     """The days that need writing, each with a condition for the operators whose reports do."""
     spark, recorded = ledger.spark, ledger.entries().where(scope.holds())
     known_days = _days_of(recorded) if ledger else []
-    due = dict.fromkeys(set(_days_of(scope.auths(spark, source))) - set(known_days), F.lit(True))
+    due = dict.fromkeys(set(_days_of(inputs.reports())) - set(known_days), F.lit(True))
     if rewrite or not known_days:
         return due | dict.fromkeys(known_days, F.lit(True))
-    stale = _side_by_side(recorded, lookups.digests(scope.auths(spark, source, known_days))).where("action != 'kept'")
+    of_known_days = inputs.suspects(recorded).where(F.col("report_date").isin(known_days))
+    suspects = MeasuredTable(of_known_days.select("report_date", report_name()))
+    if not (suspect_days := _days_of(suspects.rows)):
+        return due
+    recorded, auths = (
+        suspects.join_to(rows.withColumn("report", report_name()), suspects.rows.columns, "left_semi").drop("report")
+        for rows in (recorded, scope.auths(spark, source, suspect_days))
+    )
+    stale = _side_by_side(recorded, lookups.digests(auths)).where("action != 'kept'")
     # At most one id for each report, whose folder is going to be moved from here anyway.
     operators = stale.groupBy("report_date").agg(F.collect_list("oper_id"), F.bool_or(F.isnull("oper_id")))
     for day, oper_ids, without_operator in operators.collect():
@@ -102,11 +117,13 @@ def _bring_up_to_date(
     ledger.complete_last_step()
     tables = read_tables(ledger.spark, source, "card_token", "pay_window", "operators")
     lookups = TransactionLookups.of_tables(*tables, same_operator=same_operator)
-    due = _due(ledger, source, lookups, scope, rewrite)
+    inputs = ReportInputs(ledger, scope.auths(ledger.spark, source), *tables, same_operator=same_operator)
+    due = _due(ledger, source, inputs, lookups, scope, rewrite)
     for first in range(0, len(due), days_per_step):
         days = sorted(due)[first : first + days_per_step]
         reports = scope.holds() & reduce(or_, ((F.col("report_date") == day) & due[day] for day in days))
         ledger.replace(reports, lookups.report(scope.auths(ledger.spark, source, days).where(reports)))
+    inputs.remember()
     return len(due)
 
 

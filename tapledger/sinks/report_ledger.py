@@ -51,6 +51,11 @@ class ReportLedger:
     def __bool__(self) -> bool:
         return bool(self._steps)
 
+    @property
+    def last_step(self) -> int:
+        """The number of the newest step, or 0 before the first."""
+        return self._steps[-1].number if self._steps else 0
+
     def entries(self) -> DataFrame:
         """The current reports, each with its ``n_lines``, its ``digest`` and the ``step`` that wrote it."""
         return self._entries(self._steps)
@@ -73,7 +78,7 @@ class ReportLedger:
     def replace(self, reports: Column, lines: DataFrame) -> None:
         """Put ``lines`` in place of the reports that meet a condition. Those left without lines are withdrawn."""
         self.complete_last_step()
-        number = self._steps[-1].number + 1 if self._steps else 1
+        number = self.last_step + 1
         with new_version(self.spark, self._store, "step", number) as folder:
             step = Version(number, "step", folder.path)
             lines.withColumn("step", F.lit(number)).write.parquet(f"{step.path}/lines")
