@@ -30,7 +30,8 @@ def test_a_copy_in_another_order_and_with_other_columns_has_no_finding(spark, se
 
 def test_every_lost_new_and_changed_row_is_named(spark, sealed):
     kept = [row for row in ROWS[1:-2] if row[0] not in (None, 9001, 9002)]
-    new = [ROWS[1], (None, None, None, None, ""), (*LONG[:4], LONG[4] + "."), (9002, "", "", 0, None), (9003, *SAME[1:])]
+    changed = [(None, None, None, None, ""), (*LONG[:4], LONG[4] + "."), (9002, "", "", 0, None)]
+    new = [*changed, ROWS[1], (9003, *SAME[1:])]
     assert values(compare_with_manifest(corpus(spark, kept + new), *sealed)) == [
         (None, "changed", 1, 1),
         (ROWS[0][0], "missing", 1, 0),
