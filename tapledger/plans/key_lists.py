@@ -29,7 +29,7 @@ def scanned_for(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def _one_of(key: str, values: list) -> Column:
-    """``isin`` calls the JVM several times for each value. Texts go in one statement, in hex, which needs no escapes."""
+    """``isin`` calls the JVM for each value, so texts go in one statement instead. In hex they need no escapes."""
     if not values or not isinstance(values[0], str):
         return F.col(key).isin(values)
     literals = ", ".join(f"string(X'{value.encode().hex()}')" for value in values)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapledger.folders import matching
+from tapledger.sinks.layouts import searchable
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -27,13 +28,14 @@ def read_stored(spark: SparkSession, folder: str, schema: StructType, near: str
     return spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*schema.names)
 
 
-def append_rows(rows: DataFrame, folder: str, split_by: Sequence[str] = ()) -> None:
-    """Append to a Parquet table, whatever a killed write has left in it.
+def append_rows(rows: DataFrame, folder: str, split_by: Sequence[str] = (), searched: Sequence[str] = ()) -> None:
+    """Append to a Parquet table, whatever a killed write has left in it. The ``searched`` ids get Bloom filters.
 
     By default all writes share one working folder, and a write that finishes takes along any files of a
     killed one that it finds there. An attempt number of its own gives each write its own working folder.
     """
-    writer = rows.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
+    writer = searchable(rows, searched) if searched else rows.write
+    writer = writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
     writer.partitionBy(*split_by).parquet(folder, mode="append")
 
 

@@ -39,6 +39,7 @@ def follow_taps(taps: DataFrame, operators: DataFrame, folder: str, *, every: ti
 
     A repeat is an exact copy and so has the time of its original, however late it comes. A batch is
     therefore compared only with the stored taps of its own hours, and no tap ids pile up in Spark's state.
+    Each clean file is sorted by terminal and has Bloom filters on the tap ids, so look-ups skip most of it.
     """
     judged = with_outcome(taps, operators)
     clean, quarantine = table_path(folder, "tap"), f"{folder}/quarantine"
@@ -56,7 +57,8 @@ def follow_taps(taps: DataFrame, operators: DataFrame, folder: str, *, every: ti
         known = nearby.withColumn("hour", hour).where(f"hour IS NULL OR hour IN ({listed})").select("tapid")
         with scratch_scope():
             fresh = materialize(batch.distinct().join(known, "tapid", "left_anti"))
-            append_rows(fresh.where(is_stored).drop("outcome").hint("rebalance", DAY), clean, [DAY])
+            usable = fresh.where(is_stored).drop("outcome").hint("rebalance", DAY)
+            append_rows(usable.sortWithinPartitions(DAY, "term_id", "server_dttm"), clean, [DAY], searched=["tapid"])
             append_rows(fresh.where(~is_stored).hint("rebalance", DAY), quarantine, [DAY])
 
     return Follower(start(judged.writeStream.foreachBatch(land), folder, every), lambda: written(taps.sparkSession))
