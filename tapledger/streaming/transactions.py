@@ -42,7 +42,7 @@ def follow_transactions(auths: DataFrame, source: Source, folder: str, *, every:
     """Append each authorisation's report rows to the folder of its own day, however late it arrives.
 
     Cards, windows and operators are taken from ``source`` as they are when the first batch of a run arrives. No batch
-    shuffles them, and a small one reads only the buckets of its own tokens and references.
+    shuffles them, and each opens only the buckets of its own tokens and references.
     """
     spark, report = auths.sparkSession, f"{folder}/report"
     lookups = cache(lambda: bucketed_lookups(spark, source, f"{folder}/lookups"))
