@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, partial
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
@@ -19,8 +19,13 @@ SCRATCH_VARIABLE = "TAPLEDGER_SCRATCH_DIR"
 _made_in_scope: ContextVar[list["OwnFolder"]] = ContextVar("made_in_scope")
 
 
+@cache
+def _java_class(context: SparkContext, name: str):
+    return getattr(context._jvm, name)
+
+
 def _resolve(context: SparkContext, path: str):
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(context, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
@@ -33,7 +38,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     files, location = _resolve(spark.sparkContext, pattern)
-    return sorted(status.getPath().toString() for status in files.globStatus(location) or [])
+    if not (found := files.globStatus(location)):
+        return []
+    # Handed over as one text, since asking for each path takes several calls to the JVM.
+    java = partial(_java_class, spark.sparkContext)
+    paths = java("scala.Predef").genericWrapArray(java("org.apache.hadoop.fs.FileUtil").stat2Paths(found))
+    return sorted(paths.mkString("\0").split("\0"))
 
 
 def full_path(spark: SparkSession, path: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tapledger.folders import OwnFolder, scratch_scope
 from tapledger.plans.lineage import materialize
 from tapledger.sinks.append_once import no_rows
-from tapledger.sinks.versions import Version, complete_versions, new_version
+from tapledger.sinks.versions import Version, new_version, newest_first, newest_version
 
 COMPACT_EVERY = 16
 
@@ -68,9 +68,12 @@ class MergedTable:
             self.combine(self._stored(in_use).unionByName(materialize(rows))).write.parquet(path)
 
     def _in_use(self) -> list[Version]:
-        versions = complete_versions(self.spark, self.folder)
-        last_full = max((place for place, version in enumerate(versions) if version.label == _FULL), default=0)
-        return versions[last_full:]
+        versions = []
+        for version in newest_first(self.spark, self.folder):
+            versions.insert(0, version)
+            if version.label == _FULL:
+                break
+        return versions
 
     def _stored(self, versions: list[Version]) -> DataFrame:
         if not versions:
@@ -115,8 +118,8 @@ class UpsertTable:
 
     def merge_next(self, rows: DataFrame) -> None:
         """Merge a batch that has no number of its own, after all that are there."""
-        versions = complete_versions(self._table.spark, self._table.folder)
-        self.merge(rows, versions[-1].number + 1 if versions else 0)
+        newest = newest_version(self._table.spark, self._table.folder)
+        self.merge(rows, newest.number + 1 if newest else 0)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         best = rows.groupBy(*self.keys).agg(F.max(F.struct(*self.ranked)).alias("_best"))

@@ -3,43 +3,68 @@
 A version is written into a folder of its own and then given a marker file. Readers go by the markers, so
 they see a version whole or not at all. This needs no atomic rename, which object stores lack. One writer
 at a time is assumed.
+
+Looking for a marker is a request to the file system, and a stream adds versions for years. So whoever needs only the
+last few lists the names once and asks for the markers of those alone.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from tapledger.folders import OwnFolder, matching, touch
+from tapledger.folders import OwnFolder, exists, matching, touch
 
 MARKER = "_COMPLETE"
 
+_PATH = re.compile(r".*/(\d+)-([^/-]*)-\w+", re.DOTALL)
+
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """A complete version, in a folder named ``<number>-<label>-<unique suffix>``."""
+    """A version, in a folder named ``<number>-<label>-<unique suffix>``."""
 
     number: int
     label: str
     path: str
 
 
+def _versions_at(paths: list[str]) -> list[Version]:
+    return sorted(Version(int(found[1]), found[2], found[0]) for found in map(_PATH.fullmatch, paths) if found)
+
+
+def begun_versions(spark: SparkSession, store: str) -> list[Version]:
+    """The versions in a store by their names alone, complete or not, oldest first."""
+    return _versions_at(matching(spark, f"{store}/*"))
+
+
+def is_complete(spark: SparkSession, version: Version) -> bool:
+    """Whether a version has been written to its end."""
+    return exists(spark, f"{version.path}/{MARKER}")
+
+
 def complete_versions(spark: SparkSession, store: str) -> list[Version]:
-    """The complete versions in a store, oldest first."""
-    versions = []
-    for marker in matching(spark, f"{store}/*/{MARKER}"):
-        path = marker.rpartition("/")[0]
-        number, label, _ = path.rpartition("/")[2].split("-")
-        versions.append(Version(int(number), label, path))
-    return sorted(versions)
+    """All complete versions in a store, oldest first."""
+    return _versions_at([marker.rpartition("/")[0] for marker in matching(spark, f"{store}/*/{MARKER}")])
+
+
+def newest_first(spark: SparkSession, store: str) -> Iterator[Version]:
+    """The complete versions in a store, each looked at only when it is reached."""
+    return (version for version in reversed(begun_versions(spark, store)) if is_complete(spark, version))
+
+
+def newest_version(spark: SparkSession, store: str) -> Version | None:
+    """The last complete version in a store, if it has any."""
+    return next(newest_first(spark, store), None)
 
 
 @contextmanager
 def new_version(spark: SparkSession, store: str, label: str, number: int | None = None) -> Iterator[OwnFolder]:
     """Give a folder to write to, and mark it complete if the block succeeds. Numbers count up by default."""
     if number is None:
-        number = max((version.number for version in complete_versions(spark, store)), default=0) + 1
+        number = newest.number + 1 if (newest := newest_version(spark, store)) else 1
     folder = OwnFolder(spark.sparkContext, store, f"{number:08d}-{label}")
     try:
         yield folder

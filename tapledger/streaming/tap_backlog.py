@@ -15,7 +15,7 @@ from tapledger.plans.key_lists import spelled_out
 from tapledger.plans.lineage import materialize
 from tapledger.sinks.append_once import no_rows
 from tapledger.sinks.layouts import clustered, searchable
-from tapledger.sinks.versions import Version, complete_versions, new_version
+from tapledger.sinks.versions import Version, begun_versions, is_complete, new_version, newest_version
 from tapledger.sources.schemas import SCHEMAS
 from tapledger.sources.tables import Source, read_tables
 from tapledger.streaming.feeds import table_feed
@@ -55,7 +55,7 @@ class Backlog:
 
     def record(self, events: DataFrame, batch: int) -> None:
         """Add a batch to the journal, unless it is there."""
-        if any(segment.number == batch for segment in complete_versions(self.spark, self._journal)):
+        if any(segment.number == batch for segment in self._batches(after=batch - 1)):
             return
         self._write_segment(events, batch, 1)
         length = 1
@@ -70,19 +70,17 @@ class Backlog:
         Without a new batch, and without a wanted tap in doubt, no file of the journal is read.
         """
         wanted = F.lit(True) if wanted is None else wanted
-        marks = complete_versions(self.spark, self._marks)
-        mark = marks[-1].number if marks else -1
-        segments = complete_versions(self.spark, self._journal)
-        new = [segment for segment in segments if segment.number > mark and segment.label == "1"]
-        known = self._read(marks[-1:], _WAITING)
+        last = newest_version(self.spark, self._marks)
+        marked, mark = ([last], last.number) if last else ([], -1)
+        new, known = self._batches(after=mark), self._read(marked, _WAITING)
         if not new and known.where(F.col("in_doubt") & wanted).isEmpty():
             return known.where(wanted).drop("in_doubt")
         # Doubts may be settled several times at one mark. The label puts those versions in order.
-        revision = 0 if new else int(marks[-1].label.removeprefix("waiting") or 0) + 1
+        revision = 0 if new else int(last.label.removeprefix("waiting") or 0) + 1
         number = new[-1].number if new else mark
         with scratch_scope(), new_version(self.spark, self._marks, f"waiting{revision:08d}", number) as folder:
-            waiting = still_waiting(self._read(marks[-1:] + new))
-            if marks:
+            waiting = still_waiting(self._read(marked + new))
+            if last:
                 sure = known.where(F.isnull("in_doubt")).select("tapid", F.lit(True).alias("sure")).distinct()
                 waiting = waiting.join(sure, "tapid", "left").withColumn("in_doubt", F.when(F.isnull("sure"), True))
                 waiting = self._looked_up(materialize(waiting.drop("sure")), wanted, until=mark)
@@ -104,11 +102,16 @@ class Backlog:
         with new_version(self.spark, self._journal, str(length), last_batch) as folder:
             searchable(clustered(events.distinct(), _EVENT.names), ["tapid"]).save(folder.path)
 
+    def _batches(self, after: int) -> list[Version]:
+        """The segments of the single batches that follow a number."""
+        later = (each for each in begun_versions(self.spark, self._journal) if each.number > after)
+        return [segment for segment in later if segment.label == "1" and is_complete(self.spark, segment)]
+
     def _registered(self, after: int, until: int) -> DataFrame:
         """The registrations of a stretch of batches, from the longest segments that make it up."""
-        segments, chosen = complete_versions(self.spark, self._journal), []
+        segments, chosen = begun_versions(self.spark, self._journal), []
         for segment in sorted(segments, key=lambda each: (each.number, int(each.label)), reverse=True):
-            if after < segment.number <= until:
+            if after < segment.number <= until and is_complete(self.spark, segment):
                 chosen.append(segment)
                 until = segment.number - int(segment.label)
         return self._read(chosen).where(F.col("oper_id").isNull())
