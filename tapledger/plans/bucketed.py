@@ -2,6 +2,8 @@
 
 The table is never shuffled again: a batch is dealt to its buckets instead. It opens only the buckets of its own keys
 and, if these are few, only their row groups. Keys with too many rows for one bucket are stored apart.
+
+Rows can be added as further *layers*: folders side by side with the same buckets, which one scan reads together.
 """
 
 import uuid
@@ -16,7 +18,7 @@ from tapledger.folders import full_path, read_note, write_note
 from tapledger.plans.joins import fan_out, narrowed, salted_join
 from tapledger.plans.key_lists import scanned_for, spelled_out
 from tapledger.plans.lineage import materialize
-from tapledger.plans.skew import HotKeys, hot_keys, rows_per_task
+from tapledger.plans.skew import PIECES, HotKeys, hot_keys, rows_per_task
 from tapledger.sinks.layouts import searchable
 
 # The most that Spark allows by default.
@@ -37,15 +39,28 @@ def _table_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def _buckets_path(spark: SparkSession, folder: str) -> str:
-    """In full, since the catalog would look for a relative path in its own warehouse."""
-    return full_path(spark, f"{folder}/buckets")
+def _buckets_path(spark: SparkSession, *layers: str) -> str:
+    """In full, since the catalog would look for a relative path in its own warehouse. Several layers give a pattern."""
+    parents, names = zip(*(full_path(spark, layer).rsplit("/", 1) for layer in layers))
+    if len(set(parents)) > 1:
+        raise ValueError("the layers of a table lie in one folder")
+    pattern = names[0] if len(names) == 1 else f"{{{','.join(names)}}}"
+    return f"{parents[0]}/{pattern}/buckets"
+
+
+def bucket_count(spark: SparkSession, folder: str) -> int:
+    """The number of buckets that :func:`write_buckets` gave a folder."""
+    return read_note(spark, f"{folder}/{_NOTE}")["n_buckets"]
 
 
-def write_buckets(rows: DataFrame, key: str, folder: str) -> None:
-    """Store the rows that have a ``key`` in a new folder, for :class:`BucketedTable`."""
+def write_buckets(rows: DataFrame, key: str, folder: str, n_buckets: int | None = None) -> None:
+    """Store the rows that have a ``key`` in a new folder, for :class:`BucketedTable`.
+
+    By default a bucket gets about a task's worth of rows. A further layer needs the :func:`bucket_count` of the first.
+    """
     spark, rows = rows.sparkSession, rows.dropna(subset=[key])
-    n_buckets = min(max(rows.count() // rows_per_task(spark), spark.sparkContext.defaultParallelism), MAX_BUCKETS)
+    if n_buckets is None:
+        n_buckets = min(max(rows.count() // rows_per_task(spark), spark.sparkContext.defaultParallelism), MAX_BUCKETS)
     if hot := hot_keys(rows, [key]):
         hot.table.write.parquet(f"{folder}/hot_keys")
         hot.hot_rows(rows).write.parquet(f"{folder}/hot_rows")
@@ -58,19 +73,26 @@ def write_buckets(rows: DataFrame, key: str, folder: str) -> None:
 
 
 class BucketedTable:
-    """What :func:`write_buckets` stored in ``folder``."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        shape = read_note(spark, f"{folder}/{_NOTE}")
-        self.key, self.n_buckets = shape["key"], shape["n_buckets"]
+    """What :func:`write_buckets` stored in one or more ``layers``."""
+
+    def __init__(self, spark: SparkSession, *layers: str) -> None:
+        notes = {layer: read_note(spark, f"{layer}/{_NOTE}") for layer in layers}
+        shapes = {(note["key"], note["n_buckets"], note["columns"]) for note in notes.values()}
+        if len(shapes) != 1:
+            raise ValueError("the layers of a table have the same key, buckets and columns")
+        self.key, self.n_buckets, columns = shapes.pop()
+        self._is_layered = len(layers) > 1
         with _table_name(spark) as name:
             layout = f"USING parquet CLUSTERED BY ({self.key}) INTO {self.n_buckets} BUCKETS LOCATION :path"
-            spark.sql(f"CREATE TABLE {name} ({shape['columns']}) {layout}", {"path": _buckets_path(spark, folder)})
+            spark.sql(f"CREATE TABLE {name} ({columns}) {layout}", {"path": _buckets_path(spark, *layers)})
             self._buckets = spark.table(name)
         self._hot = HotKeys([self.key])
-        if shape["hot_tasks"]:
-            self._hot = HotKeys([self.key], spark.read.parquet(f"{folder}/hot_keys"), shape["hot_tasks"])
-            self._hot_rows = spark.read.parquet(f"{folder}/hot_rows")
+        if hot_tasks := {layer: note["hot_tasks"] for layer, note in notes.items() if note["hot_tasks"]}:
+            keys = spark.read.parquet(*[f"{layer}/hot_keys" for layer in hot_tasks])
+            if len(hot_tasks) > 1:
+                keys = keys.groupBy(*keys.drop(PIECES).columns).agg(F.max(PIECES).alias(PIECES))
+            self._hot = HotKeys([self.key], keys, sum(hot_tasks.values()))
+            self._hot_rows = spark.read.parquet(*[f"{layer}/hot_rows" for layer in hot_tasks])
 
     def join_to(self, rows: DataFrame, like: DataFrame) -> DataFrame:
         """A left join of the rows to this table. ``like`` is a frame with the same keys that is cheap to sample.
@@ -83,7 +105,7 @@ class BucketedTable:
         if busy or meets_hot_rows:
             rows = materialize(rows)
         if meets_hot_rows:
-            partners = scanned_for(self._hot_rows, self._hot.hot_rows(like), self.key)
+            partners = self._hot_partners(self._hot.hot_rows(like))
             parts.append(fan_out(self._hot.hot_rows(rows), partners, on, like=like, hot_partners=self._hot))
             rows = self._hot.other_rows(rows)
         if busy:
@@ -92,6 +114,11 @@ class BucketedTable:
             rows = busy.other_rows(rows)
         return reduce(DataFrame.unionByName, parts, rows.join(self._near(like), on, "left"))
 
+    def _hot_partners(self, wanted: DataFrame) -> DataFrame:
+        """All rows of the hot keys ``wanted``. A key that is hot in one layer may lie in the buckets of another."""
+        apart = scanned_for(self._hot_rows, wanted, self.key)
+        return apart.unionByName(self._hot.hot_rows(self._near(wanted))) if self._is_layered else apart
+
     def _near(self, wanted: DataFrame) -> DataFrame:
         """The bucketed rows with a key of ``wanted``, and as few others as the scan can manage.
 

@@ -5,14 +5,16 @@ runs on the snapshot left by a repair: ``source=[snapshot, original]``.
 """
 
 import os
+import re
 from collections.abc import Collection, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapledger.folders import exists
+from tapledger.folders import exists, is_file
 from tapledger.functions.digests import content_digest
 from tapledger.functions.times import Period, on_dates
 from tapledger.plans.concurrent import for_each
@@ -25,6 +27,14 @@ class MissingColumnError(ValueError):
     """A table lacks a column that its schema declares."""
 
 
+class TableFile(NamedTuple):
+    """A file of a table as it is now. Once it has been written again, it counts as another."""
+
+    path: str
+    n_bytes: int
+    modified_micros: int
+
+
 def table_path(folder: str, name: str) -> str:
     """Where a table lies inside one source folder."""
     return f"{os.fspath(folder).rstrip('/')}/{name}.parquet"
@@ -48,6 +58,13 @@ def files_digest(spark: SparkSession, source: Source, name: str) -> str:
     return files.agg(content_digest("path", "length", "modificationTime")).first()[0]
 
 
+def table_files(spark: SparkSession, source: Source, name: str) -> frozenset[TableFile]:
+    """The files that :func:`read_table` would read. No file is opened."""
+    files = spark.read.load(locate_table(spark, source, name), "binaryFile")
+    listed = files.select("path", "length", F.unix_micros("modificationTime"))
+    return frozenset(TableFile(*row) for row in listed.coalesce(spark.sparkContext.defaultParallelism).collect())
+
+
 def require_columns(found: Collection[str], name: str) -> None:
     """Refuse a table unless the lower-case names ``found`` include all its declared columns."""
     if missing := [column for column in SCHEMAS[name].names if column not in found]:
@@ -94,6 +111,17 @@ def read_table(
     return conform(rows, name)
 
 
+def read_table_files(spark: SparkSession, source: Source, name: str, files: Collection[TableFile]) -> DataFrame:
+    """Like :func:`read_table`, but exactly the rows of some :func:`table_files`, whatever has been added since."""
+    if not files:
+        return read_table(spark, source, name).limit(0)
+    table = locate_table(spark, source, name)
+    reader = spark.read if is_file(spark, table) else spark.read.option("basePath", table)
+    # The reader takes each path for a glob pattern.
+    paths = sorted(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in files)
+    return conform(reader.parquet(*paths).drop(DAY), name)
+
+
 def read_tables(spark: SparkSession, source: Source, *names: str, during: Period | None = None) -> list[DataFrame]:
     """Read several tables, listing their files side by side. ``during`` is as for :func:`read_table`."""
     return for_each(spark, lambda name: read_table(spark, source, name, during), names)

@@ -1,56 +1,49 @@
 """The transaction report, produced as authorisations arrive."""
 
 from datetime import timedelta
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapledger.folders import job_folder, read_note, write_note
+from tapledger.folders import job_folder
 from tapledger.operators.reports.transaction_lines import LINE, TransactionLookups, card_columns, window_columns
-from tapledger.plans.bucketed import BucketedTable, write_buckets
 from tapledger.plans.concurrent import for_each
 from tapledger.sinks.append_once import append_rows, read_stored, without_stored
-from tapledger.sinks.versions import complete_versions, new_version
-from tapledger.sources.tables import Source, files_digest, read_table
+from tapledger.sources.tables import Source, read_table
+from tapledger.streaming.bucketed_copy import BucketedCopy
 from tapledger.streaming.feeds import table_feed
 from tapledger.streaming.running import Follower, cached_batches, day_folders, days_of, start
 
-# For each table that is looked up: the columns that the report takes from it, and their key.
-_LOOKUPS = {"card_token": (card_columns, "token"), "pay_window": (window_columns, "vs")}
-_MADE_FROM = "_made_from.json"
 
+class BucketedLookups:
+    """The cards and windows of a source, kept in buckets under ``folder``."""
 
-def bucketed_lookups(spark: SparkSession, source: Source, folder: str) -> TransactionLookups:
-    """Cards and windows in buckets under ``folder``. A table is dealt anew only if its files have changed."""
+    def __init__(self, spark: SparkSession, source: Source, folder: str) -> None:
+        self.spark, self.source = spark, source
+        self._copies = (
+            BucketedCopy(spark, source, "card_token", card_columns, "token", folder),
+            BucketedCopy(spark, source, "pay_window", window_columns, "vs", folder),
+        )
 
-    def bucketed(name: str) -> BucketedTable:
-        store, made_from = f"{folder}/{name}", {"files": files_digest(spark, source, name)}
-        for newest in complete_versions(spark, store)[-1:]:
-            if read_note(spark, f"{newest.path}/{_MADE_FROM}") == made_from:
-                return BucketedTable(spark, newest.path)
-        columns, key = _LOOKUPS[name]
-        with new_version(spark, store, "buckets") as version:
-            write_buckets(columns(read_table(spark, source, name)), key, version.path)
-            write_note(spark, f"{version.path}/{_MADE_FROM}", made_from)
-        return BucketedTable(spark, version.path)
-
-    return TransactionLookups(*for_each(spark, bucketed, _LOOKUPS), read_table(spark, source, "operators"))
+    def for_batch(self, batch: int) -> TransactionLookups:
+        """The tables as they are now or, for a repeated batch, as it found them before."""
+        cards, windows = for_each(self.spark, lambda copy: copy.for_batch(batch), self._copies)
+        return TransactionLookups(cards, windows, read_table(self.spark, self.source, "operators"))
 
 
 def follow_transactions(auths: DataFrame, source: Source, folder: str, *, every: timedelta | None = None) -> Follower:
     """Append each authorisation's report rows to the folder of its own day, however late it arrives.
 
-    Cards, windows and operators are taken from ``source`` as they are when the first batch of a run arrives. No batch
-    shuffles them, and each opens only the buckets of its own tokens and references.
+    Each batch meets the cards, windows and operators that ``source`` has at its first attempt, so a running stream
+    takes up new ones. No batch shuffles their history, and each opens only the buckets of its tokens and references.
     """
     spark, report = auths.sparkSession, f"{folder}/report"
-    lookups = cache(lambda: bucketed_lookups(spark, source, f"{folder}/lookups"))
+    lookups = BucketedLookups(spark, source, f"{folder}/lookups")
     may_be_repeated = True
 
-    def append(batch: DataFrame, _: int) -> None:
+    def append(batch: DataFrame, number: int) -> None:
         nonlocal may_be_repeated
-        rows = lookups().report(batch)
+        rows = lookups.for_batch(number).report(batch)
         # Only the first batch after a start can have been written before, in whole or in part.
         if may_be_repeated:
             near = day_folders(days_of(batch, F.to_date("timestmp")), column="report_date")

@@ -26,7 +26,7 @@ from tapledger.streaming.tap_backlog import Backlog, still_waiting, tap_backlog_
 from tapledger.streaming.tap_ingest import tap_ingest_stream
 from tapledger.streaming.temp_failures import temp_fail_stream
 from tapledger.streaming.terminals import silent_terminals_stream
-from tapledger.streaming.transactions import bucketed_lookups, daily_transactions_stream
+from tapledger.streaming.transactions import BucketedLookups, daily_transactions_stream
 from tapledger.streaming.uncharged_windows import uncharged_windows_stream
 from tests.support import (
     NO_AUTOMATIC_BROADCAST,
@@ -342,7 +342,7 @@ def lookup_tables(source, pan: str) -> str:
 
 
 def test_a_small_batch_reads_only_its_buckets_and_shuffles_no_card_or_window(spark, source, out):
-    lookups = bucketed_lookups(spark, lookup_tables(source, "99"), out)
+    lookups = BucketedLookups(spark, lookup_tables(source, "99"), out).for_batch(0)
     batch = frame(spark, "auth_tx", [{"uuid": "u", "token": "t7", "vs": "008", "timestmp": at("03-01")}])
     with settings(spark, NO_AUTOMATIC_BROADCAST):
         lines = lookups.report(batch)
