@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapledger.folders import matching
+from tapledger.folders import full_path, matching
 from tapledger.plans.skew import hot_keys, shuffle_partitions
 from tapledger.sinks.replacing import replace_parts
 
@@ -19,6 +19,8 @@ CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+# On a local or mounted disk, Hadoop would put a hidden checksum file beside each of the many small reports.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def write_csv_reports(
@@ -48,6 +50,8 @@ def write_csv_reports(
     else:
         arranged = rows.repartition(shuffle_partitions(spark), *split_by)
     options = {**CSV_FORMAT, "sep": separator, "header": header}
+    if full_path(spark, folder).startswith("file:"):
+        options |= _NO_CHECKSUM_FILES
     writer = arranged.sortWithinPartitions(*split_by, *order).write.format("csv").options(**options)
     replace_parts(spark, writer, folder, split_by, _earlier_reports(rows, folder, split_by, covers, near))
 

@@ -34,6 +34,13 @@ def test_a_small_report_is_one_sorted_file(spark, out):
     assert [int(row["id"]) for row in csv_rows(Path(out, "part=1"))] == list(range(199, 0, -2))
 
 
+def test_a_report_folder_holds_nothing_but_the_report(spark, out):
+    for n_rows in (1, 2):
+        write_csv_reports(spark.range(n_rows).withColumn("part", F.lit(1)), out, split_by=["part"], order=["id"])
+        assert [path.suffix for path in Path(out, "part=1").iterdir()] == [".csv"]
+        assert read_csv_reports(spark, out, "id long").count() == n_rows
+
+
 def test_a_large_report_is_several_files_that_continue_each_other(spark, out, as_if_large):
     write_csv_reports(
         spark.range(200).withColumn("part", F.col("id") % 2), out, split_by=["part"], order=[F.desc("id")]
