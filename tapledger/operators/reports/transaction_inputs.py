@@ -4,9 +4,12 @@ A run leaves a *summary* of what its reports were made from: a digest of each re
 operator, and of each *stretch* of consecutive card and window ids. The digests are added up at the scans. A report can
 differ from its files only if its own digest or its operator's has changed, if its lines name a card or window of a
 changed stretch, or if one of its authorisations matches a row that lies in such a stretch now.
+
+The same scans count the rows, so the joins that follow can be planned without reading the tables again for their sizes.
 """
 
 from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 from tapledger.functions.digests import content_digest
 from tapledger.operators.reports.transaction_lines import auth_columns, card_columns, window_columns
 from tapledger.plans.joins import MeasuredTable
-from tapledger.plans.lineage import materialize, materialize_and_measure
+from tapledger.plans.lineage import materialize_and_measure
 from tapledger.sinks.report_ledger import REPORT, ReportLedger
 from tapledger.sinks.versions import complete_versions, new_version
 
@@ -27,12 +30,25 @@ def _stretch(id_column: str) -> Column:
     return F.struct(F.expr(f"{id_column} div {IDS_PER_STRETCH}").alias("number")).alias("stretch")
 
 
-def _digests(kind: str, rows: DataFrame, *by: Column | str) -> DataFrame:
-    return rows.groupBy(*by).agg(content_digest(*rows.columns).alias("digest")).withColumn("kind", F.lit(kind))
+def _digests(kind: str, rows: DataFrame, *by: Column | str, counted: str = "*") -> DataFrame:
+    figures = content_digest(*rows.columns).alias("digest"), F.count(counted).alias("n_rows")
+    return rows.groupBy(*by).agg(*figures).withColumn("kind", F.lit(kind))
+
+
+def _hashed(key: str) -> Column:
+    return F.when(F.isnotnull(key), F.xxhash64(key)).alias(key)
 
 
-def _hashed(rows: DataFrame, key: str, *kept: str) -> DataFrame:
-    return rows.dropna(subset=[key]).select(*kept, F.xxhash64(key).alias("hash"))
+def _on_any_list(rows: DataFrame, lists: dict[str, MeasuredTable]) -> list[DataFrame]:
+    """The rows that have, in any of some columns, a value on that column's list.
+
+    The lists that can be broadcast share one scan. A longer one is joined by itself, so it shuffles only its column.
+    """
+    long = {name: listed for name, listed in lists.items() if not listed.is_small}
+    found = [listed.join_to(rows.dropna(subset=[name]), [name], "left_semi") for name, listed in long.items()]
+    if on_short := [F.col(name).isin(F.broadcast(listed.rows)) for name, listed in lists.items() if listed.is_small]:
+        found.append(rows.where(reduce(or_, on_short)))
+    return found
 
 
 class ReportInputs:
@@ -60,9 +76,14 @@ class ReportInputs:
         parts = [
             _digests("report", self._auths.withColumn("same_operator", F.lit(same_operator)), *REPORT),
             _digests("operator", operators.select("oper_id", "code"), "oper_id"),
-            *[_digests(kind, table, _stretch(kind)) for kind, (table, _) in self._partners.items()],
+            *[_digests(kind, table, _stretch(kind), counted=key) for kind, (table, key) in self._partners.items()],
         ]
-        self._summary = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))
+        self._counted, totals = materialize_and_measure(
+            reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts),
+            **{kind: F.sum(F.when(F.col("kind") == kind, F.col("n_rows"))) for kind in self._partners},
+        )
+        self.n_cards, self.n_windows = totals["card_id"] or 0, totals["pwid"] or 0
+        self._summary = self._counted.drop("n_rows")
         self._changes, self._changed_kinds = None, []
         for newest in complete_versions(ledger.spark, self._store)[-1:]:
             if newest.label == self._label():
@@ -75,6 +96,10 @@ class ReportInputs:
         """The reports that have authorisations now."""
         return self._summary.where("kind = 'report'").select(*REPORT)
 
+    def report_sizes(self) -> DataFrame:
+        """The :meth:`reports`, each with its ``n_auths``."""
+        return self._counted.where("kind = 'report'").select(*REPORT, F.col("n_rows").alias("n_auths"))
+
     def suspects(self, recorded: DataFrame) -> DataFrame:
         """Of the ledger's ``recorded`` entries and the :meth:`reports`, those whose files may be wrong or missing."""
         if self._changes is None:
@@ -83,8 +108,7 @@ class ReportInputs:
         if "operator" in self._changed_kinds:
             found.append(self.reports().join(self._changed("operator"), "oper_id", "left_semi"))
         if kinds := [kind for kind in self._partners if kind in self._changed_kinds]:
-            lines = self._ledger.lines(recorded)
-            found += [reports for kind in kinds for reports in self._near_changed_partners(kind, lines)]
+            found += self._near_changed_partners(kinds, self._ledger.lines(recorded))
         return reduce(DataFrame.union, [reports.select(*REPORT) for reports in found]).distinct()
 
     def remember(self) -> None:
@@ -100,11 +124,14 @@ class ReportInputs:
     def _changed(self, kind: str) -> DataFrame:
         return self._changes.where(F.col("kind") == kind)
 
-    def _near_changed_partners(self, kind: str, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _near_changed_partners(self, kinds: list[str], lines: DataFrame) -> list[DataFrame]:
         """The lines that had a partner in a changed stretch, and the authorisations that have one now."""
-        table, key = self._partners[kind]
-        stretches = MeasuredTable(self._changed(kind).select("stretch").distinct())
-        former = stretches.join_to(lines.select(*REPORT, _stretch(kind)), ["stretch"], "left_semi")
-        partners = stretches.join_to(table.select(key, _stretch(kind)), ["stretch"], "left_semi")
-        keys = MeasuredTable(_hashed(partners, key).distinct())
-        return former, keys.join_to(_hashed(self._auths, key, *REPORT), ["hash"], "left_semi")
+        # Both are listed as hashes, since a list of plain numbers takes the least memory when it is broadcast.
+        stretch_of, stretches, keys = {kind: F.xxhash64(_stretch(kind)).alias(kind) for kind in kinds}, {}, {}
+        for kind in kinds:
+            table, key = self._partners[kind]
+            stretches[kind] = MeasuredTable(self._changed(kind).select(F.xxhash64("stretch").alias(kind)).distinct())
+            partners = stretches[kind].join_to(table.select(key, stretch_of[kind]), [kind], "left_semi")
+            keys[key] = MeasuredTable(partners.select(_hashed(key)).dropna().distinct())
+        former = _on_any_list(lines.select(*REPORT, *stretch_of.values()), stretches)
+        return former + _on_any_list(self._auths.select(*REPORT, *map(_hashed, keys)), keys)

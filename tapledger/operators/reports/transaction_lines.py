@@ -5,6 +5,7 @@ combination.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from tapledger.functions.digests import content_digest, row_hash
 from tapledger.functions.payments import card
 from tapledger.plans.joins import fan_out, narrowed
-from tapledger.plans.skew import hot_keys
+from tapledger.plans.lineage import known_row_count, with_row_count
+from tapledger.plans.skew import HotKeys, hot_keys
 from tapledger.sinks.report_ledger import REPORT
 from tapledger.sources.schemas import DATE, INT, LONG, TEXT, TIME, record
 
@@ -65,11 +67,14 @@ class Partners(Protocol):
 
 
 class _ScannedPartners:
-    """A table that is read where it lies, with its hot keys found once."""
+    """A table that is read where it lies, with its hot keys found once, when it is first joined."""
 
-    def __init__(self, table: DataFrame, on: Sequence[str]) -> None:
-        self.table, self.on = table.dropna(subset=list(on)), on
-        self.hot = hot_keys(self.table, on)
+    def __init__(self, table: DataFrame, on: Sequence[str], n_rows: int | None) -> None:
+        self.table, self.on = with_row_count(table.dropna(subset=list(on)), n_rows), on
+
+    @cached_property
+    def hot(self) -> HotKeys:
+        return hot_keys(self.table, self.on)
 
     def join_to(self, rows: DataFrame, like: DataFrame) -> DataFrame:
         return fan_out(rows, narrowed(self.table, like, self.on), self.on, like=like, hot_partners=self.hot)
@@ -84,26 +89,36 @@ class TransactionLookups:
 
     @classmethod
     def of_tables(
-        cls, cards: DataFrame, windows: DataFrame, operators: DataFrame, *, same_operator: bool = False
+        cls,
+        cards: DataFrame,
+        windows: DataFrame,
+        operators: DataFrame,
+        *,
+        same_operator: bool = False,
+        n_cards: int | None = None,
+        n_windows: int | None = None,
     ) -> "TransactionLookups":
-        """Straight from the tables. With ``same_operator``, only an authorisation's own operator's rows match."""
+        """Straight from the tables. With ``same_operator``, only an authorisation's own operator's rows match.
+
+        Whoever has counted the cards with a token and the windows with a reference can spare the joins a scan for that.
+        """
         scope = ["oper_id"] if same_operator else []
         return cls(
-            _ScannedPartners(card_columns(cards, *scope), [*scope, "token"]),
-            _ScannedPartners(window_columns(windows, *scope), [*scope, "vs"]),
+            _ScannedPartners(card_columns(cards, *scope), [*scope, "token"], n_cards),
+            _ScannedPartners(window_columns(windows, *scope), [*scope, "vs"], n_windows),
             operators,
         )
 
     def report(self, auths: DataFrame) -> DataFrame:
         """The lines of some authorisations."""
-        return self._matched(auth_columns(auths)).select(*LINE.names)
+        return self._matched(auth_columns(auths), known_row_count(auths)).select(*LINE.names)
 
     def digests(self, auths: DataFrame) -> DataFrame:
         """The :func:`line_digests` of the :meth:`report`, for which only keys and hashes pass through the joins."""
-        return _per_report(self._matched(_with_own_columns_hashed(auth_columns(auths))))
+        return _per_report(self._matched(_with_own_columns_hashed(auth_columns(auths)), known_row_count(auths)))
 
-    def _matched(self, auths: DataFrame) -> DataFrame:
-        rows = auths
+    def _matched(self, auths: DataFrame, n_auths: int | None) -> DataFrame:
+        rows = with_row_count(auths, n_auths)
         for partners in self._partners:
             rows = partners.join_to(rows, auths)
         return rows.join(self._codes, "oper_id", "left").withColumn("vs", F.when(F.isnotnull("pwid"), F.col("vs")))

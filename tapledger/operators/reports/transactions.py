@@ -21,7 +21,7 @@ from tapledger.notify import Notify, log_figures
 from tapledger.operators.reports.transaction_inputs import ReportInputs
 from tapledger.operators.reports.transaction_lines import LINE, TransactionLookups, line_digests
 from tapledger.plans.joins import MeasuredTable
-from tapledger.plans.lineage import materialize_and_measure
+from tapledger.plans.lineage import materialize_and_measure, with_row_count
 from tapledger.sinks.report_ledger import REPORT, ReportLedger, report_name
 from tapledger.sources.tables import Source, read_table, read_tables
 
@@ -77,6 +77,11 @@ def _days_of(rows: DataFrame) -> list[date]:
     return sorted(day for (day,) in rows.select("report_date").distinct().collect())
 
 
+def _counted(auths: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The authorisations of some reports, with their number from the ``sizes`` of those reports."""
+    return with_row_count(auths, sizes.agg(F.sum("n_auths")).first()[0] or 0)
+
+
 def _due(
     ledger: ReportLedger,
     source: Source,
@@ -95,11 +100,11 @@ def _due(
     suspects = MeasuredTable(of_known_days.select("report_date", report_name()))
     if not (suspect_days := _days_of(suspects.rows)):
         return due
-    recorded, auths = (
+    recorded, auths, sizes = (
         suspects.join_to(rows.withColumn("report", report_name()), suspects.rows.columns, "left_semi").drop("report")
-        for rows in (recorded, scope.auths(spark, source, suspect_days))
+        for rows in (recorded, scope.auths(spark, source, suspect_days), inputs.report_sizes())
     )
-    stale = _side_by_side(recorded, lookups.digests(auths)).where("action != 'kept'")
+    stale = _side_by_side(recorded, lookups.digests(_counted(auths, sizes))).where("action != 'kept'")
     # At most one id for each report, whose folder is going to be moved from here anyway.
     operators = stale.groupBy("report_date").agg(F.collect_list("oper_id"), F.bool_or(F.isnull("oper_id")))
     for day, oper_ids, without_operator in operators.collect():
@@ -116,13 +121,16 @@ def _bring_up_to_date(
     """
     ledger.complete_last_step()
     tables = read_tables(ledger.spark, source, "card_token", "pay_window", "operators")
-    lookups = TransactionLookups.of_tables(*tables, same_operator=same_operator)
     inputs = ReportInputs(ledger, scope.auths(ledger.spark, source), *tables, same_operator=same_operator)
+    lookups = TransactionLookups.of_tables(
+        *tables, same_operator=same_operator, n_cards=inputs.n_cards, n_windows=inputs.n_windows
+    )
     due = _due(ledger, source, inputs, lookups, scope, rewrite)
     for first in range(0, len(due), days_per_step):
         days = sorted(due)[first : first + days_per_step]
         reports = scope.holds() & reduce(or_, ((F.col("report_date") == day) & due[day] for day in days))
-        ledger.replace(reports, lookups.report(scope.auths(ledger.spark, source, days).where(reports)))
+        auths = scope.auths(ledger.spark, source, days).where(reports)
+        ledger.replace(reports, lookups.report(_counted(auths, inputs.report_sizes().where(reports))))
     inputs.remember()
     return len(due)
 

@@ -44,6 +44,16 @@ def materialize_counted(rows: DataFrame) -> DataFrame:
     return materialize_and_measure(rows)[0]
 
 
+def with_row_count(rows: DataFrame, n_rows: int | None) -> DataFrame:
+    """Tell the plan helpers a count that an earlier pass has taken, if any, so they need not scan the rows for it.
+
+    It only decides how the work is split, so one that is a little off changes no result.
+    """
+    if n_rows is not None:
+        _row_counts[rows] = n_rows
+    return rows
+
+
 def known_row_count(rows: DataFrame) -> int | None:
-    """The number of rows, if they were counted when they were stored."""
+    """The number of rows, if they were counted when they were stored or by an earlier pass."""
     return _row_counts.get(rows)

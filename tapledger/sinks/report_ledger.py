@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tapledger.folders import exists, touch
 from tapledger.plans.joins import MeasuredTable
+from tapledger.plans.skew import rows_per_task
 from tapledger.sinks.append_once import no_rows
 from tapledger.sinks.csv_reports import write_csv_reports
 from tapledger.sinks.versions import Version, complete_versions, new_version
@@ -95,14 +96,18 @@ class ReportLedger:
         if not self._steps or exists(self.spark, marker := f"{self._steps[-1].path}/{_PUBLISHED}"):
             return
         entries = self._read(self._steps[-1:], "entries", _ENTRY)
-        if days := [str(day) for (day,) in entries.select("report_date").distinct().collect()]:
+        if largest := dict(entries.groupBy("report_date").agg(F.max("n_lines")).collect()):
+            lines = self._read(self._steps[-1:], "lines", self.schema).drop("step")
+            # Only these days have a report too large for one task, so the others need not be sampled for one.
+            crowded = [day for day, n_lines in largest.items() if n_lines > rows_per_task(self.spark)]
             write_csv_reports(
-                self._read(self._steps[-1:], "lines", self.schema).drop("step"),
+                lines,
                 self.folder,
                 split_by=REPORT,
                 order=self.order,
                 covers=report_name().isin(entries.select(report_name())),
-                near=f"report_date={{{','.join(days)}}}",
+                near=f"report_date={{{','.join(map(str, largest))}}}",
+                like=lines.where(F.col("report_date").isin(crowded)),
             )
         touch(self.spark, marker)
 

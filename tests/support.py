@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -86,6 +87,21 @@ def rows_scanned(rows: DataFrame, table: str) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in of_table)
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Carry out an action, and count the rows that all its Spark jobs read from files."""
+    context = spark.sparkContext._jsc.sc()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+
+    def newest_stages() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return map(stages.apply, range(stages.size()))
+
+    last_before = next((stage.stageId() for stage in newest_stages()), -1)
+    action()
+    return sum(stage.inputRecords() for stage in takewhile(lambda each: each.stageId() > last_before, newest_stages()))
+
+
 def file_states(folder: str | Path, pattern: str) -> dict[Path, tuple[int, int]]:
     """The identity and last change of each matching file, to tell later whether it was touched."""
     return {path: (path.stat().st_ino, path.stat().st_mtime_ns) for path in Path(folder).glob(pattern)}

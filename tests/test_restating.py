@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tapledger.operators.reports.transaction_lines import LINE, TransactionLookups, line_digests
 from tapledger.operators.reports.transactions import daily_transaction_report, restate_transaction_reports
 from tapledger.operators.transfers.loading import load_fare_tables
+from tapledger.plans.skew import ROWS_PER_TASK
 from tapledger.sinks import replacing
 from tapledger.sources.tables import read_tables
-from tests.support import at, csv_rows, file_states, make_unreadable, run, values
+from tests.support import at, csv_rows, file_states, make_unreadable, rows_read, run, settings, values
 
 REPORT_FILES = "daily_transaction_report/report_date=*/oper_id=*/*.csv"
 
@@ -100,6 +101,50 @@ def test_a_run_for_some_days_opens_no_other_day_of_a_loaded_table(spark, source,
     assert values(rows, "uuid") == ["1/1", "2/1"]
 
 
+def test_no_table_is_read_just_for_its_size_or_once_for_each_kind_of_change(spark, source, out):
+    n = 3000
+    auths = [auth(1, uuid=f"u{number}", token=f"t{number}", vs=f"v{number}") for number in range(n)]
+    cards = [{"id": number, "token": f"T{number}"} for number in range(n)]
+    windows = [{"pwid": number, "vs": f"v{number}"} for number in range(n)]
+    earlier = source(auth_tx=auths, card_token=cards[1:], pay_window=windows[1:])
+    current = source(auth_tx=auths, card_token=cards, pay_window=windows)
+
+    def passes(tables: str) -> int:
+        return rows_read(spark, lambda: restate_transaction_reports(spark, tables, out=out)) // n
+
+    # Three tables for the summary and for the join, and the lines for their digests and for their files.
+    assert passes(earlier) == 8
+    # Also the three tables and the lines to find the suspects, the three tables to compare them, and two key lists.
+    assert passes(current) == 15
+    assert passes(current) == 3
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_null_keys_and_repeated_rows_are_restated_line_for_line(request, spark, source, out, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    auths = [auth(1), auth(1), auth(2, None), auth(3, token=None, vs=None), auth(4, timestmp=None)]
+    restate_transaction_reports(spark, source(auth_tx=auths), out=out)
+    current = source(
+        auth_tx=auths,
+        card_token=[{"id": 1, "token": "T1/1"}, {"id": 1, "token": "T1/1"}, {"id": 2}],
+        pay_window=[{"vs": "v2/None", "open_dttm": at("02-02")}, {"pwid": 1}],
+    )
+    assert [(day.day, *rest) for day, *rest in values(restate_transaction_reports(spark, current, out=out))] == [
+        (1, 1, 2, 4, 2, 4, "rewritten"),
+        (2, None, 1, 1, 0, 0, "rewritten"),
+        (3, 1, 1, 1, 0, 0, "kept"),
+    ]
+
+
+def test_a_report_too_large_for_one_task_is_still_cut_into_files(spark, source, out):
+    auths = [auth(1, uuid=f"{number:03d}") for number in range(100)]
+    with settings(spark, {ROWS_PER_TASK: "12"}):
+        daily_transaction_report(spark, source(auth_tx=[*auths, auth(2)]), out=out)
+    assert len(file_states(out, REPORT_FILES.replace("report_date=*", "report_date=2025-02-01"))) > 1
+    assert [line["uuid"] for line in written(out)["report_date=2025-02-01/oper_id=1"]] == [row["uuid"] for row in auths]
+
+
 def test_a_digest_ignores_order_and_changes_with_every_column_and_repeat(spark, awkward):
     auths, *others = read_tables(spark, awkward, "auth_tx", "card_token", "pay_window", "operators")
     lookups = TransactionLookups.of_tables(*others)
