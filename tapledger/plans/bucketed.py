@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 
 from tapledger.folders import full_path, read_note, write_note
 from tapledger.plans.joins import fan_out, narrowed, salted_join
-from tapledger.plans.key_lists import scanned_for, spelled_out
-from tapledger.plans.lineage import materialize
+from tapledger.plans.key_lists import DEFAULT_PUSHED_KEYS, PUSHED_KEYS, scanned_for, spelled_out
+from tapledger.plans.lineage import materialize, with_row_count
 from tapledger.plans.skew import PIECES, HotKeys, hot_keys, rows_per_task
 from tapledger.sinks.layouts import searchable
 
 # The most that Spark allows by default.
 MAX_BUCKETS = 100_000
 
+# The relative error of a batch's estimated number of keys, which is only compared with twice a limit.
+_KEY_COUNT_ERROR = 0.1
+
 _NOTE = "_buckets.json"
 # Spark names the files of a bucket part-<task>-<job>_<bucket>.<suffixes>.
 _BUCKET_OF_FILE = "int(substring_index(substring_index(_metadata.file_name, '_', -1), '.', 1))"
@@ -59,9 +62,10 @@ def write_buckets(rows: DataFrame, key: str, folder: str, n_buckets: int | None
     By default a bucket gets about a task's worth of rows. A further layer needs the :func:`bucket_count` of the first.
     """
     spark, rows = rows.sparkSession, rows.dropna(subset=[key])
+    n_rows = rows.count()
     if n_buckets is None:
-        n_buckets = min(max(rows.count() // rows_per_task(spark), spark.sparkContext.defaultParallelism), MAX_BUCKETS)
-    if hot := hot_keys(rows, [key]):
+        n_buckets = min(max(n_rows // rows_per_task(spark), spark.sparkContext.defaultParallelism), MAX_BUCKETS)
+    if hot := hot_keys(with_row_count(rows, n_rows), [key]):
         hot.table.write.parquet(f"{folder}/hot_keys")
         hot.hot_rows(rows).write.parquet(f"{folder}/hot_rows")
         rows = hot.other_rows(rows)
@@ -69,7 +73,7 @@ def write_buckets(rows: DataFrame, key: str, folder: str, n_buckets: int | None
         writer = searchable(rows.repartition(n_buckets, key), [key]).bucketBy(n_buckets, key).sortBy(key)
         writer.saveAsTable(name, path=_buckets_path(spark, folder))
     shape = {"key": key, "columns": rows.schema.toNullable().toDDL(), "n_buckets": n_buckets, "hot_tasks": hot.n_tasks}
-    write_note(spark, f"{folder}/{_NOTE}", shape)
+    write_note(spark, f"{folder}/{_NOTE}", {**shape, "n_rows": n_rows})
 
 
 class BucketedTable:
@@ -82,6 +86,9 @@ class BucketedTable:
             raise ValueError("the layers of a table have the same key, buckets and columns")
         self.key, self.n_buckets, columns = shapes.pop()
         self._is_layered = len(layers) > 1
+        # A table with a layer whose note has no count is sampled for its size instead.
+        counts = [note.get("n_rows") for note in notes.values()]
+        self._n_rows = None if None in counts else sum(counts)
         with _table_name(spark) as name:
             layout = f"USING parquet CLUSTERED BY ({self.key}) INTO {self.n_buckets} BUCKETS LOCATION :path"
             spark.sql(f"CREATE TABLE {name} ({columns}) {layout}", {"path": _buckets_path(spark, *layers)})
@@ -125,11 +132,20 @@ class BucketedTable:
         Spark prunes buckets only for keys that are spelled out. Any number of keys still lie in at most
         ``MAX_BUCKETS`` buckets, whose files are then picked by name.
         """
-        if (is_wanted := spelled_out(wanted, self.key)) is not None:
-            return self._buckets.where(is_wanted)
         keys = wanted.select(F.col(self.key).cast(self._buckets.schema[self.key].dataType)).dropna()
-        numbers = [str(row[0]) for row in keys.select(F.pmod(F.hash(self.key), self.n_buckets)).distinct().collect()]
+        needed = (
+            keys.groupBy(F.pmod(F.hash(self.key), self.n_buckets).alias("number"))
+            .agg(F.count("*").alias("n_rows"), F.approx_count_distinct(self.key, _KEY_COUNT_ERROR).alias("n_keys"))
+            .collect()
+        )
+        # Listing the keys shuffles them all, so it is not tried if they are clearly too many.
+        limit = int(wanted.sparkSession.conf.get(PUSHED_KEYS, str(DEFAULT_PUSHED_KEYS)))
+        may_be_few = sum(bucket.n_keys for bucket in needed) <= 2 * limit
+        if may_be_few and (is_wanted := spelled_out(wanted, self.key)) is not None:
+            return self._buckets.where(is_wanted)
         near = self._buckets
-        if len(numbers) < self.n_buckets:
-            near = near.where(f"{_BUCKET_OF_FILE} IN ({', '.join(numbers)})")
-        return narrowed(near, keys, [self.key])
+        if len(needed) < self.n_buckets:
+            near = near.where(f"{_BUCKET_OF_FILE} IN ({', '.join(str(bucket.number) for bucket in needed)})")
+        n_near = None if self._n_rows is None else self._n_rows * len(needed) // self.n_buckets
+        n_wanted = sum(bucket.n_rows for bucket in needed)
+        return narrowed(with_row_count(near, n_near), with_row_count(keys, n_wanted), [self.key])

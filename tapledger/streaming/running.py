@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapledger.folders import scratch_scope
+from tapledger.plans.lineage import with_row_count
 from tapledger.sinks.merged_tables import UpsertTable
 from tapledger.sources.schemas import DAY, NULL_FOLDER
 
@@ -50,9 +51,9 @@ def cached_batches(handler: Callable[[DataFrame, int], None]) -> Callable[[DataF
     def handle(rows: DataFrame, batch: int) -> None:
         try:
             # Counting fills the cache with all tasks at once, where a first sample would do it file by file.
-            rows.persist().count()
+            n_rows = rows.persist().count()
             with scratch_scope():
-                handler(rows, batch)
+                handler(with_row_count(rows, n_rows), batch)
         finally:
             rows.unpersist()
 

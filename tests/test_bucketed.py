@@ -1,14 +1,17 @@
 """Joins to a bucketed table open no more of it than a batch needs. All keys here are made up."""
 
+import json
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from tapledger.plans import bucketed
 from tapledger.plans.bucketed import BucketedTable, write_buckets
 from tapledger.plans.key_lists import PUSHED_KEYS, scanned_for
+from tapledger.plans.lineage import materialize, with_row_count
 from tapledger.plans.skew import ROWS_PER_TASK
-from tests.support import NO_AUTOMATIC_BROADCAST, frame, make_unreadable, plan_of, settings, values
+from tests.support import NO_AUTOMATIC_BROADCAST, frame, make_unreadable, plan_of, rows_read, settings, values
 
 MANY_KEYS = {ROWS_PER_TASK: "100", PUSHED_KEYS: "3", **NO_AUTOMATIC_BROADCAST}
 
@@ -47,6 +50,36 @@ def test_no_size_of_batch_has_the_buckets_shuffled(spark, stored, step):
     assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
 
 
+def test_a_table_is_read_once_for_its_size_and_once_to_be_stored(spark, out):
+    table = materialize(keyed(spark.range(4000)))
+    assert rows_read(spark, lambda: write_buckets(table, "key", out)) == 2 * 4000
+
+
+def test_planning_a_large_batch_opens_no_bucket_and_lists_no_key(spark, stored, monkeypatch):
+    make_unreadable(stored, "buckets/*.parquet")
+    monkeypatch.setattr(bucketed, "spelled_out", lambda *_: pytest.fail("the keys were listed"))
+    batch = with_row_count(keyed(spark.range(90)), 90)
+    with settings(spark, MANY_KEYS):
+        assert "Bucketed: true" in plan_of(BucketedTable(spark, stored).join_to(batch, batch))
+
+
+@pytest.mark.parametrize("keys, n_matched", [([], 0), ([None] * 20, 0), (["key 1"] * 20 + [None, "other"], 20)])
+def test_a_batch_of_no_null_or_repeated_keys_keeps_every_row(spark, stored, keys, n_matched):
+    batch = frame(spark, "tap", [{"tapid": key} for key in keys]).select(F.col("tapid").alias("key"))
+    with settings(spark, MANY_KEYS):
+        partners = values(BucketedTable(spark, stored).join_to(batch, batch), "partner")
+    assert partners == [None] * (len(keys) - n_matched) + [1] * n_matched
+
+
+def test_a_layer_without_a_row_count_is_joined_all_the_same(spark, stored):
+    note = Path(stored, "_buckets.json")
+    note.write_text(json.dumps({key: value for key, value in json.loads(note.read_text()).items() if key != "n_rows"}))
+    Path(stored, "._buckets.json.crc").unlink()
+    batch = keyed(spark.range(50))
+    with settings(spark, MANY_KEYS):
+        assert values(BucketedTable(spark, stored).join_to(batch, batch), "partner") == list(range(50))
+
+
 def test_any_text_can_be_spelled_out_as_a_key(spark):
     odd = ["", " ", "it's", "back\\slash", "`tick`", "${var}", "') OR (true", "nul\x00", "žluť\U0001f600"]
     table = frame(spark, "tap", [{"tapid": key} for key in (*odd, "other", None)])
