Read each batch of the tap feed once

Symptom: tap_ingest_stream read every feed file twice and its scratch copy twice, and shuffled whole taps once more just to drop a few repeats.
Evidence: on the large input, the pass that listed a batch's hours read all 497,047 taps again, the quarantine write read 488,849 rows to find 2,272, and the anti join moved all columns of each later batch.
Fix: a batch is stored once, split by outcome, and its hours are noted on the way; repeats of earlier batches are found by their ids alone, and each table reads only its own part of the copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 488 -> 486 s, shuffle 2.77 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 2.52 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 1564 -> 1366 s, shuffle 16.05 -> 13.61 GB, spill 0.00 -> 0.00 GB, read 22.63 -> 14.68 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 466 -> 442 s, shuffle 2.65 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.44 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -44,6 +44,14 @@ def materialize_counted(rows: DataFrame) -> DataFrame:
     return materialize_and_measure(rows)[0]
 
 
+def materialize_split(rows: DataFrame, by: str) -> DataFrame:
+    """:func:`materialize` into a folder for each of a column's few values, so that a filter on it skips the others."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "rows").path
+    rows.write.partitionBy(by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def with_row_count(rows: DataFrame, n_rows: int | None) -> DataFrame:
     """Tell the plan helpers a count that an earlier pass has taken, if any, so they need not scan the rows for it.
 

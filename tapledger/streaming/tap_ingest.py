@@ -1,13 +1,15 @@
 """Landing the raw tap feed: each tap once, in a clean table or, if no report could use it, in quarantine."""
 
-from datetime import timedelta
+import json
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.folders import job_folder, scratch_scope
 from tapledger.functions.times import slot_number
-from tapledger.plans.lineage import materialize
+from tapledger.plans.joins import MeasuredTable
+from tapledger.plans.lineage import known_row_count, materialize_split
 from tapledger.sinks.append_once import append_rows, read_stored
 from tapledger.sources.schemas import DAY
 from tapledger.sources.tables import Source, read_table, table_path
@@ -34,6 +36,15 @@ def with_outcome(taps: DataFrame, operators: DataFrame) -> DataFrame:
     )
 
 
+def _read_once(batch: DataFrame, hour: Column) -> tuple[DataFrame, list[tuple[date | None, int | None]]]:
+    """The distinct taps of a batch, stored by outcome, and the days and hours that they were seen to have."""
+    seen = Observation()
+    hours = F.to_json(F.collect_set(F.struct(F.col(DAY).alias("day"), hour.alias("hour")))).alias("hours")
+    taps = materialize_split(batch.distinct().observe(seen, hours), "outcome")
+    found = json.loads(seen.get["hours"])
+    return taps, [(date.fromisoformat(each["day"]), each["hour"]) if each else (None, None) for each in found]
+
+
 def follow_taps(taps: DataFrame, operators: DataFrame, folder: str, *, every: timedelta | None = None) -> Follower:
     """Write each tap once to ``tap.parquet`` or ``quarantine``, both split by day, so that ``folder`` is a source.
 
@@ -50,13 +61,15 @@ def follow_taps(taps: DataFrame, operators: DataFrame, folder: str, *, every: ti
         return stored.unionByName(read_stored(spark, quarantine, judged.schema, near))
 
     def land(batch: DataFrame, _: int) -> None:
-        hours = batch.select(DAY, hour.alias("hour")).distinct().collect()
-        nearby = written(batch.sparkSession, day_folders({day for day, _ in hours}))
-        # Spelt out as SQL, since a long list is slow to hand to `isin` value by value.
-        listed = ", ".join(["NULL", *(str(number) for day, number in hours if day)])
-        known = nearby.withColumn("hour", hour).where(f"hour IS NULL OR hour IN ({listed})").select("tapid")
         with scratch_scope():
-            fresh = materialize(batch.distinct().join(known, "tapid", "left_anti"))
+            arrived, hours = _read_once(batch, hour)
+            nearby = written(batch.sparkSession, day_folders({day for day, _ in hours}))
+            # Spelt out as SQL, since a long list is slow to hand to `isin` value by value.
+            listed = ", ".join(["NULL", *(str(number) for day, number in hours if day)])
+            known = nearby.withColumn("hour", hour).where(f"hour IS NULL OR hour IN ({listed})").select("tapid")
+            # Only ids meet in this join. Repeats are usually few, so whole taps need no shuffle to be rid of them.
+            repeats = MeasuredTable(arrived.select("tapid").join(known, "tapid", "left_semi"))
+            fresh = repeats.join_to(arrived, ["tapid"], "left_anti") if known_row_count(repeats.rows) else arrived
             usable = fresh.where(is_stored).drop("outcome").hint("rebalance", DAY)
             append_rows(usable.sortWithinPartitions(DAY, "term_id", "server_dttm"), clean, [DAY], searched=["tapid"])
             append_rows(fresh.where(~is_stored).hint("rebalance", DAY), quarantine, [DAY])

@@ -37,6 +37,7 @@ from tests.support import (
     frame,
     make_unreadable,
     plan_of,
+    rows_read,
     run,
     settings,
     values,
@@ -194,6 +195,36 @@ def test_taps_land_in_the_clean_table_or_in_quarantine(spark, source, feeds, out
     assert values(quarantine, "tapid", "token", "outcome") == [("bad", "AA", "no_operator")]
 
 
+def test_a_batch_of_taps_is_read_once_from_the_feed_and_once_to_be_written(spark, source, feeds, out):
+    n, tables = 2000, source(operators=[{"oper_id": 1}])
+    taps = [{"tapid": str(key), "oper_id": 1, "token": "t", "server_dttm": at("03-01")} for key in range(n)]
+    feeds.deliver("tap", [*taps, {"tapid": "refused"}])
+    assert rows_read(spark, lambda: tap_ingest_stream(spark, tables, feeds=feeds.path, out=out)) // n == 2
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_odd_taps_and_repeats_of_earlier_batches_land_as_often_as_they_should(
+    request, spark, source, feeds, out, large
+):
+    if large:
+        request.getfixturevalue("as_if_large")
+
+    def land(taps: list[dict], oper_id: int) -> list:
+        feeds.deliver("tap", taps)
+        counts = tap_ingest_stream(spark, source(operators=[{"oper_id": oper_id}]), feeds=feeds.path, out=out)
+        return values(counts, "outcome", "oper_id", "n_taps")
+
+    good = {"tapid": "good", "oper_id": 1, "token": "A", "server_dttm": at("03-09 02:30")}
+    changes = [{"tapid": "a", "oper_id": 2}, {"tapid": "b", "token": ""}, {"tapid": "c", "server_dttm": None}]
+    # Rows that share an id without being copies both land, and a tap without an id is never taken for a repeat.
+    taps = [good, good, {**good, "term_id": "T"}, {**good, "tapid": None}, *[{**good, **each} for each in changes]]
+    first = [("no_operator", 2, 1), ("no_time", 1, 1), ("no_token", 1, 1), ("stored", 1, 3)]
+    assert land([], 1) == []
+    assert land(taps, 1) == first
+    # A repeat is known by its id, also when it would have another outcome now.
+    assert land(taps, 2) == [("no_operator", 1, 1), *first]
+
+
 def test_a_late_approval_withdraws_a_finding(spark, empty, feeds, out):
     feeds.deliver("pay_window", [{"pwid": 1, "amount_to_settle": 5, "open_dttm": at("03-01 23:00")}])
     assert values(uncharged_windows_stream(spark, empty, feeds=feeds.path, out=out), "finding") == ["not_tried"]
